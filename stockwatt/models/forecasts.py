@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwatt.demand.patterns import shipment_days
-from stockwatt.functions.arithmetic import at_least, or_zero, quotient, ratio, total
+from stockwatt.functions.arithmetic import at_least, or_zero, ratio
 from stockwatt.functions.energy import gwh, kwh
-from stockwatt.functions.periods import DAYS_PER_WEEK, parse_quarter, quarter_days, quarter_start
+from stockwatt.functions.periods import (
+    DAYS_PER_WEEK,
+    parse_quarter,
+    quarter_days,
+    quarter_number,
+    quarter_start,
+)
 from stockwatt.operators.latest import overall
+from stockwatt.operators.ordered import through_row
 from stockwatt.operators.quarters import quarters_earlier
 from stockwatt.operators.totals import with_product
 from stockwatt.session import materialize
@@ -22,6 +29,8 @@ LEVEL_HALF_LIFE_DAYS = 14
 # A weekday's factor is pulled toward 1 as if this many ordinary days had been seen on it.
 PRIOR_WEEKS = 2
 
+# In a pair's pace, each quarter counts this much of the one after it.
+QUARTER_DECAY = 0.5
 # A pair that is silent for this many days before a quarter ends is taken to have stopped.
 SILENT_DAYS = 14
 # Outcomes are counted in steps of a thousandth up to this multiple, which bounds their histogram.
@@ -90,14 +99,15 @@ def forecast_quarter_energy(
 ) -> DataFrame:
     """Forecast each family's shipped energy for the quarter after ``last_quarter``, with a range.
 
-    The starting point is the run rate: what the pairs that still report would ship if they kept
-    their daily pace. How actuals compared with the run rate in all earlier quarters, over all
-    families, then gives the forecast (their median) and the range that holds ``coverage`` of them.
+    The starting point is the run rate: what the pairs that still report would ship at their daily
+    pace, smoothed over quarters because strong and weak ones tend to alternate. How actuals
+    compared with the run rate in all earlier quarters, over all families, then gives the forecast
+    (their median) and the range that holds ``coverage`` of them.
     """
     origin = parse_quarter(last_quarter)
     following = F.max("shipped_kwh").over(quarters_earlier(["family_id"], -1))
     quarters = materialize(
-        _family_run_rates(spark, source)
+        _family_run_rates(spark, source, origin)
         .withColumn("next_kwh", or_zero(following))
         .where(F.col("quarter_start") <= origin)
     )
@@ -123,26 +133,30 @@ def forecast_quarter_energy(
     )
 
 
-def _family_run_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each family's energy per quarter, and what that pace would yield in the next one."""
+def _family_run_rates(spark: SparkSession, source: Source, origin: date) -> DataFrame:
+    """Give each family's energy per quarter, and what its pace so far would yield in the next."""
+    next_start = F.add_months("quarter_start", 3)
+    weight = F.pow(QUARTER_DECAY, quarter_number(F.lit(origin)) - quarter_number())
+    so_far = through_row(Window.partitionBy(*PAIR).orderBy("quarter_start"))
+    days = F.datediff(next_start, "first_day")
+    pace = ratio(F.sum(weight * F.col("units")).over(so_far), F.sum(weight * days).over(so_far))
+    still_reports = F.datediff(next_start, "last_day") <= SILENT_DAYS
     by_pair = (
         shipment_days(spark, source)
+        .where(F.col("stock_date") < F.add_months(F.lit(origin), 6))
         .groupBy(*PAIR, quarter_start("stock_date"))
         .agg(
             F.sum("units_shipped").alias("units"),
             F.min("stock_date").alias("first_day"),
             F.max("stock_date").alias("last_day"),
         )
+        .withColumn("pace", at_least(F.when(still_reports, pace), 0))
     )
-    next_start = F.add_months("quarter_start", 3)
-    carried_on = quotient(kwh("units") * quarter_days(next_start), F.datediff(next_start, "first_day"))
-    still_reports = F.datediff(next_start, "last_day") <= SILENT_DAYS
+    # As decimals, the run rates add up to the same in any order.
+    carried_on = (kwh("pace") * quarter_days(next_start)).cast("decimal(28,2)")
     return (
         with_product(by_pair, source, "family_id", "capacity_kwh")
         .dropna()
         .groupBy("family_id", "quarter_start")
-        .agg(
-            F.sum(kwh("units")).alias("shipped_kwh"),
-            total(F.when(still_reports, at_least(carried_on, 0))).alias("run_rate_kwh"),
-        )
+        .agg(F.sum(kwh("units")).alias("shipped_kwh"), F.sum(carried_on).alias("run_rate_kwh"))
     )

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 SALT = "_salt"
 SALT_BUCKETS = 16
@@ -33,7 +34,8 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(entries):
         return rows.join(F.broadcast(entries), keys, how)
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), SALT_BUCKETS).cast("int"))
+    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*scalars), SALT_BUCKETS).cast("int"))
     copies = entries.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
