@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt.functions.arithmetic import or_zero, percent, quotient, total
@@ -76,8 +76,7 @@ def volume_fragility_bands(
             percent(F.sum("alert_rows"), F.sum("report_count")).alias("alert_rate_pct"),
         )
     )
-    # Two rows per band at most, so one task can hold them all.
-    all_alerts = F.sum("alert_rows").over(Window.partitionBy())
+    all_alerts = overall(sites, F.sum("alert_rows"))
     return groups.withColumn("alert_share_pct", percent("alert_rows", all_alerts))
 
 

@@ -6,6 +6,7 @@ from stockwatt.demand.estimates import (
     sampled_quarter_energy,
 )
 from stockwatt.demand.patterns import (
+    product_volume_classes,
     shipment_trend_fit,
     unusual_shipment_days,
     weekend_holiday_effect,
@@ -15,6 +16,7 @@ from stockwatt.demand.patterns import (
 __all__ = [
     "approx_distinct_orders",
     "approx_utilization_percentiles",
+    "product_volume_classes",
     "sampled_quarter_energy",
     "shipment_trend_fit",
     "unusual_shipment_days",

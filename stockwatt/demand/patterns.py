@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwatt.functions.arithmetic import at_least, ratio
-from stockwatt.functions.periods import is_weekend, iso_year
+from stockwatt.functions.arithmetic import at_least, percent, ratio
+from stockwatt.functions.energy import gwh, kwh
+from stockwatt.functions.periods import is_weekend, iso_year, quarter_label, quarter_start
 from stockwatt.operators.joins import lookup
 from stockwatt.operators.latest import counting_reports
-from stockwatt.operators.totals import with_product, with_site
+from stockwatt.operators.ordered import running_sums
+from stockwatt.operators.totals import report_totals, with_product, with_site
 from stockwatt.sources.schemas import PAIR, PAIR_DAY
 from stockwatt.sources.tables import Source, read_table
 
 NEGLIGIBLE = 1e-9
+CLASS_A_PCT = 80
+CLASS_B_PCT = 95
 
 
 def shipment_days(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,6 +135,36 @@ def shipment_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def product_volume_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Class each quarter's products as A, B or C by shipped energy, to focus attention on stock.
+
+    From the largest down, products are A until 80% of the quarter's energy is covered, and B until
+    95% is. Products that shipped no energy on balance give no row.
+    """
+    reports = read_table(spark, source, "daily_inventory")
+    by_product = report_totals(reports, "product_id", quarter_start("stock_date"))
+    volumes = (
+        with_product(by_product, source, "capacity_kwh")
+        .select("quarter_start", "product_id", kwh("units_shipped").alias("kwh"))
+        .where(F.col("kwh") > 0)
+    )
+    queued = running_sums(volumes, ["quarter_start"], [F.desc("kwh"), "product_id"], covered="kwh")
+    quarters = queued.groupBy("quarter_start").agg(F.sum("kwh").alias("all_kwh"))
+    ahead = F.col("covered") - F.col("kwh")
+    volume_class = (
+        F.when(ahead * 100 < F.col("all_kwh") * CLASS_A_PCT, "A")
+        .when(ahead * 100 < F.col("all_kwh") * CLASS_B_PCT, "B")
+        .otherwise("C")
+    )
+    return lookup(queued, quarters, "quarter_start").select(
+        quarter_label(),
+        "product_id",
+        gwh("kwh").alias("shipped_gwh"),
+        percent("covered", "all_kwh").alias("cumulative_pct"),
+        volume_class.alias("volume_class"),
+    )
+
+
 def _comoment(first: Column, second: Column, sum_of_products: Column) -> Column:
     """Aggregate to the exact covariance of two integer columns, times the squared row count."""
     wide = "decimal(38,0)"

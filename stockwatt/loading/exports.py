@@ -1,6 +1,6 @@
 """Input tables as CSV files, the form in which they pass between teams and systems."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,8 @@ def csv_table(name: str) -> Table:
     return Table(name, format="csv")
 
 
-def export_csv(store: Store, source: Source, names: Sequence[str]) -> None:
+def export_csv(store: Store, tables: Mapping[str, DataFrame]) -> None:
     """Write input tables as CSV with a header, superseding an earlier export."""
-    tables = snapshot(store.spark, source, names)
     store.replace_all({csv_table(name): rows for name, rows in tables.items()})
 
 
@@ -30,7 +29,7 @@ def publish_reference_files(
     Returns every cell as it reads back from the files, as text, so that it can be audited.
     """
     store = Store(spark, output)
-    export_csv(store, source, MASTER_LISTS)
+    export_csv(store, snapshot(spark, source, MASTER_LISTS))
     store.commit()
     return union_all(_cells(name, store.read(csv_table(name))) for name in MASTER_LISTS)
 

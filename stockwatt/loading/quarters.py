@@ -1,6 +1,7 @@
 """Maintenance of a stored fact one calendar quarter at a time."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +18,40 @@ from stockwatt.functions.periods import (
 from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.quarters import quarter_cover, with_quarter_demand
 from stockwatt.operators.totals import report_totals, with_product, with_site
-from stockwatt.sources.schemas import PAIR, PAIR_DAY, READINGS
-from stockwatt.sources.store import Store, Table
+from stockwatt.session import results_in_order
+from stockwatt.sources.schemas import INPUT_SCHEMAS, PAIR, PAIR_DAY, READINGS
+from stockwatt.sources.store import Draft, Store, Table
 from stockwatt.sources.tables import Source, read_table
 
 LOADED_REPORTS = Table("loaded_reports", "stock_date")
 STORED_REPORTS = Table("stored_reports", "stock_date")
 
 
-def load_quarters(store: Store, reports: DataFrame, *, stop_in: date | None = None) -> list[str]:
-    """Load and commit the quarters that ``store`` lacks, oldest first, and return their first days.
+def load_quarters(store: Store, source: Source, *, stop_in: date | None = None) -> list[date]:
+    """Load the quarters that ``store`` has not committed, and return their first days.
 
+    Several quarters are written at a time, but each is committed on its own, oldest first.
     ``stop_in`` rehearses a failure: the first quarter from that day on is written, and then the
     load ends without committing it.
     """
+    reports = read_table(store.spark, source, "daily_inventory")
+    loadable = with_product(with_site(reports.dropna(), source), source)
+    committed = store.progress.get("loaded_quarters", [])
     starts = reports.select(quarter_start("stock_date")).distinct().collect()
-    committed = store.periods(LOADED_REPORTS)
-    loaded = []
-    for start in sorted(start for (start,) in starts if start.isoformat() not in committed):
-        store.append(LOADED_REPORTS, reports.where(in_quarter("stock_date", start)))
-        if stop_in and start >= stop_in:
-            break
-        store.commit()
-        loaded.append(start.isoformat())
-    return loaded
+    pending = sorted(start for (start,) in starts if start.isoformat() not in committed)
+    due = [start for start in pending if stop_in is None or start < stop_in]
+
+    def write(start: date) -> Draft:
+        return store.draft(LOADED_REPORTS, loadable.where(in_quarter("stock_date", start)))
+
+    begun = pending[: len(due) + 1]
+    drafts = results_in_order(store.spark, [partial(write, start) for start in begun])
+    for draft, start in zip(drafts, begun):
+        if start in due:
+            committed = [*committed, start.isoformat()]
+            store.adopt(draft)
+            store.commit(loaded_quarters=committed)
+    return due
 
 
 def resume_fact_load(
@@ -56,14 +67,12 @@ def resume_fact_load(
     To prove that, the job first rehearses a stop at ``stop_in``; pass ``None`` for a plain load.
     Returns the committed fact.
     """
-    complete = read_table(spark, source, "daily_inventory").dropna()
-    reports = with_product(with_site(complete, source), source)
     store = Store(spark, output)
     if stop_in:
-        load_quarters(store, reports, stop_in=stop_in)
+        load_quarters(store, source, stop_in=stop_in)
         store = Store(spark, store.root)
-    load_quarters(store, reports)
-    return store.read_or_empty(LOADED_REPORTS, reports.schema).select(
+    load_quarters(store, source)
+    return store.read_or_empty(LOADED_REPORTS, INPUT_SCHEMAS["daily_inventory"]).select(
         F.col("report_id").alias("id"), date_key("stock_date"), "quarter_label", *PAIR, *READINGS
     )
 

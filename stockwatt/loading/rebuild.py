@@ -14,6 +14,7 @@ from stockwatt.operators.totals import with_site
 from stockwatt.operators.verification import require_equal_totals
 from stockwatt.plans.daily_fact import PLAN_SUMMARY, PLANNED_DAYS, write_planned_days
 from stockwatt.session import run_together
+from stockwatt.sources.csv_layouts import as_reports
 from stockwatt.sources.schemas import MASTER_LISTS
 from stockwatt.sources.store import Store
 from stockwatt.sources.tables import Source, snapshot
@@ -59,7 +60,7 @@ def _published_lists(store: Store) -> dict[str, DataFrame]:
 
 
 def _publish(store: Store, source: Source) -> None:
-    export_csv(store, source, MASTER_LISTS)
+    export_csv(store, snapshot(store.spark, source, MASTER_LISTS))
 
 
 def _build(store: Store, source: Source) -> None:
@@ -72,7 +73,7 @@ def _load(store: Store, _: Source) -> None:
     lists = _published_lists(store)
 
     def load_fact_and_calendar() -> None:
-        days = store.read(PLANNED_DAYS)
+        days = as_reports(store.read(PLANNED_DAYS))
         linked = with_site(days, lists, F.lit(True).alias("is_known"), how="left")
         reason = F.when(F.isnull("is_known"), "unknown_warehouse")
         judged = linked.select(*days.columns, date_key("stock_date"), reason.alias("reason"))

@@ -13,7 +13,7 @@ from stockwatt.loading.rules import judge_master_list, judge_reports
 from stockwatt.operators.joins import union_all
 from stockwatt.operators.latest import overall
 from stockwatt.operators.verification import repeated_keys, require_equal_totals, require_none
-from stockwatt.session import run_together
+from stockwatt.session import on_all_cores, run_together
 from stockwatt.sources.csv_files import MALFORMED_RECORD, read_delivery
 from stockwatt.sources.schemas import INPUT_SCHEMAS, STAR_INPUTS
 from stockwatt.sources.store import Store, Table
@@ -41,7 +41,8 @@ def load_star_schema(spark: SparkSession, source: Source, output: str | None = N
     exist already, use ``load_csv_delivery``.
     """
     store = Store(spark, output)
-    export_csv(store, source, STAR_INPUTS)
+    tables = snapshot(spark, source, STAR_INPUTS)
+    export_csv(store, {**tables, "daily_inventory": on_all_cores(tables["daily_inventory"])})
     files = {name: store.locations(csv_table(name)) for name in STAR_INPUTS}
     return _load_files(store, files)
 

@@ -39,12 +39,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Fields are never quoted, so every comma separates. Headers and blank lines give no row.
     """
-    texts = {name: F.trim(F.get("fields", index)) for index, name in enumerate(FIELDS)}
+    typed = (
+        parse(F.trim(F.get("fields", index))).alias(name)
+        for index, (name, (parse, _)) in enumerate(FIELDS.items())
+    )
+    # Through a generator, each field is parsed once. As plain columns, the parsers would be copied
+    # into every later filter on the outcome.
     parsed = (
         lines.where(F.trim("line_text") != "")
         .where(F.trim(F.substring_index("line_text", ",", 1)) != HEADER_START)
         .withColumn("fields", F.split("line_text", ",", len(FIELDS) + 1))
-        .withColumns({name: parse(texts[name]) for name, (parse, _) in FIELDS.items()})
+        .select("*", F.inline(F.array(F.struct(*typed))))
     )
     first_unparsed = F.coalesce(
         *(F.when(F.isnull(name), number) for number, name in enumerate(FIELDS, start=1))

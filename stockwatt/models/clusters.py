@@ -64,7 +64,9 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
-    learners = (KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(STARTS))
-    models = run_together(points.sparkSession, [partial(each.fit, points) for each in learners])
+    # The default block solver fails when there are fewer different profiles than clusters.
+    learner = partial(KMeans, k=clusters, solver="row", predictionCol="cluster")
+    fits = [partial(learner(seed=seed).fit, points) for seed in range(STARTS)]
+    models = run_together(points.sparkSession, fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from stockwatt.demand.patterns import shipment_days
 from stockwatt.functions.arithmetic import at_least, or_zero, ratio
 from stockwatt.functions.energy import gwh, kwh
-from stockwatt.functions.periods import (
-    DAYS_PER_WEEK,
-    parse_quarter,
-    quarter_days,
-    quarter_number,
-    quarter_start,
-)
+from stockwatt.functions.periods import parse_quarter, quarter_days, quarter_number, quarter_start
 from stockwatt.operators.latest import overall
 from stockwatt.operators.ordered import through_row
 from stockwatt.operators.quarters import quarters_earlier
@@ -150,10 +144,10 @@ def _family_run_rates(spark: SparkSession, source: Source, origin: date) -> Data
             F.min("stock_date").alias("first_day"),
             F.max("stock_date").alias("last_day"),
         )
-        .withColumn("pace", at_least(F.when(still_reports, pace), 0))
+        .withColumn("pace", or_zero(F.when(still_reports, pace)))
     )
     # As decimals, the run rates add up to the same in any order.
-    carried_on = (kwh("pace") * quarter_days(next_start)).cast("decimal(28,2)")
+    carried_on = at_least(kwh("pace") * quarter_days(next_start), 0).cast("decimal(28,2)")
     return (
         with_product(by_pair, source, "family_id", "capacity_kwh")
         .dropna()

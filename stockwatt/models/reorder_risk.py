@@ -12,7 +12,7 @@ from stockwatt.functions.periods import DAYS_PER_WEEK
 from stockwatt.operators.latest import counting_reports, pair_days
 from stockwatt.operators.ordered import through_row
 from stockwatt.session import materialize
-from stockwatt.sources.schemas import PAIR_DAY
+from stockwatt.sources.schemas import PAIR_DAY, READINGS
 from stockwatt.sources.tables import Source, read_table
 
 OUTCOME = "alert_within_week"
@@ -54,15 +54,15 @@ def risk_features(reports: DataFrame) -> DataFrame:
     the days of cover at which its flag has turned so far. Distances are in usual daily swings of
     stock, so that large and small pairs can share one model.
     """
-    so_far = through_row(pair_days())
-    recent = pair_days().rangeBetween(1 - RECENT_DAYS, Window.currentRow)
-    past_week = pair_days().rangeBetween(1 - DAYS_PER_WEEK, Window.currentRow)
-    next_week = pair_days().rangeBetween(1, DAYS_PER_WEEK)
+    in_order = pair_days("day")
+    so_far = through_row(in_order)
+    recent = in_order.rangeBetween(1 - RECENT_DAYS, Window.currentRow)
+    past_week = in_order.rangeBetween(1 - DAYS_PER_WEEK, Window.currentRow)
+    next_week = in_order.rangeBetween(1, DAYS_PER_WEEK)
     flag, counted = F.col("reorder_flag"), F.col("closing_stock")
     net = F.col("units_produced").cast("double") - F.col("units_shipped")
-    days = counting_reports(
-        reports, "units_produced", "units_shipped", "closing_stock", "reorder_flag"
-    ).withColumns(
+    numbered = counting_reports(reports, *READINGS).withColumn("day", F.unix_date("stock_date"))
+    days = numbered.withColumns(
         {
             OUTCOME: F.count_if(flag).over(next_week) > 0,
             "stock": at_least(F.last(counted, ignorenulls=True).over(so_far), 0),
@@ -72,7 +72,7 @@ def risk_features(reports: DataFrame) -> DataFrame:
             "week_net": or_zero(F.avg(net).over(past_week)),
             "last_alert": F.max(F.when(flag, F.col("stock_date"))).over(so_far),
             "alert_share": or_zero(F.avg(flag.cast("int")).over(so_far)),
-            "turned": flag != F.lag(flag).over(pair_days()),
+            "turned": flag != F.lag(flag).over(in_order),
         }
     )
     stock, demand = F.col("stock"), F.col("demand")

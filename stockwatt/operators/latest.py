@@ -30,9 +30,9 @@ def counting_reports(reports: DataFrame, *columns: str) -> DataFrame:
     return reports.groupBy(*PAIR_DAY).agg(*values)
 
 
-def pair_days() -> WindowSpec:
-    """Give the window over a pair's ``counting_reports``; its range frames count calendar days."""
-    return Window.partitionBy(*PAIR).orderBy(F.unix_date("stock_date"))
+def pair_days(day: Column | str = "stock_date") -> WindowSpec:
+    """Give the window over a pair's ``counting_reports``; range frames need ``day`` as a number."""
+    return Window.partitionBy(*PAIR).orderBy(day)
 
 
 def last_known(value: str, order: str) -> Column:

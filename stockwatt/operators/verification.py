@@ -16,7 +16,7 @@ class VerificationError(Exception):
 
 def require_none(faults: DataFrame, problem: str) -> None:
     """Fail with a few examples if ``faults`` has any row."""
-    examples = faults.take(EXAMPLES)
+    examples = faults.orderBy(*faults.columns).take(EXAMPLES)
     if examples:
         raise VerificationError(f"{problem}, for example: {[row.asDict() for row in examples]}")
 

@@ -9,6 +9,11 @@ from stockwatt.plans.network import (
     linked_site_groups,
     stock_transfer_proposals,
 )
+from stockwatt.plans.review import (
+    learn_day_weights,
+    planning_assumption_check,
+    supply_plan_coverage,
+)
 from stockwatt.plans.targets import (
     allocate_totals_to_days,
     plan_vs_actual_by_product,
@@ -21,9 +26,12 @@ __all__ = [
     "build_daily_inventory_from_movements",
     "build_daily_inventory_from_totals",
     "capacity_capped_site_split",
+    "learn_day_weights",
     "linked_site_groups",
     "plan_vs_actual_by_product",
+    "planning_assumption_check",
     "product_unit_targets",
     "site_unit_split",
     "stock_transfer_proposals",
+    "supply_plan_coverage",
 ]

@@ -10,7 +10,6 @@ from stockwatt.operators.allocation import planned_units, spread_over_days
 from stockwatt.operators.joins import lookup
 from stockwatt.operators.quarters import family_targets
 from stockwatt.operators.totals import report_totals
-from stockwatt.session import materialize
 from stockwatt.sources.schemas import PAIR
 from stockwatt.sources.tables import Source, read_table
 
@@ -30,13 +29,15 @@ def product_demand(spark: SparkSession, source: Source) -> DataFrame:
     return planned.withColumn("target_gwh", F.col("total_gwh") * F.col("plan_share"))
 
 
+def whole_units() -> Column:
+    """Count the units that fit into a ``product_demand``; null without a positive unit capacity."""
+    return F.when(F.col("capacity_kwh") > 0, quotient(gwh_to_kwh("target_gwh"), "capacity_kwh"))
+
+
 def product_units(spark: SparkSession, source: Source) -> DataFrame:
-    """Add the whole ``product_units`` that fit into the demand of each product with a capacity."""
-    return (
-        product_demand(spark, source)
-        .where(F.col("capacity_kwh") > 0)
-        .withColumn("product_units", quotient(gwh_to_kwh("target_gwh"), "capacity_kwh"))
-    )
+    """Add ``product_units`` to the demand of each product that has a unit capacity."""
+    rated = product_demand(spark, source).where(F.col("capacity_kwh") > 0)
+    return rated.withColumn("product_units", whole_units())
 
 
 def takes_volume() -> Column:
@@ -51,7 +52,7 @@ def run_units(spark: SparkSession, source: Source) -> DataFrame:
     so a product may have any number of runs.
     """
     plans = product_units(spark, source).select(*PRODUCT_QUARTER, "family_id", "product_units")
-    runs = materialize(
+    runs = (
         lookup(read_table(spark, source, "supply_runs"), plans, "product_id")
         .withColumn("weight", F.when(takes_volume(), F.col("site_weight")))
         .drop("site_weight", "from_year")

@@ -16,6 +16,7 @@ from stockwatt.quality.reconciliation import (
     reconcile_reported_totals,
     stock_balance_breaks,
 )
+from stockwatt.quality.timeliness import quarter_close_restatement, site_reporting_punctuality
 
 __all__ = [
     "duplicate_key_report",
@@ -23,9 +24,11 @@ __all__ = [
     "load_verification",
     "missing_report_gaps",
     "orphan_references",
+    "quarter_close_restatement",
     "quarter_label_mismatches",
     "reconcile_reported_totals",
     "required_value_report",
+    "site_reporting_punctuality",
     "stock_balance_breaks",
     "width_violations",
 ]

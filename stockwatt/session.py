@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,8 +60,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer tasks than there are cores; a larger one stays as it is.
+
+    This pays off before heavy work per row. The hash makes a retried task deal the same way.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *rows.columns)
+
+
+def results_in_order(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> Iterator[Any]:
+    """Run independent Spark actions side by side, and yield each result when its turn has come."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        yield from pool.map(call, inheriting)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    return list(results_in_order(spark, actions))

@@ -19,32 +19,25 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-LINE_END = "\n"
 MALFORMED_RECORD = "malformed_record"
 
 # One task reads a whole file whose records may span lines, so files are kept to a modest size.
 WRITE_OPTIONS = {
     **DIALECT,
-    "lineSep": LINE_END,
+    "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "maxRecordsPerFile": "1000000",
 }
 
 
 def read_csv(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str | None
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str
 ) -> DataFrame:
     """Read CSV files with a header; a record that does not fit ``schema`` fails the read."""
     # Spark turns an unquoted empty field into this text and then into null. With its default, the
     # empty string, a quoted empty field would become null too.
     never_in_a_file = uuid.uuid4().hex
-    defaults = {
-        **DIALECT,
-        "lineSep": LINE_END,
-        "multiLine": "true",
-        "nullValue": never_in_a_file,
-        "mode": "FAILFAST",
-    }
+    defaults = {**DIALECT, "multiLine": "true", "nullValue": never_in_a_file, "mode": "FAILFAST"}
     return spark.read.csv(list(paths), schema, **{**defaults, **options})
 
 

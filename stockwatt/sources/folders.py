@@ -20,6 +20,11 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """Return the greatest name that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._path(self._location, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """Return the content of a small file."""
         stream = self._files.open(self._path(self._location, name))

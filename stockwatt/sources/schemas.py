@@ -3,6 +3,7 @@
 PAIR = ("warehouse_id", "product_id")
 PAIR_DAY = (*PAIR, "stock_date")
 PAIR_QUARTER = (*PAIR, "quarter_start")
+FAMILY_QUARTER = ("family_id", "quarter_start")
 
 FLOWS = ("received", "produced", "shipped")
 FLOW_COLUMNS = tuple(f"units_{flow}" for flow in FLOWS)

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,15 @@ class Table:
         return F.trunc(self.date_column, self.grain)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of their table, as one folder per period."""
+
+    table: Table
+    schema: StructType
+    folders: Mapping[str, str]
+
+
 class Store:
     """The tables of the last commit in ``root``, plus what this object has written since.
 
@@ -55,7 +65,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_work_folder(spark)
         self._commits = Folder(spark, f"{self.root}/_commits")
-        last = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
+        last = self._commits.last_name("*.json")
         state = json.loads(self._commits.read_text(last)) if last else {}
         self.version: int = state.get("version", 0)
         self.progress: dict[str, Any] = state.get("progress", {})
@@ -97,6 +107,15 @@ class Store:
             for folder in folders
         ]
 
+    def unused_locations(self) -> list[str]:
+        """List the folders of superseded and failed writes, which may go while no job runs."""
+        unused = []
+        for name in self.table_names():
+            used = {folder.split("/")[1] for folder in chain(*self._folders(Table(name)).values())}
+            writes = Folder(self.spark, f"{self.root}/{name}").names()
+            unused += [f"{self.root}/{name}/{write}" for write in writes if write not in used]
+        return unused
+
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """Read ``table``, or some periods of it, with the schema that it was written with."""
         if not self.holds(table):
@@ -129,10 +148,24 @@ class Store:
 
     def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[str]) -> DataFrame:
         """Retire ``periods`` of ``table``, add ``rows``, and return them as written."""
+        return self.adopt(self.draft(table, rows), retiring=periods)
+
+    def draft(self, table: Table, rows: DataFrame) -> Draft:
+        """Write ``rows`` for ``table`` where nobody sees them until they are adopted."""
         divided = rows.withColumn(PERIOD, table.period()) if table.date_column else rows
-        written = self._write(table, divided)
-        self._register(table, rows.schema, written, periods)
-        return self._scan(table, [f"{self.root}/{folder}" for folder in written.values()])
+        return Draft(table, rows.schema, self._write(table, divided))
+
+    def adopt(self, draft: Draft, retiring: Collection[str] = ()) -> DataFrame:
+        """Make a draft part of its table in place of some periods, and return its rows."""
+        table = draft.table
+        folders = {
+            period: kept for period, kept in self._folders(table).items() if period not in retiring
+        }
+        for period, folder in draft.folders.items():
+            folders[period] = [*folders.get(period, ()), folder]
+        schema = draft.schema.jsonValue()
+        self._tables[table.name] = {"format": table.format, "schema": schema, "folders": folders}
+        return self._scan(table, [f"{self.root}/{folder}" for folder in draft.folders.values()])
 
     def merge(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -163,11 +196,11 @@ class Store:
         place = F.when(F.col("reason").isNull(), accepted_in).otherwise(quarantine.name)
         written = self._write(table, judged.withColumn(PERIOD, place))
         refused = {UNDIVIDED: written.pop(quarantine.name)} if quarantine.name in written else {}
-        for target, rows, folders in (
-            (table, judged.drop("reason", *evidence), written),
-            (quarantine, judged, refused),
+        for draft in (
+            Draft(table, judged.drop("reason", *evidence).schema, written),
+            Draft(quarantine, judged.schema, refused),
         ):
-            self._register(target, rows.schema, folders, () if append else self.periods(target))
+            self.adopt(draft, retiring=() if append else self.periods(draft.table))
 
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._tables.get(table.name, {}).get("folders", {})
@@ -187,20 +220,6 @@ class Store:
             if name.startswith(f"{PERIOD}=")
         }
 
-    def _register(
-        self, table: Table, schema: StructType, written: Mapping[str, str], retired: Collection[str]
-    ) -> None:
-        folders = {
-            period: kept for period, kept in self._folders(table).items() if period not in retired
-        }
-        for period, folder in written.items():
-            folders[period] = [*folders.get(period, ()), folder]
-        self._tables[table.name] = {
-            "format": table.format,
-            "schema": schema.jsonValue(),
-            "folders": folders,
-        }
-
     def _scan(self, table: Table, locations: list[str]) -> DataFrame:
         stored = self._tables[table.name]
         schema = StructType.fromJson(stored["schema"])

@@ -14,9 +14,11 @@ from stockwatt.stock.safety import (
     safety_policy_comparison,
 )
 from stockwatt.stock.valuation import (
+    idle_stock,
     inventory_value_latest,
     month_end_value_at_product_cost,
     stock_age_profile,
+    stock_value_bridge,
 )
 
 __all__ = [
@@ -25,6 +27,7 @@ __all__ = [
     "calibrate_alert_threshold",
     "days_of_cover",
     "dense_daily_flows",
+    "idle_stock",
     "inventory_value_latest",
     "month_end_value_at_product_cost",
     "quarterly_safety_stock",
@@ -33,5 +36,6 @@ __all__ = [
     "stock_age_profile",
     "stock_rollforward_continuous",
     "stock_rollforward_quarterly",
+    "stock_value_bridge",
     "storage_utilization",
 ]

@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwatt import policy
-from stockwatt.functions.arithmetic import (
-    at_least,
-    or_zero,
-    percent,
-    quotient,
-    ratio,
-    total,
-    whole_part,
-)
+from stockwatt.functions.arithmetic import at_least, percent, quotient, ratio, total, whole_part
 from stockwatt.functions.periods import quarter_days, quarter_label, quarter_start
 from stockwatt.functions.stock_levels import cover_stock
 from stockwatt.operators.latest import counting_reports, last_known, pair_days
@@ -63,7 +55,7 @@ def rolling_safety_stock(spark: SparkSession, source: Source, *, days: int = 28)
 
     Days without a figure are left out of the average instead of counting as no demand.
     """
-    recent = pair_days().rangeBetween(1 - days, Window.currentRow)
+    recent = pair_days(F.unix_date("stock_date")).rangeBetween(1 - days, Window.currentRow)
     safety_stock = cover_stock("recent_shipped", "days_observed", policy.SAFETY_COVER_DAYS)
     return (
         _stock_days(spark, source)
@@ -71,7 +63,7 @@ def rolling_safety_stock(spark: SparkSession, source: Source, *, days: int = 28)
             *PAIR_DAY,
             "closing_stock",
             F.count("units_shipped").over(recent).cast("int").alias("days_observed"),
-            or_zero(F.sum("units_shipped").over(recent)).alias("recent_shipped"),
+            F.sum(F.coalesce("units_shipped", F.lit(0))).over(recent).alias("recent_shipped"),
         )
         .withColumn("safety_stock", safety_stock)
         .withColumn("below_safety", F.col("closing_stock") < F.col("safety_stock"))

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwatt import policy
-from stockwatt.functions.arithmetic import total
+from stockwatt.functions.arithmetic import or_zero, total
 from stockwatt.functions.energy import kwh, usd
-from stockwatt.functions.periods import utc_date
+from stockwatt.functions.periods import month_number, utc_date
 from stockwatt.operators.joins import lookup
-from stockwatt.operators.latest import counting_reports, last_reported_day, latest_rows, overall
+from stockwatt.operators.latest import (
+    counting_reports,
+    last_reported_day,
+    latest_rows,
+    overall,
+    pair_days,
+)
 from stockwatt.operators.movements import flow_total, usable_movements
 from stockwatt.operators.ordered import all_rows, through_row
 from stockwatt.operators.totals import with_product, with_site
@@ -63,6 +69,79 @@ def month_end_value_at_product_cost(
     )
 
 
+def stock_value_bridge(
+    spark: SparkSession, source: Source, *, usd_per_kwh: Decimal = policy.BLENDED_USD_PER_KWH
+) -> DataFrame:
+    """Explain the change in each site's stock value from one month end to the next.
+
+    ``volume_usd`` is the change in stock at the old cost and ``cost_usd`` the change in cost on the
+    new stock. Only products that were counted on both days take part, so that a missing report does
+    not pass for an emptied store.
+    """
+    months = Window.partitionBy(*PAIR).orderBy("month_end")
+    stock, cost, old_stock, old_cost = map(F.col, ("stock_kwh", "cost", "old_kwh", "old_cost"))
+    parts = {
+        "opening_usd": old_stock * old_cost,
+        "volume_usd": (stock - old_stock) * old_cost,
+        "cost_usd": stock * (cost - old_cost),
+        "closing_usd": stock * cost,
+    }
+    return (
+        month_end_stock(spark, source)
+        .withColumn("cost", F.coalesce(cost, F.lit(usd_per_kwh)))
+        .withColumns(
+            {
+                "old_end": F.lag("month_end").over(months),
+                "old_kwh": F.lag(stock).over(months),
+                "old_cost": F.lag(cost).over(months),
+            }
+        )
+        .where(month_number("month_end") == month_number("old_end") + 1)
+        .groupBy("warehouse_id", "month_end")
+        .agg(
+            F.count("*").alias("product_count"),
+            *(F.sum(part).cast("double").alias(name) for name, part in parts.items()),
+        )
+    )
+
+
+def idle_stock(
+    spark: SparkSession,
+    source: Source,
+    *,
+    min_days: int = 30,
+    usd_per_kwh: Decimal = policy.BLENDED_USD_PER_KWH,
+) -> DataFrame:
+    """List the stretches of ``min_days`` or more in which a pair held stock but shipped nothing.
+
+    A stretch runs from the first to the last report without shipments between two with them. Its
+    lowest stock never moved in all that time, and ``value_usd`` is the cash that this tied up.
+    """
+    reports = read_table(spark, source, "daily_inventory")
+    ships = or_zero("units_shipped") > 0
+    stretches = (
+        counting_reports(reports, "units_shipped", "closing_stock")
+        .withColumn("stretch", F.count_if(ships).over(through_row(pair_days())))
+        .where(~ships)
+        .groupBy(*PAIR, "stretch")
+        .agg(
+            F.min("stock_date").alias("start_date"),
+            F.max("stock_date").alias("end_date"),
+            F.min("closing_stock").alias("idle_units"),
+        )
+        .withColumn("idle_days", F.datediff("end_date", "start_date") + 1)
+        .where((F.col("idle_days") >= min_days) & (F.col("idle_units") > 0))
+    )
+    return with_product(stretches, source, "capacity_kwh", how="left").select(
+        *PAIR,
+        "start_date",
+        "end_date",
+        "idle_days",
+        "idle_units",
+        usd(kwh("idle_units"), usd_per_kwh).alias("value_usd"),
+    )
+
+
 def month_end_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Give each pair's ``stock_kwh`` at every ``month_end``, with the ``cost`` then in force."""
     reports = read_table(spark, source, "daily_inventory")

@@ -134,13 +134,28 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     expected = run_sql(sql_statements()[name], folder)
     fields = from_arrow_schema(expected.schema).fields
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]
-    found_rows, expected_rows = rows_of(result), rows_of(expected)
+    assert_same_rows(result, expected)
+
+
+def assert_same_rows(found: DataFrame, expected: DataFrame | pa.Table) -> None:
+    """Compare rows in any order; only doubles may differ, in their last digits."""
+    found_rows, expected_rows = rows_of(found), rows_of(expected)
     unequal = [pair for pair in zip(found_rows, expected_rows) if not all(map(_agree, *pair))]
     assert unequal[:3] == []
-    assert len(found_rows) == expected.num_rows
+    assert len(found_rows) == len(expected_rows)
 
 
 def _agree(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)
     return found == expected
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """Give every file below ``folder`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def deliver(name: str, text: str, folder: Path) -> None:
+    """Put a CSV file into ``folder``, without translating its line ends."""
+    (folder / f"{name}.csv").write_bytes(text.encode())
