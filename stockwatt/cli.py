@@ -106,11 +106,8 @@ def _locate_tables(options: argparse.Namespace) -> None:
     store = Store(build_session("locate"), options.output)
     if not store.version:
         raise UsageError(f"nothing has been published to {options.output}")
-    if options.unused:
-        locations = store.unused_locations()
-    else:
-        locations = [place for name in store.table_names() for place in store.locations(Table(name))]
-    for location in locations:
+    published = (place for name in store.table_names() for place in store.locations(Table(name)))
+    for location in store.unused_locations() if options.unused else published:
         print(location)
 
 

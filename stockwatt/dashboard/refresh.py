@@ -1,5 +1,6 @@
 """Refresh of the extracts that the dashboard's visuals read."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,12 @@ def refresh_dashboard(
     if star is None:
         write_star(store, snapshot(spark, source, STAR_INPUTS))
     tables = star_tables(Store(spark, star) if star else store)
-    extracts = {
-        Table(name, format=file_format): job for jobs in PAGES.values() for name, job in jobs.items()
-    }
 
-    def refresh(extract: Table) -> None:
-        store.replace(extract, extracts[extract](spark, tables))
+    def refresh(name: str, job: Callable[[SparkSession, Source], DataFrame]) -> None:
+        store.replace(Table(name, format=file_format), job(spark, tables))
 
-    run_together(spark, [partial(refresh, extract) for extract in extracts])
+    extracts = [extract for jobs in PAGES.values() for extract in jobs.items()]
+    run_together(spark, [partial(refresh, *extract) for extract in extracts])
     store.commit()
     return union_all(
         row_counts({name: store.read(Table(name)) for name in jobs}, "extract").select(

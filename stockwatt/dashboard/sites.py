@@ -1,11 +1,9 @@
 """Measures that compare sites with each other. Every report counts, repeats included."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwatt.functions.arithmetic import or_zero, percent, quotient, total
+from stockwatt.functions.arithmetic import percent, quotient, total
 from stockwatt.functions.energy import gwh, kwh
 from stockwatt.functions.periods import quarter_start
 from stockwatt.operators.latest import overall
@@ -132,7 +130,7 @@ def energy_drilldown(spark: SparkSession, source: Source) -> DataFrame:
             "shipped_kwh": kwh("units_shipped"),
         }
     )
-    levels = [[*place, *time] for place, time in product(PLACE_LEVELS.values(), TIME_LEVELS.values())]
+    levels = [[*place, *time] for place in PLACE_LEVELS.values() for time in TIME_LEVELS.values()]
     finest = levels[-1]
     return (
         cells.groupingSets(levels, *finest)
@@ -149,10 +147,9 @@ def energy_drilldown(spark: SparkSession, source: Source) -> DataFrame:
 
 def _site_volumes(spark: SparkSession, source: Source, *site_columns: str) -> DataFrame:
     """Total each known site once, so that shares and ranks need no second pass over the reports."""
-    by_site = report_totals(read_table(spark, source, "daily_inventory"), "warehouse_id").select(
-        "warehouse_id", or_zero("units_shipped").alias("units_shipped"), "report_count", "alert_rows"
-    )
-    return materialize(with_site(by_site, source, *site_columns))
+    by_site = report_totals(read_table(spark, source, "daily_inventory"), "warehouse_id")
+    volumes = by_site.select("warehouse_id", "units_shipped", "report_count", "alert_rows")
+    return materialize(with_site(volumes.fillna(0), source, *site_columns))
 
 
 def _level_name(levels: dict[str, tuple[str, ...]]) -> Column:

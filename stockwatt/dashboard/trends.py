@@ -20,7 +20,7 @@ from stockwatt.functions.energy import gwh, gwh_to_kwh
 from stockwatt.functions.periods import ALL_TIME, quarter_label, quarter_number, quarter_start
 from stockwatt.operators.latest import overall
 from stockwatt.operators.ordered import through_row
-from stockwatt.operators.quarters import family_targets, quarters_earlier
+from stockwatt.operators.quarters import by_day, family_targets, quarters_earlier
 from stockwatt.operators.totals import (
     energy_totals,
     family_energy,
@@ -28,7 +28,7 @@ from stockwatt.operators.totals import (
     with_product,
     with_site,
 )
-from stockwatt.sources.schemas import FLOWS, PAIR
+from stockwatt.sources.schemas import FAMILY_QUARTER, FLOWS, PAIR
 from stockwatt.sources.tables import Source, read_table
 
 
@@ -77,7 +77,7 @@ def prior_quarter_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def surplus_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Track whether each product's production keeps outrunning its shipments, quarter by quarter."""
+    """Track, quarter by quarter, whether each product's production outruns its shipments."""
     reports = read_table(spark, source, "daily_inventory")
     so_far = through_row(Window.partitionBy("product_id").orderBy("sort_key"))
     return (
@@ -123,18 +123,17 @@ def quarter_to_date_pace(spark: SparkSession, source: Source) -> DataFrame:
     Every day of a quarter with a positive target gets a row, up to the last reported day.
     """
     today = overall(read_table(spark, source, "daily_inventory"), F.max("stock_date"))
-    family_quarter = ["family_id", "quarter_start"]
-    # One row per family and quarter holds its at most 92 days, so empty days cost no shuffle.
     shipped_by_day = (
         family_energy(spark, source, "stock_date")
         .groupBy("family_id", quarter_start("stock_date"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("stock_date", "shipped_kwh"))).alias("days"))
+        .agg(by_day("stock_date", "shipped_kwh").alias("days"))
     )
-    so_far = through_row(Window.partitionBy(*family_quarter).orderBy("pace_date"))
+    so_far = through_row(Window.partitionBy(*FAMILY_QUARTER).orderBy("pace_date"))
+    # A merge join leaves the rows partitioned as the window needs them.
     days = (
         family_targets(read_table(spark, source, "quarterly_deployments"))
         .where(F.col("total_gwh") > 0)
-        .join(shipped_by_day.hint("merge"), family_quarter, "left")
+        .join(shipped_by_day.hint("merge"), list(FAMILY_QUARTER), "left")
         .withColumn("pace_date", F.explode(periods.days_of_quarter()))
         .where(F.col("pace_date") <= today)
         .withColumn("shipped", or_zero(F.sum(F.try_element_at("days", "pace_date")).over(so_far)))

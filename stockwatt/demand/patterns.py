@@ -92,9 +92,8 @@ def unusual_shipment_days(
         shipment_days(spark, source)
         .where(F.col("units_shipped") > 0)
         .withColumn("weekday", F.weekday("stock_date"))
-        .withColumns(
-            {"usual_units": F.median("units_shipped").over(peers), "peers": F.count("*").over(peers)}
-        )
+        .withColumn("usual_units", F.median("units_shipped").over(peers))
+        .withColumn("peers", F.count("*").over(peers))
         .where(F.col("peers") >= min_peers)
         .withColumn("usual_deviation", F.median(F.abs(excess)).over(peers))
         .withColumn("score", excess / at_least("usual_deviation", 1))
@@ -110,6 +109,7 @@ def shipment_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
     series is recognized exactly; its ``r_squared`` is null. Missing days are not filled.
     """
     day, units = F.unix_date("stock_date").cast("bigint"), F.col("units_shipped").cast("bigint")
+    squared_units = (units * units).cast("decimal(19,0)")
     fitted = (
         shipment_days(spark, source)
         .groupBy(*PAIR)
@@ -120,7 +120,7 @@ def shipment_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
             ratio(F.sum(day) - F.min(day) * F.count("*"), F.count("*")).alias("mean_day"),
             _comoment(day, day, F.sum(day * day)).alias("day_spread"),
             _comoment(day, units, F.sum(day * units)).alias("joint_spread"),
-            _comoment(units, units, F.sum((units * units).cast("decimal(19,0)"))).alias("unit_spread"),
+            _comoment(units, units, F.sum(squared_units)).alias("unit_spread"),
         )
         .where(F.col("observations") >= 2)
     )

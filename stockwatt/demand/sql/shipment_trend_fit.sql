@@ -14,6 +14,7 @@ fits AS (
     FROM points GROUP BY ALL HAVING count(*) >= 2
 )
 SELECT warehouse_id, product_id, observations, first_date,
-    if(abs(slope) < 1e-9, 0, slope) AS slope_per_day, if(abs(level) < 1e-9, 0, level) AS start_level,
+    if(abs(slope) < 1e-9, 0, slope) AS slope_per_day,
+    if(abs(level) < 1e-9, 0, level) AS start_level,
     if(abs(fit) < 1e-9, 0, fit) AS r_squared
 FROM fits

@@ -1,6 +1,6 @@
 """Division and rounding without floating-point error.
 
-Spark's ``avg`` of integers is a double, and its decimal division rounds before ``round`` does.
+Spark's ``avg`` of integers is a double, and its decimal quotients come already rounded.
 Either can tip a value that lies on or next to a half, so whatever is rounded, floored or compared
 goes through integer division. Doubles appear only as the last step of an unrounded result.
 """

@@ -19,7 +19,7 @@ GROWING_CALENDAR = Table("calendar_dates")
 
 
 def calendar_of(reports: DataFrame) -> DataFrame:
-    """Describe each distinct ``stock_date``. Weeks are ISO weeks, and weekdays count from Monday."""
+    """Describe each distinct ``stock_date``. Weeks are ISO weeks, and Monday is weekday 0."""
     day = F.col("stock_date")
     return (
         reports.select(day)
@@ -43,7 +43,7 @@ def calendar_of(reports: DataFrame) -> DataFrame:
 
 
 def targets_of(deployments: DataFrame) -> DataFrame:
-    """Split each quarter's total between utility and residential storage, in GWh and whole units."""
+    """Split each quarter's total into utility and residential storage, in GWh and whole units."""
     energy = "decimal(20,2)"
     utility = F.col("total_gwh") * F.lit(policy.UTILITY_SHARE)
     residential = F.col("total_gwh") * F.lit(policy.RESIDENTIAL_SHARE)

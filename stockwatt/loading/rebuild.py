@@ -76,8 +76,8 @@ def _load(store: Store, _: Source) -> None:
         days = as_reports(store.read(PLANNED_DAYS))
         linked = with_site(days, lists, F.lit(True).alias("is_known"), how="left")
         reason = F.when(F.isnull("is_known"), "unknown_warehouse")
-        judged = linked.select(*days.columns, date_key("stock_date"), reason.alias("reason"))
-        store.load(FACT, REJECTED["daily_inventory"], judged)
+        checked = linked.select(*days.columns, date_key("stock_date"), reason.alias("reason"))
+        store.load(FACT, REJECTED["daily_inventory"], checked)
         store.replace(DIM_DATE, calendar_of(stored_reports(store)))
 
     dimensions = {ACCEPTED[name]: rows for name, rows in lists.items()}

@@ -24,7 +24,7 @@ def lacks_value(name: str, rows: DataFrame) -> Column:
     return reduce(or_, (F.isnull(column) for column in rows.columns if column not in optional))
 
 
-def judge_master_list(name: str, rows: DataFrame) -> DataFrame:
+def check_master_list(name: str, rows: DataFrame) -> DataFrame:
     """Check the list of sites, products or quarterly totals.
 
     All rows that share a key are refused, because nothing tells which of them is right.
@@ -35,7 +35,7 @@ def judge_master_list(name: str, rows: DataFrame) -> DataFrame:
     return lookup(rows, repeats, key, "left").select(*rows.columns, reason.alias("reason"))
 
 
-def judge_reports(
+def check_reports(
     reports: DataFrame, warehouses: DataFrame, products: DataFrame, deployments: DataFrame
 ) -> DataFrame:
     """Check daily reports one by one against the raw master lists and the accepted totals."""

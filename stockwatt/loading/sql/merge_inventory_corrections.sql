@@ -6,7 +6,8 @@ WITH counting AS (
 deciding AS (
     SELECT * FROM inventory_corrections
     QUALIFY row_number() OVER (
-        PARTITION BY stock_date, warehouse_id, product_id ORDER BY issued_at DESC, correction_id DESC
+        PARTITION BY stock_date, warehouse_id, product_id
+        ORDER BY issued_at DESC, correction_id DESC
     ) = 1
 )
 SELECT stock_date, warehouse_id, product_id, units_received, units_produced, units_shipped,

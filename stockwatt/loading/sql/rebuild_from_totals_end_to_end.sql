@@ -20,7 +20,8 @@ runs AS (
 ),
 floored AS (
     SELECT *,
-        if(is_active, units * site_weight // sum(site_weight) FILTER (is_active) OVER pool, 0) AS part,
+        if(is_active, units * site_weight // sum(site_weight) FILTER (is_active) OVER pool, 0)
+            AS part,
         max(run_id) FILTER (is_active) OVER pool AS last_run
     FROM runs
     WINDOW pool AS (PARTITION BY product_id, label)
@@ -32,7 +33,8 @@ split AS (
 )
 SELECT label AS quarter_label, warehouse_id,
     sum((quarter_start + INTERVAL 3 MONTH)::DATE - quarter_start)::BIGINT AS fact_rows,
-    sum(site_units)::BIGINT AS units_shipped, sum(site_units * 105 // 100)::BIGINT AS units_produced,
+    sum(site_units)::BIGINT AS units_shipped,
+    sum(site_units * 105 // 100)::BIGINT AS units_produced,
     sum(site_units * 110 // 100)::BIGINT AS units_received
 FROM split JOIN warehouses USING (warehouse_id)
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- The monthly summary per site, built from all reports at once.
 WITH marked AS (
     SELECT *,
-        report_id = max(report_id) OVER (PARTITION BY warehouse_id, product_id, stock_date) AS counts
+        report_id = max(report_id) OVER (PARTITION BY warehouse_id, product_id, stock_date)
+            AS counts
     FROM daily_inventory
 )
 SELECT warehouse_id, strftime(stock_date, '%Y-%m') AS year_month,

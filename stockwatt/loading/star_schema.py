@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockwatt.functions.periods import date_key
 from stockwatt.loading.dimensions import DIM_DATE, DIM_TARGETS, calendar_of, targets_of
 from stockwatt.loading.exports import csv_table, export_csv
-from stockwatt.loading.rules import judge_master_list, judge_reports
+from stockwatt.loading.rules import check_master_list, check_reports
 from stockwatt.operators.joins import union_all
 from stockwatt.operators.latest import overall
 from stockwatt.operators.verification import repeated_keys, require_equal_totals, require_none
@@ -56,16 +56,16 @@ def load_csv_delivery(spark: SparkSession, source: str, output: str | None = Non
 def write_star(store: Store, inputs: Mapping[str, DataFrame]) -> None:
     """Write the accepted rows to the star schema and the others, with a reason, to quarantine."""
 
-    def load(name: str, judged: DataFrame) -> None:
-        store.load(ACCEPTED[name], REJECTED[name], judged, evidence=[MALFORMED_RECORD])
+    def load(name: str, checked: DataFrame) -> None:
+        store.load(ACCEPTED[name], REJECTED[name], checked, evidence=[MALFORMED_RECORD])
 
     def load_list(name: str) -> None:
-        load(name, judge_master_list(name, inputs[name]))
+        load(name, check_master_list(name, inputs[name]))
 
     def load_fact_and_calendar() -> None:
-        sites, products, reports = inputs["warehouses"], inputs["products"], inputs["daily_inventory"]
-        judged = judge_reports(reports, sites, products, store.read(FAMILY_TARGETS))
-        load("daily_inventory", judged.select("*", date_key("stock_date")))
+        sites, products, _, reports = (inputs[name] for name in STAR_INPUTS)
+        checked = check_reports(reports, sites, products, store.read(FAMILY_TARGETS))
+        load("daily_inventory", checked.select("*", date_key("stock_date")))
         store.replace(DIM_DATE, calendar_of(stored_reports(store).dropna(subset="stock_date")))
 
     def load_targets() -> None:
@@ -77,7 +77,7 @@ def write_star(store: Store, inputs: Mapping[str, DataFrame]) -> None:
 
 
 def star_tables(store: Store) -> dict[str, DataFrame]:
-    """Offer a loaded star schema as the ``source`` of other jobs, which then see clean rows only."""
+    """Offer a loaded star schema as the ``source`` of jobs that should see only clean rows."""
     return {name: store.read(table).drop("date_key") for name, table in ACCEPTED.items()}
 
 
@@ -96,16 +96,14 @@ def quarantine_fact_rows(
     and a label that disagrees with the date break no constraint.
     """
     sites, products, deployments, reports = snapshot(spark, source, STAR_INPUTS).values()
-    refused = judge_reports(reports, sites, products, deployments).dropna(subset="reason")
+    refused = check_reports(reports, sites, products, deployments).dropna(subset="reason")
     stored = Store(spark, output).publish(REJECTED["daily_inventory"], refused)
     return stored.select("report_id", "stock_date", "warehouse_id", "product_id", "reason")
 
 
 def _load_files(store: Store, files: Mapping[str, Sequence[str]]) -> DataFrame:
     """Load, verify and only then publish all tables in one commit."""
-    inputs = {
-        name: read_delivery(store.spark, paths, INPUT_SCHEMAS[name]) for name, paths in files.items()
-    }
+    inputs = {name: read_delivery(store.spark, files[name], INPUT_SCHEMAS[name]) for name in files}
     write_star(store, inputs)
     _verify_fact(store, inputs["daily_inventory"])
     store.commit()

@@ -11,7 +11,7 @@ from stockwatt.operators.history import record_reports, split_by_arrival
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_table
 
-SUMMARY = Table("monthly_site_summary", "month_start")
+SUMMARY = Table("monthly_site_summary", "month_start", "month")
 SUMMARIZED_REPORTS = Table("summarized_reports", "stock_date")
 
 KEY = ("warehouse_id", "month_start")

@@ -35,7 +35,7 @@ FIELDS = {
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each ``line_text``, and its first fault as ``reason`` and ``field_no``.
+    """Add each line's typed fields, and its first fault as ``reason`` and ``field_no``.
 
     Fields are never quoted, so every comma separates. Headers and blank lines give no row.
     """
@@ -82,11 +82,11 @@ def load_inventory_uploads(
         store.read_or_empty(table, lines.schema).select("line_id")
         for table in (UPLOADED_DAYS, MALFORMED_LINES)
     )
-    judged = parse_lines(lines.join(loaded.union(refused), "line_id", "left_anti")).withColumn(
+    checked = parse_lines(lines.join(loaded.union(refused), "line_id", "left_anti")).withColumn(
         "line_text", F.when(F.isnotnull("reason"), F.col("line_text"))
     )
     evidence = ("line_no", "line_text", "field_no")
-    store.load(UPLOADED_DAYS, MALFORMED_LINES, judged, evidence=evidence, append=True)
+    store.load(UPLOADED_DAYS, MALFORMED_LINES, checked, evidence=evidence, append=True)
     store.commit()
     return store.read(UPLOADED_DAYS)
 
@@ -95,6 +95,6 @@ def quarantine_upload_lines(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Publish and return the malformed upload lines, each with its position and first fault."""
-    judged = parse_lines(read_table(spark, source, "inventory_uploads"))
-    faulty = judged.dropna(subset="reason").select(*FAULT_COLUMNS)
+    checked = parse_lines(read_table(spark, source, "inventory_uploads"))
+    faulty = checked.dropna(subset="reason").select(*FAULT_COLUMNS)
     return Store(spark, output).publish(MALFORMED_LINES, faulty)

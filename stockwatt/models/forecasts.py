@@ -1,4 +1,4 @@
-"""Forecasts of shipments, fitted with aggregates alone so that any number of series can have one."""
+"""Forecasts of shipments, fitted with aggregates alone so that every series can have its own."""
 
 from datetime import date
 
@@ -17,7 +17,6 @@ from stockwatt.session import materialize
 from stockwatt.sources.schemas import PAIR
 from stockwatt.sources.tables import Source
 
-HISTORY_DAYS = 364
 RECENT_DAYS = 28
 LEVEL_HALF_LIFE_DAYS = 14
 # A weekday's factor is pulled toward 1 as if this many ordinary days had been seen on it.
@@ -36,9 +35,9 @@ def forecast_daily_shipments(
 ) -> DataFrame:
     """Forecast each active pair's shipments for the ``horizon`` days after ``cutoff``.
 
-    The forecast is a level times a weekday factor. Factors come from the year before the cutoff;
+    The forecast is a level times a weekday factor. Factors come from all days through the cutoff;
     the level is an exponentially weighted mean with the weekday effect taken out. The plain mean
-    of the last four weeks and the actual shipments stand beside it, so it can be judged.
+    of the last four weeks and the actual shipments stand beside it for comparison.
     """
     units, age = F.col("units_shipped"), F.col("age")
     past, recent = age >= 0, age.between(0, RECENT_DAYS - 1)
@@ -46,11 +45,7 @@ def forecast_daily_shipments(
     outlook = F.when(~past, F.struct("stock_date", "units_shipped"))
     weekdays = (
         shipment_days(spark, source)
-        .where(
-            F.col("stock_date").between(
-                F.date_sub(F.lit(cutoff), HISTORY_DAYS - 1), F.date_add(F.lit(cutoff), horizon)
-            )
-        )
+        .where(F.col("stock_date") <= F.date_add(F.lit(cutoff), horizon))
         .withColumn("age", F.datediff(F.lit(cutoff), "stock_date"))
         .repartition(*PAIR)
         .groupBy(*PAIR, F.weekday("stock_date").alias("weekday"))

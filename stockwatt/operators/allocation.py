@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockwatt import policy
-from stockwatt.functions.arithmetic import at_least, hundredths, or_zero, share_half_even, whole_part
+from stockwatt.functions.arithmetic import (
+    at_least,
+    hundredths,
+    or_zero,
+    share_half_even,
+    whole_part,
+)
 from stockwatt.functions.periods import days_of_quarter, quarter_days, quarter_start
 from stockwatt.operators.joins import lookup
 from stockwatt.operators.ordered import all_rows
+from stockwatt.operators.quarters import by_day
 from stockwatt.sources.schemas import FLOWS
 
 # Day weights in hundredths: that of a day without one, and the least that a day can have.
@@ -60,12 +67,12 @@ def spread_over_days(
 
 
 def _quarter_curves(day_weights: DataFrame) -> DataFrame:
-    """Pack a family's weights of one quarter, at most 92 days, into one row."""
+    """Give a family's weights per quarter, and by how much they exceed all-ordinary days."""
     weights = day_weights.select(
         "family_id", "plan_date", *(_usable_weight(flow).alias(flow) for flow in FLOWS)
     )
     return weights.groupBy("family_id", quarter_start("plan_date")).agg(
-        F.map_from_entries(F.collect_list(F.struct("plan_date", F.struct(*FLOWS)))).alias("curve"),
+        by_day("plan_date", F.struct(*FLOWS)).alias("curve"),
         *(F.sum(F.col(flow) - ORDINARY_WEIGHT).alias(f"{flow}_excess") for flow in FLOWS),
     )
 

@@ -1,8 +1,8 @@
 """Memory for incremental jobs: which reports and events have been counted already.
 
 A copy or a re-sent report may come any time later, so no watermark could expire this memory. It is
-therefore kept in append-only tables by month rather than in executor state, and a batch reads only
-the months that it touches.
+therefore kept in append-only tables rather than in executor state, and a batch reads only the
+periods that it touches.
 """
 
 from collections.abc import Sequence
@@ -33,12 +33,11 @@ def record_reports(
     """
     arrived = counting_reports(reports, "report_id", *columns)
     known = store.read_or_empty(history, arrived.schema, store.periods_touched(history, reports))
-    counted = counting_reports(known, "report_id", *columns)
-    counted_ids = counted.select(*PAIR_DAY, F.col("report_id").alias("counted_id"))
-    is_newer = F.col("counted_id").isNull() | (F.col("report_id") > F.col("counted_id"))
-    newer = arrived.join(counted_ids, list(PAIR_DAY), "left").where(is_newer).drop("counted_id")
+    same_day = [arrived[column] == known[column] for column in PAIR_DAY]
+    newer = arrived.join(known, [*same_day, known.report_id >= arrived.report_id], "left_anti")
     added = store.append(history, newer)
-    superseded = counted.join(added, list(PAIR_DAY), "left_semi")
+    outdated = known.join(added, list(PAIR_DAY), "left_semi")
+    superseded = counting_reports(outdated, "report_id", *columns)
     return added.withColumn("sign", F.lit(1).cast("bigint")).unionByName(
         superseded.withColumn("sign", F.lit(-1))
     )

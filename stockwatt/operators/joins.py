@@ -1,4 +1,4 @@
-"""Joins of many rows to a list that holds one row per key."""
+"""Joins of many rows to a list that holds only one or a few rows per key."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce

@@ -5,7 +5,7 @@ blocks, so that a large group spans many tasks. Each block is scanned on its own
 by what the group's earlier blocks add up to.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from stockwatt.operators.joins import lookup
 from stockwatt.session import materialize
 
 BLOCK = "_block"
+ROWS_PER_TASK = 20_000
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -67,17 +68,30 @@ def carry_over(
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    split: bool = True,
+    **values: Column | str,
 ) -> DataFrame:
-    """Add the sum of each of ``values`` through the current row; ``order`` must have no ties."""
-    return _running(rows, keys, order, values, F.sum, lambda own, earlier: own + or_zero(earlier))
+    """Add the sum of each of ``values`` through the current row; ``order`` must have no ties.
+
+    A caller that has counted at most ``ROWS_PER_TASK`` rows in every group can turn ``split`` off.
+    """
+    return _running(rows, keys, order, values, split, F.sum, lambda own, past: own + or_zero(past))
 
 
 def running_maxima(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    split: bool = True,
+    **values: Column | str,
 ) -> DataFrame:
-    """Add the greatest of each of ``values`` through the current row, skipping nulls."""
-    return _running(rows, keys, order, values, F.max, F.greatest)
+    """Add the greatest of each of ``values`` through the current row, like ``running_sums``."""
+    return _running(rows, keys, order, values, split, F.max, F.greatest)
 
 
 def with_ranks(rows: DataFrame, *, descending: bool = False, **ranked: str) -> DataFrame:
@@ -98,10 +112,21 @@ def with_ranks(rows: DataFrame, *, descending: bool = False, **ranked: str) -> D
     return rows
 
 
-def _running(rows, keys, order, values, aggregate, combine) -> DataFrame:
-    so_far = through_row(within_block(keys, order))
-    local = {name: aggregate(value).over(so_far) for name, value in values.items()}
-    scanned = materialize(in_blocks(rows, keys, order).withColumns(local))
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    values: Mapping[str, Column | str],
+    split: bool,
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(value).over(through_row(window)) for name, value in values.items()}
+
+    if not split:
+        return rows.withColumns(over(Window.partitionBy(*keys).orderBy(*order)))
+    scanned = materialize(in_blocks(rows, keys, order).withColumns(over(within_block(keys, order))))
     summaries = scanned.groupBy(*keys, BLOCK).agg(
         *(aggregate(value).alias(name) for name, value in values.items())
     )

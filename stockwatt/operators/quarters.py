@@ -42,6 +42,15 @@ def quarters_earlier(keys: Sequence[str], distance: int = 1) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(quarter_number()).rangeBetween(-distance, -distance)
 
 
+def by_day(day: str, value: Column | str) -> Column:
+    """Aggregate a series' rows of one quarter, one per day and so at most 92, to a map.
+
+    The quarter can then be joined as one row and unfolded afterwards, so that neither its days nor
+    the empty days between them are shuffled.
+    """
+    return F.map_from_entries(F.collect_list(F.struct(day, value)))
+
+
 def pair_quarter_days() -> WindowSpec:
     """Give the window over a pair's days of one quarter, at most 92, in date order."""
     return Window.partitionBy(*PAIR_QUARTER).orderBy("stock_date")

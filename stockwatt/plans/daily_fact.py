@@ -7,6 +7,7 @@ days of demand, and utilization is measured against the site's storage room.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from stockwatt.functions.periods import days_of_quarter, quarter_days, quarter_l
 from stockwatt.functions.stock_levels import cover_stock, storage_room, utilization_pct
 from stockwatt.operators.allocation import days_in_order, planned_units, spread_over_days
 from stockwatt.operators.movements import daily_flows, movement_fault, usable_movements
-from stockwatt.operators.quarters import pair_quarter_days
+from stockwatt.operators.quarters import by_day, pair_quarter_days
 from stockwatt.operators.rollforward import floored_stock, with_balance
 from stockwatt.operators.totals import with_product, with_site
 from stockwatt.operators.verification import require_equal_totals
 from stockwatt.plans.targets import run_units
-from stockwatt.session import materialize
+from stockwatt.session import materialize, run_together
 from stockwatt.sources.schemas import FLOW_COLUMNS, FLOWS, PAIR, PAIR_QUARTER
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_table
@@ -70,8 +71,8 @@ def write_planned_days(store: Store, source: Source) -> None:
     )
     planned = (planned_units("site_units", flow).alias(f"units_{flow}") for flow in FLOWS)
     expected = runs.select(*PAIR, quarter_label(), *planned)
-    require_equal_totals(written, expected, PAIR_LABEL, FLOW_COLUMNS)
-    _summarize(store, written)
+    verify = partial(require_equal_totals, written, expected, PAIR_LABEL, FLOW_COLUMNS)
+    run_together(store.spark, [verify, partial(_summarize, store, written)])
 
 
 def build_daily_inventory_from_movements(
@@ -84,10 +85,9 @@ def build_daily_inventory_from_movements(
     """
     movements = read_table(spark, source, "stock_movements")
     flows = materialize(daily_flows(usable_movements(movements)))
-    # One row per pair and quarter holds its at most 92 days, so empty days cost no shuffle.
-    by_day = F.map_from_entries(F.collect_list(F.struct("flow_date", F.struct(*FLOW_COLUMNS))))
     quarters = flows.groupBy(*PAIR, quarter_start("flow_date")).agg(
-        by_day.alias("by_day"), F.sum("units_shipped").alias("quarter_shipped")
+        by_day("flow_date", F.struct(*FLOW_COLUMNS)).alias("by_day"),
+        F.sum("units_shipped").alias("quarter_shipped"),
     )
     days = (
         _with_levels(quarters, source, "quarter_shipped")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt import policy
+from stockwatt.operators import ordered
 from stockwatt.operators.components import component_roots
 from stockwatt.operators.joins import lookup
 from stockwatt.operators.latest import counting_reports
-from stockwatt.operators.ordered import running_maxima, running_sums
 from stockwatt.operators.quarters import quarter_cover, with_quarter_demand
 from stockwatt.operators.totals import with_site
 from stockwatt.plans.targets import PRODUCT_QUARTER, product_demand, takes_volume
@@ -28,7 +28,7 @@ def capacity_capped_site_split(spark: SparkSession, source: Source) -> DataFrame
     """
     runs = _capped_runs(spark, source)
     fills_at = F.col("cap_gwh") / F.col("site_weight")
-    filled = running_sums(
+    filled = ordered.running_sums(
         runs, PRODUCT_QUARTER, [fills_at, "run_id"], caps="cap_gwh", weights="site_weight"
     )
     pools = filled.groupBy(*PRODUCT_QUARTER).agg(F.sum("site_weight").alias("all_weights"))
@@ -79,17 +79,37 @@ def stock_transfer_proposals(spark: SparkSession, source: Source) -> DataFrame:
     begins, a transfer runs until the first of the two ends. So needy sites and givers are merged
     like two sorted lists, and never paired all with all.
     """
-    queued = running_sums(
-        _imbalances(spark, source),
+    offers = materialize(_imbalances(spark, source))
+    markets = (
+        offers.groupBy(*PRODUCT_DAY)
+        .agg(F.count("*").alias("sites"), F.count_if("gives").alias("givers"))
+        .where(F.col("givers").between(1, F.col("sites") - 1))
+    )
+    crowded = F.col("sites") > ordered.ROWS_PER_TASK
+
+    def transfers(chosen: DataFrame, split: bool) -> DataFrame:
+        return _match_offers(lookup(offers, chosen, PRODUCT_DAY, "left_semi"), split)
+
+    proposals = transfers(markets.where(~crowded), split=False)
+    if markets.where(crowded).count() == 0:
+        return proposals
+    return proposals.unionByName(transfers(markets.where(crowded), split=True))
+
+
+def _match_offers(offers: DataFrame, split: bool) -> DataFrame:
+    queued = ordered.running_sums(
+        offers,
         [*PRODUCT_DAY, "gives"],
         [F.desc("amount"), "warehouse_id"],
+        split=split,
         end="amount",
     ).withColumn("start", F.col("end") - F.col("amount"))
     stretch = F.struct("end", "warehouse_id")
-    merged = running_maxima(
+    merged = ordered.running_maxima(
         queued.drop("amount"),
         PRODUCT_DAY,
         ["start", "gives"],
+        split=split,
         giver=F.when(F.col("gives"), stretch),
         taker=F.when(~F.col("gives"), stretch),
     )
@@ -140,10 +160,7 @@ def _capped_runs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _imbalances(spark: SparkSession, source: Source) -> DataFrame:
-    """Give what each site lacks to safety stock, or holds beyond opening stock, on each day.
-
-    Days on which a product has no needy site or no giver are left out, as nothing can move.
-    """
+    """Give what each site lacks to safety stock, or holds beyond opening stock, on each day."""
     reports = read_table(spark, source, "daily_inventory")
     stock = F.col("closing_stock")
     need = quarter_cover(policy.SAFETY_COVER_DAYS) - stock
@@ -159,10 +176,4 @@ def _imbalances(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(F.col("amount") > 0)
     )
-    offers = materialize(with_site(unbalanced, source))
-    two_sided = (
-        offers.groupBy(*PRODUCT_DAY)
-        .agg((F.bool_or("gives") & ~F.bool_and("gives")).alias("can_trade"))
-        .where("can_trade")
-    )
-    return lookup(offers, two_sided, PRODUCT_DAY, "left_semi")
+    return with_site(unbalanced, source)

@@ -100,7 +100,8 @@ def learn_day_weights(spark: SparkSession, source: Source) -> DataFrame:
     leaving out negative figures. The result has the form of ``day_weights`` and covers every day of
     the family's published quarters; it is null, an ordinary day, where history says nothing.
     """
-    units = {flow: F.when(F.col(f"units_{flow}") >= 0, F.col(f"units_{flow}")) for flow in PLANNED_FLOWS}
+    stated = {flow: F.col(f"units_{flow}") for flow in PLANNED_FLOWS}
+    units = {flow: F.when(value >= 0, value) for flow, value in stated.items()}
     by_product = (
         read_table(spark, source, "daily_inventory")
         .groupBy("product_id", F.weekday("stock_date").alias("weekday"))
@@ -130,6 +131,7 @@ def learn_day_weights(spark: SparkSession, source: Source) -> DataFrame:
 def _weekday_weight(flow: str) -> Column:
     week = Window.partitionBy("family_id")
     energy, reports = F.col(flow), F.col(f"{flow}_count")
-    weight = rounded_ratio(energy * F.sum(reports).over(week), reports * F.sum(energy).over(week), 2)
+    week_energy, week_reports = F.sum(energy).over(week), F.sum(reports).over(week)
+    weight = rounded_ratio(energy * week_reports, reports * week_energy, 2)
     limited = F.when(weight > GREATEST_WEIGHT, GREATEST_WEIGHT).otherwise(weight)
     return limited.cast("decimal(4,2)").alias(f"{flow}_weight")

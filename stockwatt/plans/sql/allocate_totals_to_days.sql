@@ -13,7 +13,8 @@ totals AS (
 ),
 calendar AS (
     SELECT *,
-        unnest(range(quarter_start, quarter_start + INTERVAL 3 MONTH, INTERVAL 1 DAY))::DATE AS plan_date
+        unnest(range(quarter_start, quarter_start + INTERVAL 3 MONTH, INTERVAL 1 DAY))::DATE
+            AS plan_date
     FROM totals
 ),
 flows AS (

@@ -20,7 +20,8 @@ runs AS (
 ),
 floored AS (
     SELECT *,
-        if(is_active, units * site_weight // sum(site_weight) FILTER (is_active) OVER pool, 0) AS part,
+        if(is_active, units * site_weight // sum(site_weight) FILTER (is_active) OVER pool, 0)
+            AS part,
         max(run_id) FILTER (is_active) OVER pool AS last_run
     FROM runs
     WINDOW pool AS (PARTITION BY product_id, label)
@@ -37,7 +38,8 @@ totals AS (
 ),
 calendar AS (
     SELECT *,
-        unnest(range(quarter_start, quarter_start + INTERVAL 3 MONTH, INTERVAL 1 DAY))::DATE AS plan_date
+        unnest(range(quarter_start, quarter_start + INTERVAL 3 MONTH, INTERVAL 1 DAY))::DATE
+            AS plan_date
     FROM totals
 ),
 flows AS (

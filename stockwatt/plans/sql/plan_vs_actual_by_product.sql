@@ -23,7 +23,8 @@ actuals AS (
 SELECT product_id, label AS quarter_label, units::BIGINT AS planned_shipped,
     (units * 105 // 100)::BIGINT AS planned_produced,
     (units * 110 // 100)::BIGINT AS planned_received,
-    coalesce(shipped, 0)::BIGINT AS actual_shipped, coalesce(produced, 0)::BIGINT AS actual_produced,
+    coalesce(shipped, 0)::BIGINT AS actual_shipped,
+    coalesce(produced, 0)::BIGINT AS actual_produced,
     coalesce(received, 0)::BIGINT AS actual_received,
     actual_shipped - planned_shipped AS shipped_variance
 FROM plans FULL JOIN actuals USING (product_id, label)

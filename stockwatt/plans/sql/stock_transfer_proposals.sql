@@ -19,7 +19,8 @@ levels AS (
 ),
 needy AS (
     SELECT *,
-        sum(need) OVER (PARTITION BY stock_date, product_id ORDER BY need DESC, warehouse_id) AS upto
+        sum(need) OVER (PARTITION BY stock_date, product_id ORDER BY need DESC, warehouse_id)
+            AS upto
     FROM levels WHERE need > 0
 ),
 givers AS (

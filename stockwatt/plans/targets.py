@@ -10,6 +10,7 @@ from stockwatt.operators.allocation import planned_units, spread_over_days
 from stockwatt.operators.joins import lookup
 from stockwatt.operators.quarters import family_targets
 from stockwatt.operators.totals import report_totals
+from stockwatt.session import materialize
 from stockwatt.sources.schemas import PAIR
 from stockwatt.sources.tables import Source, read_table
 
@@ -52,7 +53,7 @@ def run_units(spark: SparkSession, source: Source) -> DataFrame:
     so a product may have any number of runs.
     """
     plans = product_units(spark, source).select(*PRODUCT_QUARTER, "family_id", "product_units")
-    runs = (
+    runs = materialize(
         lookup(read_table(spark, source, "supply_runs"), plans, "product_id")
         .withColumn("weight", F.when(takes_volume(), F.col("site_weight")))
         .drop("site_weight", "from_year")

@@ -12,7 +12,7 @@ from stockwatt.operators.joins import lookup
 from stockwatt.operators.latest import counting_reports, pair_days
 from stockwatt.operators.quarters import company_targets, family_targets
 from stockwatt.operators.totals import summed, with_product, with_site
-from stockwatt.sources.schemas import PAIR_DAY
+from stockwatt.sources.schemas import FAMILY_QUARTER, PAIR_DAY
 from stockwatt.sources.tables import Source, read_table
 
 
@@ -26,11 +26,10 @@ def reconcile_reported_totals(
     """
     days = counting_reports(read_table(spark, source, "daily_inventory"), "units_shipped")
     by_product = summed(days, ["product_id", quarter_start("stock_date")], ["units_shipped"])
-    family_quarter = ["family_id", "quarter_start"]
     reported = (
         with_product(by_product, source, "family_id", "capacity_kwh")
         .dropna()
-        .groupBy(*family_quarter)
+        .groupBy(*FAMILY_QUARTER)
         .agg(F.sum(kwh("units_shipped")).alias("shipped_kwh"))
     )
     published = family_targets(read_table(spark, source, "quarterly_deployments")).dropna()
@@ -42,7 +41,7 @@ def reconcile_reported_totals(
         .when(difference > 0, "over")
         .otherwise("under")
     )
-    return published.join(reported, family_quarter, "full").select(
+    return published.join(reported, list(FAMILY_QUARTER), "full").select(
         "family_id",
         quarter_label(),
         F.col("total_gwh").cast("double").alias("published_gwh"),

@@ -22,21 +22,26 @@ WITH limits(table_name, column_name, allowed_width) AS (
 ),
 cells AS (
     SELECT 'warehouses' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM warehouses) UNPIVOT (text FOR column_name IN (*))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM warehouses)
+    UNPIVOT (text FOR column_name IN (*))
     UNION ALL
     SELECT 'products' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM products) UNPIVOT (text FOR column_name IN (*))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM products)
+    UNPIVOT (text FOR column_name IN (*))
     UNION ALL
     SELECT 'quarterly_deployments' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM quarterly_deployments) UNPIVOT (text FOR column_name IN (*))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM quarterly_deployments)
+    UNPIVOT (text FOR column_name IN (*))
     UNION ALL
     SELECT 'daily_inventory' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM daily_inventory) UNPIVOT (text FOR column_name IN (*))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM daily_inventory)
+    UNPIVOT (text FOR column_name IN (*))
 ),
 widths AS (
     SELECT table_name, column_name,
         regexp_matches(column_name, '_(gwh|kwh|tons|pct)$') AS is_number,
-        if(is_number, greatest(length(split_part(ltrim(text, '-'), '.', 1)), 1), length(text)) AS width
+        if(is_number, greatest(length(split_part(ltrim(text, '-'), '.', 1)), 1), length(text))
+            AS width
     FROM cells
 )
 SELECT table_name, column_name, allowed_width,

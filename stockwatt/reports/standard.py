@@ -139,7 +139,7 @@ def production_shipment_gap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weekday_weekend_pattern(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each site's mean flows on weekdays and weekends, over the days on which it shipped."""
+    """Compare each site's mean flows on weekdays and weekends, over its shipping days."""
     by_site = (
         read_table(spark, source, "daily_inventory")
         .where(F.col("units_shipped") > 0)
@@ -165,7 +165,8 @@ def top_shipment_days(spark: SparkSession, source: Source, *, count: int = 10) -
     """
     shipping = read_table(spark, source, "daily_inventory").where(F.col("units_shipped") > 0)
     pair_best = shipping.groupBy(*PAIR).agg(F.max("units_shipped").alias("best"))
-    leaders = with_product(with_site(pair_best, source), source).orderBy(F.desc("best")).limit(count)
+    known_best = with_product(with_site(pair_best, source), source)
+    leaders = known_best.orderBy(F.desc("best")).limit(count)
     bar = overall(leaders, F.when(F.count("*") == count, F.min("best")).otherwise(0))
     readings = ("units_shipped", "closing_stock", UTILIZATION)
     contenders = shipping.where(F.col("units_shipped") >= bar).select(

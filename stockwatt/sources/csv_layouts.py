@@ -55,7 +55,9 @@ def as_reports(days: DataFrame) -> DataFrame:
     )
 
 
-def _read_present(spark: SparkSession, folder: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
+def _read_present(
+    spark: SparkSession, folder: str, schemas: dict[str, str]
+) -> dict[str, DataFrame]:
     present = Folder(spark, str(folder)).names()
     return {
         name: read_csv(spark, [f"{folder}/{name}.csv"], schema)

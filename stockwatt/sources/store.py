@@ -9,6 +9,7 @@ folders in force. Nothing is deleted or changed in place. A store has one writer
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from stockwatt.session import new_work_folder, run_together
 from stockwatt.sources import csv_files
 from stockwatt.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 PERIOD = "stored_period"
 UNDIVIDED = "all"
 
@@ -77,6 +80,7 @@ class Store:
         state = {"version": self.version + 1, "progress": self.progress, "tables": self._tables}
         self._commits.create_text(f"{state['version']:010d}.json", json.dumps(state))
         self.version += 1
+        logger.info("Committed version %d of %s", self.version, self.root)
 
     def holds(self, table: Table) -> bool:
         """Tell whether ``table`` has been written, even if without rows."""
@@ -183,7 +187,7 @@ class Store:
         self,
         table: Table,
         quarantine: Table,
-        judged: DataFrame,
+        checked: DataFrame,
         *,
         evidence: Collection[str] = (),
         append: bool = False,
@@ -194,11 +198,11 @@ class Store:
         """
         accepted_in = table.period().cast("string") if table.date_column else F.lit(UNDIVIDED)
         place = F.when(F.col("reason").isNull(), accepted_in).otherwise(quarantine.name)
-        written = self._write(table, judged.withColumn(PERIOD, place))
+        written = self._write(table, checked.withColumn(PERIOD, place))
         refused = {UNDIVIDED: written.pop(quarantine.name)} if quarantine.name in written else {}
         for draft in (
-            Draft(table, judged.drop("reason", *evidence).schema, written),
-            Draft(quarantine, judged.schema, refused),
+            Draft(table, checked.drop("reason", *evidence).schema, written),
+            Draft(quarantine, checked.schema, refused),
         ):
             self.adopt(draft, retiring=() if append else self.periods(draft.table))
 

@@ -5,7 +5,8 @@ WITH counting AS (
 ),
 calendar AS (
     SELECT warehouse_id, product_id,
-        unnest(generate_series(min(stock_date), max(stock_date), INTERVAL 1 DAY))::DATE AS stock_date
+        unnest(generate_series(min(stock_date), max(stock_date), INTERVAL 1 DAY))::DATE
+            AS stock_date
     FROM counting GROUP BY warehouse_id, product_id
 )
 SELECT warehouse_id, product_id, stock_date, report_id IS NOT NULL AS was_reported,

@@ -150,7 +150,8 @@ def month_end_stock(spark: SparkSession, source: Source) -> DataFrame:
     )
     stock = (
         with_product(closings, source, "capacity_kwh")
-        .select(*PAIR, F.col("stock_date").alias("month_end"), kwh("closing_stock").alias("stock_kwh"))
+        .withColumnRenamed("stock_date", "month_end")
+        .select(*PAIR, "month_end", kwh("closing_stock").alias("stock_kwh"))
         .dropna(subset="stock_kwh")
     )
     histories = _cost_histories(read_table(spark, source, "product_costs"))

@@ -56,7 +56,8 @@ def stream_trailing_demand(
         store.merge(TRAILING_DEMAND, changes, lambda rows: summed(rows, keys, figures))
 
     store = run_stream("trailing_demand", _events(spark, source), output, advance)
-    return store.read(TRAILING_DEMAND).withColumn("shipped_kwh", F.col("shipped_kwh").cast("double"))
+    periods = store.read(TRAILING_DEMAND)
+    return periods.withColumn("shipped_kwh", F.col("shipped_kwh").cast("double"))
 
 
 def _events(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from stockwatt.operators.history import record_reports
 from stockwatt.operators.latest import latest_rows
 from stockwatt.operators.quarters import family_targets
 from stockwatt.operators.totals import with_product, with_site
-from stockwatt.sources.schemas import PAIR, PAIR_DAY
+from stockwatt.sources.schemas import FAMILY_QUARTER, PAIR, PAIR_DAY
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_stream, read_table
 from stockwatt.streaming.runner import run_stream
@@ -22,8 +22,6 @@ STOCK_BOARD = Table("stock_board")
 TARGET_PROGRESS = Table("target_progress", "quarter_start")
 COUNTED_SHIPMENTS = Table("counted_shipments", "stock_date")
 
-FAMILY_QUARTER = ["family_id", "quarter_start"]
-
 
 def stream_report_ingest(
     spark: SparkSession, source: Source, output: str | None = None
@@ -43,14 +41,14 @@ def stream_report_ingest(
             .when(F.isnull("site_known"), "unknown_warehouse")
             .when(F.isnull("product_known"), "unknown_product")
         )
-        judged = linked.select(
+        checked = linked.select(
             *reports.columns,
             quarter_label("stock_date").alias("calendar_quarter"),
             gwh(kwh("units_shipped")).alias("shipped_gwh"),
             usd(kwh("closing_stock")).alias("stock_value_usd"),
             reason.alias("reason"),
         )
-        store.load(INGESTED_REPORTS, REFUSED_REPORTS, judged, append=True)
+        store.load(INGESTED_REPORTS, REFUSED_REPORTS, checked, append=True)
 
     stream = read_stream(spark, source, "daily_inventory")
     ingested = run_stream("report_ingest", stream, output, ingest).read(INGESTED_REPORTS)
@@ -97,7 +95,7 @@ def stream_target_progress(
         progress = rows.groupBy(*FAMILY_QUARTER).agg(
             F.max("through_date").alias("through_date"), total("shipped_kwh").alias("shipped_kwh")
         )
-        return progress.join(family_targets(deployments), FAMILY_QUARTER, "left").select(
+        return progress.join(family_targets(deployments), list(FAMILY_QUARTER), "left").select(
             "family_id",
             quarter_label(),
             "through_date",

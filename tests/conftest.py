@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from stockwatt.operators import ordered
 from stockwatt.session import build_session
 from stockwatt.sources.schemas import INPUT_SCHEMAS
 from tests.odd_rows import odd_tables
@@ -27,7 +28,7 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make small rows take the paths of large ones, in a time zone far from UTC."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -35,6 +36,7 @@ def as_if_large(spark):
         "spark.sql.shuffle.partitions": "5",
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 4)
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -13,6 +13,7 @@ SITE_IDS = [f"W{number}" for number in range(1, 13)] + ["P1", "W-FAR-TOO-LONG",
 PRODUCT_IDS = [f"P{number}" for number in range(1, 9)] + ["W1", "P-FAR-TOO-LONG"]
 STRAY_SITES = ["w1", " W2 ", "W404", "é😀"]
 STRAY_PRODUCTS = ["p1", "P404"]
+PAIRS = [(w, p) for w in SITE_IDS + STRAY_SITES for p in PRODUCT_IDS + STRAY_PRODUCTS]
 NAMES = ["Depot", "depot ", "", "  ", 'Hall "B", East', "Gate\r\n2", "back\\", "Ａ倉庫", "😀" * 30]
 INT_LIMITS = [-(2**31), 2**31 - 1]
 
@@ -107,7 +108,6 @@ def _deployments(draw):
 
 
 def _supply_runs(draw):
-    pairs = [(w, p) for w in SITE_IDS + STRAY_SITES for p in PRODUCT_IDS + STRAY_PRODUCTS]
     return [
         supply_run(
             run_id,
@@ -115,7 +115,7 @@ def _supply_runs(draw):
             weight=draw.mostly(draw.choice([1, 1, 3, 67]), 0, *INT_LIMITS, share=0.3),
             from_year=draw.choice([0, 2020, 2025, 2027]),
         )
-        for run_id, pair in enumerate(draw.sample(pairs, 30), start=-3)
+        for run_id, pair in enumerate(draw.sample(PAIRS, 30), start=-3)
     ]
 
 
@@ -147,8 +147,8 @@ def _readings(draw, scale=1):
 
 
 def _reports(draw):
-    pairs = [(w, p) for w in SITE_IDS + STRAY_SITES for p in PRODUCT_IDS + STRAY_PRODUCTS]
-    series = [(pair, draw.day(), draw.choice([1, 2, 40, 130])) for pair in draw.choices(pairs, k=45)]
+    pairs = draw.choices(PAIRS, k=45)
+    series = [(pair, draw.day(), draw.choice([1, 2, 40, 130])) for pair in pairs]
     series += [((w, "P1"), date(2025, 12, 10), 112) for w in SITE_IDS[:8]]
     series += [(("W1", p), draw.day(), 100) for p in PRODUCT_IDS * 2]
     rows = []
@@ -164,7 +164,8 @@ def _reports(draw):
                 values = {**_readings(draw, scale), **blank}
                 rows.append({**row, **values, "quarter_label": label, "reported_at": arrival})
     for row in draw.sample(rows, 12):
-        row[draw.choice(["units_produced", "units_shipped", "closing_stock"])] = draw.choice(INT_LIMITS)
+        extreme = draw.choice(INT_LIMITS)
+        row[draw.choice(["units_produced", "units_shipped", "closing_stock"])] = extreme
     draw.shuffle(rows)
     return [{**row, "report_id": number} for number, row in enumerate(rows, start=-5)]
 

@@ -92,7 +92,8 @@ def report(report_id: int, stock_date: date | str, **values) -> dict:
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name])))
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frames(spark: SparkSession, **tables: Iterable[dict]) -> dict[str, DataFrame]:

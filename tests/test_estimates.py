@@ -37,7 +37,8 @@ def test_percentiles_lie_at_nearly_the_right_rank(spark, as_if_large, folder):
 def test_few_orders_are_counted_exactly(spark, as_if_large, folder):
     exact = """
         WITH shipped AS (
-            SELECT *, unnest([strftime(make_timestamp(epoch_us(moved_at)), '%Y-%m'), 'ALL']) AS period
+            SELECT *,
+                unnest([strftime(make_timestamp(epoch_us(moved_at)), '%Y-%m'), 'ALL']) AS period
             FROM stock_movements JOIN warehouses USING (warehouse_id)
             WHERE order_id IS NOT NULL AND lower(trim(movement_type, ' ')) = 'shipped'
         )
@@ -57,7 +58,9 @@ def test_many_orders_are_estimated_closely_and_copies_change_nothing(spark):
         source = {**frames(spark, warehouses=[site("W1")]), "stock_movements": movements}
         return [row[-1] for row in rows_of(demand.approx_distinct_orders(spark, source))]
 
-    assert estimates(300_000, 2) == estimates(1_000_000, 7) == pytest.approx([300_000] * 2, rel=0.03)
+    without_copies = estimates(300_000, 2)
+    assert without_copies == pytest.approx([300_000] * 2, rel=0.03)
+    assert without_copies == estimates(1_000_000, 7)
 
 
 def test_the_sample_estimate_is_within_four_standard_errors(spark, folder, tmp_path):

@@ -29,7 +29,8 @@ from tests.support import (
 
 # These files are made up for the tests, with their faults put in on purpose.
 SITES = (
-    "warehouse_id,warehouse_name,state_name,country,primary_product,capacity_gwh,status,opened_year\r\n"
+    "warehouse_id,warehouse_name,state_name,country,primary_product,"
+    "capacity_gwh,status,opened_year\r\n"
     'W1,"Hall ""B"",\nEast",North,Arland,Block,10,active,2020\r\n'
     "W2,Twin,North,Arland,Block,10,active,2020\r\n"
     "W2,Other twin,North,Arland,Block,10,active,2020\r\n"
@@ -55,11 +56,11 @@ def report_line(report_id: int, warehouse_id: str, shipped: str = "3") -> str:
 
 @pytest.fixture
 def delivery(tmp_path):
-    lines = [report_line(1, "W1"), report_line(2, "W2"), report_line(3, "W1", "many"), "4,cut off\n"]
+    lines = [report_line(1, "W1"), report_line(2, "W2"), report_line(3, "W1", "many")]
     deliver("warehouses", SITES, tmp_path)
     deliver("products", PRODUCTS, tmp_path)
     deliver("quarterly_deployments", TOTALS, tmp_path)
-    deliver("daily_inventory", REPORT_HEADER + "".join(lines), tmp_path)
+    deliver("daily_inventory", REPORT_HEADER + "".join(lines) + "4,cut off\n", tmp_path)
     return tmp_path
 
 
@@ -121,12 +122,13 @@ def test_uploads_load_once_however_often_the_job_runs(spark, tmp_path):
 def test_a_stopped_load_hides_its_unfinished_quarter_and_resumes(spark, tmp_path):
     starts = [date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1), date(2025, 4, 1)]
     reports = [report(number, start) for number, start in enumerate(starts)]
-    source = frames(spark, daily_inventory=reports, warehouses=[site("W1")], products=[product("P1")])
+    lists = {"warehouses": [site("W1")], "products": [product("P1")]}
+    source = frames(spark, daily_inventory=reports, **lists)
 
     def visible_ids():
-        return [row[0] for row in rows_of(Store(spark, tmp_path).read(table).select("report_id"))]
+        loaded = Store(spark, tmp_path).read(quarters.LOADED_REPORTS)
+        return sorted(row.report_id for row in loaded.collect())
 
-    table = quarters.LOADED_REPORTS
     assert quarters.load_quarters(Store(spark, tmp_path), source, stop_in=starts[2]) == starts[:2]
     assert visible_ids() == [0, 1]
     assert len(Store(spark, tmp_path).unused_locations()) == 1

@@ -75,14 +75,17 @@ def test_daily_forecast_on_odd_rows(spark, as_if_large, odd_folder):
             WHERE units_shipped IS NOT NULL AND DATE '2026-03-03' - stock_date BETWEEN 0 AND 27
             GROUP BY ALL
         ),
-        ahead AS (SELECT *, DATE '2026-03-04' + unnest(range(28))::INTEGER AS stock_date FROM recent)
+        ahead AS (
+            SELECT *, DATE '2026-03-04' + unnest(range(28))::INTEGER AS stock_date FROM recent
+        )
         SELECT warehouse_id, product_id, stock_date, baseline, units_shipped
         FROM ahead LEFT JOIN counting USING (warehouse_id, product_id, stock_date)
     """
     found = models.forecast_daily_shipments(spark, odd_folder)
     assert_same_rows(found.drop("forecast_units"), run_sql(expected, odd_folder))
     assert {0 <= row.forecast_units < np.inf for row in found.collect()} == {True}
-    other = models.forecast_daily_shipments(spark, with_other_future(spark, odd_folder, "2026-03-03"))
+    changed = with_other_future(spark, odd_folder, "2026-03-03")
+    other = models.forecast_daily_shipments(spark, changed)
     assert_same_rows(found.drop("actual_units"), other.drop("actual_units"))
 
 
@@ -109,7 +112,8 @@ def test_quarter_forecast_on_odd_rows(spark, as_if_large, odd_folder):
     found = models.forecast_quarter_energy(spark, odd_folder)
     assert_same_rows(found.select(found.columns[:3]), run_sql(expected, odd_folder))
     assert all(0 <= r.lower_gwh <= r.forecast_gwh <= r.upper_gwh < np.inf for r in found.collect())
-    other = models.forecast_quarter_energy(spark, with_other_future(spark, odd_folder, "2025-12-31"))
+    changed = with_other_future(spark, odd_folder, "2025-12-31")
+    other = models.forecast_quarter_energy(spark, changed)
     assert rows_of(found.drop("actual_gwh")) == rows_of(other.drop("actual_gwh"))
 
 
@@ -136,10 +140,8 @@ def test_risk_on_odd_rows(spark, as_if_large, odd_folder):
     assert_same_rows(found.drop("risk"), run_sql(expected, odd_folder))
     assert {0 <= row.risk <= 1 for row in found.collect()} == {True}
     other = models.reorder_risk_model(spark, with_other_future(spark, odd_folder, "2026-01-01"))
-    first_day = (
-        cases.where("stock_date = '2026-01-01'").drop("alert_within_week") for cases in (found, other)
-    )
-    assert_same_rows(*first_day)
+    first_day = (cases.where("stock_date = '2026-01-01'") for cases in (found, other))
+    assert_same_rows(*(cases.drop("alert_within_week") for cases in first_day))
 
 
 def test_risk_without_any_history_is_undecided(spark):
@@ -170,5 +172,6 @@ def test_clusters_on_odd_rows(spark, as_if_large, odd_folder):
 def test_equal_rhythms_share_a_cluster_whatever_their_volume(spark):
     patterns = {"small": [2] * 5 + [0] * 2, "large": [900] * 5 + [0] * 2, "even": [5] * 7}
     source = frames(spark, daily_inventory=weekly_reports(patterns))
-    found = dict(rows_of(models.demand_pattern_clusters(spark, source)[["warehouse_id", "cluster"]]))
+    clusters = models.demand_pattern_clusters(spark, source)
+    found = dict(rows_of(clusters.select("warehouse_id", "cluster")))
     assert found["small"] == found["large"] != found["even"]

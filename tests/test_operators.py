@@ -95,19 +95,21 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, as_if_large):
     edges = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise(ring + ring)]
     edges.append((nodes[-1], nodes[-1]))
     expected = [(n, min(part)) for part in (chain, hub, ring) for n in part if n != min(part)]
-    assert rows_of(component_roots(spark.createDataFrame(edges, "a int, b int"))) == sorted(expected)
+    roots = component_roots(spark.createDataFrame(edges, "a int, b int"))
+    assert rows_of(roots) == sorted(expected)
 
 
 def test_the_last_report_counts_even_where_it_is_null(spark):
-    reports = [report(2, "2025-01-01", closing_stock=None), report(1, "2025-01-01", closing_stock=5)]
+    reports = [report(2, "2025-01-01", closing_stock=None), report(1, "2025-01-01")]
     table = frames(spark, daily_inventory=reports)["daily_inventory"]
-    assert [row.closing_stock for row in counting_reports(table, "closing_stock").collect()] == [None]
+    assert rows_of(counting_reports(table, "closing_stock").select("closing_stock")) == [(None,)]
 
 
 def test_spread_days_add_up_and_the_first_takes_the_drift(spark):
     start, amounts = date(2025, 1, 1), [0, 1, 45, 46, 135, 10**17]
     totals = spark.createDataFrame(
-        [(amount, 1, start) for amount in amounts], "amount long, family_id long, quarter_start date"
+        [(amount, 1, start) for amount in amounts],
+        "amount long, family_id long, quarter_start date",
     )
     weight = {"family_id": 1, "plan_date": date(2025, 2, 1), "produced_weight": Decimal("-3")}
     weights = frames(spark, day_weights=[weight])["day_weights"]

@@ -70,12 +70,12 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path, days
 
 
 def test_a_load_parts_accepted_from_refused_rows(spark, tmp_path, days):
-    judged = days((WINTER, 1), (None, -1)).withColumns(
+    checked = days((WINTER, 1), (None, -1)).withColumns(
         {"reason": F.when(F.col("units") < 0, "negative"), "raw": F.lit("text")}
     )
     store = Store(spark, tmp_path)
     for append in (False, False, True):
-        store.load(DATED, PLAIN, judged, evidence=["raw"], append=append)
+        store.load(DATED, PLAIN, checked, evidence=["raw"], append=append)
     assert rows_of(store.read(DATED)) == [(WINTER, 1)] * 2
     assert rows_of(store.read(PLAIN)) == [(None, -1, "negative", "text")] * 2
 

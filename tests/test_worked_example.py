@@ -35,7 +35,11 @@ FILES = {
         "C,Home Works,South,Arland,Wall,6,active,2019",
         "D,Future Works,West,Arland,Block,50,construction,2026",
     ],
-    "products": ["item,name,kind,kwh,tons", "BIG,Block,utility,3900,35", "SMALL,Wall,home,13.5,0.1"],
+    "products": [
+        "item,name,kind,kwh,tons",
+        "BIG,Block,utility,3900,35",
+        "SMALL,Wall,residential,13.5,0.1",
+    ],
     "plan_shares": ["item,share", "BIG,0.9", "SMALL,0.1"],
     "supply_runs": [
         "run,site,item,weight,from",
@@ -80,8 +84,10 @@ def test_unit_targets(store):
 
 def test_days_add_up_to_the_published_totals(spark, star):
     found = reports.quarterly_shipments_vs_target(spark, star)
-    assert rows_of(found) == sorted((label, row[0], row[0], 100.0) for label, row in QUARTERS.items())
-    assert {row.status for row in quality.reconcile_reported_totals(spark, star).collect()} == {"match"}
+    expected = [(label, total, total, 100.0) for label, (total, *_) in QUARTERS.items()]
+    assert rows_of(found) == sorted(expected)
+    reconciled = quality.reconcile_reported_totals(spark, star)
+    assert {row.status for row in reconciled.collect()} == {"match"}
 
 
 def test_growth_crosses_year_ends_and_skips_the_first_quarter(spark, star):
@@ -114,7 +120,7 @@ def test_value_of_the_last_days_stock(spark, star):
 
 def test_the_unfinished_site_is_listed_without_rows(spark, star):
     found = dashboard.site_completeness(spark, star).select("warehouse_id", "activity")
-    assert dict(rows_of(found)) == {"A": "shipping", "B": "shipping", "C": "shipping", "D": "no_rows"}
+    assert dict(rows_of(found)) == {**dict.fromkeys("ABC", "shipping"), "D": "no_rows"}
 
 
 def test_built_days_read_back_as_compact_daily_reports(spark, folder, store, star):
