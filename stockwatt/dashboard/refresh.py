@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt.dashboard import pages, sites, trends
-from stockwatt.loading.star_schema import star_tables, write_star
+from stockwatt.loading.star_schema import StarTables, star_tables, write_star
 from stockwatt.operators.joins import union_all
 from stockwatt.operators.totals import row_counts
 from stockwatt.reports import standard
@@ -44,26 +44,21 @@ PAGES = {
 
 
 def refresh_dashboard(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    star: str | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, source: Source, output: str | None = None, *, file_format: str = "parquet"
 ) -> DataFrame:
     """Compute the extracts of all three pages from the star schema and publish them together.
 
-    A viewer therefore never sees two pages that disagree. ``star`` is the folder of a loaded star
-    schema; without it, one is first loaded from ``source`` and published along with the extracts.
-    Returns the rows of each page's extracts as read back.
+    A viewer therefore never sees two pages that disagree. Unless ``source`` is a loaded star schema
+    already, one is first loaded from it and published along with the extracts. Returns the rows of
+    each page's extracts as read back.
     """
     store = Store(spark, output)
-    if star is None:
+    if not isinstance(source, StarTables):
         write_star(store, snapshot(spark, source, STAR_INPUTS))
-    tables = star_tables(Store(spark, star) if star else store)
+        source = star_tables(store)
 
     def refresh(name: str, job: Callable[[SparkSession, Source], DataFrame]) -> None:
-        store.replace(Table(name, format=file_format), job(spark, tables))
+        store.replace(Table(name, format=file_format), job(spark, source))
 
     extracts = [extract for jobs in PAGES.values() for extract in jobs.items()]
     run_together(spark, [partial(refresh, *extract) for extract in extracts])

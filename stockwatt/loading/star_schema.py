@@ -34,6 +34,10 @@ ACCEPTED = {
 REJECTED = {name: Table(f"rejected_{name}") for name in STAR_INPUTS}
 
 
+class StarTables(dict[str, DataFrame]):
+    """Input tables that have been through a load, and need not be checked again."""
+
+
 def load_star_schema(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Hand the four input tables over as CSV files and load the star schema from those.
 
@@ -76,9 +80,9 @@ def write_star(store: Store, inputs: Mapping[str, DataFrame]) -> None:
     run_together(store.spark, [load_fact_and_calendar, load_targets, *lists])
 
 
-def star_tables(store: Store) -> dict[str, DataFrame]:
+def star_tables(store: Store) -> StarTables:
     """Offer a loaded star schema as the ``source`` of jobs that should see only clean rows."""
-    return {name: store.read(table).drop("date_key") for name, table in ACCEPTED.items()}
+    return StarTables((name, store.read(ACCEPTED[name]).drop("date_key")) for name in STAR_INPUTS)
 
 
 def stored_reports(store: Store) -> DataFrame:

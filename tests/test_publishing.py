@@ -41,7 +41,8 @@ def test_one_failed_extract_holds_back_all_pages(spark, empty_folder, tmp_path,
         raise OSError("lost the cluster")
 
     loading.load_star_schema(spark, empty_folder, tmp_path / "star")
+    star = star_tables(Store(spark, tmp_path / "star"))
     monkeypatch.setitem(PAGES["capacity_risk"], "alert_rate", broken)
     with pytest.raises(OSError, match="lost the cluster"):
-        dashboard.refresh_dashboard(spark, {}, tmp_path / "out", star=tmp_path / "star")
+        dashboard.refresh_dashboard(spark, star, tmp_path / "out")
     assert Store(spark, tmp_path / "out").table_names() == []
