@@ -15,6 +15,7 @@ from stockwatt.loading.star_schema import star_tables
 from stockwatt.session import build_session
 from stockwatt.sources.csv_layouts import compact_csv_tables, csv_tables
 from stockwatt.sources.store import Store, Table
+from stockwatt.sources.tables import SourceError
 
 INPUT_SETTING = "spark.stockwatt.input"
 OUTPUT_SETTING = "spark.stockwatt.output"
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stockwatt").setLevel(logging.INFO)
     try:
         options.command(options)
-    except UsageError as error:
+    except (UsageError, SourceError) as error:
         parser.error(str(error))
 
 

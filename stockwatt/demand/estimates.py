@@ -35,6 +35,7 @@ def approx_utilization_percentiles(spark: SparkSession, source: Source) -> DataF
         spark,
         source,
         "daily_inventory",
+        "report_id",
         "warehouse_id",
         quarter_start("stock_date"),
         F.col("capacity_utilization_pct").cast("double").alias("utilization"),
@@ -57,18 +58,17 @@ def approx_distinct_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many different orders each country's sites served, per month and for ``ALL``.
 
     Theta sketches count exactly up to 16,384 orders and with a standard error of 0.8% beyond.
-    Copies of an event do not affect them, and the monthly sketches merge into the overall one.
+    Copies of an event do not affect them, and those of sites and months merge without loss.
     """
-    shipments = (
+    by_site = (
         read_table(spark, source, "stock_movements")
         .where(F.col("order_id").isNotNull() & (flow_name() == "shipped"))
-        .select("warehouse_id", month_start(utc_date("moved_at")), "order_id")
+        .groupBy("warehouse_id", month_start(utc_date("moved_at")))
+        .agg(F.theta_sketch_agg("order_id", SKETCH_SIZE_LOG2).alias("orders"))
     )
     merged = F.theta_union_agg("orders", SKETCH_SIZE_LOG2)
     return (
-        with_site(shipments, source, "country")
-        .groupBy("country", "month_start")
-        .agg(F.theta_sketch_agg("order_id", SKETCH_SIZE_LOG2).alias("orders"))
+        with_site(by_site, source, "country")
         .withColumn("period", F.explode(F.array(year_month(), F.lit(ALL_TIME))))
         .groupBy("country", "period")
         .agg(F.theta_sketch_estimate(merged).alias("order_count"))

@@ -26,7 +26,7 @@ def shipment_days(spark: SparkSession, source: Source) -> DataFrame:
 
 def weekly_freight_tonnage(spark: SparkSession, source: Source) -> DataFrame:
     """Give the weight that each site ships per ISO week, and its heaviest day, to book freight."""
-    shipments = read_table(spark, source, "daily_inventory", *PAIR_DAY, "units_shipped")
+    shipments = _stated_shipments(spark, source)
     by_day = (
         with_product(shipments.where(F.col("units_shipped") > 0), source, "unit_weight_tons")
         .where(F.col("unit_weight_tons").isNotNull())
@@ -55,9 +55,7 @@ def weekend_holiday_effect(spark: SparkSession, source: Source) -> DataFrame:
 
     A holiday on a weekend counts as a holiday. ``effect_ratio`` is relative to the site's workdays.
     """
-    shipments = read_table(
-        spark, source, "daily_inventory", "warehouse_id", "stock_date", "units_shipped"
-    ).where(F.col("units_shipped").isNotNull())
+    shipments = _stated_shipments(spark, source).drop("product_id")
     holidays = (
         read_table(spark, source, "holidays", "country", F.col("holiday_date").alias("stock_date"))
         .distinct()
@@ -165,6 +163,12 @@ def product_volume_classes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _stated_shipments(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every report that states its shipments, with the id that lets a join salt copies."""
+    reports = read_table(spark, source, "daily_inventory", "report_id", *PAIR_DAY, "units_shipped")
+    return reports.where(F.col("units_shipped").isNotNull())
+
+
 def _comoment(first: Column, second: Column, sum_of_products: Column) -> Column:
     """Aggregate to the exact covariance of two integer columns, times the squared row count."""
     wide = "decimal(38,0)"

@@ -49,6 +49,11 @@ def quarter_label(day: Column | str = "quarter_start") -> Column:
     return label.alias("quarter_label")
 
 
+def in_time_order(label: str) -> Column:
+    """Sort labels like ``Q3 2025`` by year and then quarter, which text order does not."""
+    return F.struct(F.right(label, F.lit(4)), label)
+
+
 def year_month(day: Column | str = "month_start") -> Column:
     """Spell the month of a date like ``2025-07``, as the column ``year_month``."""
     return F.date_format(day, "yyyy-MM").alias("year_month")

@@ -17,11 +17,11 @@ from stockwatt.functions.periods import (
 )
 from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.quarters import quarter_cover, with_quarter_demand
-from stockwatt.operators.totals import report_totals, with_product, with_site
+from stockwatt.operators.totals import report_totals, with_site_and_product
 from stockwatt.session import results_in_order
 from stockwatt.sources.schemas import INPUT_SCHEMAS, PAIR, PAIR_DAY, READINGS
 from stockwatt.sources.store import Draft, Store, Table
-from stockwatt.sources.tables import Source, read_table
+from stockwatt.sources.tables import Source, read_table, snapshot
 
 LOADED_REPORTS = Table("loaded_reports", "stock_date")
 STORED_REPORTS = Table("stored_reports", "stock_date")
@@ -34,15 +34,17 @@ def load_quarters(store: Store, source: Source, *, stop_in: date | None = None)
     ``stop_in`` rehearses a failure: the first quarter from that day on is written, and then the
     load ends without committing it.
     """
-    reports = read_table(store.spark, source, "daily_inventory")
-    loadable = with_product(with_site(reports.dropna(), source), source)
+    inputs = snapshot(store.spark, source, ["daily_inventory", "warehouses", "products"])
+    reports = inputs["daily_inventory"]
     committed = store.progress.get("loaded_quarters", [])
     starts = reports.select(quarter_start("stock_date")).distinct().collect()
     pending = sorted(start for (start,) in starts if start.isoformat() not in committed)
     due = [start for start in pending if stop_in is None or start < stop_in]
 
     def write(start: date) -> Draft:
-        return store.draft(LOADED_REPORTS, loadable.where(in_quarter("stock_date", start)))
+        complete = reports.where(in_quarter("stock_date", start)).dropna()
+        loadable = with_site_and_product(complete, inputs).select(*reports.columns)
+        return store.draft(LOADED_REPORTS, loadable)
 
     begun = pending[: len(due) + 1]
     drafts = results_in_order(store.spark, [partial(write, start) for start in begun])

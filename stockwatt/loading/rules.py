@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stockwatt.functions.periods import QUARTER_NAMES
 from stockwatt.functions.text import width
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import lookup, lookup_all
+from stockwatt.operators.latest import overall
 from stockwatt.operators.quarters import company_targets
 from stockwatt.operators.verification import repeated_keys
 from stockwatt.sources.csv_files import MALFORMED_RECORD
@@ -39,20 +40,22 @@ def check_reports(
     reports: DataFrame, warehouses: DataFrame, products: DataFrame, deployments: DataFrame
 ) -> DataFrame:
     """Check daily reports one by one against the raw master lists and the accepted totals."""
-    labels = company_targets(deployments).select("quarter_label", F.lit(True).alias("label_ok"))
-    linked = lookup(reports, labels, "quarter_label", "left")
-    linked = lookup(linked, _verdicts("warehouses", warehouses, "site_ok"), "warehouse_id", "left")
-    linked = lookup(linked, _verdicts("products", products, "product_ok"), "product_id", "left")
+    # There are four labels to a year, so they are a constant rather than one more join.
+    labels = overall(company_targets(deployments), F.collect_list("quarter_label"))
+    verdicts = {
+        "warehouse_id": _verdicts("warehouses", warehouses, "site_ok"),
+        "product_id": _verdicts("products", products, "product_ok"),
+    }
     reason = (
         F.when(_is_malformed(reports), "malformed")
         .when(lacks_value("daily_inventory", reports), "null_value")
-        .when(F.isnull("label_ok"), "unknown_quarter")
+        .when(~F.array_contains(labels, F.col("quarter_label")), "unknown_quarter")
         .when(F.isnull("site_ok"), "unknown_warehouse")
         .when(F.isnull("product_ok"), "unknown_product")
         .when(~F.col("site_ok"), "rejected_warehouse")
         .when(~F.col("product_ok"), "rejected_product")
     )
-    return linked.select(*reports.columns, reason.alias("reason"))
+    return lookup_all(reports, verdicts, "left").select(*reports.columns, reason.alias("reason"))
 
 
 def _is_malformed(rows: DataFrame) -> Column:

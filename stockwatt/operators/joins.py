@@ -1,6 +1,6 @@
 """Joins of many rows to a list that holds only one or a few rows per key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,23 @@ def lookup(
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def lookup_all(rows: DataFrame, lists: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Add the columns of several ``lists``, each by its own key, shuffling ``rows`` at most once.
+
+    If more than one is too large to broadcast, they are first joined to the key combinations that
+    occur. Reading the keys twice costs far less than shuffling whole rows twice.
+    """
+
+    def extend(base: DataFrame) -> DataFrame:
+        for key, entries in lists.items():
+            base = lookup(base, entries, key, how)
+        return base
+
+    if sum(not fits_broadcast(entries) for entries in lists.values()) <= 1:
+        return extend(rows)
+    return lookup(rows, extend(rows.select(*lists).distinct()), list(lists), how)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, parts)

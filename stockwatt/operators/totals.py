@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwatt.functions.arithmetic import total
 from stockwatt.functions.energy import kwh
-from stockwatt.operators.joins import lookup, union_all
+from stockwatt.operators.joins import lookup, lookup_all, union_all
 from stockwatt.sources.schemas import FLOW_COLUMNS, FLOWS
 from stockwatt.sources.tables import Source, read_table
 
@@ -61,6 +61,20 @@ def with_product(rows: DataFrame, source: Source, *columns: Column | str, how="i
     return lookup(rows, products, "product_id", how)
 
 
+def with_site_and_product(
+    reports: DataFrame,
+    source: Source,
+    site_columns: Sequence[Column | str] = (),
+    product_columns: Sequence[Column | str] = (),
+    how: str = "inner",
+) -> DataFrame:
+    """Look up both lists for reports that cannot be summed first."""
+    spark = reports.sparkSession
+    sites = read_table(spark, source, "warehouses", "warehouse_id", *site_columns)
+    products = read_table(spark, source, "products", "product_id", *product_columns)
+    return lookup_all(reports, {"warehouse_id": sites, "product_id": products}, how)
+
+
 def family_energy(spark: SparkSession, source: Source, period: Column | str) -> DataFrame:
     """Give the ``energy_totals`` of all reports per product family and ``period``."""
     by_product = report_totals(read_table(spark, source, "daily_inventory"), period, "product_id")

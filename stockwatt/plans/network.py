@@ -1,6 +1,6 @@
 """Planning across sites: who shares products, who has room, and who can help whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt import policy
@@ -80,20 +80,20 @@ def stock_transfer_proposals(spark: SparkSession, source: Source) -> DataFrame:
     like two sorted lists, and never paired all with all.
     """
     offers = materialize(_imbalances(spark, source))
-    markets = (
+    markets = materialize(
         offers.groupBy(*PRODUCT_DAY)
         .agg(F.count("*").alias("sites"), F.count_if("gives").alias("givers"))
         .where(F.col("givers").between(1, F.col("sites") - 1))
     )
     crowded = F.col("sites") > ordered.ROWS_PER_TASK
 
-    def transfers(chosen: DataFrame, split: bool) -> DataFrame:
-        return _match_offers(lookup(offers, chosen, PRODUCT_DAY, "left_semi"), split)
+    def offers_where(condition: Column) -> DataFrame:
+        return lookup(offers, markets.where(condition), PRODUCT_DAY, "left_semi")
 
-    proposals = transfers(markets.where(~crowded), split=False)
-    if markets.where(crowded).count() == 0:
+    proposals = _match_offers(offers_where(~crowded).repartition(*PRODUCT_DAY), split=False)
+    if markets.where(crowded).isEmpty():
         return proposals
-    return proposals.unionByName(transfers(markets.where(crowded), split=True))
+    return proposals.unionByName(_match_offers(offers_where(crowded), split=True))
 
 
 def _match_offers(offers: DataFrame, split: bool) -> DataFrame:

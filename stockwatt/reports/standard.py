@@ -2,7 +2,7 @@
 
 They show what the sites sent: repeated reports all count, quarters go by the label that the site
 wrote, and sites or products that share a name share a row. Rounded figures are exact, with halves
-going away from zero. A sum or mean without any value is null.
+going away from zero. A sum or mean without any value is null. Rows come in reading order.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from stockwatt.functions.arithmetic import rounded_percent, rounded_ratio
 from stockwatt.functions.energy import KWH_PER_GWH, gwh_to_kwh, kwh
-from stockwatt.functions.periods import date_key, is_weekend, month_name, month_start, quarter_label
+from stockwatt.functions.periods import (
+    date_key,
+    in_time_order,
+    is_weekend,
+    month_name,
+    month_start,
+    quarter_label,
+)
 from stockwatt.operators.joins import lookup
 from stockwatt.operators.latest import overall
 from stockwatt.operators.quarters import company_targets, quarters_earlier
@@ -37,7 +44,8 @@ def quarterly_shipments_vs_target(spark: SparkSession, source: Source) -> DataFr
         .agg(F.sum(kwh("units_shipped")).alias("shipped_kwh"))
     )
     targets = company_targets(read_table(spark, source, "quarterly_deployments"))
-    return shipped.join(targets, "quarter_label").select(
+    compared = shipped.join(targets, "quarter_label").orderBy("quarter_start")
+    return compared.select(
         "quarter_label",
         F.col("total_gwh").cast("double").alias("target_gwh"),
         rounded_ratio("shipped_kwh", KWH_PER_GWH, 2).cast("double").alias("actual_gwh"),
@@ -67,6 +75,7 @@ def monthly_shipment_trend(spark: SparkSession, source: Source) -> DataFrame:
             "total_shipped",
             "avg_daily_shipped",
         )
+        .orderBy("year", "month", "warehouse_name")
     )
 
 
@@ -89,6 +98,7 @@ def capacity_utilization_summary(spark: SparkSession, source: Source) -> DataFra
             F.max("peak").cast("double").alias("peak_utilization"),
             F.min("lowest").cast("double").alias("min_utilization"),
         )
+        .transform(_by_site_and_quarter)
     )
 
 
@@ -119,7 +129,8 @@ def reorder_frequency(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     counts = summed(by_month, SITE_QUARTER, ["total_days", "calendar_days", "reorder_days"])
-    return counts.withColumn("reorder_pct", rounded_percent("reorder_days", "total_days"))
+    rates = counts.withColumn("reorder_pct", rounded_percent("reorder_days", "total_days"))
+    return _by_site_and_quarter(rates)
 
 
 def production_shipment_gap(spark: SparkSession, source: Source) -> DataFrame:
@@ -135,6 +146,7 @@ def production_shipment_gap(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("surplus", F.col("total_produced") - F.col("total_shipped"))
         .withColumn("surplus_pct", rounded_percent("surplus", "total_shipped"))
+        .transform(_by_site_and_quarter)
     )
 
 
@@ -154,6 +166,7 @@ def weekday_weekend_pattern(spark: SparkSession, source: Source) -> DataFrame:
             _mean("units_shipped", 1).alias("avg_shipped"),
             _mean("units_produced", 1).alias("avg_produced"),
         )
+        .orderBy("warehouse_name", "day_type")
     )
 
 
@@ -202,7 +215,7 @@ def quarterly_growth_by_product(spark: SparkSession, source: Source) -> DataFram
         .where(F.col("previous_quarters") > 0)
     )
     growth = rounded_percent(F.col("current_shipped") - F.col("prev_shipped"), "prev_shipped")
-    return with_product(compared, source, "product_name").select(
+    named = with_product(compared, source, "product_name").select(
         "product_id",
         "current_quarter",
         "product_name",
@@ -210,6 +223,7 @@ def quarterly_growth_by_product(spark: SparkSession, source: Source) -> DataFram
         "prev_shipped",
         growth.alias("qoq_growth_pct"),
     )
+    return named.orderBy(in_time_order("current_quarter"), "product_name", "product_id")
 
 
 def inventory_health_scorecard(
@@ -238,9 +252,14 @@ def inventory_health_scorecard(
             F.sum("alert_rows").alias("days_below_safety"),
             _mean("units_shipped", 1).alias("avg_daily_shipments"),
         )
+        .orderBy("warehouse_name", "product_name")
     )
 
 
+def _by_site_and_quarter(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("warehouse_name", in_time_order("quarter_label"))
+
+
 def _mean_parts(*columns: str) -> list[Column]:
     """Aggregate each column to a sum and a count, which, unlike a mean, can be merged later."""
     return [

@@ -165,10 +165,13 @@ class Store:
         folders = {
             period: kept for period, kept in self._folders(table).items() if period not in retiring
         }
+        layout = {"format": table.format, "date_column": table.date_column, "grain": table.grain}
+        if folders and not layout.items() <= self._tables[table.name].items():
+            raise ValueError(f"{table.name} is stored in another layout; replace it whole first.")
         for period, folder in draft.folders.items():
             folders[period] = [*folders.get(period, ()), folder]
         schema = draft.schema.jsonValue()
-        self._tables[table.name] = {"format": table.format, "schema": schema, "folders": folders}
+        self._tables[table.name] = {**layout, "schema": schema, "folders": folders}
         return self._scan(table, [f"{self.root}/{folder}" for folder in draft.folders.values()])
 
     def merge(

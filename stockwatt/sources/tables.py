@@ -17,10 +17,14 @@ BATCH_BYTES_SETTING = "spark.stockwatt.stream.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
+class SourceError(ValueError):
+    """The source does not offer a table in the form that the job needs."""
+
+
 def read_table(spark: SparkSession, source: Source, name: str, *columns: Column | str) -> DataFrame:
     """Read an input table with its declared schema: all of it, or only ``columns``."""
     if isinstance(source, Mapping):
-        table = source[name]
+        table = _given(source, name)
     else:
         table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
     return table.select(*columns) if columns else table
@@ -32,13 +36,18 @@ def snapshot(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[
 
 
 def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Follow an input table as a stream of its files, working off a backlog in bounded batches.
-
-    A mapping has to hold a streaming DataFrame under ``name``.
-    """
+    """Follow an input table as a stream of its files, working off a backlog in bounded batches."""
     if isinstance(source, Mapping):
+        if not _given(source, name).isStreaming:
+            raise SourceError(f"{name} has to be a Parquet folder or a streaming DataFrame.")
         return source[name]
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{source}/{{{name}.parquet}}")
+
+
+def _given(source: Mapping[str, DataFrame], name: str) -> DataFrame:
+    if name not in source:
+        raise SourceError(f"The job needs {name}, but the source has only {sorted(source)}.")
+    return source[name]

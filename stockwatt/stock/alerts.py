@@ -9,7 +9,7 @@ from stockwatt.functions.stock_levels import storage_room, utilization_pct
 from stockwatt.operators.latest import counting_reports, pair_days
 from stockwatt.operators.ordered import through_row
 from stockwatt.operators.quarters import quarter_cover, with_quarter_demand
-from stockwatt.operators.totals import with_product, with_site
+from stockwatt.operators.totals import with_site_and_product
 from stockwatt.sources.schemas import PAIR, PAIR_DAY
 from stockwatt.sources.tables import Source, read_table
 
@@ -92,9 +92,9 @@ def storage_utilization(spark: SparkSession, source: Source) -> DataFrame:
     kept = ("report_id", *PAIR_DAY)
     reports = read_table(spark, source, "daily_inventory", *kept, "closing_stock")
     counted = reports.where(F.col("closing_stock").isNotNull())
-    sited = with_site(counted, source, hundredths("capacity_gwh").alias("site"))
+    site, unit = hundredths("capacity_gwh").alias("site"), hundredths("capacity_kwh").alias("unit")
     return (
-        with_product(sited, source, hundredths("capacity_kwh").alias("unit"))
+        with_site_and_product(counted, source, [site], [unit])
         .where(F.col("site").isNotNull() & (F.col("unit") > 0))
         .withColumn("max_storage", storage_room("site", "unit"))
         .select(

@@ -10,7 +10,7 @@ from stockwatt.loading.rules import lacks_value
 from stockwatt.operators.history import record_reports
 from stockwatt.operators.latest import latest_rows
 from stockwatt.operators.quarters import family_targets
-from stockwatt.operators.totals import with_product, with_site
+from stockwatt.operators.totals import with_product, with_site_and_product
 from stockwatt.sources.schemas import FAMILY_QUARTER, PAIR, PAIR_DAY
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_stream, read_table
@@ -32,10 +32,9 @@ def stream_report_ingest(
     """
 
     def ingest(store: Store, reports: DataFrame) -> None:
-        sited = with_site(reports, source, F.lit(True).alias("site_known"), how="left")
-        linked = with_product(
-            sited, source, "capacity_kwh", F.lit(True).alias("product_known"), how="left"
-        )
+        site = [F.lit(True).alias("site_known")]
+        product = [F.lit(True).alias("product_known"), "capacity_kwh"]
+        linked = with_site_and_product(reports, source, site, product, "left")
         reason = (
             F.when(lacks_value("daily_inventory", reports), "null_value")
             .when(F.isnull("site_known"), "unknown_warehouse")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwatt.operators import ordered
 from stockwatt.operators.allocation import spread_over_days
 from stockwatt.operators.components import component_roots
-from stockwatt.operators.joins import LOOKUP_KINDS, lookup
+from stockwatt.operators.joins import LOOKUP_KINDS, lookup, lookup_all
 from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.rollforward import roll_unbounded
 from stockwatt.operators.verification import VerificationError, require_equal_totals
@@ -40,6 +40,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
     assert rows_of(lookup(rows, entries, "key", how)) == rows_of(rows.join(entries, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_two_large_lists_are_looked_up_like_one_after_the_other(spark, skewed, how):
+    keys = spark.createDataFrame([("hot", 1), ("a", None)], "key string, size int")
+    changes = spark.createDataFrame([(-1, "down"), (0, "flat")], "change bigint, word string")
+    expected = skewed.join(keys, "key", how).join(changes, "change", how)
+    found = lookup_all(skewed, {"key": keys, "change": changes}, how)
+    assert rows_of(found.select(*expected.columns)) == rows_of(expected)
+
+
 def test_a_salted_lookup_spreads_the_hot_key(spark, skewed):
     entries = spark.createDataFrame([("hot",)], "key string")
     assert rows_of_busiest_task(skewed.join(entries, "key")) > 0.75 * ROWS

@@ -80,6 +80,16 @@ def test_a_load_parts_accepted_from_refused_rows(spark, tmp_path, days):
     assert rows_of(store.read(PLAIN)) == [(None, -1, "negative", "text")] * 2
 
 
+def test_the_grain_changes_only_by_replacing_the_whole_table(spark, tmp_path, days):
+    store, monthly = Store(spark, tmp_path), Table("dated", "day", "month")
+    store.replace(DATED, days((WINTER, 1)))
+    with pytest.raises(ValueError, match="another layout"):
+        store.append(monthly, days((SPRING, 2)))
+    store.replace(monthly, store.read(DATED))
+    store.append(monthly, days((SPRING, 2)))
+    assert store.periods(monthly) == ["2025-03-01", "2025-04-01"]
+
+
 def test_reading_an_unknown_table_says_so(spark, tmp_path):
     with pytest.raises(LookupError, match="plain"):
         Store(spark, tmp_path).read(PLAIN)

@@ -1,5 +1,7 @@
 """Streams fed out of order, in several batches, across restarts and with batches redelivered."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from stockwatt import streaming
 from stockwatt.sources.store import Store
 from stockwatt.sources.tables import BATCH_BYTES_SETTING, read_stream
+from stockwatt.streaming.runner import TRIGGER_SETTING
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, day, report, rows_of, write_tables
 
@@ -85,6 +88,31 @@ def test_a_stream_without_files_yet_is_empty_and_starts_later(spark, tmp_path):
     assert streaming.stream_latest_stock(spark, tmp_path / "in", tmp_path / "out").count() == 1
 
 
+def test_with_an_interval_the_stream_keeps_following_new_files(spark, tmp_path):
+    def deliver_and_wait(report_id: int) -> None:
+        write_tables(tmp_path / "staged", daily_inventory=[report(report_id, "2025-01-01")])
+        next((tmp_path / "staged").glob("*/*")).rename(arrivals / f"{report_id}.parquet")
+        deadline = time.monotonic() + 120
+        while Store(spark, tmp_path / "out").version < report_id:
+            assert time.monotonic() < deadline and not board.done()
+            time.sleep(0.1)
+
+    arrivals = tmp_path / "in" / "daily_inventory.parquet"
+    arrivals.mkdir(parents=True)
+    spark.conf.set(TRIGGER_SETTING, "100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        board = pool.submit(streaming.stream_latest_stock, spark, tmp_path / "in", tmp_path / "out")
+        try:
+            deliver_and_wait(1)
+            deliver_and_wait(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            spark.conf.unset(TRIGGER_SETTING)
+            for query in spark.streams.active:
+                query.stop()
+    assert board.result().first().report_id == 2
+
+
 def test_a_stream_of_the_callers_can_be_the_source(spark, sample_folder):
     source = {"daily_inventory": read_stream(spark, sample_folder, "daily_inventory")}
     board = streaming.stream_latest_stock(spark, source)

@@ -85,20 +85,21 @@ def test_unit_targets(store):
 def test_days_add_up_to_the_published_totals(spark, star):
     found = reports.quarterly_shipments_vs_target(spark, star)
     expected = [(label, total, total, 100.0) for label, (total, *_) in QUARTERS.items()]
-    assert rows_of(found) == sorted(expected)
+    assert found.collect() == expected
     reconciled = quality.reconcile_reported_totals(spark, star)
     assert {row.status for row in reconciled.collect()} == {"match"}
 
 
 def test_growth_crosses_year_ends_and_skips_the_first_quarter(spark, star):
     growth = reports.quarterly_growth_by_product(spark, star).where("product_id = 'BIG'")
-    expected = {label: row[3] for label, row in QUARTERS.items() if row[3]}
-    assert dict(rows_of(growth.select("current_quarter", "qoq_growth_pct"))) == expected
+    expected = [(label, row[3]) for label, row in QUARTERS.items() if row[3]]
+    assert growth.select("current_quarter", "qoq_growth_pct").collect() == expected
 
 
 def test_a_site_has_no_surplus_percentage_before_it_opens(spark, star):
     gaps = reports.production_shipment_gap(spark, star).where("warehouse_name = 'New Works'")
     found = {row.quarter_label: (row.surplus, row.surplus_pct) for row in gaps.collect()}
+    assert list(found) == list(QUARTERS)
     assert (found["Q4 2024"], found["Q1 2025"]) == ((0, None), (39, 4.9))
 
 
