@@ -46,7 +46,7 @@ PAGES = {
 def refresh_dashboard(
     spark: SparkSession, source: Source, output: str | None = None, *, file_format: str = "parquet"
 ) -> DataFrame:
-    """Compute the extracts of all three pages from the star schema and publish them together.
+    """Rebuild every table that the dashboard reads, and switch them over in one commit.
 
     A viewer therefore never sees two pages that disagree. Unless ``source`` is a loaded star schema
     already, one is first loaded from it and published along with the extracts. Returns the rows of

@@ -41,7 +41,7 @@ def site_energy_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def alert_share_by_site(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which sites raise the reorder alerts, next to how much they ship."""
+    """Break the reorder alerts down by site, with each site's volume for scale."""
     sites = _site_volumes(spark, source, "warehouse_name")
     return sites.select(
         "warehouse_id",
@@ -55,7 +55,7 @@ def alert_share_by_site(spark: SparkSession, source: Source) -> DataFrame:
 def volume_fragility_bands(
     spark: SparkSession, source: Source, *, bands: int = 10, new_since: int = 2025
 ) -> DataFrame:
-    """Test whether small and newly opened sites raise more alerts than large, settled ones.
+    """Compare alert rates across site size and age, to see if small or young sites are fragile.
 
     Sites fall into ``bands`` by units shipped, band 1 holding the smallest; equal volumes share a
     band. A site is new if it opened in the year ``new_since`` or later.
@@ -117,7 +117,7 @@ def site_completeness(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def energy_drilldown(spark: SparkSession, source: Source) -> DataFrame:
-    """Give shipped energy, alerts and products at every level of place and time, with subtotals.
+    """Precompute the subtotals for drilling from company to site and from all time to quarter.
 
     Columns below a row's level are null; ``place_level`` tells that from an unknown country.
     """

@@ -33,7 +33,7 @@ from stockwatt.sources.tables import Source, read_table
 
 
 def alert_rate_by_quarter(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the share of reports that raise a reorder alert, per quarter and for ``ALL`` time."""
+    """Show how common reorder alerts are, in each quarter and over ``ALL`` time."""
     reports = read_table(spark, source, "daily_inventory")
     counted_twice = report_totals(reports, quarter_start("stock_date")).select(
         F.explode(F.array(quarter_label(), F.lit(ALL_TIME))).alias("period"),
@@ -50,7 +50,7 @@ def alert_rate_by_quarter(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def prior_quarter_comparison(spark: SparkSession, source: Source) -> DataFrame:
-    """Set each site's shipped energy against the quarter before and the same quarter a year ago.
+    """Give each site's change in shipped energy, quarter on quarter and year on year.
 
     Where the site has no row for that very quarter, the comparison is null and the row stays.
     """
@@ -118,7 +118,7 @@ def shipment_drop_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quarter_to_date_pace(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each family's shipments day by day against an even pace toward its quarterly target.
+    """Tell for every day whether a family has shipped as much of its target as was due by then.
 
     Every day of a quarter with a positive target gets a row, up to the last reported day.
     """
@@ -151,7 +151,7 @@ def quarter_to_date_pace(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_energy_series(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the company's received, produced and shipped energy on a monthly axis without holes."""
+    """Chart the three flows in GWh by month; a month without reports shows as zero."""
     reports = read_table(spark, source, "daily_inventory")
     by_product = report_totals(reports, "product_id", periods.month_start("stock_date"))
     by_month = energy_totals(with_product(by_product, source, "capacity_kwh"), "month_start")

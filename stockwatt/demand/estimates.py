@@ -26,7 +26,7 @@ REPORT_SAMPLE = Table("report_sample")
 
 
 def approx_utilization_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate low, median and high storage utilization per country and quarter.
+    """Give the 10th, 50th and 95th percentile of reported utilization by country and quarter.
 
     Means and peaks hide how full the bays usually are. Each estimate is a reported value whose rank
     is off by 0.1% of the group at most.
@@ -55,7 +55,7 @@ def approx_utilization_percentiles(spark: SparkSession, source: Source) -> DataF
 
 
 def approx_distinct_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many different orders each country's sites served, per month and for ``ALL``.
+    """Sketch the number of customer orders shipped from each country, monthly and for ``ALL``.
 
     Theta sketches count exactly up to 16,384 orders and with a standard error of 0.8% beyond.
     Copies of an event do not affect them, and those of sites and months merge without loss.
@@ -78,7 +78,7 @@ def approx_distinct_orders(spark: SparkSession, source: Source) -> DataFrame:
 def sampled_quarter_energy(
     spark: SparkSession, source: Source, output: str | None = None, *, one_in: int = 10
 ) -> DataFrame:
-    """Keep a random extract of the reports, and estimate each quarter's shipped energy from it.
+    """Publish a sample of the reports for fast dashboards, and scale it up to GWh per quarter.
 
     A hash of its id draws a report with a chance of one in ``one_in``, so the draw depends neither
     on row order nor on retries, and a report stays drawn as the table grows.

@@ -25,7 +25,7 @@ def shipment_days(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weekly_freight_tonnage(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the weight that each site ships per ISO week, and its heaviest day, to book freight."""
+    """Convert shipments to tons per site and ISO week, with the peak day that trucks must cover."""
     shipments = _stated_shipments(spark, source)
     by_day = (
         with_product(shipments.where(F.col("units_shipped") > 0), source, "unit_weight_tons")
@@ -51,7 +51,7 @@ def weekly_freight_tonnage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weekend_holiday_effect(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how much weekends and the public holidays of its country dampen a site's shipments.
+    """Compare a site's mean shipments on workdays, weekends and its country's holidays.
 
     A holiday on a weekend counts as a holiday. ``effect_ratio`` is relative to the site's workdays.
     """
@@ -101,7 +101,7 @@ def unusual_shipment_days(
 
 
 def shipment_trend_fit(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit a straight line to each pair's daily shipments, to see where growth is holding.
+    """Tell by how many units a day each pair's shipments are rising or falling.
 
     The least-squares sums are whole numbers, so the fit is the same in any row order and a flat
     series is recognized exactly; its ``r_squared`` is null. Missing days are not filled.

@@ -62,7 +62,7 @@ def targets_of(deployments: DataFrame) -> DataFrame:
 def build_calendar_dimension(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Publish the date dimension for the dates that occur in the reports, and return it."""
+    """Publish one row of calendar attributes per reported day, for slicing the fact by time."""
     calendar = calendar_of(read_table(spark, source, "daily_inventory"))
     return Store(spark, output).publish(DIM_DATE, calendar)
 

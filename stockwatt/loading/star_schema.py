@@ -17,7 +17,7 @@ from stockwatt.session import on_all_cores, run_together
 from stockwatt.sources.csv_files import MALFORMED_RECORD, read_delivery
 from stockwatt.sources.schemas import INPUT_SCHEMAS, STAR_INPUTS
 from stockwatt.sources.store import Store, Table
-from stockwatt.sources.tables import Source, snapshot
+from stockwatt.sources.tables import Source, SourceError, snapshot
 
 DIM_WAREHOUSE = Table("dim_warehouse")
 DIM_PRODUCT = Table("dim_product")
@@ -53,6 +53,8 @@ def load_star_schema(spark: SparkSession, source: Source, output: str | None = N
 
 def load_csv_delivery(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the star schema from a folder that holds ``<table>.csv`` for each of its four inputs."""
+    if isinstance(source, Mapping):
+        raise SourceError("A delivery is a folder of CSV files, not a set of tables.")
     files = {name: [f"{source}/{name}.csv"] for name in STAR_INPUTS}
     return _load_files(Store(spark, output), files)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt.functions.text import parse_boolean, parse_date, parse_integer, parse_percentage
+from stockwatt.operators.joins import narrowed_to
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_table
 
@@ -82,7 +83,8 @@ def load_inventory_uploads(
         store.read_or_empty(table, lines.schema).select("line_id")
         for table in (UPLOADED_DAYS, MALFORMED_LINES)
     )
-    checked = parse_lines(lines.join(loaded.union(refused), "line_id", "left_anti")).withColumn(
+    seen = narrowed_to(loaded.union(refused), lines, ["line_id"])
+    checked = parse_lines(lines.join(seen, "line_id", "left_anti")).withColumn(
         "line_text", F.when(F.isnotnull("reason"), F.col("line_text"))
     )
     evidence = ("line_no", "line_text", "field_no")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwatt.functions.periods import utc_midnight
+from stockwatt.operators.joins import narrowed_to
 from stockwatt.operators.latest import counting_reports
 from stockwatt.sources.schemas import PAIR_DAY
 from stockwatt.sources.store import Store, Table
@@ -33,8 +34,10 @@ def record_reports(
     """
     arrived = counting_reports(reports, "report_id", *columns)
     known = store.read_or_empty(history, arrived.schema, store.periods_touched(history, reports))
-    same_day = [arrived[column] == known[column] for column in PAIR_DAY]
-    newer = arrived.join(known, [*same_day, known.report_id >= arrived.report_id], "left_anti")
+    rivals = narrowed_to(known, reports, PAIR_DAY).alias("known")
+    same_day = (F.col(f"known.{column}") == F.col(f"arrived.{column}") for column in PAIR_DAY)
+    outranked = [*same_day, F.col("known.report_id") >= F.col("arrived.report_id")]
+    newer = arrived.alias("arrived").join(rivals, outranked, "left_anti")
     added = store.append(history, newer)
     outdated = known.join(added, list(PAIR_DAY), "left_semi")
     superseded = counting_reports(outdated, "report_id", *columns)
@@ -46,4 +49,5 @@ def record_reports(
 def record_movements(store: Store, history: Table, usable: DataFrame) -> DataFrame:
     """Remember the ``usable_movements`` that were not seen before, and return them."""
     known = store.read_or_empty(history, usable.schema, store.periods_touched(history, usable))
-    return store.append(history, usable.join(known, "movement_id", "left_anti"))
+    copies = narrowed_to(known, usable, ["movement_id"])
+    return store.append(history, usable.join(copies, "movement_id", "left_anti"))

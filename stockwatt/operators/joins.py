@@ -57,6 +57,17 @@ def lookup_all(rows: DataFrame, lists: Mapping[str, DataFrame], how: str = "inne
     return lookup(rows, extend(rows.select(*lists).distinct()), list(lists), how)
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a join with ``batch`` the shuffle of ``stored`` rows that cannot match.
+
+    That works only while the batch's keys are small enough to broadcast; otherwise all rows stay.
+    """
+    wanted = batch.select(*keys).distinct()
+    if fits_broadcast(wanted):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    return stored
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, parts)

@@ -19,7 +19,7 @@ PRODUCT_DAY = ("product_id", "stock_date")
 
 
 def capacity_capped_site_split(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each product's quarterly energy by weight, passing a full site's excess to the others.
+    """Plan the energy of each supply run so that no site is asked for more than it can build.
 
     A site's quarterly capacity is divided equally among its active runs. Each run then gets
     ``min(cap, level * weight)`` at the one level that meets the demand, as water fills vessels.
@@ -72,7 +72,7 @@ def linked_site_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stock_transfer_proposals(spark: SparkSession, source: Source) -> DataFrame:
-    """Propose each day's transfers from sites with spare stock to sites below safety stock.
+    """Match sites that are short of a product with sites that have too much of it, day by day.
 
     Per product and day, the greatest need is filled first, from the greatest surplus first. Needs
     and surpluses are each laid end to end along a line of units; wherever a need or a surplus

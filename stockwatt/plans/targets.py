@@ -83,7 +83,7 @@ def run_units(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_unit_targets(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each family's quarterly energy over its products and convert it to whole units.
+    """Work out how many whole units of a product its share of the family's total comes to.
 
     ``leftover_kwh`` is the energy that whole units miss, always less than one unit holds.
     """
@@ -98,7 +98,7 @@ def product_unit_targets(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def site_unit_split(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each product's quarterly units over the sites that build it, losing no unit.
+    """Decide how many of a product's units each supply run builds in a quarter; none gets lost.
 
     Active runs get their share by weight, rounded down, and the one with the highest id takes the
     rest. Runs without a weight, or before their first year, stay in the plan with 0.

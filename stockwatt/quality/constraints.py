@@ -17,7 +17,7 @@ ARRIVAL_COLUMNS = ("report_id", "reported_at", "cost_id")
 
 
 def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Check each table's business key for repeats, and tell copies from conflicting rows."""
+    """Count, per table, the keys that occur more than once and those whose rows disagree."""
     return union_all(
         read_table(spark, source, name)
         .drop(*ARRIVAL_COLUMNS)
@@ -28,7 +28,7 @@ def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def required_value_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the null and the blank values in every column of the star schema's inputs."""
+    """Show, column by column, how much of the star schema's input is null or blank."""
 
     def missing(table: DataFrame, column: str) -> dict[str, Column]:
         is_text = dict(table.dtypes)[column] == "string"
@@ -47,7 +47,7 @@ def required_value_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def width_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the values that are too wide for the star schema's columns, and give the widest."""
+    """Show, before a load, which columns hold values longer than the star schema allows."""
 
     def widths(table: DataFrame, column: str, allowed: int) -> dict[str, Column]:
         found = width(table.schema[column])
@@ -69,7 +69,7 @@ def width_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
-    """List the site ids, product ids and quarter labels in the reports that no dimension knows.
+    """Show the ids and labels that would drop a report from any join with its dimension.
 
     ``likely_value`` suggests a repair where trimming and upper case lead to a known value.
     """

@@ -16,7 +16,7 @@ LABEL_PATTERN = r"\AQ[1-4] [0-9]{4}\z"
 
 
 def inventory_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile the daily reports in one row: size, date range, coverage and lateness.
+    """Say in one row how many reports there are, what they span, and how many came late.
 
     One scan reduces them to a row per pair and a row per date; the distinct counts run on those.
     """
@@ -61,7 +61,7 @@ def missing_report_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quarter_label_mismatches(spark: SparkSession, source: Source) -> DataFrame:
-    """Find reports whose quarter label disagrees with their date, and the volume they misplace.
+    """Size up the reports and units that a site's own label files under the wrong quarter.
 
     The ``kind`` is ``missing``, ``wrong_quarter`` for a well-formed label, or ``malformed``.
     """

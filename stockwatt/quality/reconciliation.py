@@ -19,7 +19,7 @@ from stockwatt.sources.tables import Source, read_table
 def reconcile_reported_totals(
     spark: SparkSession, source: Source, *, tolerance_gwh: Decimal = Decimal("0.01")
 ) -> DataFrame:
-    """Check that each family's daily shipments add up to its published quarterly total.
+    """Hold every published total against the energy that the family's sites say they shipped.
 
     Whole units never hit a total exactly, hence the tolerance. The ``status`` is ``match``,
     ``over``, ``under``, or ``no_total`` or ``no_reports`` where one side is absent.
@@ -52,7 +52,7 @@ def reconcile_reported_totals(
 
 
 def stock_balance_breaks(spark: SparkSession, source: Source) -> DataFrame:
-    """Find days whose stock is not the previous day's plus production minus shipments.
+    """List the days on which counted stock moved by something other than the day's flows.
 
     Such breaks are recounts, losses or typing errors. A day is only checked when all four figures
     are known, so the day after a gap is not.

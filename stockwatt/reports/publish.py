@@ -19,7 +19,7 @@ def run_analytical_reports(
     quarter: str = standard.SCORECARD_QUARTER,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Publish the nine standard reports together, all from one state of the input tables.
+    """Publish the nine standard reports as one consistent set, with a single commit.
 
     Each report gets its own folder in ``output`` and supersedes that of the previous run.
     ``quarter`` is the scorecard's. Returns the number of rows read back from each report.

@@ -31,7 +31,7 @@ UTILIZATION = "capacity_utilization_pct"
 
 
 def quarterly_shipments_vs_target(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the energy shipped in each quarter with the total published for it.
+    """Tell what percentage of each published quarterly total the reported shipments reach.
 
     A quarter needs both a total and a report of a known product. The percentage is taken from the
     unrounded energy.
@@ -103,7 +103,7 @@ def capacity_utilization_summary(spark: SparkSession, source: Source) -> DataFra
 
 
 def reorder_frequency(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how often each site raised the reorder flag per quarter.
+    """Tell what part of a site's reports in a quarter asked for a reorder.
 
     ``total_days`` counts reports, so a site with several products has more of them than
     ``calendar_days``. Dates travel as one bit per day of their month, which counts them exactly
@@ -134,7 +134,7 @@ def reorder_frequency(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def production_shipment_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how far each site's production ran ahead of or behind its shipments per quarter."""
+    """Tell whether a site built stock up or ran it down in a quarter, in units and percent."""
     reports = read_table(spark, source, "daily_inventory")
     by_site = report_totals(reports, "warehouse_id", "quarter_label")
     return (
@@ -194,7 +194,7 @@ def top_shipment_days(spark: SparkSession, source: Source, *, count: int = 10) -
 
 
 def quarterly_growth_by_product(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure each product's growth in units shipped from one quarter to the next.
+    """Give the percentage by which a product's shipped units rose or fell on the quarter before.
 
     Only quarters with a published total take part. A product's first quarter, and one that follows
     a gap, has nothing to compare with and gives no row.
@@ -229,7 +229,7 @@ def quarterly_growth_by_product(spark: SparkSession, source: Source) -> DataFram
 def inventory_health_scorecard(
     spark: SparkSession, source: Source, *, quarter: str = SCORECARD_QUARTER
 ) -> DataFrame:
-    """Score stock, utilization, alerts and shipments per site and product for one quarter.
+    """Sum up one quarter in a line per site and product: mean stock, fill, shipments and alerts.
 
     ``quarter`` is a label like ``Q3 2025``, or ``latest`` for that of the last reported day.
     """

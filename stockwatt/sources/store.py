@@ -10,6 +10,7 @@ folders in force. Nothing is deleted or changed in place. A store has one writer
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ logger = logging.getLogger(__name__)
 
 PERIOD = "stored_period"
 UNDIVIDED = "all"
+WRITE_ID = re.compile("[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,7 @@ class Store:
         unused = []
         for name in self.table_names():
             used = {folder.split("/")[1] for folder in chain(*self._folders(Table(name)).values())}
-            writes = Folder(self.spark, f"{self.root}/{name}").names()
+            writes = filter(WRITE_ID.fullmatch, Folder(self.spark, f"{self.root}/{name}").names())
             unused += [f"{self.root}/{name}/{write}" for write in writes if write not in used]
         return unused
 
@@ -132,6 +134,11 @@ class Store:
         """Read like ``read``, but take a table that was never written as empty, with ``schema``."""
         return self.read(table, periods) if self.holds(table) else self._empty(schema)
 
+    def create_views(self) -> None:
+        """Offer every table to Spark SQL as a temporary view under its own name."""
+        for name in self.table_names():
+            self.read(Table(name)).createOrReplaceTempView(name)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``table``, and return them as written."""
         return self.replace_periods(table, rows, self.periods(table))

@@ -18,7 +18,7 @@ NOISY_ONE_IN = 3
 
 
 def alert_episodes(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn daily reorder flags into episodes of consecutive days, with lowest stock and outcome.
+    """Merge consecutive flagged days into one shortage each, to show how long and deep it was.
 
     An episode has ``recovered`` if the next day reports no alert, is ``open`` if the pair has not
     reported since, and is ``unknown`` if it ends in a missing day or flag.

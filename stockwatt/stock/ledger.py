@@ -42,7 +42,7 @@ def stock_rollforward_quarterly(spark: SparkSession, source: Source) -> DataFram
 
 
 def stock_rollforward_continuous(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep a stock ledger over all scanner events: from 0, across quarters, never below zero.
+    """Give the stock after every scanner event, starting from 0 once and floored at zero.
 
     Events apply in the order in which they happened, not in which they arrived. Nothing bounds a
     pair's number of events, so a busy pair is scanned by many tasks.

@@ -24,7 +24,7 @@ STEPS_PER_DAY = 10
 
 
 def quarterly_safety_stock(spark: SparkSession, source: Source) -> DataFrame:
-    """Set safety and opening stock from each quarter's demand, and count the days below safety.
+    """Apply the company's stock levels to each pair and quarter, and see how often it fell short.
 
     Demand is averaged over all calendar days of the quarter, reported or not. An idle pair has a
     safety stock of 0, which an empty shelf does not undercut.

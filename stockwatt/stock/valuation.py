@@ -30,7 +30,7 @@ AGE_BANDS = {"0-7": 0, "8-30": 8, "31-90": 31, "91+": 91}
 def inventory_value_latest(
     spark: SparkSession, source: Source, *, usd_per_kwh: Decimal = policy.BLENDED_USD_PER_KWH
 ) -> DataFrame:
-    """Value each site's stock on the last reported day at the blended cost.
+    """Tell how many dollars each site holds in stock on the last reported day.
 
     Only that day's reports count; a site that was silent on it gives no row.
     """

@@ -65,7 +65,7 @@ def stream_report_ingest(
 def stream_latest_stock(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Keep a board of the newest known stock of every pair, and return it.
+    """Maintain one row per pair with its most recent stock count, and return that board.
 
     A late report of an older day never displaces a newer day. The stream's state is one row per
     pair, and each batch passes on only the pairs that reported.

@@ -119,6 +119,19 @@ def test_value_of_the_last_days_stock(spark, star):
     assert rows_of(found) == [("A", 204, 230.7), ("B", 100, 113.1), ("C", 9_777, 38.3)]
 
 
+def test_the_star_schema_answers_plain_sql(spark, store):
+    store.create_views()
+    year_ends = spark.sql("""
+        SELECT d.year, sum(f.closing_stock)
+        FROM fact_daily_inventory f
+        JOIN dim_date d USING (date_key)
+        JOIN dim_warehouse w USING (warehouse_id)
+        WHERE d.is_month_end AND d.month_name = 'December' AND w.country = 'Borvia'
+        GROUP BY d.year
+    """)
+    assert rows_of(year_ends) == [(2024, 0), (2025, 9 * 1082 // 92 + 54)]
+
+
 def test_the_unfinished_site_is_listed_without_rows(spark, star):
     found = dashboard.site_completeness(spark, star).select("warehouse_id", "activity")
     assert dict(rows_of(found)) == {**dict.fromkeys("ABC", "shipping"), "D": "no_rows"}
