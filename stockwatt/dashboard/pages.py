@@ -67,7 +67,7 @@ def quarterly_review_page(spark: SparkSession, source: Source) -> DataFrame:
     Reports count by their date, repeats included. Growth is measured against the quarter before,
     whether or not that one had a target.
     """
-    actuals = family_energy(spark, source, quarter_start("stock_date"))
+    actuals = family_energy(spark, source)
     targets = family_targets(read_table(spark, source, "quarterly_deployments"))
     previous = F.max("shipped_kwh").over(quarters_earlier(["family_id"]))
     compared = (

@@ -16,7 +16,7 @@ from stockwatt.functions.arithmetic import (
     rounded_percent,
     total,
 )
-from stockwatt.functions.energy import gwh, gwh_to_kwh
+from stockwatt.functions.energy import gwh, gwh_to_kwh, kwh
 from stockwatt.functions.periods import ALL_TIME, quarter_label, quarter_number, quarter_start
 from stockwatt.operators.latest import overall
 from stockwatt.operators.ordered import through_row
@@ -99,7 +99,7 @@ def shipment_drop_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
 
     The ``cause`` is ``demand`` if production still covered the shipments, and ``supply`` if not.
     """
-    quarters = family_energy(spark, source, quarter_start("stock_date")).withColumns(
+    quarters = family_energy(spark, source).withColumns(
         {
             "previous": F.max("shipped_kwh").over(quarters_earlier(["family_id"])),
             "surplus": F.col("produced_kwh") - F.col("shipped_kwh"),
@@ -122,9 +122,14 @@ def quarter_to_date_pace(spark: SparkSession, source: Source) -> DataFrame:
 
     Every day of a quarter with a positive target gets a row, up to the last reported day.
     """
-    today = overall(read_table(spark, source, "daily_inventory"), F.max("stock_date"))
+    columns = ("report_id", "product_id", "stock_date", "units_shipped")
+    reports = read_table(spark, source, "daily_inventory", *columns)
+    today = overall(reports, F.max("stock_date"))
+    # A product has about one report a day, so summing before this join would save nothing.
     shipped_by_day = (
-        family_energy(spark, source, "stock_date")
+        with_product(reports, source, "family_id", "capacity_kwh")
+        .groupBy("family_id", "stock_date")
+        .agg(F.sum(kwh("units_shipped")).alias("shipped_kwh"))
         .groupBy("family_id", quarter_start("stock_date"))
         .agg(by_day("stock_date", "shipped_kwh").alias("days"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwatt.functions.arithmetic import at_least, percent, ratio
 from stockwatt.functions.energy import gwh, kwh
 from stockwatt.functions.periods import is_weekend, iso_year, quarter_label, quarter_start
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import lookup, with_group_totals
 from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.ordered import running_sums
 from stockwatt.operators.totals import report_totals, with_product, with_site
@@ -147,14 +147,14 @@ def product_volume_classes(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("kwh") > 0)
     )
     queued = running_sums(volumes, ["quarter_start"], [F.desc("kwh"), "product_id"], covered="kwh")
-    quarters = queued.groupBy("quarter_start").agg(F.sum("kwh").alias("all_kwh"))
+    quarters = with_group_totals(queued, ["quarter_start"], "product_id", all_kwh=F.sum("kwh"))
     ahead = F.col("covered") - F.col("kwh")
     volume_class = (
         F.when(ahead * 100 < F.col("all_kwh") * CLASS_A_PCT, "A")
         .when(ahead * 100 < F.col("all_kwh") * CLASS_B_PCT, "B")
         .otherwise("C")
     )
-    return lookup(queued, quarters, "quarter_start").select(
+    return quarters.select(
         quarter_label(),
         "product_id",
         gwh("kwh").alias("shipped_gwh"),

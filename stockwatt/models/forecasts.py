@@ -21,6 +21,8 @@ RECENT_DAYS = 28
 LEVEL_HALF_LIFE_DAYS = 14
 # A weekday's factor is pulled toward 1 as if this many ordinary days had been seen on it.
 PRIOR_WEEKS = 2
+# Digits beyond these would only reflect the order in which doubles were added.
+FORECAST_DIGITS = 6
 
 # In a pair's pace, each quarter counts this much of the one after it.
 QUARTER_DECAY = 0.5
@@ -77,7 +79,7 @@ def forecast_daily_shipments(
     return models.withColumn("forecast_date", F.explode(ahead)).select(
         *PAIR,
         "forecast_date",
-        (F.col("level") * day_factor).alias("forecast_units"),
+        F.round(F.col("level") * day_factor, FORECAST_DIGITS).alias("forecast_units"),
         "baseline_units",
         F.try_element_at("actuals", "forecast_date").alias("actual_units"),
     )

@@ -25,6 +25,8 @@ GREATEST_TRIGGER_DAYS = 30.0
 # Features are kept within this size, in steps of a tenth.
 FEATURE_LIMIT = 5.0
 REGULARIZATION = 1e-4
+# Fitted weights are rounded, so that the same cases give the same risks however they are split.
+WEIGHT_DIGITS = 4
 
 
 def reorder_risk_model(
@@ -105,8 +107,11 @@ def fit_risk(cases: DataFrame) -> Column:
         return F.lit(float(labels[0]) if labels else 0.5)
     learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION)
     model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*FEATURES))))
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    intercept, *weights = (
+        round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients)
+    )
+    terms = (F.col(name) * weight for name, weight in zip(FEATURES, weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
 
 
 def _coarsened(feature: Column) -> Column:

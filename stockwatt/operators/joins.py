@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 SALT = "_salt"
 SALT_BUCKETS = 16
+GROUP_SALT_BUCKETS = 1024
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -57,6 +58,21 @@ def lookup_all(rows: DataFrame, lists: Mapping[str, DataFrame], how: str = "inne
     return lookup(rows, extend(rows.select(*lists).distinct()), list(lists), how)
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], member: str, **aggregates: Column
+) -> DataFrame:
+    """Add ``aggregates`` of its group to every row, like a window that spans many tasks.
+
+    Rows are salted by ``member``, a column that varies within a group, and a group's totals are
+    copied only to the salts that it has, so small groups cost nothing extra. The keys hold no
+    nulls, and ``rows`` is read twice.
+    """
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(member), GROUP_SALT_BUCKETS))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    totals = salted.groupBy(*keys).agg(*named, F.collect_set(SALT).alias(SALT))
+    return salted.join(totals.withColumn(SALT, F.explode(SALT)), [*keys, SALT]).drop(SALT)
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a join with ``batch`` the shuffle of ``stored`` rows that cannot match.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stockwatt.functions.arithmetic import total
 from stockwatt.functions.energy import kwh
+from stockwatt.functions.periods import quarter_start
 from stockwatt.operators.joins import lookup, lookup_all, union_all
-from stockwatt.sources.schemas import FLOW_COLUMNS, FLOWS
+from stockwatt.sources.schemas import FAMILY_QUARTER, FLOW_COLUMNS, FLOWS
 from stockwatt.sources.tables import Source, read_table
 
 
@@ -75,8 +76,9 @@ def with_site_and_product(
     return lookup_all(reports, {"warehouse_id": sites, "product_id": products}, how)
 
 
-def family_energy(spark: SparkSession, source: Source, period: Column | str) -> DataFrame:
-    """Give the ``energy_totals`` of all reports per product family and ``period``."""
-    by_product = report_totals(read_table(spark, source, "daily_inventory"), period, "product_id")
+def family_energy(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the ``energy_totals`` of all reports per product family and calendar quarter."""
+    reports = read_table(spark, source, "daily_inventory")
+    by_product = report_totals(reports, "product_id", quarter_start("stock_date"))
     rated = with_product(by_product, source, "family_id", "capacity_kwh")
-    return energy_totals(rated.dropna(subset="family_id"), "family_id", by_product.columns[0])
+    return energy_totals(rated.dropna(subset="family_id"), *FAMILY_QUARTER)

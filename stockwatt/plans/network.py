@@ -1,12 +1,12 @@
 """Planning across sites: who shares products, who has room, and who can help whom."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt import policy
 from stockwatt.operators import ordered
 from stockwatt.operators.components import component_roots
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import lookup, with_group_totals
 from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.quarters import quarter_cover, with_quarter_demand
 from stockwatt.operators.totals import with_site
@@ -31,15 +31,11 @@ def capacity_capped_site_split(spark: SparkSession, source: Source) -> DataFrame
     filled = ordered.running_sums(
         runs, PRODUCT_QUARTER, [fills_at, "run_id"], caps="cap_gwh", weights="site_weight"
     )
-    pools = filled.groupBy(*PRODUCT_QUARTER).agg(F.sum("site_weight").alias("all_weights"))
+    pooled = with_group_totals(filled, PRODUCT_QUARTER, "run_id", all_weights=F.sum("site_weight"))
     open_demand = F.col("demand_gwh") - (F.col("caps") - F.col("cap_gwh"))
     open_weight = F.col("all_weights") - (F.col("weights") - F.col("site_weight"))
-    levels = (
-        lookup(filled, pools, PRODUCT_QUARTER)
-        .groupBy(*PRODUCT_QUARTER)
-        .agg(F.max(open_demand / open_weight).alias("level"))
-    )
-    return lookup(filled.drop("caps", "weights"), levels, PRODUCT_QUARTER).select(
+    level = F.max(open_demand / open_weight)
+    return with_group_totals(pooled, PRODUCT_QUARTER, "run_id", level=level).select(
         "run_id",
         "quarter_label",
         *PAIR,
@@ -55,18 +51,16 @@ def linked_site_groups(spark: SparkSession, source: Source) -> DataFrame:
     them, which connects them all without forming every pair.
     """
     runs = read_table(spark, source, "supply_runs").where(F.col("site_weight") > 0).select(*PAIR)
-    anchors = runs.groupBy("product_id").agg(F.min("warehouse_id").alias("anchor"))
-    links = materialize(lookup(runs, anchors, "product_id"))
+    anchor = F.min("warehouse_id")
+    links = materialize(with_group_totals(runs, ["product_id"], "warehouse_id", anchor=anchor))
     roots = component_roots(links.select("warehouse_id", "anchor"))
     anchored = F.when(F.col("warehouse_id") == F.col("anchor"), F.col("product_id"))
     sites = links.groupBy("warehouse_id").agg(F.count_distinct(anchored).alias("products"))
     members = sites.join(roots, sites.warehouse_id == roots.node, "left").select(
         "warehouse_id", "products", F.coalesce("root", "warehouse_id").alias("group_id")
     )
-    sizes = members.groupBy("group_id").agg(
-        F.count("*").alias("group_sites"), F.sum("products").alias("group_products")
-    )
-    return lookup(members.drop("products"), sizes, "group_id").select(
+    sizes = {"group_sites": F.count("*"), "group_products": F.sum("products")}
+    return with_group_totals(members, ["group_id"], "warehouse_id", **sizes).select(
         "warehouse_id", "group_id", "group_sites", "group_products"
     )
 
@@ -80,20 +74,23 @@ def stock_transfer_proposals(spark: SparkSession, source: Source) -> DataFrame:
     like two sorted lists, and never paired all with all.
     """
     offers = materialize(_imbalances(spark, source))
+    crowded = F.col("sites") > ordered.ROWS_PER_TASK
+    two_sided = F.col("givers").between(1, F.col("sites") - 1)
     markets = materialize(
         offers.groupBy(*PRODUCT_DAY)
         .agg(F.count("*").alias("sites"), F.count_if("gives").alias("givers"))
-        .where(F.col("givers").between(1, F.col("sites") - 1))
+        .where(two_sided | crowded)
     )
-    crowded = F.col("sites") > ordered.ROWS_PER_TASK
 
-    def offers_where(condition: Column) -> DataFrame:
-        return lookup(offers, markets.where(condition), PRODUCT_DAY, "left_semi")
+    def match_in_one_task(few: DataFrame) -> DataFrame:
+        tradable = few.join(markets, list(PRODUCT_DAY), "left_semi")
+        return _match_offers(tradable, split=False)
 
-    proposals = _match_offers(offers_where(~crowded).repartition(*PRODUCT_DAY), split=False)
-    if markets.where(crowded).isEmpty():
-        return proposals
-    return proposals.unionByName(_match_offers(offers_where(crowded), split=True))
+    crowds = markets.where(crowded)
+    if crowds.isEmpty():
+        return match_in_one_task(offers)
+    many, few = (lookup(offers, crowds, PRODUCT_DAY, how) for how in ("left_semi", "left_anti"))
+    return match_in_one_task(few).unionByName(_match_offers(many, split=True))
 
 
 def _match_offers(offers: DataFrame, split: bool) -> DataFrame:

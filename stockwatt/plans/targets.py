@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwatt.functions.arithmetic import or_zero, quotient, total
+from stockwatt.functions.arithmetic import or_zero, quotient
 from stockwatt.functions.energy import MWH_PER_GWH, gwh_to_kwh, kwh
 from stockwatt.functions.periods import quarter_label, quarter_start
 from stockwatt.operators.allocation import planned_units, spread_over_days
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import lookup, with_group_totals
 from stockwatt.operators.quarters import family_targets
 from stockwatt.operators.totals import report_totals
 from stockwatt.session import materialize
@@ -47,31 +47,23 @@ def takes_volume() -> Column:
 
 
 def run_units(spark: SparkSession, source: Source) -> DataFrame:
-    """Share each product's quarterly units among its supply runs, as ``site_units``.
-
-    The weights and the remainder are aggregated and joined back rather than taken from a window,
-    so a product may have any number of runs.
-    """
+    """Share each product's quarterly units among its supply runs, as ``site_units``."""
     plans = product_units(spark, source).select(*PRODUCT_QUARTER, "family_id", "product_units")
     runs = materialize(
         lookup(read_table(spark, source, "supply_runs"), plans, "product_id")
         .withColumn("weight", F.when(takes_volume(), F.col("site_weight")))
         .drop("site_weight", "from_year")
     )
-    pools = (
-        runs.dropna(subset="weight")
-        .groupBy(*PRODUCT_QUARTER)
-        .agg(F.sum("weight").alias("all_weights"), F.max("run_id").alias("last_run"))
+    last_active = F.max(F.when(F.isnotnull("weight"), F.col("run_id")))
+    pooled = with_group_totals(
+        runs, PRODUCT_QUARTER, "run_id", all_weights=F.sum("weight"), last_run=last_active
     )
     weighted = F.col("product_units").cast("decimal(20,0)") * F.col("weight")
-    shares = lookup(runs, pools, PRODUCT_QUARTER, "left").withColumn(
-        "share", or_zero(quotient(weighted, "all_weights"))
-    )
-    handed_out = shares.groupBy(*PRODUCT_QUARTER).agg(total("share").alias("handed_out"))
+    shares = pooled.withColumn("share", or_zero(quotient(weighted, "all_weights")))
     remainder = F.when(
         F.col("run_id") == F.col("last_run"), F.col("product_units") - F.col("handed_out")
     )
-    return lookup(shares, handed_out, PRODUCT_QUARTER).select(
+    return with_group_totals(shares, PRODUCT_QUARTER, "run_id", handed_out=F.sum("share")).select(
         "run_id",
         *PAIR,
         "family_id",

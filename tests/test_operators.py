@@ -7,12 +7,13 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockwatt.operators import ordered
 from stockwatt.operators.allocation import spread_over_days
 from stockwatt.operators.components import component_roots
-from stockwatt.operators.joins import LOOKUP_KINDS, lookup, lookup_all
+from stockwatt.operators.joins import LOOKUP_KINDS, lookup, lookup_all, with_group_totals
 from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.rollforward import roll_unbounded
 from stockwatt.operators.verification import VerificationError, require_equal_totals
@@ -60,6 +61,13 @@ def test_a_lookup_refuses_joins_that_salt_would_falsify(skewed):
         lookup(skewed, skewed, "key", "full")
 
 
+def test_group_totals_equal_a_window_and_spread_the_hot_group(skewed):
+    found = with_group_totals(skewed, ["key"], "step", net=F.sum("change"))
+    expected = skewed.withColumn("net", F.sum("change").over(Window.partitionBy("key")))
+    assert rows_of(found) == rows_of(expected)
+    assert rows_of_busiest_task(found) < 0.3 * ROWS
+
+
 def test_blocks_split_the_hot_group(skewed):
     sizes = ordered.in_blocks(skewed, ["key"], ["step"]).groupBy("key", ordered.BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 0.3 * ROWS
