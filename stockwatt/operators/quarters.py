@@ -37,7 +37,8 @@ def company_targets(deployments: DataFrame) -> DataFrame:
 def quarters_earlier(keys: Sequence[str], distance: int = 1) -> WindowSpec:
     """Frame the row that lies exactly ``distance`` quarters back in a quarterly series.
 
-    Unlike ``lag``, the frame is empty after a gap instead of holding an older quarter.
+    Unlike ``lag``, the frame is empty after a gap instead of holding an older quarter. A negative
+    distance looks ahead.
     """
     return Window.partitionBy(*keys).orderBy(quarter_number()).rangeBetween(-distance, -distance)
 

@@ -9,6 +9,8 @@ from stockwatt.sources.folders import Folder
 from stockwatt.sources.schemas import INPUT_SCHEMAS, READINGS_SCHEMA
 
 ONLY_FAMILY = 1
+# Without these files, all days weigh the same and no product has a share of the plan.
+OPTIONAL_FILES = ("day_weights", "plan_shares")
 
 # What the files of the compact layout hold, where that differs from the full tables.
 COMPACT_SCHEMAS = {
@@ -26,7 +28,7 @@ COMPACT_SCHEMAS = {
 
 
 def csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read ``<table>.csv`` for each input table, by column position; a missing table is empty."""
+    """Read ``<table>.csv`` for each input table that the folder holds, by column position."""
     return _read_present(spark, folder, INPUT_SCHEMAS)
 
 
@@ -38,13 +40,15 @@ def compact_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     """
     tables = _read_present(spark, folder, {**INPUT_SCHEMAS, **COMPACT_SCHEMAS})
     family = F.lit(ONLY_FAMILY).cast("bigint").alias("family_id")
-    products = tables["products"].select("*", family)
-    return {
-        **tables,
-        "products": products.join(tables["plan_shares"], "product_id", "left"),
-        "quarterly_deployments": tables["quarterly_deployments"].select(family, "*"),
-        "daily_inventory": as_reports(tables["daily_inventory"]),
+    shares = tables.pop("plan_shares")
+    completions = {
+        "products": lambda rows: rows.select("*", family).join(shares, "product_id", "left"),
+        "quarterly_deployments": lambda rows: rows.select(family, "*"),
+        "daily_inventory": as_reports,
     }
+    for name in tables.keys() & completions.keys():
+        tables[name] = completions[name](tables[name])
+    return tables
 
 
 def as_reports(days: DataFrame) -> DataFrame:
@@ -59,9 +63,10 @@ def _read_present(
     spark: SparkSession, folder: str, schemas: dict[str, str]
 ) -> dict[str, DataFrame]:
     present = Folder(spark, str(folder)).names()
-    return {
-        name: read_csv(spark, [f"{folder}/{name}.csv"], schema)
-        if f"{name}.csv" in present
-        else spark.createDataFrame([], schema)
-        for name, schema in schemas.items()
-    }
+    tables = {}
+    for name, schema in schemas.items():
+        if f"{name}.csv" in present:
+            tables[name] = read_csv(spark, [f"{folder}/{name}.csv"], schema)
+        elif name in OPTIONAL_FILES:
+            tables[name] = spark.createDataFrame([], schema)
+    return tables

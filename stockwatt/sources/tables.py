@@ -15,6 +15,8 @@ Source = str | os.PathLike | Mapping[str, DataFrame]
 
 BATCH_BYTES_SETTING = "spark.stockwatt.stream.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
+# By default a file stream silently skips files that are a week older than its newest one.
+ANY_FILE_AGE = "36500d"
 
 
 class SourceError(ValueError):
@@ -42,7 +44,9 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
             raise SourceError(f"{name} has to be a Parquet folder or a streaming DataFrame.")
         return source[name]
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE
+    )
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{source}/{{{name}.parquet}}")
 

@@ -41,7 +41,7 @@ def test_locations_can_come_from_spark_settings(spark, tmp_path):
         (["run", "top_shipment_days"], "give --input"),
         (["run", "top_shipment_days", "--set", "size=3"], "no parameter 'size'"),
         (["run", "top_shipment_days", "--set", "count"], "expected NAME=VALUE"),
-        (["run", "stream_daily_flows", "--input", ".", "--layout", "csv"], "streaming DataFrame"),
+        (["run", "surplus_trend", "--input", "nowhere", "--layout=csv"], "needs daily_inventory"),
         (["run", "resume_fact_load", "--set", "stop_in=soon"], "of type date"),
         (["run", "stock_age_profile", "--set", "usd_per_kwh=much"], "of type Decimal"),
     ],

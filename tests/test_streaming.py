@@ -1,5 +1,6 @@
 """Streams fed out of order, in several batches, across restarts and with batches redelivered."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
@@ -8,7 +9,7 @@ import pytest
 
 from stockwatt import streaming
 from stockwatt.sources.store import Store
-from stockwatt.sources.tables import BATCH_BYTES_SETTING, read_stream
+from stockwatt.sources.tables import BATCH_BYTES_SETTING, SourceError, read_stream
 from stockwatt.streaming.runner import TRIGGER_SETTING
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, day, report, rows_of, write_tables
@@ -81,6 +82,15 @@ def test_late_reports_add_move_and_withdraw_alert_events(spark, tmp_path):
     assert log_after((6, "2025-02-01", False)) == []
 
 
+def test_a_file_is_taken_however_long_ago_it_was_written(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", daily_inventory=[report(1, "2025-01-01")])
+    streaming.stream_latest_stock(spark, folder, tmp_path / "out")
+    write_tables(tmp_path / "in", daily_inventory=[report(2, "2025-01-01")])
+    last_year = time.time() - 365 * 86_400
+    os.utime(tmp_path / "in" / "daily_inventory.parquet" / "1.parquet", (last_year, last_year))
+    assert streaming.stream_latest_stock(spark, folder, tmp_path / "out").first().report_id == 2
+
+
 def test_a_stream_without_files_yet_is_empty_and_starts_later(spark, tmp_path):
     (tmp_path / "in" / "daily_inventory.parquet").mkdir(parents=True)
     assert streaming.stream_latest_stock(spark, tmp_path / "in", tmp_path / "out").isEmpty()
@@ -113,6 +123,11 @@ def test_with_an_interval_the_stream_keeps_following_new_files(spark, tmp_path):
     assert board.result().first().report_id == 2
 
 
+def test_a_batch_cannot_stand_in_for_a_stream(spark):
+    with pytest.raises(SourceError, match="streaming DataFrame"):
+        streaming.stream_daily_flows(spark, {"stock_movements": spark.range(1)})
+
+
 def test_a_stream_of_the_callers_can_be_the_source(spark, sample_folder):
     source = {"daily_inventory": read_stream(spark, sample_folder, "daily_inventory")}
     board = streaming.stream_latest_stock(spark, source)
