@@ -1,19 +1,22 @@
 """The whole chain from quarterly totals to a loaded and verified star schema."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt.functions.periods import date_key
-from stockwatt.loading.dimensions import DIM_DATE, DIM_TARGETS, calendar_of, targets_of
 from stockwatt.loading.exports import csv_table, export_csv
-from stockwatt.loading.star_schema import ACCEPTED, FACT, REJECTED, stored_reports
+from stockwatt.loading.star_schema import (
+    ACCEPTED,
+    FACT,
+    REJECTED,
+    stored_rows,
+    write_derived_dimensions,
+)
 from stockwatt.operators.totals import with_site
 from stockwatt.operators.verification import require_equal_totals
 from stockwatt.plans.daily_fact import PLAN_SUMMARY, PLANNED_DAYS, write_planned_days
-from stockwatt.session import run_together
 from stockwatt.sources.csv_layouts import as_reports
 from stockwatt.sources.schemas import MASTER_LISTS
 from stockwatt.sources.store import Store
@@ -71,22 +74,17 @@ def _build(store: Store, source: Source) -> None:
 def _load(store: Store, _: Source) -> None:
     """Load the files as they are; a planned day is only refused if its site is not on the list."""
     lists = _published_lists(store)
-
-    def load_fact_and_calendar() -> None:
-        days = as_reports(store.read(PLANNED_DAYS))
-        linked = with_site(days, lists, F.lit(True).alias("is_known"), how="left")
-        reason = F.when(F.isnull("is_known"), "unknown_warehouse")
-        checked = linked.select(*days.columns, date_key("stock_date"), reason.alias("reason"))
-        store.load(FACT, REJECTED["daily_inventory"], checked)
-        store.replace(DIM_DATE, calendar_of(stored_reports(store)))
-
-    dimensions = {ACCEPTED[name]: rows for name, rows in lists.items()}
-    dimensions[DIM_TARGETS] = targets_of(lists["quarterly_deployments"])
-    run_together(store.spark, [load_fact_and_calendar, partial(store.replace_all, dimensions)])
+    days = as_reports(store.read(PLANNED_DAYS))
+    linked = with_site(days, lists, F.lit(True).alias("is_known"), how="left")
+    reason = F.when(F.isnull("is_known"), "unknown_warehouse")
+    checked = linked.select(*days.columns, date_key("stock_date"), reason.alias("reason"))
+    store.replace_all({ACCEPTED[name]: rows for name, rows in lists.items()})
+    store.load(FACT, REJECTED["daily_inventory"], checked)
+    write_derived_dimensions(store)
 
 
 def _verify(store: Store, _: Source) -> None:
-    stored = stored_reports(store).withColumn("fact_rows", F.lit(1))
+    stored = stored_rows(store, "daily_inventory").withColumn("fact_rows", F.lit(1))
     built = store.read(PLAN_SUMMARY)
     require_equal_totals(stored, built, SITE_QUARTER, ["fact_rows", "units_shipped"])
 

@@ -3,6 +3,7 @@
 Files enforce nothing, so required values, widths, keys and references are checked while loading.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -36,15 +37,15 @@ def check_master_list(name: str, rows: DataFrame) -> DataFrame:
     return lookup(rows, repeats, key, "left").select(*rows.columns, reason.alias("reason"))
 
 
-def check_reports(
-    reports: DataFrame, warehouses: DataFrame, products: DataFrame, deployments: DataFrame
-) -> DataFrame:
-    """Check daily reports one by one against the raw master lists and the accepted totals."""
+def check_reports(reports: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Check daily reports one by one against the results of ``check_master_list``."""
+    totals = lists["quarterly_deployments"].where(F.isnull("reason"))
     # There are four labels to a year, so they are a constant rather than one more join.
-    labels = overall(company_targets(deployments), F.collect_list("quarter_label"))
+    labels = overall(company_targets(totals), F.collect_list("quarter_label"))
+    accepted = F.count("reason") == 0
     verdicts = {
-        "warehouse_id": _verdicts("warehouses", warehouses, "site_ok"),
-        "product_id": _verdicts("products", products, "product_ok"),
+        "warehouse_id": lists["warehouses"].groupBy("warehouse_id").agg(accepted.alias("site_ok")),
+        "product_id": lists["products"].groupBy("product_id").agg(accepted.alias("product_ok")),
     }
     reason = (
         F.when(_is_malformed(reports), "malformed")
@@ -73,9 +74,3 @@ def _own_fault(name: str, rows: DataFrame) -> Column:
     if "quarter_name" in rows.columns:
         return fault.when(~F.col("quarter_name").isin(*QUARTER_NAMES), "not_a_quarter")
     return fault
-
-
-def _verdicts(name: str, rows: DataFrame, verdict: str) -> DataFrame:
-    """Give each id of a master list once, with whether its dimension accepts it."""
-    accepted = (F.count("*") == 1) & (F.count(_own_fault(name, rows)) == 0)
-    return rows.groupBy(*BUSINESS_KEYS[name]).agg(accepted.alias(verdict))

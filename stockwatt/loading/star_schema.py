@@ -15,7 +15,7 @@ from stockwatt.operators.latest import overall
 from stockwatt.operators.verification import repeated_keys, require_equal_totals, require_none
 from stockwatt.session import on_all_cores, run_together
 from stockwatt.sources.csv_files import MALFORMED_RECORD, read_delivery
-from stockwatt.sources.schemas import INPUT_SCHEMAS, STAR_INPUTS
+from stockwatt.sources.schemas import INPUT_SCHEMAS, MASTER_LISTS, STAR_INPUTS
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, SourceError, snapshot
 
@@ -68,18 +68,17 @@ def write_star(store: Store, inputs: Mapping[str, DataFrame]) -> None:
     def load_list(name: str) -> None:
         load(name, check_master_list(name, inputs[name]))
 
-    def load_fact_and_calendar() -> None:
-        sites, products, _, reports = (inputs[name] for name in STAR_INPUTS)
-        checked = check_reports(reports, sites, products, store.read(FAMILY_TARGETS))
-        load("daily_inventory", checked.select("*", date_key("stock_date")))
-        store.replace(DIM_DATE, calendar_of(stored_reports(store).dropna(subset="stock_date")))
+    run_together(store.spark, [partial(load_list, name) for name in MASTER_LISTS])
+    lists = {name: stored_rows(store, name) for name in MASTER_LISTS}
+    reports = check_reports(inputs["daily_inventory"], lists)
+    load("daily_inventory", reports.select("*", date_key("stock_date")))
+    write_derived_dimensions(store)
 
-    def load_targets() -> None:
-        store.replace(DIM_TARGETS, targets_of(store.read(FAMILY_TARGETS)))
 
-    load_list("quarterly_deployments")
-    lists = (partial(load_list, name) for name in ("warehouses", "products"))
-    run_together(store.spark, [load_fact_and_calendar, load_targets, *lists])
+def write_derived_dimensions(store: Store) -> None:
+    """Derive the date and target dimensions from the reports and totals that have been stored."""
+    dates = calendar_of(stored_rows(store, "daily_inventory").dropna(subset="stock_date"))
+    store.replace_all({DIM_DATE: dates, DIM_TARGETS: targets_of(store.read(FAMILY_TARGETS))})
 
 
 def star_tables(store: Store) -> StarTables:
@@ -87,10 +86,10 @@ def star_tables(store: Store) -> StarTables:
     return StarTables((name, store.read(ACCEPTED[name]).drop("date_key")) for name in STAR_INPUTS)
 
 
-def stored_reports(store: Store) -> DataFrame:
-    """Give every report that a load has dealt with, whether accepted or rejected."""
-    fact = store.read(FACT)
-    return fact.unionByName(store.read(REJECTED["daily_inventory"]).select(*fact.columns))
+def stored_rows(store: Store, name: str) -> DataFrame:
+    """Read back all loaded rows of an input table; the rejected ones have a ``reason``."""
+    accepted = store.read(ACCEPTED[name])
+    return accepted.unionByName(store.read(REJECTED[name]), allowMissingColumns=True)
 
 
 def quarantine_fact_rows(
@@ -101,8 +100,9 @@ def quarantine_fact_rows(
     They are stored whole and returned by key with their first ``reason``. Repeats, negative numbers
     and a label that disagrees with the date break no constraint.
     """
-    sites, products, deployments, reports = snapshot(spark, source, STAR_INPUTS).values()
-    refused = check_reports(reports, sites, products, deployments).dropna(subset="reason")
+    inputs = snapshot(spark, source, STAR_INPUTS)
+    lists = {name: check_master_list(name, inputs[name]) for name in MASTER_LISTS}
+    refused = check_reports(inputs["daily_inventory"], lists).dropna(subset="reason")
     stored = Store(spark, output).publish(REJECTED["daily_inventory"], refused)
     return stored.select("report_id", "stock_date", "warehouse_id", "product_id", "reason")
 
@@ -118,9 +118,8 @@ def _load_files(store: Store, files: Mapping[str, Sequence[str]]) -> DataFrame:
 
 def _verify_fact(store: Store, delivered: DataFrame) -> None:
     """Check that ids are unique, and that each quarter and site kept all its rows and units."""
-    stored, expected = (
-        reports.withColumn("reports", F.lit(1)) for reports in (stored_reports(store), delivered)
-    )
+    stored = stored_rows(store, "daily_inventory").withColumn("reports", F.lit(1))
+    expected = delivered.withColumn("reports", F.lit(1))
     keys, totals = ["quarter_label", "warehouse_id"], ["reports", "units_shipped"]
     repeats = repeated_keys(store.read(FACT), ["report_id"])
     checks = (

@@ -147,5 +147,5 @@ def _summarize(store: Store, written: DataFrame) -> None:
     )
     by_site = written.groupBy("quarter_label", "warehouse_id").agg(*extent)
     summary = store.replace(PLAN_SUMMARY, by_site)
-    whole = summary.agg(*extent, F.count_distinct("warehouse_id").alias("sites")).first()
-    logger.info("Planned daily inventory: %s", whole.asDict())
+    whole = summary.agg(*extent, F.count_distinct("warehouse_id").alias("sites"))
+    logger.info("Planned daily inventory: %s", whole.select(F.to_json(F.struct("*"))).first()[0])

@@ -29,21 +29,35 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
     """Make small rows take the paths of large ones, in a time zone far from UTC."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 4)
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "5",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from stockwatt.catalog import jobs
@@ -15,6 +17,11 @@ def test_list_shows_every_job_with_its_parameters(capsys):
     assert "top_shipment_days [count=10]" in listing
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in jobs() if f"| `{name}`" not in readme] == []
+
+
 def test_a_report_is_published_and_can_be_located(spark, sample_folder, tmp_path, capsys):
     places = ["--input", sample_folder, "--output", str(tmp_path)]
     main(["run", "top_shipment_days", *places, "--set", "count=3", "--show", "0"])

@@ -96,6 +96,12 @@ def test_a_delivery_with_faults_loads_what_is_sound(spark, delivery):
     ]
 
 
+def test_no_fact_row_points_to_a_product_refused_for_an_optional_field(spark, delivery):
+    deliver("products", PRODUCTS.replace("35,,", "35,,half"), delivery)
+    counts = rows_of(loading.load_csv_delivery(spark, delivery))
+    assert {("dim_product", 0, 1), ("fact_daily_inventory", 0, 4)} <= set(counts)
+
+
 def test_a_load_that_fails_verification_publishes_nothing(spark, delivery):
     deliver("daily_inventory", REPORT_HEADER + report_line(1, "W1") * 2, delivery)
     with pytest.raises(VerificationError, match="share an id"):
@@ -211,6 +217,18 @@ def test_a_rebuild_goes_on_with_the_stage_that_failed(spark, small_plan, tmp_pat
     assert rebuild.run_stages(finished, small_plan, through="publish") == ["publish"]
 
 
+def test_a_rebuild_takes_any_year_and_several_runs_of_one_pair(spark, small_plan):
+    days = {"Q1 0": 91, "Q4 -2025": 92, "Q4 1582": 92, "Q1 12025": 90}
+    odd = frames(
+        spark,
+        quarterly_deployments=[deployment(label, "2") for label in days],
+        supply_runs=[supply_run(run_id, "W1", "P1", from_year=-9999) for run_id in (1, 2)],
+    )
+    result = loading.rebuild_from_totals_end_to_end(spark, {**small_plan, **odd})
+    expected = [(label, "W1", 2 * count, 2000, 2100, 2200) for label, count in days.items()]
+    assert rows_of(result) == sorted(expected)
+
+
 def test_a_build_that_loses_days_is_not_published(spark, small_plan, tmp_path, monkeypatch):
     spread = daily_fact.spread_over_days
     monkeypatch.setattr(

@@ -56,6 +56,21 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed):
     assert rows_of_busiest_task(lookup(skewed, entries, "key")) < 0.4 * ROWS
 
 
+def test_what_salt_cannot_spread_is_split_at_run_time(spark, as_if_large, configure, capsys):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        }
+    )
+    copies = spark.range(100_000, numPartitions=8).select(F.least("id", F.lit(1)).alias("key"))
+    totals = lookup(copies, copies.groupBy("key").count(), "key").groupBy("key").sum("count")
+    assert sorted(totals.collect()) == [(0, 1), (1, 99_999**2)]
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_lookup_refuses_joins_that_salt_would_falsify(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, skewed, "key", "full")

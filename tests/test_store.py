@@ -96,7 +96,7 @@ def test_reading_an_unknown_table_says_so(spark, tmp_path):
 
 
 def test_csv_gives_back_every_text_unchanged(spark, tmp_path, as_if_large):
-    awkward = '",\n\r \\\t#a\ufeffé'
+    awkward = '",\n\r \\\t#a\0\ufeffé'
     texts = ["".join(letters) for size in range(4) for letters in product(awkward, repeat=size)]
     texts += [None, "null", "\\N", "😀" * 20_000]
     moment = instant("2025-04-05 13:30:00.000001")

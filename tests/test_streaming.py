@@ -25,13 +25,6 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.fixture
-def file_by_file(spark):
-    spark.conf.set(BATCH_BYTES_SETTING, "1")
-    yield
-    spark.conf.unset(BATCH_BYTES_SETTING)
-
-
 def fail_around_commit(patch, *, committed: bool) -> None:
     """Make the next batch fail after its writes, either before or after their commit."""
     commit = Store.commit
@@ -46,8 +39,9 @@ def fail_around_commit(patch, *, committed: bool) -> None:
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_order_batches_and_failures_do_not_change_the_result(
-    spark, file_by_file, tmp_path, monkeypatch, name
+    spark, configure, tmp_path, monkeypatch, name
 ):
+    configure({BATCH_BYTES_SETTING: "1"})
     job, table, output = getattr(streaming, name), STREAMED_TABLES[name], tmp_path / "out"
     tables = odd_tables(seed=11)
     rows = Random(4).sample(tables[table], len(tables[table]))
@@ -98,7 +92,7 @@ def test_a_stream_without_files_yet_is_empty_and_starts_later(spark, tmp_path):
     assert streaming.stream_latest_stock(spark, tmp_path / "in", tmp_path / "out").count() == 1
 
 
-def test_with_an_interval_the_stream_keeps_following_new_files(spark, tmp_path):
+def test_with_an_interval_the_stream_keeps_following_new_files(spark, configure, tmp_path):
     def deliver_and_wait(report_id: int) -> None:
         write_tables(tmp_path / "staged", daily_inventory=[report(report_id, "2025-01-01")])
         next((tmp_path / "staged").glob("*/*")).rename(arrivals / f"{report_id}.parquet")
@@ -109,7 +103,7 @@ def test_with_an_interval_the_stream_keeps_following_new_files(spark, tmp_path):
 
     arrivals = tmp_path / "in" / "daily_inventory.parquet"
     arrivals.mkdir(parents=True)
-    spark.conf.set(TRIGGER_SETTING, "100 milliseconds")
+    configure({TRIGGER_SETTING: "100 milliseconds"})
     with ThreadPoolExecutor(1) as pool:
         board = pool.submit(streaming.stream_latest_stock, spark, tmp_path / "in", tmp_path / "out")
         try:
@@ -117,7 +111,6 @@ def test_with_an_interval_the_stream_keeps_following_new_files(spark, tmp_path):
             deliver_and_wait(2)
             spark.streams.active[0].processAllAvailable()
         finally:
-            spark.conf.unset(TRIGGER_SETTING)
             for query in spark.streams.active:
                 query.stop()
     assert board.result().first().report_id == 2
