@@ -1,6 +1,7 @@
 """Cleaning of scanner events and their reduction to daily flows."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from stockwatt.sources.schemas import FLOWS, PAIR
 
 def flow_name() -> Column:
     """Give a movement's type without the case and padding that scanners vary in."""
-    return F.lower(F.trim("movement_type"))
+    stated = F.col("movement_type")
+    tidied = F.translate(F.trim(stated), ascii_uppercase, ascii_lowercase)
+    return F.when(stated.isin(*FLOWS), stated).otherwise(tidied)
 
 
 def movement_fault(flows: Sequence[str] = FLOWS) -> Column:
