@@ -5,11 +5,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 SALT = "_salt"
 SALT_BUCKETS = 16
 GROUP_SALT_BUCKETS = 1024
+ROWS_PER_SALT = 50_000
+MOST_SALTS = 4096
+MOST_HOT_KEYS = 10_000
+HOT_KEY_STRIDE = 64
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -30,17 +34,43 @@ def lookup(
     still too large. It is a hash of the row, so a retried task sends every row the same way;
     select the needed columns of ``rows`` first, because all of them are read.
     """
-    if how not in LOOKUP_KINDS:
-        raise ValueError(f"A lookup is one of {LOOKUP_KINDS}, not {how!r}.")
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = _lookup_keys(keys, how)
     if fits_broadcast(entries):
         return rows.join(F.broadcast(entries), keys, how)
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*scalars), SALT_BUCKETS).cast("int"))
+    salted = rows.withColumn(SALT, F.pmod(_row_hash(rows), SALT_BUCKETS).cast("int"))
     copies = entries.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def large_lookup(
+    rows: DataFrame, entries: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join like ``lookup`` where the ``entries`` are about as many as the ``rows``.
+
+    Only the hottest keys are salted, each in proportion to its rows, so nearly all entries are
+    shuffled once. The estimate of a key's rows decides where they are joined, never whether. It
+    reads ``rows`` a second time, so they should be stored or cheap to compute.
+    """
+    keys = _lookup_keys(keys, how)
+    if fits_broadcast(entries):
+        return rows.join(F.broadcast(entries), keys, how)
+    row_hash = _row_hash(rows)
+    needed = F.least(F.ceil(F.count("*") * HOT_KEY_STRIDE / ROWS_PER_SALT), F.lit(MOST_SALTS))
+    hot_keys = F.broadcast(
+        rows.where(F.pmod(row_hash, HOT_KEY_STRIDE) == 0)
+        .groupBy(*keys)
+        .agg(needed.alias(SALT))
+        .where(F.col(SALT) > 1)
+        .orderBy(F.desc(SALT), *keys)
+        .limit(MOST_HOT_KEYS)
+    )
+    salts = F.coalesce(SALT, F.lit(1))
+    salted = rows.join(hot_keys, keys, "left").withColumn(SALT, F.pmod(row_hash, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = entries.join(hot_keys, keys, "left").withColumn(SALT, every_salt)
+    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+
+
 def lookup_all(rows: DataFrame, lists: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Add the columns of several ``lists``, each by its own key, shuffling ``rows`` at most once.
 
@@ -87,3 +117,20 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def _lookup_keys(keys: str | Sequence[str], how: str) -> list[str]:
+    if how not in LOOKUP_KINDS:
+        raise ValueError(f"A lookup is one of {LOOKUP_KINDS}, not {how!r}.")
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Hash the columns that hold no collections."""
+    return F.xxhash64(*(field.name for field in rows.schema if _is_scalar(field.dataType)))
+
+
+def _is_scalar(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_scalar(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType)

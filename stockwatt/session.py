@@ -64,6 +64,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is read by column and tells later joins its true size.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer tasks than there are cores; a larger one stays as it is.
 
