@@ -14,7 +14,7 @@ from stockwatt.functions.arithmetic import (
     whole_part,
 )
 from stockwatt.functions.periods import days_of_quarter, quarter_days, quarter_start
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import large_lookup
 from stockwatt.operators.ordered import all_rows
 from stockwatt.operators.quarters import by_day
 from stockwatt.sources.schemas import FLOWS
@@ -44,7 +44,8 @@ def spread_over_days(
     half to even, and the first day takes what rounding gained or lost, even if that makes it
     negative. Totals are shuffled before they become days, so the days themselves never are.
     """
-    weighted = lookup(totals, _quarter_curves(day_weights), ["family_id", "quarter_start"], "left")
+    curves = _quarter_curves(day_weights)
+    weighted = large_lookup(totals, curves, ["family_id", "quarter_start"], "left")
     ordinary_quarter = quarter_days() * ORDINARY_WEIGHT
     quarters = weighted.repartition(*keys, "quarter_start").select(
         *totals.columns,

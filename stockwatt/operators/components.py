@@ -8,7 +8,7 @@ A node's neighbours are only ever reduced to their minimum, never gathered in on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import large_lookup
 from stockwatt.sources.store import Store, Table
 
 EDGES = Table("edges")
@@ -41,14 +41,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _attach_greater_neighbours(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's least neighbour (the large-star step)."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = lookup(links, onward, "root", "left")
+    moved = large_lookup(links, onward, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _attach_lesser_neighbours(links: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them (the small-star step)."""
     member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = lookup(links, _least_neighbours(links), "node")
+    moved = large_lookup(links, _least_neighbours(links), "node")
     return moved.select(member.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -10,8 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockwatt.functions.arithmetic import or_zero
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import large_lookup
 from stockwatt.session import materialize
 
 BLOCK = "_block"
@@ -79,7 +78,7 @@ def running_sums(
 
     A caller that has counted at most ``ROWS_PER_TASK`` rows in every group can turn ``split`` off.
     """
-    return _running(rows, keys, order, values, split, F.sum, lambda own, past: own + or_zero(past))
+    return _running(rows, keys, order, values, split, F.sum, _add_known)
 
 
 def running_maxima(
@@ -108,10 +107,14 @@ def with_ranks(rows: DataFrame, *, descending: bool = False, **ranked: str) -> D
             F.col("value").cast(rows.schema[measure].dataType).alias(measure),
             (F.col("reached") - F.col("count") + 1).alias(rank),
         )
-        rows = lookup(rows, ranks, measure)
+        rows = large_lookup(rows, ranks, measure)
     return rows
 
 
+def _add_known(own: Column, past: Column) -> Column:
+    return F.coalesce(own + past, own, past)
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from stockwatt.operators import ordered
+from stockwatt.operators import joins, ordered
 from stockwatt.session import build_session
 from stockwatt.sources.schemas import INPUT_SCHEMAS
 from tests.odd_rows import odd_tables
@@ -50,6 +50,8 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Make small rows take the paths of large ones, in a time zone far from UTC."""
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 4)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "HOT_KEY_STRIDE", 2)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,13 +63,20 @@ def as_if_large(configure, monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_folder(data_folder):
+    return str(data_folder / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_folder(data_folder):
+    return str(data_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """Builders of small input tables, and comparisons of results."""
 
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -91,6 +93,33 @@ def report(report_id: int, stock_date: date | str, **values) -> dict:
     }
 
 
+def movement(movement_id: int, moved_at: str, kind: str, units: int, **values) -> dict:
+    return {
+        "movement_id": movement_id,
+        "warehouse_id": "W1",
+        "product_id": "P1",
+        "movement_type": kind,
+        "units": units,
+        "order_id": 1,
+        "moved_at": instant(moved_at),
+        "logged_at": instant(moved_at),
+        **values,
+    }
+
+
+def order_line(order_line_id: int, entered: str, promised: str, units: int, **values) -> dict:
+    return {
+        "order_line_id": order_line_id,
+        "order_id": 1,
+        "warehouse_id": "W1",
+        "product_id": "P1",
+        "ordered_units": units,
+        "promised_date": day(promised),
+        "ordered_at": instant(entered),
+        **values,
+    }
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
     return pa.Table.from_pylist(list(rows), schema)
@@ -157,6 +186,24 @@ def files_in(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def rows_written(folder: Path | str) -> int:
+    """Count the rows of all Parquet files below ``folder``, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Count, by the end of the block, the rows that its tasks have ``read`` and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+    first_job, totals = context.dagScheduler().numTotalJobs(), Counter()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {i for j in jobs for i in j.stageIds}):
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def deliver(name: str, text: str, folder: Path) -> None:
     """Put a CSV file into ``folder``, without translating its line ends."""
     (folder / f"{name}.csv").write_bytes(text.encode())

@@ -29,9 +29,10 @@ def steps(plan: str, name: str) -> int:
 def test_no_python_no_cross_join_and_no_unchecked_broadcast(plan_of, as_if_large, name):
     plan = plan_of(name)
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-    # With broadcasts turned off, only the carries between blocks remain: one row per boundary.
-    for keys in re.findall(r"\) BroadcastHashJoin\n(.*)", plan):
-        assert "_block" in keys
+    # With broadcasts turned off, what remains is bounded: the carries between blocks, at one row
+    # per boundary, and the limited list of hottest keys.
+    for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan):
+        assert "_block" in columns or f"TakeOrderedAndProject\n{columns}" in plan
 
 
 def test_scans_read_only_the_columns_in_use(plan_of):
