@@ -10,7 +10,7 @@ from stockwatt.functions.arithmetic import at_least, or_zero, ratio
 from stockwatt.functions.energy import gwh, kwh
 from stockwatt.functions.periods import parse_quarter, quarter_days, quarter_number, quarter_start
 from stockwatt.operators.latest import overall
-from stockwatt.operators.ordered import through_row
+from stockwatt.operators.ordered import running_sums, through_row
 from stockwatt.operators.quarters import quarters_earlier
 from stockwatt.operators.totals import with_product
 from stockwatt.session import materialize
@@ -28,8 +28,6 @@ FORECAST_DIGITS = 6
 QUARTER_DECAY = 0.5
 # A pair that is silent for this many days before a quarter ends is taken to have stopped.
 SILENT_DAYS = 14
-# Outcomes are counted in steps of a thousandth up to this multiple, which bounds their histogram.
-GREATEST_OUTCOME = 100.0
 
 
 def forecast_daily_shipments(
@@ -103,12 +101,18 @@ def forecast_quarter_energy(
         .where(F.col("quarter_start") <= origin)
     )
     settled = quarters.where((F.col("quarter_start") < origin) & (F.col("run_rate_kwh") > 0))
-    outcome = F.least(at_least(ratio("next_kwh", "run_rate_kwh"), 0), F.lit(GREATEST_OUTCOME))
+    outcomes = settled.groupBy(ratio("next_kwh", "run_rate_kwh").alias("outcome")).count()
+    ranked = running_sums(outcomes, [], ["outcome"], reached="count").withColumn(
+        "share", ratio("reached", overall(settled, F.count("*")))
+    )
     tail = (1 - coverage) / 2
-    multiples = overall(settled, F.percentile(F.round(outcome, 3), [0.5, tail, 1 - tail]))
+    quantiles = (
+        F.min(F.when(F.col("share") >= q, F.col("outcome"))) for q in (0.5, tail, 1 - tail)
+    )
+    multiples = overall(ranked, F.array(*quantiles))
 
     def estimate(index: int) -> Column:
-        return gwh("run_rate_kwh") * F.coalesce(F.get("multiples", index), F.lit(1.0))
+        return at_least(gwh("run_rate_kwh") * F.coalesce(F.get("multiples", index), F.lit(1.0)), 0)
 
     return (
         quarters.where(F.col("quarter_start") == origin)

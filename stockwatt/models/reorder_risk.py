@@ -1,5 +1,6 @@
 """Early warning of reorder alerts, by logistic regression on each pair's own history."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,11 +20,8 @@ OUTCOME = "alert_within_week"
 FEATURES = ("above_trigger", "above_low", "alert_recency", "alert_habit", "net_flow", "is_idle")
 
 RECENT_DAYS = 28
-# Days of cover at which a flag is assumed to turn until the pair has shown its own, and their most.
+# Days of cover at which a flag is assumed to turn until the pair has shown its own.
 ASSUMED_TRIGGER_DAYS = 5.0
-GREATEST_TRIGGER_DAYS = 30.0
-# Features are kept within this size, in steps of a tenth.
-FEATURE_LIMIT = 5.0
 REGULARIZATION = 1e-4
 # Fitted weights are rounded, so that the same cases give the same risks however they are split.
 WEIGHT_DIGITS = 4
@@ -35,17 +33,20 @@ def reorder_risk_model(
     *,
     first_day: date = date(2026, 1, 1),
     last_day: date = date(2026, 3, 24),
+    training_cases: int = 10_000_000,
 ) -> DataFrame:
     """Give each unflagged report from ``first_day`` to ``last_day`` its risk of an alert in a week.
 
     The model learns from days whose following week had ended before ``first_day``, and a day's
-    features use nothing later than that day. What really happened stands beside the risk.
+    features use nothing later than that day. If there are more such days than ``training_cases``,
+    it learns from a uniform sample of about that many. Every day is scored, and what really
+    happened stands beside the risk.
     """
     days = risk_features(read_table(spark, source, "daily_inventory"))
     cases = materialize(days.where(~F.col("reorder_flag") & (F.col("stock_date") <= last_day)))
     settled = cases.where(F.col("stock_date") < first_day - timedelta(days=DAYS_PER_WEEK))
     return cases.where(F.col("stock_date") >= first_day).select(
-        *PAIR_DAY, OUTCOME, fit_risk(settled).alias("risk")
+        *PAIR_DAY, OUTCOME, fit_risk(settled, training_cases).alias("risk")
     )
 
 
@@ -53,8 +54,9 @@ def risk_features(reports: DataFrame) -> DataFrame:
     """Describe each pair's day by its past, and add whether an alert followed within a week.
 
     Sites flag by reorder points of their own, which they do not report. A pair's is estimated from
-    the days of cover at which its flag has turned so far. Distances are in usual daily swings of
-    stock, so that large and small pairs can share one model.
+    the days of cover at which its flag has turned so far, as their geometric mean, which one idle
+    spell cannot carry away. Distances are in usual daily swings of stock, so that large and small
+    pairs can share one model.
     """
     in_order = pair_days("day")
     so_far = through_row(in_order)
@@ -78,10 +80,9 @@ def risk_features(reports: DataFrame) -> DataFrame:
         }
     )
     stock, demand = F.col("stock"), F.col("demand")
-    turn = F.when(F.col("turned"), F.least(stock / (demand + 0.1), F.lit(GREATEST_TRIGGER_DAYS)))
-    trigger_days = (or_zero(F.sum(turn).over(so_far)) + ASSUMED_TRIGGER_DAYS) / (
-        F.count(turn).over(so_far) + 1
-    )
+    turn = F.when(F.col("turned"), F.log1p(stock / (demand + 0.1)))
+    turns = or_zero(F.sum(turn).over(so_far)) + math.log1p(ASSUMED_TRIGGER_DAYS)
+    trigger_days = F.expm1(turns / (F.count(turn).over(so_far) + 1))
     week_swing = (F.col("swing") + 0.5) * DAYS_PER_WEEK**0.5
     features = {
         "above_trigger": F.asinh((stock - trigger_days * demand) / week_swing),
@@ -91,29 +92,22 @@ def risk_features(reports: DataFrame) -> DataFrame:
         "net_flow": F.tanh(F.col("week_net") / (2 * demand + 1)),
         "is_idle": (demand == 0).cast("double"),
     }
-    coarse = (_coarsened(features[name]).alias(name) for name in FEATURES)
-    return days.select(*PAIR_DAY, "reorder_flag", OUTCOME, *coarse)
-
-
-def fit_risk(cases: DataFrame) -> Column:
-    """Fit the model to all ``cases`` and return it as an expression over the features.
-
-    Cases with equal features merge into one weighted row first. Coarse features allow only so many
-    combinations, so the optimizer's passes stop growing with the data.
-    """
-    cells = materialize(cases.groupBy(F.col(OUTCOME).cast("int").alias("label"), *FEATURES).count())
-    labels = [label for (label,) in cells.select("label").distinct().collect()]
-    if len(labels) < 2:
-        return F.lit(float(labels[0]) if labels else 0.5)
-    learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION)
-    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    named = (features[name].alias(name) for name in FEATURES)
+    return days.select(*PAIR_DAY, "reorder_flag", OUTCOME, *named)
+
+
+def fit_risk(cases: DataFrame, training_cases: int) -> Column:
+    """Fit the model to about ``training_cases`` at most, and return it as an expression."""
+    count, alerts = cases.agg(F.count("*"), F.count_if(OUTCOME)).first()
+    if alerts in (0, count):
+        return F.lit(alerts / count if count else 0.5)
+    drawn = cases.where(F.pmod(F.xxhash64(*PAIR_DAY), count) < training_cases).select(
+        F.col(OUTCOME).cast("int").alias("label"),
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+    )
+    model = LogisticRegression(regParam=REGULARIZATION).fit(drawn)
     intercept, *weights = (
         round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients)
     )
     terms = (F.col(name) * weight for name, weight in zip(FEATURES, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
-
-
-def _coarsened(feature: Column) -> Column:
-    limited = F.greatest(F.least(feature, F.lit(FEATURE_LIMIT)), F.lit(-FEATURE_LIMIT))
-    return F.rint(limited * 10) / 10

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stockwatt import models
 from stockwatt.sources.tables import snapshot
-from tests.support import assert_same_rows, frames, report, rows_of, run_sql
+from stockwatt.models.reorder_risk import risk_features
+from tests.support import assert_same_rows, frames, product, report, rows_of, run_sql
 
 PAIR = ["warehouse_id", "product_id"]
 COUNTING = """
@@ -117,6 +118,22 @@ def test_quarter_forecast_on_odd_rows(spark, as_if_large, odd_folder):
     assert rows_of(found.drop("actual_gwh")) == rows_of(other.drop("actual_gwh"))
 
 
+def test_quarter_forecast_carries_on_growth_of_any_size(spark):
+    shipped = {"2025-07-01": 1, "2025-09-30": 2, "2025-10-01": 400, "2025-12-31": 600}
+    days = [report(n, day, units_shipped=units) for n, (day, units) in enumerate(shipped.items())]
+    source = frames(spark, daily_inventory=days, products=[product("P1")])
+    run_rate_gwh = (1000 + 3 / 2) / (92 + 92 / 2) * 90 / 1000
+    forecast = models.forecast_quarter_energy(spark, source).first().forecast_gwh
+    assert forecast == pytest.approx(run_rate_gwh * 1000 / 3)
+
+
+def test_risk_features_tell_all_stock_levels_apart(spark):
+    levels = (1000, 1001, 10**9)
+    days = [report(n, "2025-01-01", warehouse_id=f"W{n}", closing_stock=n) for n in levels]
+    features = risk_features(frames(spark, daily_inventory=days)["daily_inventory"])
+    assert len({row.above_trigger for row in features.collect()}) == len(levels)
+
+
 def test_risk_ranks_coming_alerts_first_and_is_calibrated(spark, sample_folder):
     cases = models.reorder_risk_model(spark, sample_folder).toPandas()
     alerts, calm = cases.alert_within_week.sum(), (~cases.alert_within_week).sum()
