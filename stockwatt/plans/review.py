@@ -1,22 +1,22 @@
 """Checks of the plan itself: what it leaves unplanned, and whether its assumptions still hold."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwatt import policy
-from stockwatt.functions.arithmetic import or_zero, percent, rounded_ratio, total
+from stockwatt.functions.arithmetic import or_zero, percent, quotient, rounded_ratio, total
 from stockwatt.functions.energy import gwh, gwh_to_kwh, kwh
 from stockwatt.functions.periods import days_of_quarter, quarter_label, quarter_start
 from stockwatt.operators.joins import lookup
+from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.quarters import family_targets
 from stockwatt.operators.totals import report_totals, with_product
 from stockwatt.plans.targets import PLANNED_FLOWS, product_demand, whole_units
-from stockwatt.sources.schemas import FAMILY_QUARTER
+from stockwatt.sources.schemas import FAMILY_QUARTER, FLOW_COLUMNS, PAIR
 from stockwatt.sources.tables import Source, read_table
 
-GREATEST_WEIGHT = Decimal("99.99")
+# Means are taken in millionths of a unit, so that they add up exactly in any order.
+MEAN_SCALE = 1_000_000
 
 
 def supply_plan_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,28 +96,27 @@ def planning_assumption_check(spark: SparkSession, source: Source) -> DataFrame:
 def learn_day_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the planners' day weights from each family's reported weekly rhythm.
 
-    A weekday's weight is the mean energy of its reports over that of all the family's reports,
-    leaving out negative figures. The result has the form of ``day_weights`` and covers every day of
-    the family's published quarters; it is null, an ordinary day, where history says nothing.
+    A family's energy on a weekday is the sum of its pairs' means on that weekday, over the last
+    report of each day and without negative figures. The weight is that energy over its mean across
+    the reported weekdays, so weights average 1 and none exceeds 7. The result has the form of
+    ``day_weights`` and covers every day of the family's published quarters; it is null, an
+    ordinary day, where history says nothing.
     """
-    stated = {flow: F.col(f"units_{flow}") for flow in PLANNED_FLOWS}
-    units = {flow: F.when(value >= 0, value) for flow, value in stated.items()}
-    by_product = (
-        read_table(spark, source, "daily_inventory")
-        .groupBy("product_id", F.weekday("stock_date").alias("weekday"))
-        .agg(
-            *(F.sum(value).alias(flow) for flow, value in units.items()),
-            *(F.count(value).alias(f"{flow}_count") for flow, value in units.items()),
-        )
+
+    def mean(flow: str) -> Column:
+        units = F.when(F.col(f"units_{flow}") >= 0, F.col(f"units_{flow}"))
+        return quotient(F.sum(units).cast("decimal(20,0)") * MEAN_SCALE, F.count(units)).alias(flow)
+
+    by_pair = (
+        counting_reports(read_table(spark, source, "daily_inventory"), *FLOW_COLUMNS)
+        .groupBy(*PAIR, F.weekday("stock_date").alias("weekday"))
+        .agg(*map(mean, PLANNED_FLOWS))
     )
     weekdays = (
-        with_product(by_product, source, "family_id", "capacity_kwh")
+        with_product(by_pair, source, "family_id", "capacity_kwh")
         .where(F.isnotnull("family_id") & (F.col("capacity_kwh") > 0))
         .groupBy("family_id", "weekday")
-        .agg(
-            *(F.sum(kwh(flow)).alias(flow) for flow in PLANNED_FLOWS),
-            *(F.sum(f"{flow}_count").alias(f"{flow}_count") for flow in PLANNED_FLOWS),
-        )
+        .agg(*(F.sum(kwh(flow)).cast("decimal(32,2)").alias(flow) for flow in PLANNED_FLOWS))
         .select("family_id", "weekday", *map(_weekday_weight, PLANNED_FLOWS))
     )
     days = (
@@ -130,8 +129,5 @@ def learn_day_weights(spark: SparkSession, source: Source) -> DataFrame:
 
 def _weekday_weight(flow: str) -> Column:
     week = Window.partitionBy("family_id")
-    energy, reports = F.col(flow), F.col(f"{flow}_count")
-    week_energy, week_reports = F.sum(energy).over(week), F.sum(reports).over(week)
-    weight = rounded_ratio(energy * week_reports, reports * week_energy, 2)
-    limited = F.when(weight > GREATEST_WEIGHT, GREATEST_WEIGHT).otherwise(weight)
-    return limited.cast("decimal(4,2)").alias(f"{flow}_weight")
+    weight = rounded_ratio(F.col(flow) * F.count(flow).over(week), F.sum(flow).over(week), 2)
+    return weight.cast("decimal(4,2)").alias(f"{flow}_weight")
