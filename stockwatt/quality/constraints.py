@@ -103,14 +103,18 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _key_repeats(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    variants = table.groupBy(*table.columns).count()
-    keys = variants.groupBy(*key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+    """Count by key in one shuffle, in which a row is only a 64-bit hash of its values."""
+    # A hash skips nulls, so it also has to take in where they are.
+    content = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+    keys = table.groupBy(*key).agg(
+        F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("disagree")
+    )
     return keys.agg(
         total("rows").alias("row_count"),
         F.count("*").alias("distinct_keys"),
         (total("rows") - F.count("*")).alias("surplus_rows"),
         F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+        F.count_if("disagree").alias("conflicting_keys"),
     )
 
 
