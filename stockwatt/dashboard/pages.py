@@ -13,7 +13,7 @@ from stockwatt.functions.energy import gwh, gwh_to_kwh, kwh, usd
 from stockwatt.functions.periods import quarter_label, quarter_number, quarter_start
 from stockwatt.operators.latest import counting_reports, last_known, last_reported_day
 from stockwatt.operators.quarters import family_targets, quarters_earlier
-from stockwatt.operators.totals import family_energy, with_product, with_site
+from stockwatt.operators.totals import family_energy, summable_reports, with_product, with_site
 from stockwatt.sources.schemas import PAIR, READINGS
 from stockwatt.sources.tables import Source, read_table
 
@@ -25,7 +25,7 @@ def daily_operations_page(spark: SparkSession, source: Source) -> DataFrame:
     when the last known stock of its products would not last a week at the quarter's pace so far.
     """
     reports = read_table(spark, source, "daily_inventory")
-    today = last_reported_day(reports)
+    today = last_reported_day(summable_reports(spark, source))
     this_quarter = reports.where(F.col("stock_date") >= quarter_start(today))
     by_pair = (
         counting_reports(this_quarter, *READINGS)

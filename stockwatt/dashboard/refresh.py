@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stockwatt.dashboard import pages, sites, trends
 from stockwatt.loading.star_schema import StarTables, star_tables, write_star
 from stockwatt.operators.joins import union_all
-from stockwatt.operators.totals import row_counts
+from stockwatt.operators.totals import MONTHLY_REPORTS, monthly_reports, row_counts
 from stockwatt.reports import standard
-from stockwatt.session import run_together
+from stockwatt.session import run_together, spool
 from stockwatt.sources.schemas import STAR_INPUTS
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, snapshot
@@ -49,13 +49,15 @@ def refresh_dashboard(
     """Rebuild every table that the dashboard reads, and switch them over in one commit.
 
     A viewer therefore never sees two pages that disagree. Unless ``source`` is a loaded star schema
-    already, one is first loaded from it and published along with the extracts. Returns the rows of
-    each page's extracts as read back.
+    already, one is first loaded from it and published along with the extracts. Those that need no
+    single day share one monthly summary of the fact. Returns the rows of each page's extracts as
+    read back.
     """
     store = Store(spark, output)
     if not isinstance(source, StarTables):
         write_star(store, snapshot(spark, source, STAR_INPUTS))
         source = star_tables(store)
+    source = {**source, MONTHLY_REPORTS: spool(monthly_reports(source["daily_inventory"]))}
 
     def refresh(name: str, job: Callable[[SparkSession, Source], DataFrame]) -> None:
         store.replace(Table(name, format=file_format), job(spark, source))

@@ -8,7 +8,13 @@ from stockwatt.functions.energy import gwh, kwh
 from stockwatt.functions.periods import quarter_start
 from stockwatt.operators.latest import overall
 from stockwatt.operators.ordered import with_ranks
-from stockwatt.operators.totals import energy_totals, report_totals, with_product, with_site
+from stockwatt.operators.totals import (
+    energy_totals,
+    report_totals,
+    summable_reports,
+    with_product,
+    with_site,
+)
 from stockwatt.session import materialize
 from stockwatt.sources.schemas import PAIR
 from stockwatt.sources.tables import Source, read_table
@@ -23,7 +29,7 @@ def site_energy_share(spark: SparkSession, source: Source) -> DataFrame:
 
     The two often disagree: many small batteries can lead in units and still matter little.
     """
-    by_pair = report_totals(read_table(spark, source, "daily_inventory"), *PAIR)
+    by_pair = report_totals(summable_reports(spark, source), *PAIR)
     by_site = energy_totals(with_product(by_pair, source, "capacity_kwh"), "warehouse_id")
     volumes = by_site.select("warehouse_id", F.col("units_shipped").alias("units"), "shipped_kwh")
     sites = materialize(with_site(volumes, source, "warehouse_name"))
@@ -84,16 +90,13 @@ def site_completeness(spark: SparkSession, source: Source) -> DataFrame:
     ``activity`` is ``no_rows``, ``idle`` or ``shipping``. ``rows_before_opening`` counts reports
     of shipments in years before the site opened, which point to a wrong date or opening year.
     """
-    shipping = F.col("units_shipped") > 0
+    counts = ("report_count", "units_shipped", "alert_rows")
     by_year = (
-        read_table(spark, source, "daily_inventory")
+        summable_reports(spark, source)
         .groupBy("warehouse_id", F.year("stock_date").alias("year"))
         .agg(
-            F.count("*").alias("report_count"),
-            F.sum("units_shipped").alias("units_shipped"),
-            F.count_if("reorder_flag").alias("alert_rows"),
-            F.count_if(shipping).alias("shipping_rows"),
-            F.min(F.when(shipping, F.col("stock_date"))).alias("first_shipment"),
+            *(F.sum(name).alias(name) for name in (*counts, "shipping_rows")),
+            F.min("first_shipment").alias("first_shipment"),
         )
     )
     site_columns = ("warehouse_id", "warehouse_name", "status", "opened_year")
@@ -108,7 +111,7 @@ def site_completeness(spark: SparkSession, source: Source) -> DataFrame:
         .join(by_year, "warehouse_id", "left")
         .groupBy(*site_columns)
         .agg(
-            *(total(name).alias(name) for name in ("report_count", "units_shipped", "alert_rows")),
+            *(total(name).alias(name) for name in counts),
             total(too_early).alias("rows_before_opening"),
             F.min("first_shipment").alias("first_shipment"),
         )
@@ -121,7 +124,7 @@ def energy_drilldown(spark: SparkSession, source: Source) -> DataFrame:
 
     Columns below a row's level are null; ``place_level`` tells that from an unknown country.
     """
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     by_pair = report_totals(reports, *PAIR, quarter_start("stock_date"))
     cells = with_product(with_site(by_pair, source, "country"), source, "capacity_kwh").withColumns(
         {
@@ -147,7 +150,7 @@ def energy_drilldown(spark: SparkSession, source: Source) -> DataFrame:
 
 def _site_volumes(spark: SparkSession, source: Source, *site_columns: str) -> DataFrame:
     """Total each known site once, so that shares and ranks need no second pass over the reports."""
-    by_site = report_totals(read_table(spark, source, "daily_inventory"), "warehouse_id")
+    by_site = report_totals(summable_reports(spark, source), "warehouse_id")
     volumes = by_site.select("warehouse_id", "units_shipped", "report_count", "alert_rows")
     return materialize(with_site(volumes.fillna(0), source, *site_columns))
 

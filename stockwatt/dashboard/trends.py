@@ -25,6 +25,7 @@ from stockwatt.operators.totals import (
     energy_totals,
     family_energy,
     report_totals,
+    summable_reports,
     with_product,
     with_site,
 )
@@ -34,7 +35,7 @@ from stockwatt.sources.tables import Source, read_table
 
 def alert_rate_by_quarter(spark: SparkSession, source: Source) -> DataFrame:
     """Show how common reorder alerts are, in each quarter and over ``ALL`` time."""
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     counted_twice = report_totals(reports, quarter_start("stock_date")).select(
         F.explode(F.array(quarter_label(), F.lit(ALL_TIME))).alias("period"),
         "report_count",
@@ -54,7 +55,7 @@ def prior_quarter_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
     Where the site has no row for that very quarter, the comparison is null and the row stays.
     """
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     by_pair = report_totals(reports, *PAIR, quarter_start("stock_date"))
     rated = with_product(by_pair, source, "capacity_kwh")
     compared = energy_totals(rated, "warehouse_id", "quarter_start").select(
@@ -78,7 +79,7 @@ def prior_quarter_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
 def surplus_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Track, quarter by quarter, whether each product's production outruns its shipments."""
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     so_far = through_row(Window.partitionBy("product_id").orderBy("sort_key"))
     return (
         report_totals(reports, "product_id", quarter_start("stock_date"))
@@ -157,7 +158,7 @@ def quarter_to_date_pace(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_energy_series(spark: SparkSession, source: Source) -> DataFrame:
     """Chart the three flows in GWh by month; a month without reports shows as zero."""
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     by_product = report_totals(reports, "product_id", periods.month_start("stock_date"))
     by_month = energy_totals(with_product(by_product, source, "capacity_kwh"), "month_start")
     every_month = F.sequence(
@@ -183,5 +184,5 @@ def period_sort_keys(spark: SparkSession, source: Source) -> DataFrame:
         F.struct(F.lit(level).alias("level"), label.alias("label"), key.alias("sort_key"))
         for level, (label, key) in levels.items()
     )
-    months = read_table(spark, source, "daily_inventory", periods.month_start("stock_date"))
+    months = summable_reports(spark, source).select(periods.month_start("stock_date"))
     return months.distinct().select(F.inline(F.array(*entries))).distinct()

@@ -11,22 +11,45 @@ from pyspark.sql import functions as F
 
 from stockwatt.functions.arithmetic import total
 from stockwatt.functions.energy import kwh
-from stockwatt.functions.periods import quarter_start
+from stockwatt.functions.periods import month_start, quarter_start
 from stockwatt.operators.joins import lookup, lookup_all, union_all
-from stockwatt.sources.schemas import FAMILY_QUARTER, FLOW_COLUMNS, FLOWS
+from stockwatt.sources.schemas import FAMILY_QUARTER, FLOW_COLUMNS, FLOWS, PAIR
 from stockwatt.sources.tables import Source, read_table
 
+MONTHLY_REPORTS = "monthly_reports"
+SUMMED_COLUMNS = (*FLOW_COLUMNS, "report_count", "alert_rows")
+
+
+def monthly_reports(reports: DataFrame) -> DataFrame:
+    """Sum the reports of each pair, month and stored label to one row, dated by its last day.
+
+    A source that offers this as ``MONTHLY_REPORTS`` lets many measures share one scan.
+    """
+    return (
+        _with_counts(reports)
+        .groupBy(*PAIR, "quarter_label", month_start("stock_date"))
+        .agg(
+            *(F.sum(name).alias(name) for name in (*SUMMED_COLUMNS, "shipping_rows")),
+            *(F.max(name).alias(name) for name in ("stock_date", "most_shipped")),
+            F.min("first_shipment").alias("first_shipment"),
+        )
+        .drop("month_start")
+    )
+
+
+def summable_reports(spark: SparkSession, source: Source) -> DataFrame:
+    """Read the reports for a measure that needs no single day, as a summary if there is one."""
+    has_summary = isinstance(source, Mapping) and MONTHLY_REPORTS in source
+    name = MONTHLY_REPORTS if has_summary else "daily_inventory"
+    return _with_counts(read_table(spark, source, name))
+
 
 def report_totals(reports: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give each group's flows, ``report_count`` and ``alert_rows``.
+    """Give each group's flows, ``report_count`` and ``alert_rows``, from reports or their summary.
 
     A flow without any value sums to null. Spark skips the totals that the caller does not use.
     """
-    return reports.groupBy(*keys).agg(
-        *(F.sum(flow).alias(flow) for flow in FLOW_COLUMNS),
-        F.count("*").alias("report_count"),
-        F.count_if("reorder_flag").alias("alert_rows"),
-    )
+    return summed(_with_counts(reports), keys, SUMMED_COLUMNS)
 
 
 def energy_totals(rated: DataFrame, *keys: Column | str) -> DataFrame:
@@ -78,7 +101,23 @@ def with_site_and_product(
 
 def family_energy(spark: SparkSession, source: Source) -> DataFrame:
     """Give the ``energy_totals`` of all reports per product family and calendar quarter."""
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     by_product = report_totals(reports, "product_id", quarter_start("stock_date"))
     rated = with_product(by_product, source, "family_id", "capacity_kwh")
     return energy_totals(rated.dropna(subset="family_id"), *FAMILY_QUARTER)
+
+
+def _with_counts(reports: DataFrame) -> DataFrame:
+    """Give single reports the columns that a row of ``monthly_reports`` has."""
+    if "report_count" in reports.columns:
+        return reports
+    shipping = F.col("units_shipped") > 0
+    return reports.withColumns(
+        {
+            "report_count": F.lit(1),
+            "alert_rows": F.when(F.col("reorder_flag"), 1).otherwise(0),
+            "shipping_rows": F.when(shipping, 1).otherwise(0),
+            "first_shipment": F.when(shipping, F.col("stock_date")),
+            "most_shipped": F.col("units_shipped"),
+        }
+    )

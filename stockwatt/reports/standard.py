@@ -19,9 +19,15 @@ from stockwatt.functions.periods import (
     quarter_label,
 )
 from stockwatt.operators.joins import lookup
-from stockwatt.operators.latest import overall
+from stockwatt.operators.latest import last_reported_day, overall
 from stockwatt.operators.quarters import company_targets, quarters_earlier
-from stockwatt.operators.totals import report_totals, summed, with_product, with_site
+from stockwatt.operators.totals import (
+    report_totals,
+    summable_reports,
+    summed,
+    with_product,
+    with_site,
+)
 from stockwatt.sources.schemas import PAIR
 from stockwatt.sources.tables import Source, read_table
 
@@ -36,7 +42,7 @@ def quarterly_shipments_vs_target(spark: SparkSession, source: Source) -> DataFr
     A quarter needs both a total and a report of a known product. The percentage is taken from the
     unrounded energy.
     """
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     by_product = report_totals(reports, "quarter_label", "product_id")
     shipped = (
         with_product(by_product, source, "capacity_kwh")
@@ -135,7 +141,7 @@ def reorder_frequency(spark: SparkSession, source: Source) -> DataFrame:
 
 def production_shipment_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether a site built stock up or ran it down in a quarter, in units and percent."""
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     by_site = report_totals(reports, "warehouse_id", "quarter_label")
     return (
         with_site(by_site, source, "warehouse_name")
@@ -177,7 +183,8 @@ def top_shipment_days(spark: SparkSession, source: Source, *, count: int = 10) -
     bar in the scan, only those few reports are read in full and joined.
     """
     shipping = read_table(spark, source, "daily_inventory").where(F.col("units_shipped") > 0)
-    pair_best = shipping.groupBy(*PAIR).agg(F.max("units_shipped").alias("best"))
+    shippers = summable_reports(spark, source).where(F.col("most_shipped") > 0)
+    pair_best = shippers.groupBy(*PAIR).agg(F.max("most_shipped").alias("best"))
     known_best = with_product(with_site(pair_best, source), source)
     leaders = known_best.orderBy(F.desc("best")).limit(count)
     bar = overall(leaders, F.when(F.count("*") == count, F.min("best")).otherwise(0))
@@ -199,7 +206,7 @@ def quarterly_growth_by_product(spark: SparkSession, source: Source) -> DataFram
     Only quarters with a published total take part. A product's first quarter, and one that follows
     a gap, has nothing to compare with and gives no row.
     """
-    reports = read_table(spark, source, "daily_inventory")
+    reports = summable_reports(spark, source)
     targets = company_targets(read_table(spark, source, "quarterly_deployments"))
     shipped = summed(reports, ["product_id", "quarter_label"], ["units_shipped"])
     previous = quarters_earlier(["product_id"])
@@ -234,7 +241,9 @@ def inventory_health_scorecard(
     ``quarter`` is a label like ``Q3 2025``, or ``latest`` for that of the last reported day.
     """
     reports = read_table(spark, source, "daily_inventory")
-    label = overall(reports, quarter_label(F.max("stock_date"))) if quarter == "latest" else quarter
+    label = F.lit(quarter)
+    if quarter == "latest":
+        label = quarter_label(last_reported_day(summable_reports(spark, source)))
     by_pair = (
         reports.where(F.col("quarter_label") == label)
         .groupBy(*PAIR)

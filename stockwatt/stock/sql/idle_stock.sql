@@ -5,16 +5,29 @@ WITH counting AS (
 ),
 marked AS (
     SELECT *,
-        max(stock_date) FILTER (units_shipped > 0)
-            OVER (PARTITION BY warehouse_id, product_id ORDER BY stock_date) AS last_shipment
+        max(stock_date) FILTER (units_shipped > 0 OR closing_stock <= 0)
+            OVER (PARTITION BY warehouse_id, product_id ORDER BY stock_date) AS last_busy
     FROM counting
 ),
+idle AS (
+    SELECT *,
+        row_number() OVER days = 1
+            OR (stock_date - lag(stock_date) OVER days > 1
+                AND closing_stock < lag(closing_stock) OVER days) AS opens
+    FROM marked WHERE units_shipped <= 0 AND closing_stock > 0
+    WINDOW days AS (PARTITION BY warehouse_id, product_id, last_busy ORDER BY stock_date)
+),
+started AS (
+    SELECT *,
+        max(stock_date) FILTER (opens)
+            OVER (PARTITION BY warehouse_id, product_id ORDER BY stock_date) AS start_date
+    FROM idle
+),
 stretches AS (
-    SELECT warehouse_id, product_id, min(stock_date) AS start_date, max(stock_date) AS end_date,
-        (end_date - start_date + 1)::INTEGER AS idle_days, min(closing_stock) AS idle_units
-    FROM marked WHERE last_shipment IS DISTINCT FROM stock_date
-    GROUP BY warehouse_id, product_id, last_shipment
+    SELECT warehouse_id, product_id, start_date, max(stock_date) AS end_date,
+        count(*)::INTEGER AS idle_days, min(closing_stock) AS idle_units
+    FROM started GROUP BY ALL
 )
 SELECT stretches.*, idle_units * capacity_kwh::DOUBLE * 290 AS value_usd
 FROM stretches LEFT JOIN products USING (product_id)
-WHERE idle_days >= 30 AND idle_units > 0
+WHERE idle_days >= 30

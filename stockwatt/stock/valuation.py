@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwatt import policy
-from stockwatt.functions.arithmetic import or_zero, total
+from stockwatt.functions.arithmetic import total
 from stockwatt.functions.energy import kwh, usd
-from stockwatt.functions.periods import month_number, utc_date
-from stockwatt.operators.joins import lookup
+from stockwatt.functions.periods import utc_date
+from stockwatt.operators.joins import large_lookup
 from stockwatt.operators.latest import (
     counting_reports,
     last_reported_day,
@@ -19,7 +19,7 @@ from stockwatt.operators.latest import (
 )
 from stockwatt.operators.movements import flow_total, usable_movements
 from stockwatt.operators.ordered import all_rows, through_row
-from stockwatt.operators.totals import with_product, with_site
+from stockwatt.operators.totals import summable_reports, with_product, with_site
 from stockwatt.sources.schemas import PAIR
 from stockwatt.sources.tables import Source, read_table
 
@@ -34,8 +34,8 @@ def inventory_value_latest(
 
     Only that day's reports count; a site that was silent on it gives no row.
     """
-    reports = read_table(spark, source, "daily_inventory")
-    latest = reports.where(F.col("stock_date") == last_reported_day(reports))
+    today = last_reported_day(summable_reports(spark, source))
+    latest = read_table(spark, source, "daily_inventory").where(F.col("stock_date") == today)
     by_site = (
         with_product(counting_reports(latest, "closing_stock"), source, "capacity_kwh")
         .groupBy("warehouse_id", F.col("stock_date").alias("as_of"))
@@ -74,35 +74,40 @@ def stock_value_bridge(
 ) -> DataFrame:
     """Explain the change in each site's stock value from one month end to the next.
 
-    ``volume_usd`` is the change in stock at the old cost and ``cost_usd`` the change in cost on the
-    new stock. Only products that were counted on both days take part, so that a missing report does
-    not pass for an emptied store.
+    ``opening_usd`` and ``closing_usd`` are the site's full values. For products counted on both
+    days, ``volume_usd`` is the change in stock at the old cost and ``cost_usd`` the change in cost
+    on the new stock. A product counted on one day only is ``entered_usd`` or, negative,
+    ``left_usd``, so that a missing report does not pass for an emptied store. The four lead from
+    opening to closing. The bridge ends with the last month end that has been reported.
     """
-    months = Window.partitionBy(*PAIR).orderBy("month_end")
-    stock, cost, old_stock, old_cost = map(F.col, ("stock_kwh", "cost", "old_kwh", "old_cost"))
-    parts = {
-        "opening_usd": old_stock * old_cost,
-        "volume_usd": (stock - old_stock) * old_cost,
-        "cost_usd": stock * (cost - old_cost),
-        "closing_usd": stock * cost,
-    }
-    return (
+    valued = F.struct("stock_kwh", F.coalesce("cost", F.lit(usd_per_kwh)).alias("cost"))
+    this_and_next = F.array("month_end", F.last_day(F.date_add("month_end", 1)))
+    last_day = overall(read_table(spark, source, "daily_inventory"), F.max("stock_date"))
+    months = (
         month_end_stock(spark, source)
-        .withColumn("cost", F.coalesce(cost, F.lit(usd_per_kwh)))
-        .withColumns(
-            {
-                "old_end": F.lag("month_end").over(months),
-                "old_kwh": F.lag(stock).over(months),
-                "old_cost": F.lag(cost).over(months),
-            }
-        )
-        .where(month_number("month_end") == month_number("old_end") + 1)
-        .groupBy("warehouse_id", "month_end")
+        .withColumn("valued", valued)
+        .select(*PAIR, "valued", F.posexplode(this_and_next).alias("age", "month_end"))
+        .where(F.col("month_end") <= last_day)
+        .groupBy(*PAIR, "month_end")
         .agg(
-            F.count("*").alias("product_count"),
-            *(F.sum(part).cast("double").alias(name) for name, part in parts.items()),
+            F.max(F.when(F.col("age") == 0, F.col("valued"))).alias("new"),
+            F.max(F.when(F.col("age") == 1, F.col("valued"))).alias("old"),
         )
     )
+    new, old = F.col("new"), F.col("old")
+    opening, closing = old.stock_kwh * old.cost, new.stock_kwh * new.cost
+    parts = {
+        "opening_usd": opening,
+        "entered_usd": F.when(old.isNull(), closing),
+        "left_usd": F.when(new.isNull(), -opening),
+        "volume_usd": (new.stock_kwh - old.stock_kwh) * old.cost,
+        "cost_usd": new.stock_kwh * (new.cost - old.cost),
+        "closing_usd": closing,
+    }
+    return months.groupBy("warehouse_id", "month_end").agg(
+        F.count("*").alias("product_count"),
+        *(total(part).cast("double").alias(name) for name, part in parts.items()),
+    )
 
 
 def idle_stock(
@@ -114,23 +119,29 @@ def idle_stock(
 ) -> DataFrame:
     """List the stretches of ``min_days`` or more in which a pair held stock but shipped nothing.
 
-    A stretch runs from the first to the last report without shipments between two with them. Its
-    lowest stock never moved in all that time, and ``value_usd`` is the cash that this tied up.
+    A day is idle if its last report shows both. Days that are missing or leave either unknown do
+    not count toward ``idle_days``. A stretch ends at a shipment, at a day without stock, and where
+    stock fell across such unknown days. Its lowest stock never moved in all that time, and
+    ``value_usd`` is the cash that this tied up.
     """
     reports = read_table(spark, source, "daily_inventory")
-    ships = or_zero("units_shipped") > 0
+    day, stock, so_far = F.col("stock_date"), F.col("closing_stock"), through_row(pair_days())
+    idle = (F.col("units_shipped") <= 0) & (stock > 0)
+    after_gap = F.datediff(day, F.lag(day).over(pair_days())) > 1
     stretches = (
         counting_reports(reports, "units_shipped", "closing_stock")
-        .withColumn("stretch", F.count_if(ships).over(through_row(pair_days())))
-        .where(~ships)
-        .groupBy(*PAIR, "stretch")
+        .withColumn("busy_days", F.count_if(~idle).over(so_far))
+        .where(idle)
+        .withColumn("fell_unseen", after_gap & (stock < F.lag(stock).over(pair_days())))
+        .withColumn("unseen_falls", F.count_if("fell_unseen").over(so_far))
+        .groupBy(*PAIR, "busy_days", "unseen_falls")
         .agg(
-            F.min("stock_date").alias("start_date"),
-            F.max("stock_date").alias("end_date"),
-            F.min("closing_stock").alias("idle_units"),
+            F.min(day).alias("start_date"),
+            F.max(day).alias("end_date"),
+            F.count("*").cast("int").alias("idle_days"),
+            F.min(stock).alias("idle_units"),
         )
-        .withColumn("idle_days", F.datediff("end_date", "start_date") + 1)
-        .where((F.col("idle_days") >= min_days) & (F.col("idle_units") > 0))
+        .where(F.col("idle_days") >= min_days)
     )
     return with_product(stretches, source, "capacity_kwh", how="left").select(
         *PAIR,
@@ -156,7 +167,7 @@ def month_end_stock(spark: SparkSession, source: Source) -> DataFrame:
     )
     histories = _cost_histories(read_table(spark, source, "product_costs"))
     in_force = F.array_max(F.filter("history", lambda entry: entry["since"] <= F.col("month_end")))
-    costed = lookup(stock, histories, "product_id", "left")
+    costed = large_lookup(stock, histories, "product_id", "left")
     return costed.select(*stock.columns, in_force["usd_per_kwh"].alias("cost"))
 
 
