@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockwatt import policy
-from stockwatt.functions.arithmetic import Operand, as_column
+from stockwatt.functions.arithmetic import Operand, as_column, total
 
 KWH_PER_GWH = 1_000_000
 MWH_PER_GWH = 1_000
@@ -20,6 +20,11 @@ def kwh(units: Operand) -> Column:
     return as_column(units) * F.col("capacity_kwh")
 
 
+def total_kwh(name: str) -> Column:
+    """Aggregate exact kWh under their own name, in a type that summing again does not widen."""
+    return total(name).cast("decimal(38,2)").alias(name)
+
+
 def gwh_to_kwh(energy_gwh: Operand) -> Column:
     """Convert a decimal number of GWh to exact kWh."""
     return as_column(energy_gwh) * KWH_PER_GWH

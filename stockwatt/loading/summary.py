@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from stockwatt.functions.arithmetic import total
 from stockwatt.functions.periods import month_start, year_month
 from stockwatt.operators.history import record_reports, split_by_arrival
+from stockwatt.sources.journal import Journal
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_table
 
-SUMMARY = Table("monthly_site_summary", "month_start", "month")
-SUMMARIZED_REPORTS = Table("summarized_reports", "stock_date")
-
 KEY = ("warehouse_id", "month_start")
 FIGURES = ("report_count", "units_produced", "units_shipped", "alert_rows")
 
 
+def _add_up(rows: DataFrame) -> DataFrame:
+    sums = (total(figure).alias(figure) for figure in FIGURES)
+    return rows.groupBy(*KEY).agg(*sums, F.bool_or("refreshed").alias("refreshed"))
+
+
+SUMMARY = Journal(Table("monthly_site_summary", "month_start", "month"), _add_up)
+SUMMARIZED_REPORTS = Table("summarized_reports", "stock_date")
+
+
 def update_summary(store: Store, reports: DataFrame, *, is_refresh: bool = True) -> None:
     """Fold a batch of reports into the site-months that it touches, and commit.
 
@@ -37,7 +44,7 @@ def update_summary(store: Store, reports: DataFrame, *, is_refresh: bool = True)
     mentioned = reports.select(
         "warehouse_id", month_start("stock_date"), F.lit(is_refresh).alias("refreshed")
     )
-    store.merge(SUMMARY, changes.unionByName(mentioned, allowMissingColumns=True), _add_up)
+    SUMMARY.upsert(store, changes.unionByName(mentioned, allowMissingColumns=True))
     store.commit()
 
 
@@ -55,12 +62,7 @@ def refresh_monthly_summary(
     """
     earlier, batch = split_by_arrival(read_table(spark, source, "daily_inventory"), cutoff)
     store = Store(spark, output)
-    if not store.holds(SUMMARY):
+    if not store.holds(SUMMARY.table):
         update_summary(store, earlier, is_refresh=False)
     update_summary(store, batch)
-    return store.read(SUMMARY).select("warehouse_id", year_month(), *FIGURES, "refreshed")
-
-
-def _add_up(rows: DataFrame) -> DataFrame:
-    sums = (total(figure).alias(figure) for figure in FIGURES)
-    return rows.groupBy(*KEY).agg(*sums, F.bool_or("refreshed").alias("refreshed"))
+    return SUMMARY.read(store).select("warehouse_id", year_month(), *FIGURES, "refreshed")

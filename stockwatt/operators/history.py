@@ -2,7 +2,7 @@
 
 A copy or a re-sent report may come any time later, so no watermark could expire this memory. It is
 therefore kept in append-only tables rather than in executor state, and a batch reads only the
-periods that it touches.
+days that it touches.
 """
 
 from collections.abc import Sequence
@@ -33,21 +33,22 @@ def record_reports(
     kept current without reading the rest of the history. Reports seen before change nothing.
     """
     arrived = counting_reports(reports, "report_id", *columns)
-    known = store.read_or_empty(history, arrived.schema, store.periods_touched(history, reports))
+    known = store.read_days(history, reports, arrived.schema)
     rivals = narrowed_to(known, reports, PAIR_DAY).alias("known")
     same_day = (F.col(f"known.{column}") == F.col(f"arrived.{column}") for column in PAIR_DAY)
     outranked = [*same_day, F.col("known.report_id") >= F.col("arrived.report_id")]
     newer = arrived.alias("arrived").join(rivals, outranked, "left_anti")
     added = store.append(history, newer)
-    outdated = known.join(added, list(PAIR_DAY), "left_semi")
+    outdated = rivals.join(added, list(PAIR_DAY), "left_semi")
     superseded = counting_reports(outdated, "report_id", *columns)
     return added.withColumn("sign", F.lit(1).cast("bigint")).unionByName(
         superseded.withColumn("sign", F.lit(-1))
     )
 
 
-def record_movements(store: Store, history: Table, usable: DataFrame) -> DataFrame:
-    """Remember the ``usable_movements`` that were not seen before, and return them."""
-    known = store.read_or_empty(history, usable.schema, store.periods_touched(history, usable))
-    copies = narrowed_to(known, usable, ["movement_id"])
-    return store.append(history, usable.join(copies, "movement_id", "left_anti"))
+def record_events(
+    store: Store, history: Table, events: DataFrame, keys: Sequence[str] = ("movement_id",)
+) -> DataFrame:
+    """Remember the distinct ``events`` whose ``keys`` were not seen before, and return them."""
+    copies = narrowed_to(store.read_days(history, events, events.schema), events, keys)
+    return store.append(history, events.join(copies, list(keys), "left_anti"))

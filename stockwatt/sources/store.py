@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -20,7 +20,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from stockwatt.session import new_work_folder, run_together
 from stockwatt.sources import csv_files
@@ -92,18 +92,17 @@ class Store:
         """List the tables that have been written."""
         return sorted(self._tables)
 
+    def tables(self) -> list[Table]:
+        """List the tables that have been written, each with its layout."""
+        return [
+            Table(name, stored["date_column"], stored["grain"], stored["format"])
+            for name, stored in sorted(self._tables.items())
+        ]
+
     def periods(self, table: Table) -> list[str]:
         """List the periods in which ``table`` has rows, oldest first."""
         return sorted(self._folders(table))
 
-    def periods_touched(self, table: Table, rows: DataFrame) -> list[str]:
-        """List the stored periods that ``rows`` fall into; the calendar bounds their number."""
-        stored = self.periods(table)
-        if not stored or table.date_column is None:
-            return stored
-        touched = rows.select(table.period().cast("string")).distinct().collect()
-        return sorted({period for (period,) in touched}.intersection(stored))
-
     def locations(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
         """List the folders that hold ``table``, or some periods of it, for use by other tools."""
         return [
@@ -114,13 +113,18 @@ class Store:
         ]
 
     def unused_locations(self) -> list[str]:
-        """List the folders of superseded and failed writes, which may go while no job runs."""
-        unused = []
-        for name in self.table_names():
-            used = {folder.split("/")[1] for folder in chain(*self._folders(Table(name)).values())}
-            writes = filter(WRITE_ID.fullmatch, Folder(self.spark, f"{self.root}/{name}").names())
-            unused += [f"{self.root}/{name}/{write}" for write in writes if write not in used]
-        return unused
+        """List the folders of superseded and failed writes, which may go while no job runs.
+
+        One write can serve two tables, as a load does, so it is in use while any table needs it.
+        """
+        folders = (self._folders(Table(name)).values() for name in self.table_names())
+        used = {folder.split("/")[1] for folder in chain(*chain(*folders))}
+        return [
+            f"{self.root}/{name}/{write}"
+            for name in self.table_names()
+            for write in Folder(self.spark, f"{self.root}/{name}").names()
+            if WRITE_ID.fullmatch(write) and write not in used
+        ]
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """Read ``table``, or some periods of it, with the schema that it was written with."""
@@ -134,6 +138,19 @@ class Store:
         """Read like ``read``, but take a table that was never written as empty, with ``schema``."""
         return self.read(table, periods) if self.holds(table) else self._empty(schema)
 
+    def read_days(self, table: Table, batch: DataFrame, schema: StructType) -> DataFrame:
+        """Read like ``read_or_empty``, but only the days on which ``batch`` has rows.
+
+        The calendar bounds their number. Files are sorted by date, so scans skip the other days.
+        """
+        if not self.periods(table):
+            return self.read_or_empty(table, schema)
+        day = F.col(table.date_column)
+        touched = batch.select(day.cast("string"), table.period().cast("string")).distinct()
+        periods = dict(touched.collect())
+        on_those_days = day.isin([F.lit(text).cast("date") for text in periods])
+        return self.read(table, set(periods.values())).where(on_those_days)
+
     def create_views(self) -> None:
         """Offer every table to Spark SQL as a temporary view under its own name."""
         for name in self.table_names():
@@ -181,18 +198,6 @@ class Store:
         self._tables[table.name] = {**layout, "schema": schema, "folders": folders}
         return self._scan(table, [f"{self.root}/{folder}" for folder in draft.folders.values()])
 
-    def merge(
-        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert ``changes``, rewriting only the periods that they fall into.
-
-        ``combine`` gets the stored rows of those periods stacked with the changes, and reduces
-        them to one row per key.
-        """
-        periods = self.periods_touched(table, changes)
-        stored = self.read_or_empty(table, changes.schema, periods).select(*changes.columns)
-        self.replace_periods(table, combine(stored.unionByName(changes)), periods)
-
     def load(
         self,
         table: Table,
@@ -223,6 +228,8 @@ class Store:
         """Write to a new folder and return the place of each period, relative to the root."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         options = csv_files.WRITE_OPTIONS if table.format == "csv" else {}
+        if table.date_column:
+            rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, table.date_column)
         writer = rows.write.format(table.format).options(**options)
         if PERIOD not in rows.columns:
             writer.save(f"{self.root}/{folder}")
@@ -241,7 +248,18 @@ class Store:
             return self._empty(schema)
         if stored["format"] == "csv":
             return csv_files.read_csv(self.spark, locations, schema)
-        return self.spark.read.load(locations, stored["format"], schema)
+        if not stored["date_column"]:
+            return self.spark.read.load(locations, stored["format"], schema)
+        divided = self.spark.read.load(
+            locations,
+            stored["format"],
+            StructType([*schema, StructField(PERIOD, DateType())]),
+            basePath=f"{self.root}/{table.name}",
+            ignoreInvalidPartitionPaths="true",
+        )
+        # True of every row. From it, Spark derives the one period that a filter on a day needs.
+        in_place = F.col(PERIOD) == F.trunc(stored["date_column"], stored["grain"])
+        return divided.where(in_place).drop(PERIOD)
 
     def _empty(self, schema: StructType | str) -> DataFrame:
         # The limit tells the optimizer that there are no rows, so it drops joins with them.

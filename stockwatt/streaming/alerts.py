@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwatt.operators.latest import counting_reports, pair_days
-from stockwatt.session import materialize
+from stockwatt.operators.joins import large_lookup
+from stockwatt.operators.latest import counting_reports, latest_rows, pair_days
+from stockwatt.session import spool
+from stockwatt.sources.journal import Journal
 from stockwatt.sources.schemas import PAIR, PAIR_DAY
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_stream
-from stockwatt.streaming.runner import run_stream
+from stockwatt.streaming.runner import rereading, run_stream
 
-ALERT_LOG = Table("alert_log", "stock_date")
+
+def _standing_events(entries: DataFrame) -> DataFrame:
+    """Keep the last revision of each pair's day, unless that withdraws its event."""
+    return latest_rows(entries, PAIR_DAY, ["revision"]).where(F.isnotnull("event"))
+
+
+ALERT_LOG = Journal(Table("alert_log", "stock_date"), _standing_events)
 REPORTED_FLAGS = Table("reported_flags", "stock_date")
 
 FLAG_COLUMNS = ("reorder_flag", "closing_stock")
@@ -36,43 +44,41 @@ def alert_events(days: DataFrame) -> DataFrame:
 def update_alert_log(store: Store, reports: DataFrame) -> None:
     """Bring the log up to date with a batch of reports, adding and withdrawing events.
 
-    A pair's log is redone only from the earliest day that the batch reports for it. Its last event
-    before that day stands in for all older reports, so older quarters are not read again.
+    Only the batch's pairs are replayed, each from the earliest day that the batch reports for it.
+    Its last event before that day stands in for all older reports. What is written is the
+    difference between the replay and the log.
     """
     added = store.append(REPORTED_FLAGS, counting_reports(reports, "report_id", *FLAG_COLUMNS))
-    if not store.holds(ALERT_LOG):
-        store.replace(ALERT_LOG, alert_events(added))
-        return
-    touched = store.periods_touched(REPORTED_FLAGS, added)
-    if not touched:
+    revision = F.lit(store.version).alias("revision")
+    if not store.holds(ALERT_LOG.table):
+        store.append(ALERT_LOG.table, alert_events(added).select("*", revision))
         return
-    redone = [period for period in store.periods(REPORTED_FLAGS) if period >= touched[0]]
-    starts = materialize(added.groupBy(*PAIR).agg(F.min("stock_date").alias("redo_from")))
+    starts = spool(added.groupBy(*PAIR).agg(F.min("stock_date").alias("redo_from")))
+    (first_day,) = starts.agg(F.min("redo_from")).first()
     is_settled = F.col("stock_date") < F.col("redo_from")
-
+    logged = _standing_events(large_lookup(store.read(ALERT_LOG.table), starts, PAIR))
     last_settled = (
-        store.read(ALERT_LOG)
-        .join(starts, list(PAIR))
-        .where(is_settled)
+        logged.where(is_settled)
         .groupBy(*PAIR)
         .agg(
             F.max("stock_date").alias("stock_date"),
             F.max_by(F.col("event") == "raised", "stock_date").alias("reorder_flag"),
         )
     )
-    reopened = (
-        counting_reports(store.read(REPORTED_FLAGS, redone), *FLAG_COLUMNS)
-        .join(starts, list(PAIR))
-        .where(~is_settled)
-    )
+    flags = store.read(REPORTED_FLAGS).where(F.col("stock_date") >= first_day)
+    reopened = counting_reports(large_lookup(flags, starts, PAIR).where(~is_settled), *FLAG_COLUMNS)
     replayed = alert_events(reopened.unionByName(last_settled, allowMissingColumns=True))
-    fresh = replayed.join(starts, list(PAIR)).where(~is_settled)
-    kept = (
-        store.read(ALERT_LOG, redone)
-        .join(starts, list(PAIR), "left")
-        .where(F.isnull("redo_from") | is_settled)
+
+    def entries(events: DataFrame, name: str) -> DataFrame:
+        entry = F.struct("event", "closing_stock", "days_open")
+        return events.where(~is_settled).select(*PAIR_DAY, entry.alias(name))
+
+    changes = (
+        entries(replayed.join(starts, list(PAIR)), "new")
+        .join(entries(logged, "old"), list(PAIR_DAY), "full")
+        .where(~F.col("new").eqNullSafe(F.col("old")))
     )
-    store.replace_periods(ALERT_LOG, kept.unionByName(fresh).drop("redo_from"), redone)
+    store.append(ALERT_LOG.table, changes.select(*PAIR_DAY, "new.*", revision))
 
 
 def stream_low_stock_alerts(
@@ -85,4 +91,5 @@ def stream_low_stock_alerts(
     """
     reports = read_stream(spark, source, "daily_inventory")
     stream = reports.select("report_id", *PAIR_DAY, *FLAG_COLUMNS)
-    return run_stream("low_stock_alerts", stream, output, update_alert_log).read(ALERT_LOG)
+    store = run_stream("low_stock_alerts", stream, output, rereading(update_alert_log))
+    return ALERT_LOG.read(store).drop("revision")

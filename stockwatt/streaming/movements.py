@@ -4,32 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt import policy
-from stockwatt.functions.energy import kwh
-from stockwatt.operators.history import record_movements
+from stockwatt.functions.energy import kwh, total_kwh
+from stockwatt.operators.history import record_events
 from stockwatt.operators.movements import daily_flows, usable_movements
 from stockwatt.operators.totals import summed, with_product
+from stockwatt.sources.journal import Journal
 from stockwatt.sources.schemas import FLOW_COLUMNS, PAIR
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_stream
-from stockwatt.streaming.runner import run_stream
+from stockwatt.streaming.runner import rereading, run_stream
 
-DAILY_FLOWS = Table("daily_flows", "flow_date", "month")
+
+def _add_flows(rows: DataFrame) -> DataFrame:
+    return summed(rows, [*PAIR, "flow_date"], [*FLOW_COLUMNS, "movement_count"])
+
+
+def _add_demand(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("warehouse_id", "period_end").agg(
+        F.sum("shipment_count").alias("shipment_count"), total_kwh("shipped_kwh")
+    )
+
+
+DAILY_FLOWS = Journal(Table("daily_flows", "flow_date", "month"), _add_flows)
 COUNTED_MOVEMENTS = Table("counted_movements", "flow_date", "month")
-TRAILING_DEMAND = Table("trailing_demand", "period_end", "month")
+TRAILING_DEMAND = Journal(Table("trailing_demand", "period_end", "month"), _add_demand)
 COUNTED_SHIPMENTS = Table("counted_shipment_events", "flow_date", "month")
 
 
 def stream_daily_flows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep each pair's received, produced and shipped units per day current, and return them."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return summed(rows, [*PAIR, "flow_date"], [*FLOW_COLUMNS, "movement_count"])
-
     def advance(store: Store, movements: DataFrame) -> None:
-        new = record_movements(store, COUNTED_MOVEMENTS, usable_movements(movements))
-        store.merge(DAILY_FLOWS, daily_flows(new), add_up)
+        new = record_events(store, COUNTED_MOVEMENTS, usable_movements(movements))
+        DAILY_FLOWS.upsert(store, daily_flows(new))
 
-    return run_stream("daily_flows", _events(spark, source), output, advance).read(DAILY_FLOWS)
+    store = run_stream("daily_flows", _events(spark, source), output, rereading(advance))
+    return DAILY_FLOWS.read(store)
 
 
 def stream_trailing_demand(
@@ -43,7 +53,7 @@ def stream_trailing_demand(
     figures = ["shipment_count", "shipped_kwh"]
 
     def advance(store: Store, movements: DataFrame) -> None:
-        new = record_movements(store, COUNTED_SHIPMENTS, usable_movements(movements, ["shipped"]))
+        new = record_events(store, COUNTED_SHIPMENTS, usable_movements(movements, ["shipped"]))
         period_ends = F.sequence("flow_date", F.date_add("flow_date", policy.SAFETY_COVER_DAYS - 1))
         changes = (
             with_product(new, source, "capacity_kwh")
@@ -52,11 +62,10 @@ def stream_trailing_demand(
             .agg(F.count("*").alias("shipment_count"), F.sum(kwh("units")).alias("shipped_kwh"))
             .select("warehouse_id", F.explode(period_ends).alias("period_end"), *figures)
         )
-        keys = ["warehouse_id", "period_end"]
-        store.merge(TRAILING_DEMAND, changes, lambda rows: summed(rows, keys, figures))
+        TRAILING_DEMAND.upsert(store, changes)
 
-    store = run_stream("trailing_demand", _events(spark, source), output, advance)
-    periods = store.read(TRAILING_DEMAND)
+    store = run_stream("trailing_demand", _events(spark, source), output, rereading(advance))
+    periods = TRAILING_DEMAND.read(store)
     return periods.withColumn("shipped_kwh", F.col("shipped_kwh").cast("double"))
 
 

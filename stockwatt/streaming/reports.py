@@ -3,23 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwatt.functions.arithmetic import percent, total
-from stockwatt.functions.energy import gwh, gwh_to_kwh, kwh, usd
+from stockwatt.functions.arithmetic import percent
+from stockwatt.functions.energy import gwh, gwh_to_kwh, kwh, total_kwh, usd
 from stockwatt.functions.periods import quarter_label, quarter_start
 from stockwatt.loading.rules import lacks_value
 from stockwatt.operators.history import record_reports
 from stockwatt.operators.latest import latest_rows
 from stockwatt.operators.quarters import family_targets
 from stockwatt.operators.totals import with_product, with_site_and_product
+from stockwatt.sources.journal import Journal
 from stockwatt.sources.schemas import FAMILY_QUARTER, PAIR, PAIR_DAY
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_stream, read_table
-from stockwatt.streaming.runner import run_stream
+from stockwatt.streaming.runner import rereading, run_stream
+
+
+def _newest_counts(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, PAIR, ("stock_date", "report_id"))
+
+
+def _add_progress(rows: DataFrame) -> DataFrame:
+    """Sum the increments, and hold them against the target as it was last seen."""
+    return (
+        rows.groupBy(*FAMILY_QUARTER)
+        .agg(
+            F.max("through_date").alias("through_date"),
+            total_kwh("shipped_kwh"),
+            F.max_by("total_gwh", "revision").alias("total_gwh"),
+            F.max("revision").alias("revision"),
+        )
+        .withColumn("pct_achieved", percent("shipped_kwh", gwh_to_kwh("total_gwh")))
+    )
+
 
 INGESTED_REPORTS = Table("ingested_reports", "stock_date")
 REFUSED_REPORTS = Table("refused_reports")
-STOCK_BOARD = Table("stock_board")
-TARGET_PROGRESS = Table("target_progress", "quarter_start")
+STOCK_BOARD = Journal(Table("stock_board"), _newest_counts)
+TARGET_PROGRESS = Journal(Table("target_progress", "quarter_start"), _add_progress)
 COUNTED_SHIPMENTS = Table("counted_shipments", "stock_date")
 
 
@@ -68,17 +88,12 @@ def stream_latest_stock(
     """Maintain one row per pair with its most recent stock count, and return that board.
 
     A late report of an older day never displaces a newer day. The stream's state is one row per
-    pair, and each batch passes on only the pairs that reported.
+    pair, and each batch writes only the pairs that reported.
     """
-    recency = ("stock_date", "report_id")
-
-    def upsert(store: Store, changed: DataFrame) -> None:
-        store.merge(STOCK_BOARD, changed, lambda rows: latest_rows(rows, PAIR, recency))
-
     shown = ("report_id", "stock_date", "closing_stock", "reorder_flag", "capacity_utilization_pct")
     counts = read_stream(spark, source, "daily_inventory").where(F.isnotnull("closing_stock"))
-    newest = latest_rows(counts.select(*PAIR, *shown), PAIR, recency)
-    return run_stream("latest_stock", newest, output, upsert).read(STOCK_BOARD)
+    newest = _newest_counts(counts.select(*PAIR, *shown))
+    return STOCK_BOARD.read(run_stream("latest_stock", newest, output, STOCK_BOARD.upsert))
 
 
 def stream_target_progress(
@@ -89,22 +104,6 @@ def stream_target_progress(
     A re-sent report takes back the amount of the one that it supersedes.
     """
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        deployments = read_table(rows.sparkSession, source, "quarterly_deployments")
-        progress = rows.groupBy(*FAMILY_QUARTER).agg(
-            F.max("through_date").alias("through_date"), total("shipped_kwh").alias("shipped_kwh")
-        )
-        return progress.join(family_targets(deployments), list(FAMILY_QUARTER), "left").select(
-            "family_id",
-            quarter_label(),
-            "through_date",
-            gwh("shipped_kwh").alias("shipped_gwh"),
-            F.col("total_gwh").cast("double").alias("target_gwh"),
-            percent("shipped_kwh", gwh_to_kwh("total_gwh")).alias("pct_achieved"),
-            "quarter_start",
-            "shipped_kwh",
-        )
-
     def advance(store: Store, reports: DataFrame) -> None:
         by_product = (
             record_reports(store, COUNTED_SHIPMENTS, reports, ["units_shipped"])
@@ -117,11 +116,22 @@ def stream_target_progress(
         changes = (
             with_product(by_product, source, "family_id", "capacity_kwh")
             .dropna(subset="family_id")
-            .select(*FAMILY_QUARTER, "through_date", kwh("units").alias("shipped_kwh"))
+            .withColumn("shipped_kwh", kwh("units"))
+            .groupBy(*FAMILY_QUARTER)
+            .agg(F.max("through_date").alias("through_date"), total_kwh("shipped_kwh"))
+            .withColumn("revision", F.lit(store.version))
         )
-        store.merge(TARGET_PROGRESS, changes, add_up)
+        targets = family_targets(read_table(store.spark, source, "quarterly_deployments"))
+        TARGET_PROGRESS.upsert(store, changes.join(targets, list(FAMILY_QUARTER), "left"))
 
     reports = read_stream(spark, source, "daily_inventory")
     stream = reports.select("report_id", *PAIR_DAY, "units_shipped")
-    progress = run_stream("target_progress", stream, output, advance).read(TARGET_PROGRESS)
-    return progress.drop("quarter_start", "shipped_kwh")
+    store = run_stream("target_progress", stream, output, rereading(advance))
+    return TARGET_PROGRESS.read(store).select(
+        "family_id",
+        quarter_label(),
+        "through_date",
+        gwh("shipped_kwh").alias("shipped_gwh"),
+        F.col("total_gwh").cast("double").alias("target_gwh"),
+        "pct_achieved",
+    )

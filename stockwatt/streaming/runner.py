@@ -36,6 +36,22 @@ def run_stream(name: str, stream: DataFrame, output: str | None, handle: BatchHa
     return Store(spark, root)
 
 
+def rereading(handle: BatchHandler) -> BatchHandler:
+    """Cache each batch for a handler that reads it several times.
+
+    The cache also measures the batch, so that joins know when they may broadcast its keys.
+    """
+
+    def cached(store: Store, batch: DataFrame) -> None:
+        try:
+            batch.persist().count()
+            handle(store, batch)
+        finally:
+            batch.unpersist()
+
+    return cached
+
+
 def apply_once(name: str, root: str, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
     """Commit a batch's writes together with its number, and skip it if Spark delivers it again."""
     store = Store(batch.sparkSession, root)

@@ -2,14 +2,17 @@
 
 from datetime import date
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stockwatt.session import SHARED_FOLDER_SETTING, shared_folder
+from stockwatt.sources.journal import Journal
 from stockwatt.sources.store import Store, Table
-from tests.support import files_in, instant, rows_of
+from tests.support import files_in, instant, rows_of, rows_written
 
 PLAIN = Table("plain")
 DATED = Table("dated", "day")
@@ -59,14 +62,46 @@ def test_replacing_deletes_nothing_and_names_what_is_unused(spark, tmp_path, day
     assert store.unused_locations() == first_locations
 
 
-def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path, days):
+def test_a_journal_appends_changes_and_compacts_only_their_periods(spark, tmp_path, days):
+    journal = Journal(DATED, lambda rows: rows.groupBy("day").agg(F.max("units").alias("units")))
+    store, current = Store(spark, tmp_path), [(WINTER, 1), (SPRING, 5), (SUMMER, 7)]
+    journal.upsert(store, days((WINTER, 1), (SPRING, 2)))
+    journal.upsert(store, days((SPRING, 5), (SPRING, 4), (SUMMER, 7)))
+    assert (rows_of(journal.read(store)), rows_written(tmp_path)) == (current, 4)
+    journal.compact(store)
+    assert (rows_of(store.read(DATED)), rows_written(tmp_path)) == (current, 5)
+
+
+def test_no_live_quarantine_is_listed_as_unused(spark, tmp_path, days):
+    def live_but_listed():
+        live = store.locations(DATED) + store.locations(PLAIN)
+        return [place for place in live if place.startswith(tuple(store.unused_locations()))]
+
     store = Store(spark, tmp_path)
-    store.replace(DATED, days((WINTER, 1), (SPRING, 2)))
-    winter = store.locations(DATED, ["2025-01-01"])
-    changes = days((SPRING, 5), (SUMMER, 7))
-    store.merge(DATED, changes, lambda rows: rows.groupBy("day").agg(F.max("units").alias("units")))
-    assert rows_of(store.read(DATED)) == [(WINTER, 1), (SPRING, 5), (SUMMER, 7)]
-    assert store.locations(DATED, ["2025-01-01"]) == winter
+    for batch in (days((WINTER, 1), (WINTER, -1)), days((SPRING, -2))):
+        checked = batch.withColumn("reason", F.when(F.col("units") < 0, "negative"))
+        store.load(DATED, PLAIN, checked, append=True)
+    assert live_but_listed() == []
+    store.publish(DATED, store.read(DATED))
+    assert live_but_listed() == []
+    store.publish(PLAIN, store.read(PLAIN))
+    assert (live_but_listed(), len(store.unused_locations())) == ([], 2)
+
+
+def test_a_period_is_one_sorted_file_and_a_day_opens_no_other(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    scattered = spark.range(400).select(
+        F.date_add(F.lit(WINTER), F.col("id").cast("int")).alias("day")
+    )
+    store.append(DATED, scattered.repartition(8))
+    (summer,) = Path(*store.locations(DATED, [str(SUMMER)])).glob("*.parquet")
+    assert pq.read_table(summer)["day"].to_pandas().is_monotonic_increasing
+    store.append(DATED, scattered)
+    for file in tmp_path.rglob("*.parquet"):
+        if str(SUMMER) not in str(file):
+            file.write_text("Corrupted on purpose: reading this file fails.")
+    store.create_views()
+    assert spark.sql(f"SELECT * FROM dated WHERE day = '{SUMMER}'").count() == 2
 
 
 def test_a_load_parts_accepted_from_refused_rows(spark, tmp_path, days):
