@@ -101,11 +101,6 @@ def utc_midnight(day: date) -> Column:
     return F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
 
 
-def in_quarter(day: Column | str, start: date) -> Column:
-    """Test for the quarter that begins on ``start``, in a form that Parquet scans can skip by."""
-    return (as_column(day) >= F.lit(start)) & (as_column(day) < F.add_months(F.lit(start), 3))
-
-
 def parse_quarter(label: str) -> date:
     """Return the first day of the quarter that a label like ``Q3 2025`` names."""
     name, _, year = label.partition(" ")

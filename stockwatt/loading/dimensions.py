@@ -1,14 +1,11 @@
 """The two derived dimensions of the star schema: dates and quarterly targets."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt import policy
 from stockwatt.functions import periods
 from stockwatt.functions.arithmetic import quotient
-from stockwatt.operators.history import split_by_arrival
 from stockwatt.operators.quarters import company_targets
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_table
@@ -75,32 +72,20 @@ def build_quarterly_targets(
     return Store(spark, output).publish(DIM_TARGETS, targets)
 
 
-def append_dates(store: Store, reports: DataFrame, batch: int) -> None:
-    """Add the dates of a batch of reports that the stored calendar lacks; stored rows stay."""
-    dates = calendar_of(reports).withColumn("added_in_batch", F.lit(batch))
-    stored = store.read_or_empty(GROWING_CALENDAR, dates.schema)
-    store.append(GROWING_CALENDAR, dates.join(stored, "date_key", "left_anti"))
-    store.commit()
-
-
 def append_calendar_dates(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    cutoff: date = date(2026, 1, 1),
-    deliveries: int = 2,
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Start a calendar from the reports that arrived before ``cutoff``, and extend it by the rest.
+    """Add the dates of a batch of reports that the stored calendar lacks, and return the calendar.
 
-    Late reports make the two batches overlap, and the second is taken in ``deliveries`` times, as
-    from a sender that retries. Neither stores a date twice. Returns the stored dates.
+    Stored rows never change. Each run is a batch, and ``added_in_batch`` counts them from 1.
     """
-    first, second = split_by_arrival(read_table(spark, source, "daily_inventory"), cutoff)
     store = Store(spark, output)
-    append_dates(store, first, batch=1)
-    for _ in range(deliveries):
-        append_dates(store, second, batch=2)
+    batch = store.progress.get("calendar_batches", 0) + 1
+    reports = read_table(spark, source, "daily_inventory")
+    dates = calendar_of(reports).withColumn("added_in_batch", F.lit(batch))
+    stored = store.read_or_empty(GROWING_CALENDAR, dates.schema)
+    store.append(GROWING_CALENDAR, dates.join(stored, "date_key", "left_anti"))
+    store.commit(calendar_batches=batch)
     return store.read(GROWING_CALENDAR).select(
         "date_key", "full_date", "quarter_label", "is_weekend", "added_in_batch"
     )

@@ -1,26 +1,19 @@
 """Maintenance of a stored fact one calendar quarter at a time."""
 
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt import policy
 from stockwatt.functions.arithmetic import or_zero
-from stockwatt.functions.periods import (
-    date_key,
-    in_quarter,
-    parse_quarter,
-    quarter_label,
-    quarter_start,
-)
+from stockwatt.functions.periods import date_key, parse_quarter, quarter_label, quarter_start
 from stockwatt.operators.latest import counting_reports
 from stockwatt.operators.quarters import quarter_cover, with_quarter_demand
-from stockwatt.operators.totals import report_totals, with_site_and_product
-from stockwatt.session import results_in_order
+from stockwatt.operators.totals import report_totals, with_product, with_site
 from stockwatt.sources.schemas import INPUT_SCHEMAS, PAIR, PAIR_DAY, READINGS
-from stockwatt.sources.store import Draft, Store, Table
+from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, read_table, snapshot
 
 LOADED_REPORTS = Table("loaded_reports", "stock_date")
@@ -30,49 +23,36 @@ STORED_REPORTS = Table("stored_reports", "stock_date")
 def load_quarters(store: Store, source: Source, *, stop_in: date | None = None) -> list[date]:
     """Load the quarters that ``store`` has not committed, and return their first days.
 
-    Several quarters are written at a time, but each is committed on its own, oldest first.
-    ``stop_in`` rehearses a failure: the first quarter from that day on is written, and then the
-    load ends without committing it.
+    They are written in one pass, but each is committed on its own, oldest first. With ``stop_in``,
+    the load ends before it commits the quarters from that day on.
     """
     inputs = snapshot(store.spark, source, ["daily_inventory", "warehouses", "products"])
     reports = inputs["daily_inventory"]
     committed = store.progress.get("loaded_quarters", [])
     starts = reports.select(quarter_start("stock_date")).distinct().collect()
     pending = sorted(start for (start,) in starts if start.isoformat() not in committed)
+    if not pending:
+        return []
+    unloaded = (F.col("stock_date") >= pending[0]) & LOADED_REPORTS.period().isin(pending)
+    complete = reports.where(unloaded).dropna()
+    loadable = with_product(with_site(complete, inputs), inputs).select(*reports.columns)
+    draft = store.draft(LOADED_REPORTS, loadable)
     due = [start for start in pending if stop_in is None or start < stop_in]
-
-    def write(start: date) -> Draft:
-        complete = reports.where(in_quarter("stock_date", start)).dropna()
-        loadable = with_site_and_product(complete, inputs).select(*reports.columns)
-        return store.draft(LOADED_REPORTS, loadable)
-
-    begun = pending[: len(due) + 1]
-    drafts = results_in_order(store.spark, [partial(write, start) for start in begun])
-    for draft, start in zip(drafts, begun):
-        if start in due:
-            committed = [*committed, start.isoformat()]
-            store.adopt(draft)
-            store.commit(loaded_quarters=committed)
+    for period in map(date.isoformat, due):
+        committed = [*committed, period]
+        folders = {period: draft.folders[period]} if period in draft.folders else {}
+        store.adopt(replace(draft, folders=folders))
+        store.commit(loaded_quarters=committed)
     return due
 
 
-def resume_fact_load(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    stop_in: date | None = date(2025, 1, 1),
-) -> DataFrame:
+def resume_fact_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the complete reports of known sites and products, surviving a stop in mid-load.
 
-    A restart skips the committed quarters and redoes the unfinished one, which no reader ever saw.
-    To prove that, the job first rehearses a stop at ``stop_in``; pass ``None`` for a plain load.
-    Returns the committed fact.
+    A restart skips the committed quarters and redoes the others, which no reader ever saw. Returns
+    the committed fact.
     """
     store = Store(spark, output)
-    if stop_in:
-        load_quarters(store, source, stop_in=stop_in)
-        store = Store(spark, store.root)
     load_quarters(store, source)
     return store.read_or_empty(LOADED_REPORTS, INPUT_SCHEMAS["daily_inventory"]).select(
         F.col("report_id").alias("id"), date_key("stock_date"), "quarter_label", *PAIR, *READINGS

@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from stockwatt.functions.periods import date_key
 from stockwatt.loading.exports import csv_table, export_csv
+from stockwatt.loading.rules import check_master_list
 from stockwatt.loading.star_schema import (
     ACCEPTED,
     FACT,
-    REJECTED,
+    load_checked,
     stored_rows,
     write_derived_dimensions,
 )
+from stockwatt.operators.joins import union_all
 from stockwatt.operators.totals import with_site
 from stockwatt.operators.verification import require_equal_totals
 from stockwatt.plans.daily_fact import PLAN_SUMMARY, PLANNED_DAYS, write_planned_days
-from stockwatt.sources.csv_layouts import as_reports
-from stockwatt.sources.schemas import MASTER_LISTS
-from stockwatt.sources.store import Store
+from stockwatt.sources.csv_layouts import DAILY, with_arrival
+from stockwatt.sources.schemas import BUSINESS_KEYS, FLOW_COLUMNS, MASTER_LISTS
+from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, snapshot
 
 SITE_QUARTER = ("quarter_label", "warehouse_id")
+LIST_VIOLATIONS = Table("dimension_violations")
 
 
 def rebuild_from_totals_end_to_end(
@@ -31,6 +34,7 @@ def rebuild_from_totals_end_to_end(
     """Publish the master lists, build the daily fact from them, load it and verify it.
 
     Run again with the same ``output`` after a failure, it goes on with the first unfinished stage.
+    The load is verified before its commit, so a fact that fails is never seen and is loaded anew.
     Returns the rows and flows per quarter and site, read back from the loaded fact.
     """
     store = Store(spark, output)
@@ -43,7 +47,7 @@ def rebuild_from_totals_end_to_end(
     )
 
 
-def run_stages(store: Store, source: Source, *, through: str = "verify") -> list[str]:
+def run_stages(store: Store, source: Source, *, through: str = "load") -> list[str]:
     """Run the unfinished stages up to ``through`` and return their names.
 
     Each stage commits its tables together with the note that it is done. After a complete run, the
@@ -72,26 +76,38 @@ def _build(store: Store, source: Source) -> None:
 
 
 def _load(store: Store, _: Source) -> None:
-    """Load the files as they are; a planned day is only refused if its site is not on the list."""
+    """Load the files and verify the tables; a day is only refused if its site is not listed."""
     lists = _published_lists(store)
-    days = as_reports(store.read(PLANNED_DAYS))
+    _load_lists(store, lists)
+    report_id = F.monotonically_increasing_id().alias("report_id")
+    days = with_arrival(store.read(PLANNED_DAYS).select(report_id, "*"))
     linked = with_site(days, lists, F.lit(True).alias("is_known"), how="left")
-    reason = F.when(F.isnull("is_known"), "unknown_warehouse")
-    checked = linked.select(*days.columns, date_key("stock_date"), reason.alias("reason"))
-    store.replace_all({ACCEPTED[name]: rows for name, rows in lists.items()})
-    store.load(FACT, REJECTED["daily_inventory"], checked)
-    write_derived_dimensions(store)
-
-
-def _verify(store: Store, _: Source) -> None:
-    stored = stored_rows(store, "daily_inventory").withColumn("fact_rows", F.lit(1))
-    built = store.read(PLAN_SUMMARY)
-    require_equal_totals(stored, built, SITE_QUARTER, ["fact_rows", "units_shipped"])
+    reason = F.when(F.isnull("is_known"), "unknown_warehouse").alias("reason")
+    load_checked(store, DAILY, linked.select(*days.columns, date_key("stock_date"), reason))
+    stored = stored_rows(store, DAILY).withColumn("fact_rows", F.lit(1))
+    require_equal_totals(
+        stored, store.read(PLAN_SUMMARY), SITE_QUARTER, ["fact_rows", *FLOW_COLUMNS]
+    )
+    write_derived_dimensions(store, stored)
+
+
+def _load_lists(store: Store, lists: dict[str, DataFrame]) -> None:
+    """Quarantine faulty totals; report faulty sites and products, which planned days refer to."""
+    checked = {name: check_master_list(name, rows) for name, rows in lists.items()}
+    load_checked(store, "quarterly_deployments", checked.pop("quarterly_deployments"))
+    violations = union_all(
+        rows.dropna(subset="reason").select(
+            F.lit(ACCEPTED[name].name).alias("table_name"),
+            F.concat(*BUSINESS_KEYS[name]).alias("record_key"),
+            "reason",
+        )
+        for name, rows in checked.items()
+    )
+    store.replace_all({LIST_VIOLATIONS: violations, **{ACCEPTED[n]: lists[n] for n in checked}})
 
 
 STAGES: dict[str, Callable[[Store, Source], None]] = {
     "publish": _publish,
     "build": _build,
     "load": _load,
-    "verify": _verify,
 }

@@ -26,11 +26,14 @@ def lacks_value(name: str, rows: DataFrame) -> Column:
     return reduce(or_, (F.isnull(column) for column in rows.columns if column not in optional))
 
 
-def check_master_list(name: str, rows: DataFrame) -> DataFrame:
+def check_master_list(name: str, rows: DataFrame, *, unique: bool = True) -> DataFrame:
     """Check the list of sites, products or quarterly totals.
 
-    All rows that share a key are refused, because nothing tells which of them is right.
+    Where keys are to be ``unique``, all rows that share one are refused, because nothing tells
+    which of them is right.
     """
+    if not unique:
+        return rows.withColumn("reason", _own_fault(name, rows))
     key = BUSINESS_KEYS[name]
     repeats = repeated_keys(rows, key).select(*key, F.lit("repeated_key").alias("reason"))
     reason = F.coalesce(_own_fault(name, rows), "reason")
@@ -38,7 +41,10 @@ def check_master_list(name: str, rows: DataFrame) -> DataFrame:
 
 
 def check_reports(reports: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
-    """Check daily reports one by one against the results of ``check_master_list``."""
+    """Check daily reports one by one against the results of ``check_master_list``.
+
+    Reports that come with a ``reason``, from the parsing of their lines, keep it.
+    """
     totals = lists["quarterly_deployments"].where(F.isnull("reason"))
     # There are four labels to a year, so they are a constant rather than one more join.
     labels = overall(company_targets(totals), F.collect_list("quarter_label"))
@@ -47,16 +53,19 @@ def check_reports(reports: DataFrame, lists: Mapping[str, DataFrame]) -> DataFra
         "warehouse_id": lists["warehouses"].groupBy("warehouse_id").agg(accepted.alias("site_ok")),
         "product_id": lists["products"].groupBy("product_id").agg(accepted.alias("product_ok")),
     }
-    reason = (
-        F.when(_is_malformed(reports), "malformed")
-        .when(lacks_value("daily_inventory", reports), "null_value")
-        .when(~F.array_contains(labels, F.col("quarter_label")), "unknown_quarter")
+    own_fault = F.when(_is_malformed(reports), "malformed").when(
+        lacks_value("daily_inventory", reports), "null_value"
+    )
+    broken_reference = (
+        F.when(~F.array_contains(labels, F.col("quarter_label")), "unknown_quarter")
         .when(F.isnull("site_ok"), "unknown_warehouse")
         .when(F.isnull("product_ok"), "unknown_product")
         .when(~F.col("site_ok"), "rejected_warehouse")
         .when(~F.col("product_ok"), "rejected_product")
     )
-    return lookup_all(reports, verdicts, "left").select(*reports.columns, reason.alias("reason"))
+    reason = F.coalesce("reason" if "reason" in reports.columns else own_fault, broken_reference)
+    columns = reports.drop("reason").columns
+    return lookup_all(reports, verdicts, "left").select(*columns, reason.alias("reason"))
 
 
 def _is_malformed(rows: DataFrame) -> Column:

@@ -1,6 +1,6 @@
 """The star schema: four dimensions around the daily inventory fact."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from stockwatt.loading.rules import check_master_list, check_reports
 from stockwatt.operators.joins import union_all
 from stockwatt.operators.latest import overall
 from stockwatt.operators.verification import repeated_keys, require_equal_totals, require_none
-from stockwatt.session import on_all_cores, run_together
-from stockwatt.sources.csv_files import MALFORMED_RECORD, read_delivery
+from stockwatt.session import on_all_cores, run_together, spool
+from stockwatt.sources.csv_files import MALFORMED_RECORD
+from stockwatt.sources.csv_layouts import DAILY, read_delivered_table
 from stockwatt.sources.schemas import INPUT_SCHEMAS, MASTER_LISTS, STAR_INPUTS
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, SourceError, snapshot
@@ -47,37 +48,48 @@ def load_star_schema(spark: SparkSession, source: Source, output: str | None = N
     store = Store(spark, output)
     tables = snapshot(spark, source, STAR_INPUTS)
     export_csv(store, {**tables, "daily_inventory": on_all_cores(tables["daily_inventory"])})
-    files = {name: store.locations(csv_table(name)) for name in STAR_INPUTS}
-    return _load_files(store, files)
+    inputs = {name: store.read(csv_table(name)) for name in STAR_INPUTS}
+    return _load_and_verify(store, inputs, expected=tables[DAILY])
 
 
-def load_csv_delivery(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the star schema from a folder that holds ``<table>.csv`` for each of its four inputs."""
+def load_csv_delivery(
+    spark: SparkSession, source: str, output: str | None = None, *, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """Load the star schema from a folder that holds ``<table>.csv`` for each of its four inputs.
+
+    Columns go by their headers. Daily files are read line by line, so that many tasks can share a
+    large one, unless their fields may hold ``quoted_line_breaks``.
+    """
     if isinstance(source, Mapping):
         raise SourceError("A delivery is a folder of CSV files, not a set of tables.")
-    files = {name: [f"{source}/{name}.csv"] for name in STAR_INPUTS}
-    return _load_files(Store(spark, output), files)
+    inputs = {
+        name: read_delivered_table(
+            spark,
+            name,
+            INPUT_SCHEMAS[name],
+            f"{source}/{name}.csv",
+            quoted_line_breaks=quoted_line_breaks or name != DAILY,
+        )
+        for name in STAR_INPUTS
+    }
+    parsed = spool(inputs[DAILY])
+    return _load_and_verify(Store(spark, output), {**inputs, DAILY: parsed}, expected=parsed)
 
 
-def write_star(store: Store, inputs: Mapping[str, DataFrame]) -> None:
-    """Write the accepted rows to the star schema and the others, with a reason, to quarantine."""
+def load_checked(store: Store, name: str, checked: DataFrame) -> None:
+    """Write an input's accepted rows to the star schema, and those with a reason to quarantine."""
+    store.load(ACCEPTED[name], REJECTED[name], checked, evidence=[MALFORMED_RECORD])
 
-    def load(name: str, checked: DataFrame) -> None:
-        store.load(ACCEPTED[name], REJECTED[name], checked, evidence=[MALFORMED_RECORD])
 
-    def load_list(name: str) -> None:
-        load(name, check_master_list(name, inputs[name]))
-
-    run_together(store.spark, [partial(load_list, name) for name in MASTER_LISTS])
-    lists = {name: stored_rows(store, name) for name in MASTER_LISTS}
-    reports = check_reports(inputs["daily_inventory"], lists)
-    load("daily_inventory", reports.select("*", date_key("stock_date")))
-    write_derived_dimensions(store)
+def write_star(store: Store, inputs: Mapping[str, DataFrame]) -> None:
+    """Check and write the lists, then the reports, then the dimensions that follow from them."""
+    _write_lists_and_fact(store, inputs)
+    write_derived_dimensions(store, stored_rows(store, DAILY))
 
 
-def write_derived_dimensions(store: Store) -> None:
-    """Derive the date and target dimensions from the reports and totals that have been stored."""
-    dates = calendar_of(stored_rows(store, "daily_inventory").dropna(subset="stock_date"))
+def write_derived_dimensions(store: Store, reports: DataFrame) -> None:
+    """Derive the date dimension from ``reports``, and the targets from the stored totals."""
+    dates = calendar_of(reports.dropna(subset="stock_date"))
     store.replace_all({DIM_DATE: dates, DIM_TARGETS: targets_of(store.read(FAMILY_TARGETS))})
 
 
@@ -107,26 +119,37 @@ def quarantine_fact_rows(
     return stored.select("report_id", "stock_date", "warehouse_id", "product_id", "reason")
 
 
-def _load_files(store: Store, files: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Load, verify and only then publish all tables in one commit."""
-    inputs = {name: read_delivery(store.spark, files[name], INPUT_SCHEMAS[name]) for name in files}
-    write_star(store, inputs)
-    _verify_fact(store, inputs["daily_inventory"])
-    store.commit()
-    return _load_counts(store)
+def _write_lists_and_fact(store: Store, inputs: Mapping[str, DataFrame]) -> None:
+    def load_list(name: str) -> None:
+        load_checked(store, name, check_master_list(name, inputs[name]))
+
+    run_together(store.spark, [partial(load_list, name) for name in MASTER_LISTS])
+    lists = {name: stored_rows(store, name) for name in MASTER_LISTS}
+    reports = check_reports(inputs[DAILY], lists)
+    load_checked(store, DAILY, reports.select("*", date_key("stock_date")))
 
 
-def _verify_fact(store: Store, delivered: DataFrame) -> None:
-    """Check that ids are unique, and that each quarter and site kept all its rows and units."""
-    stored = stored_rows(store, "daily_inventory").withColumn("reports", F.lit(1))
-    expected = delivered.withColumn("reports", F.lit(1))
+def _load_and_verify(
+    store: Store, inputs: Mapping[str, DataFrame], expected: DataFrame
+) -> DataFrame:
+    """Publish all tables in one commit, once the written fact is found to hold up.
+
+    Its ids have to be unique, and each quarter and site has to have the rows and units of the
+    ``expected`` reports. These checks and the calendar each read other columns, side by side.
+    """
+    _write_lists_and_fact(store, inputs)
+    stored = stored_rows(store, DAILY)
+    sides = (rows.withColumn("reports", F.lit(1)) for rows in (stored, expected))
     keys, totals = ["quarter_label", "warehouse_id"], ["reports", "units_shipped"]
     repeats = repeated_keys(store.read(FACT), ["report_id"])
-    checks = (
-        partial(require_equal_totals, stored, expected, keys, totals),
+    steps = (
+        partial(require_equal_totals, *sides, keys, totals),
         partial(require_none, repeats, "Fact rows share an id"),
+        partial(write_derived_dimensions, store, stored),
     )
-    run_together(store.spark, checks)
+    run_together(store.spark, steps)
+    store.commit()
+    return _load_counts(store)
 
 
 def _load_counts(store: Store) -> DataFrame:

@@ -138,12 +138,12 @@ def _fact_rows(days: DataFrame, in_order: WindowSpec, day: Column) -> DataFrame:
 
 
 def _summarize(store: Store, written: DataFrame) -> None:
-    """Store the build's extent and shipments per quarter and site, and log its overall extent."""
+    """Store the build's extent and flows per quarter and site, and log its overall extent."""
     extent = (
         F.sum("fact_rows").alias("fact_rows"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.sum("units_shipped").alias("units_shipped"),
+        *(F.sum(flow).alias(flow) for flow in FLOW_COLUMNS),
     )
     by_site = written.groupBy("quarter_label", "warehouse_id").agg(*extent)
     summary = store.replace(PLAN_SUMMARY, by_site)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from operator import call
 from typing import Any
@@ -86,13 +86,8 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, *rows.columns)
 
 
-def results_in_order(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> Iterator[Any]:
-    """Run independent Spark actions side by side, and yield each result when its turn has come."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-        yield from pool.map(call, inheriting)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle."""
-    return list(results_in_order(spark, actions))
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        return list(pool.map(call, inheriting))

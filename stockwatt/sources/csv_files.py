@@ -41,10 +41,13 @@ def read_csv(
     return spark.read.csv(list(paths), schema, **{**defaults, **options})
 
 
-def read_delivery(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, paths: Sequence[str], schema: str, *, quoted_line_breaks: bool = True
+) -> DataFrame:
     """Read CSV files from another party, keeping the text of each record that does not fit.
 
-    A header that does not name the declared columns in their order fails the read.
+    ``schema`` is in the order of the files' header. Without ``quoted_line_breaks``, many tasks can
+    share one file.
     """
     return read_csv(
         spark,
@@ -52,5 +55,5 @@ def read_delivery(spark: SparkSession, paths: Sequence[str], schema: str) -> Dat
         f"{schema}, {MALFORMED_RECORD} string",
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=MALFORMED_RECORD,
-        enforceSchema="false",
+        multiLine=str(quoted_line_breaks),
     )

@@ -1,16 +1,33 @@
-"""Folders of CSV files as the ``source`` of any batch job."""
+"""Folders of CSV files as the ``source`` of any batch job.
+
+``<table>.csv`` is a file or a folder of files. Each file's header names the table's columns, in any
+order, and a file with any other header is refused. Daily reports are read line by line, so that
+many tasks can share one large file, unless the caller declares ``quoted_line_breaks``.
+"""
+
+import csv
+import json
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stockwatt.functions.arithmetic import quotient
 from stockwatt.functions.periods import MICROS_PER_DAY
-from stockwatt.sources.csv_files import read_csv
-from stockwatt.sources.folders import Folder
+from stockwatt.operators.joins import union_all
+from stockwatt.sources.csv_files import MALFORMED_RECORD, read_csv, read_delivery
+from stockwatt.sources.folders import DataFile, Folder
 from stockwatt.sources.schemas import INPUT_SCHEMAS, READINGS_SCHEMA
+from stockwatt.sources.tables import SourceError
 
 ONLY_FAMILY = 1
-# Without these files, all days weigh the same and no product has a share of the plan.
-OPTIONAL_FILES = ("day_weights", "plan_shares")
+DAILY = "daily_inventory"
+# A row's id is the rank of its file split, followed by its place in its task.
+SPLIT_BITS, ROW_BITS = 29, 33
 
 # What the files of the compact layout hold, where that differs from the full tables.
 COMPACT_SCHEMAS = {
@@ -20,53 +37,131 @@ COMPACT_SCHEMAS = {
     """,
     "plan_shares": "product_id string, plan_share decimal(5,4)",
     "quarterly_deployments": "quarter_name string, cal_year int, total_gwh decimal(10,2)",
-    "daily_inventory": f"""
+    DAILY: f"""
         stock_date date, quarter_label string, warehouse_id string, product_id string,
         {READINGS_SCHEMA}
     """,
 }
+# The shorter headers that deliveries use for some columns.
+SHORT_HEADERS = {
+    "warehouses": {
+        "warehouse_id": "id",
+        "warehouse_name": "name",
+        "state_name": "state",
+        "primary_product": "Product",
+    },
+    "products": {
+        "product_id": "id",
+        "product_name": "name",
+        "product_type": "type",
+        "capacity_kwh": "capacity_kWh",
+    },
+    "quarterly_deployments": {"quarter_name": "quarter", "cal_year": "year", "total_gwh": "GWh"},
+    DAILY: {"stock_date": "date", "quarter_label": "quarter"},
+}
 
 
-def csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read ``<table>.csv`` for each input table that the folder holds, by column position."""
-    return _read_present(spark, folder, INPUT_SCHEMAS)
+def csv_tables(
+    spark: SparkSession, folder: str, *, quoted_line_breaks: bool = False
+) -> dict[str, DataFrame]:
+    """Read ``<table>.csv`` for each input table that the folder holds."""
+    return _read_present(spark, folder, INPUT_SCHEMAS, quoted_line_breaks)
 
 
-def compact_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def compact_csv_tables(
+    spark: SparkSession, folder: str, *, quoted_line_breaks: bool = False
+) -> dict[str, DataFrame]:
     """Read the shorter files of a company that has one product family and numbers no reports.
 
-    Products and totals carry no family, shares of the plan come from ``plan_shares.csv``, and daily
-    rows have the ten fields of an upload.
+    Products and totals carry no family. Shares of the plan come from ``plan_shares.csv``; without
+    it, a job that needs them fails. Daily rows have the ten fields of an upload. Of two for one
+    day, the later line counts, and files go by name, with numbers in names compared by value.
     """
-    tables = _read_present(spark, folder, {**INPUT_SCHEMAS, **COMPACT_SCHEMAS})
+    tables = _read_present(spark, folder, {**INPUT_SCHEMAS, **COMPACT_SCHEMAS}, quoted_line_breaks)
     family = F.lit(ONLY_FAMILY).cast("bigint").alias("family_id")
-    shares = tables.pop("plan_shares")
+    shares = tables.pop("plan_shares", None)
+
+    def with_shares(products: DataFrame) -> DataFrame:
+        if shares is not None:
+            return products.join(shares, "product_id", "left")
+        missing = F.raise_error(f"The job needs plan_shares.csv in {folder}.")
+        return products.withColumn("plan_share", missing.cast("decimal(5,4)"))
+
     completions = {
-        "products": lambda rows: rows.select("*", family).join(shares, "product_id", "left"),
+        "products": lambda rows: with_shares(rows.select("*", family)),
         "quarterly_deployments": lambda rows: rows.select(family, "*"),
-        "daily_inventory": as_reports,
+        DAILY: with_arrival,
     }
     for name in tables.keys() & completions.keys():
         tables[name] = completions[name](tables[name])
     return tables
 
 
-def as_reports(days: DataFrame) -> DataFrame:
-    """Number daily rows straight from their files, and take each to arrive when its day ends."""
+def with_arrival(days: DataFrame) -> DataFrame:
+    """Take each daily row to have been reported when its day ended."""
     next_midnight = F.timestamp_micros((F.unix_date("stock_date") + 1) * MICROS_PER_DAY)
-    return days.select(
-        F.monotonically_increasing_id().alias("report_id"), "*", next_midnight.alias("reported_at")
+    return days.withColumn("reported_at", next_midnight)
+
+
+def read_delivered_table(
+    spark: SparkSession, name: str, schema: str, location: str, *, quoted_line_breaks: bool = True
+) -> DataFrame:
+    """Read a table's file or folder by its headers, keeping the records that do not fit."""
+    groups = _files_by_schema(name, schema, Folder(spark, str(location)).data_files())
+    rows = union_all(
+        read_delivery(spark, paths, ordered, quoted_line_breaks=quoted_line_breaks)
+        for ordered, paths in groups.items()
     )
+    return rows.select(*StructType.fromDDL(schema).names, MALFORMED_RECORD)
+
+
+def _files_by_schema(name: str, schema: str, files: Sequence[DataFile]) -> dict[str, list[str]]:
+    """Group the paths of a table's files by their ``schema`` in the order of their headers."""
+    fields = StructType.fromDDL(schema)
+    long_names = {short: column for column, short in SHORT_HEADERS.get(name, {}).items()}
+    groups = defaultdict(list)
+    for file in files:
+        header = [text.strip() for text in next(csv.reader([file.first_line]))]
+        columns = [long_names.get(text, text) for text in header]
+        if sorted(columns) != sorted(fields.names):
+            raise SourceError(f"{file.path} has the header {header}, but needs {fields.names}.")
+        groups[StructType([fields[column] for column in columns]).toDDL()].append(file.path)
+    return groups or {schema: []}
 
 
 def _read_present(
-    spark: SparkSession, folder: str, schemas: dict[str, str]
+    spark: SparkSession, folder: str, schemas: Mapping[str, str], quoted_line_breaks: bool
 ) -> dict[str, DataFrame]:
     present = Folder(spark, str(folder)).names()
-    tables = {}
+    # Without day weights, all days weigh the same.
+    tables = {"day_weights": spark.createDataFrame([], schemas["day_weights"])}
     for name, schema in schemas.items():
         if f"{name}.csv" in present:
-            tables[name] = read_csv(spark, [f"{folder}/{name}.csv"], schema)
-        elif name in OPTIONAL_FILES:
-            tables[name] = spark.createDataFrame([], schema)
+            files = Folder(spark, f"{folder}/{name}.csv").data_files()
+            multi_line = str(quoted_line_breaks or name != DAILY)
+            parts = [
+                read_csv(spark, paths, ordered, multiLine=multi_line)
+                for ordered, paths in _files_by_schema(name, schema, files).items()
+            ]
+            columns = StructType.fromDDL(schema).names
+            if name == DAILY and "report_id" not in columns:
+                parts, columns = [_numbered(part, files) for part in parts], ["report_id", *columns]
+            tables[name] = union_all(parts).select(*columns)
     return tables
+
+
+def _numbered(rows: DataFrame, files: Sequence[DataFile]) -> DataFrame:
+    """Add a ``report_id`` that rises with file and line, however Spark packs them into tasks."""
+    in_order = sorted(files, key=lambda file: _natural_order(file.path))
+    # Splits are ranked by where they start, in units far smaller than any split.
+    unit = sum(file.size for file in files) // 2**SPLIT_BITS + 1
+    starts = accumulate((file.size // unit + 1 for file in in_order), initial=0)
+    by_name = json.dumps({file.scan_name: start for file, start in zip(in_order, starts)})
+    file_start = F.from_json(F.lit(by_name), "map<string, bigint>")[F.col("_metadata.file_name")]
+    split = file_start + quotient("_metadata.file_block_start", unit)
+    in_task = F.monotonically_increasing_id() % 2**ROW_BITS
+    return rows.withColumn("report_id", F.shiftleft(split, ROW_BITS) + in_task)
+
+
+def _natural_order(name: str) -> list[str | int]:
+    return [int(part) if odd % 2 else part for odd, part in enumerate(re.split("([0-9]+)", name))]

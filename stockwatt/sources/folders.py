@@ -1,15 +1,29 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
 import uuid
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+HEADER_BYTES = 4096
+
+
+class DataFile(NamedTuple):
+    """A file with content; ``scan_name`` is its name as Spark's file metadata spells it."""
+
+    path: str
+    scan_name: str
+    size: int
+    first_line: str
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._location = self._path(location)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,6 +34,29 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def scan_path(self) -> str:
+        """Spell the location as Spark's file metadata does."""
+        return self._path(self._files.makeQualified(self._location).toString()).toUri().toString()
+
+    def data_files(self) -> list[DataFile]:
+        """Describe the files that Spark would read here; a single file stands for itself."""
+        files = []
+        for entry in self._files.listStatus(self._location):
+            path = entry.getPath()
+            if entry.isFile() and entry.getLen() and not path.getName().startswith((".", "_")):
+                name = path.toUri().getRawPath().rpartition("/")[2]
+                files.append(
+                    DataFile(path.toString(), name, entry.getLen(), self._first_line(path))
+                )
+        return files
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another place below this folder; an occupied one is an error."""
+        origin, target = self._path(self._location, name), self._path(self._location, new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(origin, target):
+            raise FileExistsError(target.toString())
+
     def last_name(self, pattern: str) -> str | None:
         """Return the greatest name that matches a glob pattern, if any does."""
         matches = self._files.globStatus(self._path(self._location, pattern))
@@ -35,12 +72,21 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; an existing one is an error."""
-        draft = self._path(self._location, f".draft-{uuid.uuid4().hex}")
-        target = self._path(self._location, name)
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(self._location, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.rename(draft, name)
+
+    def _first_line(self, path: JavaObject) -> str:
+        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
+        codec = codecs.getCodec(path)
+        stream, line = self._files.open(path), self._hadoop.io.Text()
+        try:
+            content = codec.createInputStream(stream) if codec else stream
+            self._hadoop.util.LineReader(content).readLine(line, HEADER_BYTES, HEADER_BYTES)
+        finally:
+            stream.close()
+        return line.toString().removeprefix("\ufeff")

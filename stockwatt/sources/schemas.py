@@ -47,6 +47,10 @@ INPUT_SCHEMAS = {
         movement_id bigint, warehouse_id string, product_id string, movement_type string,
         units int, order_id bigint, moved_at timestamp, logged_at timestamp, note string
     """,
+    "customer_orders": """
+        order_line_id bigint, order_id bigint, warehouse_id string, product_id string,
+        ordered_units int, promised_date date, ordered_at timestamp
+    """,
     "product_costs": "cost_id bigint, product_id string, valid_from date, usd_per_kwh decimal(8,2)",
     "holidays": "country string, holiday_date date, holiday_name string",
 }

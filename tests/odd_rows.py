@@ -44,6 +44,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "stock_movements": _movements(draw),
         "product_costs": _costs(draw),
         "holidays": _holidays(draw),
+        "customer_orders": _orders(draw),
     }
 
 
@@ -246,3 +247,24 @@ def _holidays(draw):
         for _ in range(50)
     ]
     return draw.with_copies(rows)
+
+
+def _orders(draw):
+    rows = []
+    for number in draw.sample(range(5000), 700):
+        entered = draw.day(date(2025, 7, 1), 200)
+        ordered_at = instant(str(entered)) + timedelta(microseconds=draw.choice([-1, 0]))
+        rows.append(
+            {
+                "order_line_id": number,
+                "order_id": 7 if draw.random() < 0.3 else draw.randrange(-2, 160),
+                "warehouse_id": draw.choice(["W1"] * 40 + SITE_IDS + STRAY_SITES),
+                "product_id": draw.mostly(
+                    draw.choice(["P1", "P1", "P1", *PRODUCT_IDS[:6]]), "P404"
+                ),
+                "ordered_units": draw.mostly(draw.randrange(-1, 7), *INT_LIMITS, share=0.02),
+                "promised_date": draw.mostly(entered + timedelta(days=draw.randrange(-5, 70))),
+                "ordered_at": ordered_at,
+            }
+        )
+    return draw.with_copies(rows)

@@ -10,7 +10,7 @@ from stockwatt.loading import corrections, quarters, rebuild, star_schema, summa
 from stockwatt.operators.verification import VerificationError
 from stockwatt.plans import build_daily_inventory_from_movements, daily_fact
 from stockwatt.sources.store import Store
-from stockwatt.sources.tables import read_table
+from stockwatt.sources.tables import SourceError, read_table
 from tests.odd_rows import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -21,6 +21,7 @@ from tests.support import (
     product,
     report,
     rows_of,
+    rows_written,
     run_sql,
     site,
     supply_run,
@@ -109,9 +110,13 @@ def test_a_load_that_fails_verification_publishes_nothing(spark, delivery):
     assert Store(spark, delivery / "star").table_names() == []
 
 
-def test_a_delivery_with_swapped_columns_is_refused(spark, delivery):
+def test_a_delivery_is_read_by_its_headers_and_an_unknown_one_is_refused(spark, delivery):
     deliver("warehouses", SITES.replace("state_name,country", "country,state_name"), delivery)
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    loading.load_csv_delivery(spark, delivery, delivery / "star")
+    sites = Store(spark, delivery / "star").read(star_schema.DIM_WAREHOUSE)
+    assert sites.first().country == "North"
+    deliver("warehouses", SITES.replace("state_name", "region"), delivery)
+    with pytest.raises(SourceError, match="region"):
         loading.load_csv_delivery(spark, delivery, delivery / "star")
 
 
@@ -137,7 +142,7 @@ def test_a_stopped_load_hides_its_unfinished_quarter_and_resumes(spark, tmp_path
 
     assert quarters.load_quarters(Store(spark, tmp_path), source, stop_in=starts[2]) == starts[:2]
     assert visible_ids() == [0, 1]
-    assert len(Store(spark, tmp_path).unused_locations()) == 1
+    assert rows_written(tmp_path) == 4
 
     assert quarters.load_quarters(Store(spark, tmp_path), source) == starts[2:]
     assert visible_ids() == [0, 1, 2, 3]
@@ -164,6 +169,10 @@ def test_corrections_merge_the_same_in_any_pieces_and_again(spark, odd_folder, t
     corrections.start_fact(store, read_table(spark, odd_folder, "daily_inventory"))
     for piece in (feed[:3], feed[3:150], [], feed[150:], feed[:50]):
         corrections.apply_corrections(store, *frames(spark, inventory_corrections=piece).values())
+        if not piece:
+            corrections.compact_corrections(store)
+    assert_matches_sql(corrections.corrected_fact(store), "merge_inventory_corrections", odd_folder)
+    corrections.compact_corrections(store)
     merged = store.read(corrections.CORRECTED_FACT)
     assert_matches_sql(merged, "merge_inventory_corrections", odd_folder)
 
@@ -183,14 +192,14 @@ def test_only_a_higher_id_supersedes_a_summarized_report(spark, tmp_path):
 
     first = [report(10 + month, f"2025-0{month}-05", units_shipped=5) for month in (1, 2, 7)]
     update(*first, is_refresh=False)
-    summer = store.locations(summary.SUMMARY, ["2025-07-01"])
+    summer = store.locations(summary.SUMMARY.table, ["2025-07-01"])
     update(report(20, "2025-01-05", reorder_flag=True), report(1, "2025-02-05", units_shipped=9))
-    assert [row[2:] for row in rows_of(store.read(summary.SUMMARY))] == [
+    assert [row[2:] for row in rows_of(summary.SUMMARY.read(store))] == [
         (1, 0, 0, 1, True),
         (1, 0, 5, 0, True),
         (1, 0, 5, 0, False),
     ]
-    assert store.locations(summary.SUMMARY, ["2025-07-01"]) == summer
+    assert store.locations(summary.SUMMARY.table, ["2025-07-01"]) == summer
 
 
 def test_a_rebuild_goes_on_with_the_stage_that_failed(spark, small_plan, tmp_path, monkeypatch):
@@ -217,6 +226,36 @@ def test_a_rebuild_goes_on_with_the_stage_that_failed(spark, small_plan, tmp_pat
     assert rebuild.run_stages(finished, small_plan, through="publish") == ["publish"]
 
 
+@pytest.mark.parametrize("flow", ["units_shipped", "units_produced", "units_received"])
+def test_a_rebuild_that_loses_units_shows_no_fact_and_recovers(
+    spark, small_plan, tmp_path, monkeypatch, flow
+):
+    arrive = rebuild.with_arrival
+    with monkeypatch.context() as patch, pytest.raises(VerificationError):
+        patch.setattr(rebuild, "with_arrival", lambda days: arrive(days).replace([11, 12], 0, flow))
+        loading.rebuild_from_totals_end_to_end(spark, small_plan, tmp_path)
+    assert not Store(spark, tmp_path).holds(star_schema.FACT)
+    assert rebuild.run_stages(Store(spark, tmp_path), small_plan) == ["load"]
+    assert Store(spark, tmp_path).read(star_schema.FACT).count() == 90
+
+
+def test_a_rebuild_reports_faulty_list_entries_and_keeps_their_days(spark, small_plan, tmp_path):
+    faulty = frames(
+        spark,
+        warehouses=[site("W1", warehouse_name="x" * 300), site("W404", country=None)],
+        quarterly_deployments=[deployment("Q1 2025", "2"), deployment("FY 2025", "9")],
+    )
+    result = loading.rebuild_from_totals_end_to_end(spark, {**small_plan, **faulty}, tmp_path)
+    store = Store(spark, tmp_path)
+    assert [row.fact_rows for row in result.collect()] == [90, 90]
+    assert rows_of(store.read(rebuild.LIST_VIOLATIONS)) == [
+        ("dim_warehouse", "W1", "too_wide"),
+        ("dim_warehouse", "W404", "null_value"),
+    ]
+    refused_totals = store.read(star_schema.REJECTED["quarterly_deployments"])
+    assert refused_totals.first().reason == "not_a_quarter"
+
+
 def test_a_rebuild_takes_any_year_and_several_runs_of_one_pair(spark, small_plan):
     days = {"Q1 0": 91, "Q4 -2025": 92, "Q4 1582": 92, "Q1 12025": 90}
     odd = frames(

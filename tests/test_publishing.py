@@ -1,12 +1,16 @@
 """Reports and dashboard extracts as their readers find them."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockwatt import dashboard, loading, reports
 from stockwatt.dashboard.refresh import PAGES
-from stockwatt.loading.star_schema import star_tables
+from stockwatt.loading.star_schema import FACT, star_tables
+from stockwatt.sources.fixed_names import publish_by_name
+from stockwatt.sources.folders import Folder
 from stockwatt.sources.store import Store, Table
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, frames, report, rows_of, task_totals, write_tables
 
 
 def test_a_second_run_replaces_the_reports_even_in_another_format(spark, odd_folder, tmp_path):
@@ -46,3 +50,36 @@ def test_one_failed_extract_holds_back_all_pages(spark, empty_folder, tmp_path,
     with pytest.raises(OSError, match="lost the cluster"):
         dashboard.refresh_dashboard(spark, star, tmp_path / "out")
     assert Store(spark, tmp_path / "out").table_names() == []
+
+
+def test_an_outside_reader_finds_only_the_last_publication(spark, odd_folder, tmp_path):
+    found = loading.rehearse_republication(spark, odd_folder, tmp_path)
+    first, second = (found.where(f"publication = {n}").drop("publication") for n in (1, 2))
+    assert_matches_sql(second, "publish_stable_tables", odd_folder)
+    counts = [rows.where("period = 'ALL'").dropna().first() for rows in (first, second)]
+    assert counts[0].row_count < counts[1].row_count == len(pq.read_table(tmp_path / FACT.name))
+
+
+def test_a_published_day_is_read_alone_and_a_failure_leaves_it(spark, tmp_path, monkeypatch):
+    def publish(units):
+        days = [report(1, "2025-01-01"), report(2, "2025-01-02")]
+        rows = frames(spark, daily_inventory=days)["daily_inventory"].withColumn("units", units)
+        publish_by_name(spark, tmp_path, {FACT: rows, Table("other"): rows})
+
+    def fail_on_the_last_table(folder, name, new_name):
+        if name.startswith("_staged") and new_name == "other":
+            raise OSError("lost the cluster")
+        rename(folder, name, new_name)
+
+    publish(F.lit(1))
+    with pytest.raises(Exception, match="broken input"):
+        publish(F.raise_error("broken input").cast("int"))
+    rename = Folder.rename
+    monkeypatch.setattr(Folder, "rename", fail_on_the_last_table)
+    with pytest.raises(OSError, match="lost the cluster"):
+        publish(F.lit(2))
+    with task_totals(spark) as totals:
+        one_day = spark.read.parquet(str(tmp_path / FACT.name)).where("stock_date = '2025-01-02'")
+        assert [row.units for row in one_day.collect()] == [1]
+    assert totals["read"] == 1
+    assert pq.read_table(tmp_path / "other")["units"].to_pylist() == [1, 1]

@@ -29,26 +29,26 @@ QUARTERS = {
 # The names of sites, places and products are made up for the test.
 FILES = {
     "warehouses": [
-        "site,name,state,country,makes,gwh,status,opened",
+        "id,name,state,country,Product,capacity_gwh,status,opened_year",
         "A,Old Works,North,Arland,Block,40,active,2022",
         "B,New Works,East,Borvia,Block,20,active,2025",
         "C,Home Works,South,Arland,Wall,6,active,2019",
         "D,Future Works,West,Arland,Block,50,construction,2026",
     ],
     "products": [
-        "item,name,kind,kwh,tons",
+        "id,name,type,capacity_kWh,unit_weight_tons",
         "BIG,Block,utility,3900,35",
         "SMALL,Wall,residential,13.5,0.1",
     ],
-    "plan_shares": ["item,share", "BIG,0.9", "SMALL,0.1"],
+    "plan_shares": ["product_id,plan_share", "BIG,0.9", "SMALL,0.1"],
     "supply_runs": [
-        "run,site,item,weight,from",
+        "run_id,warehouse_id,product_id,site_weight,from_year",
         "1,A,BIG,67,2022",
         "2,B,BIG,33,2025",
         "3,C,SMALL,1,2019",
     ],
     "quarterly_deployments": [
-        "quarter,year,gwh",
+        "quarter,year,GWh",
         *(f"{label.replace(' ', ',')},{figures[0]}" for label, figures in QUARTERS.items()),
     ],
 }
