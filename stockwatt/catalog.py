@@ -5,9 +5,20 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from stockwatt import dashboard, demand, loading, models, plans, quality, reports, stock, streaming
-
-AREAS = (plans, loading, reports, dashboard, stock, demand, quality, models, streaming)
+from stockwatt import (
+    dashboard,
+    demand,
+    loading,
+    models,
+    orders,
+    plans,
+    quality,
+    reports,
+    stock,
+    streaming,
+)
+
+AREAS = (plans, loading, reports, dashboard, stock, orders, demand, quality, models, streaming)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
