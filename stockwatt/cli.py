@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run one, and see where an output folder keeps its tables."""
+"""Command line: list the jobs, run one, and look after an output folder."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwatt import upkeep
 from stockwatt.catalog import jobs
 from stockwatt.loading.star_schema import star_tables
 from stockwatt.session import build_session
@@ -26,6 +27,7 @@ LAYOUTS = {
     "compact-csv": compact_csv_tables,
     "star": lambda spark, folder: star_tables(Store(spark, folder)),
 }
+PARSERS = {date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
 
 
 class UsageError(Exception):
@@ -64,6 +66,17 @@ def _parser() -> argparse.ArgumentParser:
     locate.set_defaults(command=_locate_tables)
     locate.add_argument("output", help="folder that jobs have published to")
     locate.add_argument("--unused", action="store_true", help="print superseded folders instead")
+
+    compact = commands.add_parser("compact", help="fold appended changes into their tables")
+    compact.set_defaults(command=lambda options: upkeep.compact(_published_store(options)))
+    compact.add_argument("output", help="folder that jobs have published to")
+
+    expose = commands.add_parser("expose", help="copy the published tables to fixed names")
+    expose.set_defaults(
+        command=lambda options: upkeep.expose(_published_store(options), options.to)
+    )
+    expose.add_argument("output", help="folder that jobs have published to")
+    expose.add_argument("to", help="folder in which outside readers find each table by its name")
     return parser
 
 
@@ -103,10 +116,15 @@ def _published(spark: SparkSession, result: DataFrame, name: str, output: str |
     return Store(spark, output).publish(Table(name), result) if output else result
 
 
-def _locate_tables(options: argparse.Namespace) -> None:
-    store = Store(build_session("locate"), options.output)
+def _published_store(options: argparse.Namespace) -> Store:
+    store = Store(build_session("upkeep"), options.output)
     if not store.version:
         raise UsageError(f"nothing has been published to {options.output}")
+    return store
+
+
+def _locate_tables(options: argparse.Namespace) -> None:
+    store = _published_store(options)
     published = (place for name in store.table_names() for place in store.locations(Table(name)))
     for location in store.unused_locations() if options.unused else published:
         print(location)
@@ -126,6 +144,6 @@ def _parameter_value(job: Callable, name: str, text: str) -> Any:
     if NoneType in alternatives and text.lower() == "none":
         return None
     try:
-        return date.fromisoformat(text) if kind is date else kind(text)
-    except (ValueError, ArithmeticError) as error:
+        return PARSERS.get(kind, kind)(text)
+    except (ValueError, ArithmeticError, KeyError) as error:
         raise UsageError(f"{name} takes a value of type {kind.__name__}, not {text!r}") from error

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockwatt.catalog import jobs
@@ -29,8 +30,16 @@ def test_a_report_is_published_and_can_be_located(spark, sample_folder, tmp_path
     assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 3
 
 
+def test_after_two_runs_a_plain_reader_finds_the_current_rows(spark, sample_folder, tmp_path):
+    places = ["--input", sample_folder, "--output", str(tmp_path / "out"), "--show", "0"]
+    for count in (5, 3):
+        main(["run", "top_shipment_days", *places, "--set", f"count={count}"])
+        main(["expose", str(tmp_path / "out"), str(tmp_path / "bi")])
+        assert len(pq.read_table(tmp_path / "bi" / "top_shipment_days")) == count
+
+
 def test_locations_can_come_from_spark_settings(spark, tmp_path):
-    deliver("quarterly_deployments", "family,quarter,year,gwh\n1,Q1,2025,3.9\n", tmp_path)
+    deliver("quarterly_deployments", "family_id,quarter,year,GWh\n1,Q1,2025,3.9\n", tmp_path)
     settings = [f"--conf={INPUT_SETTING}={tmp_path}", f"--conf={OUTPUT_SETTING}={tmp_path}/out"]
     try:
         main(["run", "build_quarterly_targets", "--layout", "csv", *settings])
@@ -49,7 +58,9 @@ def test_locations_can_come_from_spark_settings(spark, tmp_path):
         (["run", "top_shipment_days", "--set", "size=3"], "no parameter 'size'"),
         (["run", "top_shipment_days", "--set", "count"], "expected NAME=VALUE"),
         (["run", "surplus_trend", "--input", "nowhere", "--layout=csv"], "needs daily_inventory"),
-        (["run", "resume_fact_load", "--set", "stop_in=soon"], "of type date"),
+        (["run", "rehearse_stopped_load", "--set", "stop_in=soon"], "of type date"),
+        (["run", "load_csv_delivery", "--set", "quoted_line_breaks=no"], "of type bool"),
+        (["compact", "nowhere"], "nothing has been published"),
         (["run", "stock_age_profile", "--set", "usd_per_kwh=much"], "of type Decimal"),
     ],
 )

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from stockwatt import streaming
+from stockwatt import streaming, upkeep
 from stockwatt.sources.store import Store
 from stockwatt.sources.tables import BATCH_BYTES_SETTING, SourceError, read_stream
 from stockwatt.streaming.runner import TRIGGER_SETTING
@@ -22,6 +22,7 @@ STREAMED_TABLES = {
     "stream_daily_flows": "stock_movements",
     "stream_trailing_demand": "stock_movements",
     "stream_apply_corrections": "inventory_corrections",
+    "stream_order_status": "customer_orders",
 }
 
 
@@ -56,6 +57,8 @@ def test_order_batches_and_failures_do_not_change_the_result(
 
     assert_matches_sql(job(spark, folder, output), name, folder)
     assert list(Store(spark, output).progress.values()) == [2]
+    upkeep.compact(Store(spark, output))
+    assert_matches_sql(job(spark, folder, output), name, folder)
 
 
 def test_late_reports_add_move_and_withdraw_alert_events(spark, tmp_path):
