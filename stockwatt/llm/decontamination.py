@@ -4,7 +4,7 @@ The test items are taken in blocks of bounded size, and each block is held again
 A first scan counts the block's words in the whole corpus, which tells the rare n-grams from the
 common ones. A second joins every n-gram of the corpus to those seeds, and aligns the passage around
 each hit with its item word by word, so that replaced, added and dropped words only lower the score.
-The corpus is never shuffled, and a passage that a third of it shares costs no task more than others.
+The corpus is never shuffled, so a passage that a third of it shares makes no hot key.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ from stockwatt.llm.kernels.arrays import bounds_of, changes, equal_pairs, ranges
 from stockwatt.llm.kernels.words import Words, split_words, window_hashes
 from stockwatt.operators.joins import union_all
 from stockwatt.operators.ordered import running_sums
-from stockwatt.session import materialize, spool
+from stockwatt.session import materialize
 
 BLOCK_BYTES = 8 * 1024**2
 LEAK_FIELDS = ("item_id", "score", "similarity", "start_word", "end_word")
@@ -107,8 +107,8 @@ class _SeedIndex:
         rate = rates[words.codes[members]].reshape(-1, rule.seed_words).prod(axis=1)
         grams = pd.DataFrame({"hash": hashes, "item": words.rows[places], "rate": rate})
         grams = grams.drop_duplicates(["hash", "item"])
-        grams = grams.assign(shared=grams.groupby("hash")["item"].transform("size") > rule.rare_items)
-        grams = grams.sort_values(["shared", "rate", "hash"])
+        shared = grams.groupby("hash")["item"].transform("size") > rule.rare_items
+        grams = grams.assign(shared=shared).sort_values(["shared", "rate", "hash"])
         by_item = grams.groupby("item")["hash"]
         rarer_half = 2 * by_item.cumcount() < by_item.transform("size")
         rare = ~grams["shared"] & (grams["rate"] <= rule.rare_rate)

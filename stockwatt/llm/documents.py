@@ -33,6 +33,6 @@ def document_key() -> Column:
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Put the caller's columns into one struct, ``row``, where they clash with no working column."""
+    """Put the caller's columns into one struct, ``row``, where their names cannot clash."""
     named = (column.alias(name) for name, column in columns.items())
     return rows.select(F.struct("*").alias("row"), *named)

@@ -16,7 +16,7 @@ Sequences = tuple[np.ndarray, np.ndarray, np.ndarray]
 def smith_waterman(queries: Sequences, targets: Sequences) -> tuple[np.ndarray, np.ndarray]:
     """Give the best local score of each query with its target, and where it first ends there.
 
-    No sequence is empty. The end is exclusive, and counted from the start of the target.
+    No sequence is empty. The end is exclusive, counted from the target's start, and 0 for score 0.
     """
     query_values, query_starts, query_lengths = queries
     target_values, target_starts, target_lengths = targets
@@ -57,7 +57,7 @@ def _align_side_by_side(queries: Sequences, targets: Sequences) -> tuple[np.ndar
         np.maximum(best[:cells], row, out=best[:cells])
     scores = np.maximum.reduceat(best, bounds[:-1])
     best_ends = np.where(best == scores[pair], column + 1, len(pair))
-    return scores, np.minimum.reduceat(best_ends, bounds[:-1])
+    return scores, np.minimum.reduceat(best_ends, bounds[:-1]) * (scores > 0)
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:

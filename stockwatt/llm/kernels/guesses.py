@@ -95,7 +95,7 @@ class Guesser:
         return chain(self._words(value), _dates(value), self._repeats(value), _walks(value))
 
     def _words(self, value: str) -> Iterator[Segment]:
-        """Cost a word by its rank, doubled for each capital or stand-in, or once for all capitals."""
+        """Cost a word by its rank, doubled per capital or stand-in, or once if all capitals."""
         plain = value.translate(PLAIN_LETTERS)
         for start in range(len(value)):
             end = start + SHORTEST_PATTERN

@@ -54,7 +54,7 @@ def build_trie(words: pa.Array) -> Trie:
 
 def best_token_counts(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """Count the tokens of each word's likeliest segmentation; of equal ones, the shortest."""
-    # Complex numbers compare by real part first, so a path's token count rides along with its score.
+    # Complex numbers compare by real part first, so token counts ride along with the scores.
     best = _forward(words, vocabulary, np.maximum, lambda scores, tokens: scores - 1j * tokens)
     return -best.imag
 

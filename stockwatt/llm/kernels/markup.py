@@ -42,6 +42,7 @@ TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 FURNITURE, HEADER, MAIN, ARTICLE, PROSE, LINK = (1 << bit for bit in range(6))
 ROLE_STATES = {"main": MAIN, "article": ARTICLE}
@@ -86,8 +87,7 @@ def _blocks(page: str) -> Iterator[list[tuple[str, int]]]:
     """Yield the decoded pieces of text between block boundaries, with the state around each."""
     elements = _OpenElements()
     pieces: list[tuple[str, int]] = []
-    parts = iter([*TOKEN.split(page), None, "/", "html", ""])
-    for text, _, closes, name, attributes in zip(*[parts] * 5, strict=True):
+    for text, closes, name, attributes in _tokens(page):
         if text and elements.shows_text():
             pieces.append((html.unescape(text), elements.state))
         if name:
@@ -101,6 +101,15 @@ def _blocks(page: str) -> Iterator[list[tuple[str, int]]]:
                 elements.open(name, attributes)
 
 
+def _tokens(page: str) -> Iterator[tuple[str | None, ...]]:
+    """Yield each text with the tag after it; comments and raw elements have no name."""
+    position = 0
+    for token in TOKEN.finditer(page):
+        yield page[position : token.start()], *token.group("end", "name", "rest")
+        position = token.end()
+    yield page[position:], "/", "html", ""
+
+
 class _OpenElements:
     """The elements around the current place; an end tag also closes those left open within."""
 
@@ -134,12 +143,11 @@ def _element_state(name: str, attributes: str) -> int:
     state = ELEMENT_STATES.get(name, 0)
     if not attributes:
         return state
-    values = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes.lower())}
+    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return FURNITURE
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    for label in labels:
-        words = set(re.split("[-_]", label))
+    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+        words = {word.lower() for word in LABEL_WORD.findall(label)}
         if name in PAGE_ELEMENTS:
             words &= {"comment"} if name == "article" else set()
         if words.isdisjoint(LAYOUT_WORDS):

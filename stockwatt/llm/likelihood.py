@@ -37,7 +37,7 @@ SCORED = "n_tokens bigint, score double, n_known bigint, log_counts double, rare
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """Give the ``count`` of each ``token``: the words with A-Z lowered, and one ``END`` per text."""
+    """Give the ``count`` of each ``token``: words with A-Z lowered, and an ``END`` per text."""
     texts = docs.select(readable_text())
     counted = per_slice(_count_slice, "token string, count bigint", texts, COUNT_SLICE_BYTES)
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
@@ -109,7 +109,7 @@ def _count_slice(texts: pa.Array) -> Iterator[tuple]:
 
 
 def _score_slice(vocabulary: Vocabulary, frequent: pa.Table, texts: pa.Array) -> tuple:
-    """Give the lattice scores, the baseline's sums over ``frequent`` tokens, and the other tokens."""
+    """Give lattice scores, the baseline's sums over ``frequent`` tokens, and the other tokens."""
     words = split_words(pc.ascii_lower(texts))
     spaced = pc.binary_replace_slice(words.distinct, 0, 0, " ")
     scores = words.totals(marginal_scores(spaced, vocabulary)) + vocabulary.reserved_score
