@@ -115,6 +115,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+JOBS = (
+    token_counts,
+    lattice_likelihood,
+    benchmark_leaks,
+    repeated_substrings,
+    document_languages,
+    near_duplicates,
+    quality_verdicts,
+    secret_spans,
+    page_main_text,
+    source_mix,
+)
+
+
 def sql_statement(name: str) -> str:
     """Give the independent DuckDB statement ``name`` of this package's ``sql`` folder."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
