@@ -130,7 +130,9 @@ class _OpenElements:
             self.close(name)
         self._stack.append((name, self.state))
         self._open[name] += 1
-        self.state |= _element_state(name, attributes)
+        own = _element_state(name, attributes)
+        # A main part counts whatever wraps it, such as a form around the whole page.
+        self.state = own if own & MAIN else self.state | own
 
     def close(self, name: str) -> None:
         closed = None

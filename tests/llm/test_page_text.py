@@ -54,6 +54,7 @@ def test_the_common_subsequence_is_a_longest_one(own, other):
         ("<body class=sidebar><div class='has-sidebar read'>a", ["a"]),
         ("<p><a href=/>Home</a> | <a href=/b>Shop</a><p>See <a href=/c>this</a>.", ["See this."]),
         ("out<main>in<article><header><h1>T</h1>by me</header><p>a</article></main>", ["T", "a"]),
+        ("<form class=sidebar-wrap>s<div role=main>a</div>s</form>", ["a"]),
         ("<article>a<section class=comments><article>c</article></section>b", ["a", "b"]),
         ("<div class=userComment>c</div><p class=ad>b<p>a<script>never closed", ["a"]),
     ],
