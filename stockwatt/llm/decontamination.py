@@ -52,7 +52,7 @@ class LeakRule:
     rare_items: int = 16
     similarity: float = 0.4
     least_words: int = 8
-    enough_words: int = 50
+    enough_words: int = 13
 
     def needed_scores(self, lengths: np.ndarray) -> np.ndarray:
         """Give the least score of a leak for items with so many words."""

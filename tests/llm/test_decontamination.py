@@ -65,6 +65,13 @@ def test_exact_restyled_and_edited_copies_leak_but_a_shared_phrase_does_not(spar
     ]
 
 
+def test_thirteen_words_of_a_long_item_are_a_leak(spark):
+    item = prose_words(1, 200)
+    docs = numbered(spark, [" ".join(item[90 : 90 + count]) for count in (12, 13)])
+    leaks = find_leaks(docs, items_of(spark, [(7, " ".join(item))]))
+    assert rows_of(leaks) == [(1, 7, 26, 13 / 200, 0, 13)]
+
+
 def test_an_item_is_found_however_often_it_was_copied(spark):
     texts = [f"{prose(seed, 5)} {prose(0, 20)}" for seed in range(1, 501)]
     items = items_of(spark, [(number, prose(0, 20)) for number in range(20)])
