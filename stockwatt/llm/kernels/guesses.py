@@ -6,10 +6,11 @@ are log10 of guesses, so those of consecutive segments add up.
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+LONGEST_PIECE = 4096
 LONGEST_REPEAT_UNIT = 16
 LONGEST_WALK = 32
 SHORTEST_PATTERN = 3
@@ -67,6 +68,19 @@ class Guesser:
             self.ranks.setdefault(word.translate(PLAIN_LETTERS), len(self.ranks) + 1)
         self.prefixes = {word[:end] for word in self.ranks for end in range(len(word) + 1)}
 
+    def price(self, value: str) -> tuple[float, list[str]]:
+        """Give the cost of a value of any length, and which patterns it takes.
+
+        A blob is segmented in pieces of ``LONGEST_PIECE`` characters, which bounds the memory.
+        """
+        starts = range(0, len(value), LONGEST_PIECE)
+        total, used = -SEGMENT_COST, {}
+        for piece, times in Counter(value[i : i + LONGEST_PIECE] for i in starts).items():
+            cost, patterns = self.cheapest(piece)
+            total += times * (cost + SEGMENT_COST)
+            used.update(dict.fromkeys(patterns))
+        return max(total, 0.0), list(used)
+
     def cheapest(self, value: str) -> tuple[float, list[str]]:
         """Give the least cost of ``value`` and the patterns of its segments, in linear time."""
         ending = defaultdict(list)

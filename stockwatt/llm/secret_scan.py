@@ -109,9 +109,9 @@ def _secrets_of(text: str, guesser: Guesser, least_cost: float) -> list[tuple]:
                 spans.add((start, KINDS.index(GUESSED), end))
     secrets = []
     for start, kind, end in sorted(spans):
-        cost, patterns = guesser.cheapest(text[start:end])
+        cost, patterns = guesser.price(text[start:end])
         if KINDS[kind] != GUESSED or cost >= least_cost:
-            secrets.append((KINDS[kind], start, end, cost, list(dict.fromkeys(patterns))))
+            secrets.append((KINDS[kind], start, end, cost, patterns))
     return secrets
 
 

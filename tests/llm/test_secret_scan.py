@@ -79,7 +79,7 @@ def test_base_patterns_always_count_and_other_values_by_their_cost(spark, guesse
         "password=abcdef#9Zq!x": [("assign", "abcdef"), ("credential", "abcdef#9Zq!x")],
         "db://me:u7Gq2xV9@host db://me:password@host": [("credential", "u7Gq2xV9")],
         "Authorization: Bearer Zk3vQ9xT1mB7": [("credential", "Zk3vQ9xT1mB7")],
-        f"{prose(1, 50_000)} token={'z' * 20_000}": [("assign", "z" * 20_000)],
+        f"{prose(1, 50_000)} token={'zx' * 10**6}": [("assign", "zx" * 10**6)],
     }
     rows = with_secrets(numbered(spark, cases), guesser).collect()
     assert {r.text: [(s.kind, r.text[s.start : s.end]) for s in r.secrets] for r in rows} == cases
