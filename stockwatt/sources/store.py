@@ -258,7 +258,7 @@ class Store:
             ignoreInvalidPartitionPaths="true",
         )
         # True of every row. From it, Spark derives the one period that a filter on a day needs.
-        in_place = F.col(PERIOD) == F.trunc(stored["date_column"], stored["grain"])
+        in_place = F.col(PERIOD).eqNullSafe(F.trunc(stored["date_column"], stored["grain"]))
         return divided.where(in_place).drop(PERIOD)
 
     def _empty(self, schema: StructType | str) -> DataFrame:

@@ -104,6 +104,11 @@ def test_a_period_is_one_sorted_file_and_a_day_opens_no_other(spark, tmp_path):
     assert spark.sql(f"SELECT * FROM dated WHERE day = '{SUMMER}'").count() == 2
 
 
+def test_a_row_without_a_date_is_stored_too(spark, tmp_path, days):
+    stored = Store(spark, tmp_path).publish(DATED, days((WINTER, 1), (None, 2)))
+    assert rows_of(stored) == [(WINTER, 1), (None, 2)]
+
+
 def test_a_load_parts_accepted_from_refused_rows(spark, tmp_path, days):
     checked = days((WINTER, 1), (None, -1)).withColumns(
         {"reason": F.when(F.col("units") < 0, "negative"), "raw": F.lit("text")}
