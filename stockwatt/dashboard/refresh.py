@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stockwatt.dashboard import pages, sites, trends
 from stockwatt.loading.star_schema import StarTables, star_tables, write_star
 from stockwatt.operators.joins import union_all
-from stockwatt.operators.totals import MONTHLY_REPORTS, monthly_reports, row_counts
+from stockwatt.operators.totals import row_counts, with_monthly_reports
 from stockwatt.reports import standard
-from stockwatt.session import run_together, spool
+from stockwatt.session import run_together
 from stockwatt.sources.schemas import STAR_INPUTS
 from stockwatt.sources.store import Store, Table
 from stockwatt.sources.tables import Source, snapshot
@@ -57,7 +57,7 @@ def refresh_dashboard(
     if not isinstance(source, StarTables):
         write_star(store, snapshot(spark, source, STAR_INPUTS))
         source = star_tables(store)
-    source = {**source, MONTHLY_REPORTS: spool(monthly_reports(source["daily_inventory"]))}
+    source = with_monthly_reports(source)
 
     def refresh(name: str, job: Callable[[SparkSession, Source], DataFrame]) -> None:
         store.replace(Table(name, format=file_format), job(spark, source))

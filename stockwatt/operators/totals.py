@@ -13,6 +13,7 @@ from stockwatt.functions.arithmetic import total
 from stockwatt.functions.energy import kwh
 from stockwatt.functions.periods import month_start, quarter_start
 from stockwatt.operators.joins import lookup, lookup_all, union_all
+from stockwatt.session import spool
 from stockwatt.sources.schemas import FAMILY_QUARTER, FLOW_COLUMNS, FLOWS, PAIR
 from stockwatt.sources.tables import Source, read_table
 
@@ -20,13 +21,13 @@ MONTHLY_REPORTS = "monthly_reports"
 SUMMED_COLUMNS = (*FLOW_COLUMNS, "report_count", "alert_rows")
 
 
-def monthly_reports(reports: DataFrame) -> DataFrame:
-    """Sum the reports of each pair, month and stored label to one row, dated by its last day.
+def with_monthly_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add a summary to a source, so that all measures of ``summable_reports`` share one scan.
 
-    A source that offers this as ``MONTHLY_REPORTS`` lets many measures share one scan.
+    It has one row per pair, month and stored label, dated by its last report.
     """
-    return (
-        _with_counts(reports)
+    summary = (
+        _with_counts(tables["daily_inventory"])
         .groupBy(*PAIR, "quarter_label", month_start("stock_date"))
         .agg(
             *(F.sum(name).alias(name) for name in (*SUMMED_COLUMNS, "shipping_rows")),
@@ -35,6 +36,7 @@ def monthly_reports(reports: DataFrame) -> DataFrame:
         )
         .drop("month_start")
     )
+    return {**tables, MONTHLY_REPORTS: spool(summary)}
 
 
 def summable_reports(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,7 +110,7 @@ def family_energy(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_counts(reports: DataFrame) -> DataFrame:
-    """Give single reports the columns that a row of ``monthly_reports`` has."""
+    """Give single reports the columns that a row of their summary has."""
     if "report_count" in reports.columns:
         return reports
     shipping = F.col("units_shipped") > 0

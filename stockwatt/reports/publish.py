@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwatt.operators.totals import row_counts
+from stockwatt.operators.totals import row_counts, with_monthly_reports
 from stockwatt.reports import standard
 from stockwatt.sources.schemas import STAR_INPUTS
 from stockwatt.sources.store import Store, Table
@@ -35,7 +35,7 @@ def run_analytical_reports(
         "quarterly_growth_by_product": standard.quarterly_growth_by_product,
         "inventory_health_scorecard": partial(standard.inventory_health_scorecard, quarter=quarter),
     }
-    inputs = snapshot(spark, source, STAR_INPUTS)
+    inputs = with_monthly_reports(snapshot(spark, source, STAR_INPUTS))
     contents = {
         Table(name, format=file_format): report(spark, inputs) for name, report in reports.items()
     }
