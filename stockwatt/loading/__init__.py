@@ -1,7 +1,7 @@
 """Loading of the star schema, and upkeep of stored tables as data arrives or is corrected."""
 
 from stockwatt.loading.corrections import merge_inventory_corrections
-from stockwatt.loading.delivery import load_delivery_by_header
+from stockwatt.loading.delivery import load_compact_delivery, load_delivery_by_header
 from stockwatt.loading.dimensions import (
     append_calendar_dates,
     build_calendar_dimension,
@@ -24,6 +24,7 @@ __all__ = [
     "append_calendar_dates",
     "build_calendar_dimension",
     "build_quarterly_targets",
+    "load_compact_delivery",
     "load_csv_delivery",
     "load_delivery_by_header",
     "load_inventory_uploads",

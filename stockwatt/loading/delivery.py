@@ -38,7 +38,7 @@ from stockwatt.sources.csv_layouts import (
 from stockwatt.sources.folders import Folder
 from stockwatt.sources.schemas import BUSINESS_KEYS, INPUT_SCHEMAS, MASTER_LISTS, PAIR_DAY
 from stockwatt.sources.store import Store
-from stockwatt.sources.tables import Source, read_table
+from stockwatt.sources.tables import Source, SourceError, read_table
 
 LIST_SCHEMAS = {name: COMPACT_SCHEMAS.get(name, INPUT_SCHEMAS[name]) for name in MASTER_LISTS}
 DAILY_HEADER = [SHORT_HEADERS[DAILY].get(field, field) for field in FIELDS]
@@ -64,8 +64,17 @@ def load_delivery_by_header(
     return _load(Store(spark, output), files, read_table(spark, source, "inventory_uploads"))
 
 
+def load_compact_delivery(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load a folder in the compact CSV layout as a delivery, its daily files in order of name."""
+    if isinstance(source, Mapping):
+        raise SourceError("A delivery is a folder of CSV files, not a set of tables.")
+    lists = {name: f"{source}/{name}.csv" for name in MASTER_LISTS}
+    daily_files = [file.path for file in Folder(spark, f"{source}/{DAILY}.csv").data_files()]
+    return load_delivery_files(spark, lists, daily_files, output)
+
+
 def load_delivery_files(
-    spark: SparkSession, lists: Mapping[str, str], daily_files: Sequence[str], output: str
+    spark: SparkSession, lists: Mapping[str, str], daily_files: Sequence[str], output: str | None
 ) -> DataFrame:
     """Replace the star schema in ``output`` by CSV ``lists``, by table name, and ``daily_files``.
 

@@ -7,7 +7,6 @@ many tasks can share one large file, unless the caller declares ``quoted_line_br
 
 import csv
 import json
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -152,16 +151,11 @@ def _read_present(
 
 def _numbered(rows: DataFrame, files: Sequence[DataFile]) -> DataFrame:
     """Add a ``report_id`` that rises with file and line, however Spark packs them into tasks."""
-    in_order = sorted(files, key=lambda file: _natural_order(file.path))
     # Splits are ranked by where they start, in units far smaller than any split.
     unit = sum(file.size for file in files) // 2**SPLIT_BITS + 1
-    starts = accumulate((file.size // unit + 1 for file in in_order), initial=0)
-    by_name = json.dumps({file.scan_name: start for file, start in zip(in_order, starts)})
+    starts = accumulate((file.size // unit + 1 for file in files), initial=0)
+    by_name = json.dumps({file.scan_name: start for file, start in zip(files, starts)})
     file_start = F.from_json(F.lit(by_name), "map<string, bigint>")[F.col("_metadata.file_name")]
     split = file_start + quotient("_metadata.file_block_start", unit)
     in_task = F.monotonically_increasing_id() % 2**ROW_BITS
     return rows.withColumn("report_id", F.shiftleft(split, ROW_BITS) + in_task)
-
-
-def _natural_order(name: str) -> list[str | int]:
-    return [int(part) if odd % 2 else part for odd, part in enumerate(re.split("([0-9]+)", name))]

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+import re
 import uuid
 from typing import NamedTuple
 
@@ -39,7 +40,10 @@ class Folder:
         return self._path(self._files.makeQualified(self._location).toString()).toUri().toString()
 
     def data_files(self) -> list[DataFile]:
-        """Describe the files that Spark would read here; a single file stands for itself."""
+        """Describe the files that Spark would read here; a single file stands for itself.
+
+        They come in the order of their names, in which numbers compare by value.
+        """
         files = []
         for entry in self._files.listStatus(self._location):
             path = entry.getPath()
@@ -48,7 +52,7 @@ class Folder:
                 files.append(
                     DataFile(path.toString(), name, entry.getLen(), self._first_line(path))
                 )
-        return files
+        return sorted(files, key=lambda file: _natural_order(file.path))
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another place below this folder; an occupied one is an error."""
@@ -90,3 +94,8 @@ class Folder:
         finally:
             stream.close()
         return line.toString().removeprefix("\ufeff")
+
+
+def _natural_order(name: str) -> list[str | int]:
+    parts = re.split("([0-9]+)", name)
+    return [int(part) if place % 2 else part for place, part in enumerate(parts)]

@@ -101,6 +101,15 @@ def test_delivered_files_load_in_their_stated_order_around_faults(
     assert reports.top_shipment_days(spark, star_tables(store)).first().units_shipped == 201
 
 
+def test_a_compact_folder_loads_around_a_malformed_record(spark, tmp_path, daily):
+    for name, text in LISTS.items():
+        deliver(name, text, tmp_path)
+    deliver("10", f"{HEADER}\n{line(5)}\n{line('many')}", daily)
+    deliver("9", f"{HEADER}\n{line(999)}", daily)
+    loaded = loading.load_compact_delivery(spark, tmp_path).select("id", "units_shipped")
+    assert rows_of(loaded) == [(1, 999), (2, 5)]
+
+
 def test_reordering_the_columns_of_uploaded_files_changes_nothing(spark, as_if_large, tmp_path):
     tables, results = odd_tables(seed=7), []
     headers = [
