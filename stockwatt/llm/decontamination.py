@@ -39,15 +39,16 @@ LEAKS = (
 class LeakRule:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of ``seed_words`` is rare if its words' corpus frequencies multiply to ``rare_rate``
-    at most, and no more than ``rare_items`` items hold it. Copies of an item hardly change that.
-    The rarer half of an item's n-grams are seeds in any case.
+    Seeds are the rare n-grams of each length in ``seed_words``. By the corpus frequencies of their
+    words, which copies of an item hardly change, chance makes them at ``rare_rate`` at most, or
+    less than once in the corpus; and no more than ``rare_items`` items hold them. The rarest of the
+    longest n-grams in any ``least_words`` consecutive words is a seed in any case.
 
     A leak scores at least ``similarity`` times an exact copy of its item. But it is always worth
     ``least_words`` matching words, or the whole item, and never needs more than ``enough_words``.
     """
 
-    seed_words: int = 3
+    seed_words: tuple[int, ...] = (2, 3)
     rare_rate: float = 1e-6
     rare_items: int = 16
     similarity: float = 0.4
@@ -71,9 +72,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_RULE)
     -1 for a changed, added or dropped word), its ``similarity`` (1 for an exact copy), and its
     ``start_word`` and exclusive ``end_word``; of equal alignments, the first.
 
-    Null and empty texts, and items shorter than a seed, match nothing. Long texts are searched
-    whole. Null ids are reported as null. Repeated documents each give their rows, while repeated
-    items count once. Other columns are ignored, and an empty table on either side gives no rows.
+    Null and empty texts, and items shorter than the longest seed, match nothing. Long texts are
+    searched whole. Null ids are reported as null. Repeated documents each give their rows, while
+    repeated items count once. Other columns are ignored, and an empty table gives no rows.
     """
     return union_all(
         docs.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks"))
@@ -94,25 +95,15 @@ def drop_contaminated(
 class _SeedIndex:
     """One block of items, and their seeds in the order of their hashes."""
 
-    def __init__(self, item_ids: pa.Array, words: Words, rates: np.ndarray, rule: LeakRule):
+    def __init__(self, item_ids: pa.Array, words: Words, counts: np.ndarray, rule: LeakRule):
         self.item_ids = item_ids
         self.seed_words = rule.seed_words
         self.words = words.hashes()
         self.lengths = words.counts
         self.starts = bounds_of(words.counts)[:-1]
         self.needed = rule.needed_scores(words.counts)
-
-        hashes, places = window_hashes(self.words, words.counts, rule.seed_words)
-        members = ranges(places, np.full(len(places), rule.seed_words))
-        rate = rates[words.codes[members]].reshape(-1, rule.seed_words).prod(axis=1)
-        grams = pd.DataFrame({"hash": hashes, "item": words.rows[places], "rate": rate})
-        grams = grams.drop_duplicates(["hash", "item"])
-        shared = grams.groupby("hash")["item"].transform("size") > rule.rare_items
-        grams = grams.assign(shared=shared).sort_values(["shared", "rate", "hash"])
-        by_item = grams.groupby("item")["hash"]
-        rarer_half = 2 * by_item.cumcount() < by_item.transform("size")
-        rare = ~grams["shared"] & (grams["rate"] <= rule.rare_rate)
-        seeds = grams[rare | rarer_half].sort_values("hash")
+        chosen = [self._seeds(words, counts, rule, width) for width in rule.seed_words]
+        seeds = pd.concat(chosen).sort_values("hash")
         self.seeds, self.seed_items = seeds["hash"].to_numpy(), seeds["item"].to_numpy()
         self.distinct_seeds = pd.Index(seeds["hash"].unique())
 
@@ -132,6 +123,22 @@ class _SeedIndex:
         found = pa.StructArray.from_arrays(fields, LEAK_FIELDS)
         return (pa.ListArray.from_arrays(np.searchsorted(rows, range(len(texts) + 1)), found),)
 
+    def _seeds(self, words: Words, counts: np.ndarray, rule: LeakRule, width: int) -> pd.DataFrame:
+        """Give ``hash`` and ``item`` of the seeds that have ``width`` words."""
+        hashes, places = window_hashes(self.words, words.counts, width)
+        members = ranges(places, np.full(len(places), width))
+        corpus_words = max(counts.sum(), 1)
+        rate = (counts[words.codes[members]] / corpus_words).reshape(-1, width).prod(axis=1)
+        grams = pd.DataFrame({"hash": hashes, "item": words.rows[places]})
+        shared = grams.groupby("hash")["item"].transform("nunique") > rule.rare_items
+        is_seed = ~shared & (rate <= max(rule.rare_rate, 1 / corpus_words))
+        if width == max(rule.seed_words):
+            is_seed |= _least_in_some_window(
+                shared + rate, grams["item"], rule.least_words - width + 1
+            )
+        long_enough = self.lengths[grams["item"]] >= max(rule.seed_words)
+        return grams[is_seed & long_enough].drop_duplicates()
+
     def _items(self, items: np.ndarray) -> tuple[np.ndarray, ...]:
         return self.words, self.starts[items], self.lengths[items]
 
@@ -141,11 +148,13 @@ class _SeedIndex:
         A passage reaches as far as an alignment through its hit can while it still is a leak.
         Overlapping passages of one item are joined.
         """
-        hashes, places = window_hashes(values, words.counts, self.seed_words)
+        grams = (window_hashes(values, words.counts, width) for width in self.seed_words)
+        hashes, places = map(np.concatenate, zip(*grams, strict=True))
         seeded = np.flatnonzero(self.distinct_seeds.get_indexer(hashes) >= 0)
         hits, seeds = equal_pairs(hashes[seeded], self.seeds)
-        by_item = np.argsort(self.seed_items[seeds], kind="stable")
-        items, places = self.seed_items[seeds[by_item]], places[seeded[hits[by_item]]]
+        items, places = self.seed_items[seeds], places[seeded[hits]]
+        by_item = np.lexsort((places, items))
+        items, places = items[by_item], places[by_item]
         rows = words.rows[places]
         reach = self.lengths[items] + (MATCH * self.lengths[items] - self.needed[items]) // -GAP
         starts = np.maximum(places - reach, bounds[rows])
@@ -154,12 +163,20 @@ class _SeedIndex:
         return rows[opens], items[opens], starts[opens], ends[np.roll(opens, -1)] - starts[opens]
 
 
+def _least_in_some_window(costs: pd.Series, items: pd.Series, size: int) -> pd.Series:
+    """Mark the least of every ``size`` consecutive costs of an item, or of all if it has fewer."""
+    ranks = costs.rank(method="first")
+    by_item = ranks.groupby(items)
+    least = by_item.rolling(max(size, 1), min_periods=1).min().to_numpy()
+    return ranks.isin(least[(by_item.cumcount() >= size - 1) | (by_item.cumcount(False) == 0)])
+
+
 def _leaks_by_block(docs: DataFrame, items: DataFrame, rule: LeakRule) -> Iterator[Column]:
     """Yield, for each block of items, the column of a document's leaks from that block."""
     for block in _blocks(items):
         words = _plain_words(block["text"].combine_chunks())
-        rates = _corpus_rates(docs, words.distinct)
-        index = _SeedIndex(block["item_id"].combine_chunks(), words, rates, rule)
+        counts = _corpus_counts(docs, words.distinct)
+        index = _SeedIndex(block["item_id"].combine_chunks(), words, counts, rule)
         yield per_row(index.leaks, LEAKS, readable_text())["leaks"]
 
 
@@ -174,14 +191,14 @@ def _blocks(items: DataFrame) -> Iterator[pa.Table]:
         yield numbered.where(F.col("block") == block).select("item_id", "text").toArrow()
 
 
-def _corpus_rates(docs: DataFrame, wanted: pa.Array) -> np.ndarray:
-    """Give each ``wanted`` word's share of all words in ``docs``."""
+def _corpus_counts(docs: DataFrame, wanted: pa.Array) -> np.ndarray:
+    """Count each ``wanted`` word in ``docs``, and last all other words together."""
     kernel = partial(_count_wanted, wanted)
     counted = per_slice(kernel, "word int, count bigint", docs.select(readable_text()))
     totals = counted.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(len(wanted) + 1)
     counts[totals["word"].to_numpy()] = totals["count"].to_numpy()
-    return counts[:-1] / max(counts.sum(), 1)
+    return counts
 
 
 def _count_wanted(wanted: pa.Array, texts: pa.Array) -> Iterator[tuple]:

@@ -65,6 +65,14 @@ def test_exact_restyled_and_edited_copies_leak_but_a_shared_phrase_does_not(spar
     ]
 
 
+def test_rare_word_pairs_find_a_copy_with_every_third_word_changed(spark):
+    item = prose_words(1, 30)
+    edited = " ".join("other" if place % 3 == 2 else word for place, word in enumerate(item))
+    docs = numbered(spark, [edited, prose(2, 20_000)])
+    leaks = find_leaks(docs, items_of(spark, [(7, " ".join(item))]))
+    assert rows_of(leaks) == [(0, 7, 31, 31 / 60, 0, 29)]
+
+
 def test_thirteen_words_of_a_long_item_are_a_leak(spark):
     item = prose_words(1, 200)
     docs = numbered(spark, [" ".join(item[90 : 90 + count]) for count in (12, 13)])
