@@ -1,8 +1,10 @@
 """How likely a text is under a subword lattice, beside a baseline of word counts.
 
 The lattice model weights every segmentation of a word by the scores of an existing vocabulary and
-sums them with the forward recursion. The baseline counts the words of the training documents.
-Those counts grow with the corpus, so only the most frequent words travel to the tasks. The rest,
+sums them with the forward recursion. The baseline counts the words of the training documents. A
+third score adapts the lattice to the corpus by those counts.
+
+The counts grow with the corpus, so only the most frequent words travel to the tasks. The rest,
 none of which is hot in the training texts, are looked up by a join.
 """
 
@@ -33,7 +35,10 @@ FREQUENT_WORDS = 2**18
 FREQUENT_WORD_BYTES = 32
 COUNT_SLICE_BYTES = 8 * 1024**2
 LATTICE_SLICE_BYTES = 4 * 1024**2
-SCORED = "n_tokens bigint, score double, n_known bigint, log_counts double, rare array<string>"
+SCORED = """
+    n_tokens bigint, score double, n_known bigint, base double, adapted double,
+    rare array<struct<token: string, lattice: double>>
+"""
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -49,44 +54,52 @@ def score_likelihood(
     """Score every text, learning the baseline from the rows that are not ``held_out``.
 
     Each row gives ``doc_id``, ``held_out``, ``n_tokens`` (its words and one end), ``n_known``
-    (those seen in training), ``train_tokens``, and two log10 probabilities: ``base_score`` from
-    the smoothed counts, and ``score``, the lattice's marginal over all segmentations.
+    (those seen in training), ``train_tokens``, and three log10 probabilities: ``base_score`` from
+    the smoothed counts, ``score``, the lattice's marginal over all segmentations, and
+    ``adapted_score``, the Witten-Bell interpolation of the counts with the lattice.
 
     A null or empty text is just its end, and a long one is scored whole. A null ``held_out`` means
     training. Repeated rows all count and are all returned, whatever their ids. Without training
-    rows, no token is known and ``base_score`` is 0. Other columns are ignored, and an empty table
-    gives no rows. ``frequent_words`` changes the plan, not the result.
+    rows, no token is known, ``base_score`` is 0 and the other two agree. Other columns are ignored,
+    and an empty table gives no rows. ``frequent_words`` changes the plan, not the result.
     """
     labelled = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = spool(count_tokens(labelled.where(~F.col("held_out"))))
     train_tokens, distinct = counts.agg(or_zero(F.sum("count")), F.count("*")).first()
 
-    kernel = partial(_score_slice, vocabulary, _most_frequent(counts, frequent_words))
+    novelty = max(distinct, 1)
+    kernel = partial(_score_slice, vocabulary, _most_frequent(counts, frequent_words), novelty)
     result = per_row(kernel, SCORED, readable_text(), slice_bytes=LATTICE_SLICE_BYTES)
     scored = spool(
         labelled.withColumn("result", result).select(
             "doc_id", "held_out", "result.*", F.monotonically_increasing_id().alias("row")
         )
     )
-    rare_tokens = scored.select("row", F.explode("rare").alias("token"))
+    rare_tokens = scored.select("row", F.inline("rare"))
+    unseen = F.col("lattice") + math.log10(novelty)
     rare_sums = (
         large_lookup(rare_tokens, counts, "token", "left")
         .groupBy("row")
         .agg(
             F.count("count").alias("rare_known"),
-            F.sum(F.log10(or_zero("count") + SMOOTHING)).alias("rare_log_counts"),
+            F.sum(F.log10(or_zero("count") + SMOOTHING)).alias("rare_base"),
+            F.sum(F.coalesce(F.log10(F.col("count") + 10**unseen), unseen)).alias("rare_adapted"),
         )
     )
-    log_counts = F.col("log_counts") + or_zero("rare_log_counts")
-    log_total = math.log10(train_tokens + SMOOTHING * (distinct + 1))
+
+    def normalized(name: str, total: float) -> Column:
+        weights = F.col(name) + or_zero(f"rare_{name}")
+        return (weights - F.col("n_tokens") * math.log10(total)).alias(f"{name}_score")
+
     return scored.join(rare_sums, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + or_zero("rare_known")).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        normalized("base", train_tokens + SMOOTHING * (distinct + 1)),
         "score",
+        normalized("adapted", train_tokens + novelty),
     )
 
 
@@ -108,17 +121,25 @@ def _count_slice(texts: pa.Array) -> Iterator[tuple]:
     yield [END], [len(texts)]
 
 
-def _score_slice(vocabulary: Vocabulary, frequent: pa.Table, texts: pa.Array) -> tuple:
-    """Give lattice scores, the baseline's sums over ``frequent`` tokens, and the other tokens."""
+def _score_slice(
+    vocabulary: Vocabulary, frequent: pa.Table, novelty: int, texts: pa.Array
+) -> tuple:
+    """Give lattice scores, the other scores' sums over ``frequent`` tokens, and the rest."""
     words = split_words(pc.ascii_lower(texts))
     spaced = pc.binary_replace_slice(words.distinct, 0, 0, " ")
-    scores = words.totals(marginal_scores(spaced, vocabulary)) + vocabulary.reserved_score
+    marginals = np.append(marginal_scores(spaced, vocabulary), vocabulary.reserved_score)
+    tokens, lattice = words.each_followed_by(END), marginals / math.log(10)
 
-    tokens = words.each_followed_by(END)
     places = pc.index_in(tokens.distinct, frequent["token"])
     counts = frequent["count"].take(places).fill_null(0).to_numpy()
     n_known = tokens.totals(counts > 0).astype(np.int64)
-    log_counts = tokens.totals(np.where(counts > 0, np.log10(counts + SMOOTHING), 0))
-    others = tokens.distinct.take(tokens.codes[counts[tokens.codes] == 0])
-    rare = pa.ListArray.from_arrays(bounds_of(tokens.counts - n_known), others)
-    return tokens.counts, scores / math.log(10), n_known, log_counts, rare
+    base, adapted = (
+        tokens.totals(np.log10(np.where(counts > 0, counts + prior, 1)))
+        for prior in (SMOOTHING, novelty * 10**lattice)
+    )
+    others = tokens.codes[counts[tokens.codes] == 0]
+    entries = pc.make_struct(
+        tokens.distinct.take(others), lattice[others], field_names=["token", "lattice"]
+    )
+    rare = pa.ListArray.from_arrays(bounds_of(tokens.counts - n_known), entries)
+    return tokens.counts, tokens.totals(lattice), n_known, base, adapted, rare

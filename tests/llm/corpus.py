@@ -51,7 +51,7 @@ def odd_rows() -> list[Doc]:
         Doc(4, "Word"),
         Doc(5, "word\n", None),
         Doc(6, "12 34 \0 ?!"),
-        Doc(7, "É😀 x y ▁z 倉庫\r\nÉ😀", source=None),
+        Doc(7, "É😀 x\x1c\x85\xa0y ▁z 倉庫\r\nÉ😀", source=None),
         Doc(8, prose(8, 40_000), "fr", "books"),
         Doc(9, "x" * 70_000),
         *[Doc(10, prose(10, 120))] * 3,

@@ -98,12 +98,22 @@ def test_the_score_sums_over_all_segmentations_of_every_word(spark):
     known = Vocabulary(PIECES, RESERVED, byte_fallback=True)
     scored = score_likelihood(numbered(spark, texts), known, held_out=F.lit(True))
     words = sum(marginal(" " + word, PIECES) for word in ("aba", "abab", "bé"))
+    first, second = (pytest.approx(score / math.log(10)) for score in (words + RESERVED, RESERVED))
     assert rows_of(scored) == [
-        (0, True, 4, 0, 0, pytest.approx(0), pytest.approx((words + RESERVED) / math.log(10))),
-        (1, True, 1, 0, 0, pytest.approx(0), pytest.approx(RESERVED / math.log(10))),
+        (0, True, 4, 0, 0, pytest.approx(0), first, first),
+        (1, True, 1, 0, 0, pytest.approx(0), second, second),
     ]
 
 
+@pytest.mark.parametrize("frequent_words", [0, 100])
+def test_the_adapted_score_backs_off_from_counts_to_the_lattice(spark, frequent_words):
+    docs, known = numbered(spark, ["ab ab", "ab ba"]), Vocabulary(PIECES, RESERVED, True)
+    scored = score_likelihood(docs, known, F.col("doc_id") == 1, frequent_words)
+    tokens = [(2, marginal(" ab", PIECES)), (0, marginal(" ba", PIECES)), (1, RESERVED)]
+    expected = sum(math.log10((count + 2 * math.exp(score)) / 5) for count, score in tokens)
+    assert scored.where("held_out").first().adapted_score == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 100])
 def test_base_scores_of_odd_rows(odd_docs, vocabulary, frequent_words):
     rows = [(row.doc_id, [*lowered_words(row.text), " "]) for row in odd_rows()]
@@ -121,7 +131,7 @@ def test_base_scores_of_odd_rows(odd_docs, vocabulary, frequent_words):
         for doc_id, tokens in rows
     ]
     scored = score_likelihood(odd_docs, vocabulary, F.col("doc_id").isin(7, 12), frequent_words)
-    assert_same_rows(scored.drop("score"), pa.Table.from_pylist(expected))
+    assert_same_rows(scored.drop("score", "adapted_score"), pa.Table.from_pylist(expected))
 
 
 def test_an_empty_table_has_no_scores(no_docs, vocabulary):
@@ -133,4 +143,6 @@ def test_base_scores_of_the_sample(spark, sample_folder):
     folds = pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % i) % 5 == 1 for i in ids]})
     scored = queries.lattice_likelihood(spark, sample_folder)
     expected = stated_result("word_count_scores", sample_folder, folds=folds)
-    assert_same_rows(scored.drop("score"), expected)
+    assert_same_rows(scored.drop("score", "adapted_score"), expected)
+    (gain,) = scored.where("held_out").selectExpr("sum(adapted_score - score)").first()
+    assert gain > 0
