@@ -4,14 +4,14 @@
 2. In each bucket, the members are compared with one hub only: the member whose buckets are
    fullest, which in a family of near copies is the closest to the original. A bucket of n members
    so makes n - 1 candidates. Every candidate is confirmed on the full sets.
-3. A member that its hub turned down may still be close to another. Members of buckets that still
-   span several components are ruled out where too many of their shingles are theirs alone. Each
-   that remains outside its bucket's largest component becomes the hub of a star of its own.
+3. A member that its hub turned down may still be close to another. So the members of buckets that
+   still span several components are matched once more, exactly, on their rarest shingles. This is
+   the prefix and position filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+   Detection" (2008). It pairs nothing within a component, and nothing for boilerplate alone.
 
 So two documents that share a bucket and are similar enough always end in one component.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,10 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwatt.functions.arithmetic import or_zero
-from stockwatt.llm.batches import per_row, per_slice, with_fields
+from stockwatt.llm.batches import per_row, with_fields
 from stockwatt.llm.documents import document_key, packed, readable_text
-from stockwatt.llm.kernels.arrays import bounds_of, owners
 from stockwatt.llm.kernels.minhash import band_keys, overlap, shingle_sets, signatures
 from stockwatt.operators.components import component_roots
 from stockwatt.operators.joins import large_lookup
@@ -132,8 +130,8 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     roots = component_roots(links)
     # The star has already compared the only pair of a bucket of two.
     placed = _with_component(members.where("size > 2").select("bucket", "node"), roots)
-    unsettled = _unsettled(spool(placed), sets, likeness)
-    further = spool(_confirmed(_outsider_stars(unsettled, likeness), sets, likeness))
+    prefixes = spool(_rare_prefixes(_unsettled(spool(placed), sets), likeness))
+    further = spool(_confirmed(_crossing_pairs(prefixes, likeness), sets, likeness))
     return roots if further.isEmpty() else component_roots(roots.union(further))
 
 
@@ -143,53 +141,53 @@ def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
     return large_lookup(members, hubs, "bucket").where("node != hub")
 
 
-def _unsettled(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Keep the members that could still be linked to another component in their bucket.
+def _unsettled(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give the sets, with their ``component``, that share a bucket with another component."""
+    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
+    in_mixed = large_lookup(members, mixed.where("mixed"), "bucket", "left_semi")
+    return in_mixed.groupBy("node").agg(F.min("component").alias("component")).join(sets, "node")
+
+
+def _rare_prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Give the shingles of each set that can be the rarest one it shares with a linked set.
 
-    ``shareable`` bounds a member's overlap with any of them: its shingles, less those that no
-    other member of a mixed bucket has. That clears buckets which only boilerplate has filled.
+    If one is, the two have at most the ``remaining`` shingles in common: it and all commoner ones.
     """
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    in_mixed = spool(large_lookup(members, mixed.where("mixed"), "bucket", "left_semi"))
-    texts = sets.join(in_mixed, "node", "left_semi").select("node", "text")
-    own = (
-        per_slice(partial(_shingles, likeness), "node bigint, shingle bigint, holders int", texts)
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("node")
-        .count()
+    listed = per_row(partial(_shingles, likeness), "shingles array<bigint>", "text")
+    shingles = spool(with_fields(sets, listed).drop("text")).select(
+        "node", "component", "n_shingles", F.explode("shingles").alias("shingle")
     )
-    shareable = (F.col("n_shingles") - or_zero("count")).alias("shareable")
-    sizes = sets.join(own, "node", "left").select("node", "n_shingles", shareable)
-    bounded = spool(in_mixed.join(sizes, "node"))
-    hopeful = bounded.where(
-        likeness.reached(F.col("shareable"), F.col("n_shingles"), F.col("shareable"))
-    )
-    smallest = hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    return spool(
-        large_lookup(hopeful, smallest, "bucket")
-        .where(likeness.reached(F.col("shareable"), F.col("n_shingles"), F.col("smallest")))
-        .drop("smallest")
+    shared = shingles.groupBy("shingle").count().where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    return (
+        large_lookup(shingles, shared, "shingle")
+        .withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
+        .where(likeness.reached(F.col("remaining"), F.col("n_shingles"), F.col("remaining")))
+        .drop("count")
     )
 
 
-def _outsider_stars(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pair each member outside its bucket's largest component with those of other components."""
+def _crossing_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pair each holder of a shingle outside its largest component with those it could link to.
+
+    Holders are first matched by their size, so that those of a hopeless size are never listed.
+    """
     largest = (
-        members.groupBy("bucket", "component")
+        prefixes.groupBy("shingle", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("shingle")
         .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     )
-    outsiders = large_lookup(members, largest, ["bucket", "component"], "left_anti").select(
-        "bucket", F.struct("node", "component", "n_shingles", "shareable").alias("outsider")
+    outsiders = large_lookup(prefixes, largest, ["shingle", "component"], "left_anti").select(
+        "shingle", F.struct("node", "component", "n_shingles", "remaining").alias("outsider")
     )
-    most_common = F.least("shareable", "outsider.shareable")
+    most_common = F.least("remaining", "outsider.remaining")
+    hopeful = likeness.reached(most_common, F.col("n_shingles"), F.col("outsider.n_shingles"))
+    sizes = prefixes.groupBy("shingle", "n_shingles").agg(F.max("remaining").alias("remaining"))
+    wanted = outsiders.join(sizes, "shingle").where(hopeful).drop("remaining")
     return (
-        large_lookup(members, outsiders, "bucket")
-        .where(F.col("component") != F.col("outsider.component"))
-        .where(likeness.reached(most_common, F.col("n_shingles"), F.col("outsider.n_shingles")))
+        large_lookup(prefixes, wanted, ["shingle", "n_shingles"])
+        .where(hopeful & (F.col("component") != F.col("outsider.component")))
         .select(
             F.greatest("node", "outsider.node").alias("node"),
             F.least("node", "outsider.node").alias("hub"),
@@ -210,15 +208,11 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, likeness: Likeness) -> Da
 def _sketch(likeness: Likeness, texts: pa.Array) -> tuple:
     sets = shingle_sets(texts, likeness.shingle_words)
     keys = band_keys(signatures(sets, likeness.bands * likeness.band_rows), likeness.bands)
-    buckets = pa.ListArray.from_arrays(bounds_of(np.full(len(sets), likeness.bands)), keys.ravel())
-    return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), buckets
+    return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), list(keys)
 
 
-def _shingles(likeness: Likeness, nodes: pa.Array, texts: pa.Array) -> Iterator[tuple]:
-    """Yield each shingle of a slice with one node that has it, and with how many do."""
-    sets = shingle_sets(texts, likeness.shingle_words)
-    shingles, first, holders = np.unique(np.concatenate(sets), True, return_counts=True)
-    yield nodes.take(owners(list(map(len, sets)))[first]), shingles.view(np.int64), holders
+def _shingles(likeness: Likeness, texts: pa.Array) -> tuple[list[np.ndarray]]:
+    return ([hashes.view(np.int64) for hashes in shingle_sets(texts, likeness.shingle_words)],)
 
 
 def _overlaps(likeness: Likeness, texts: pa.Array, others: pa.Array) -> tuple[list[int]]:
