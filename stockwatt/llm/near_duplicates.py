@@ -198,8 +198,9 @@ def _crossing_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
 def _confirmed(candidates: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Keep the distinct pairs of ``node`` and ``hub`` whose full sets are similar enough."""
     texts = sets.select("node", "n_shingles", "text")
-    pairs = candidates.select("node", "hub").distinct().join(texts, "node")
-    both = pairs.join(texts.toDF("hub", "hub_shingles", "hub_text"), "hub")
+    pairs = spool(candidates.select("node", "hub").distinct())
+    hubs = texts.toDF("hub", "hub_shingles", "hub_text")
+    both = large_lookup(pairs, hubs, "hub").join(texts, "node")
     common = per_row(partial(_overlaps, likeness), "common bigint", "text", "hub_text")
     linked = likeness.reached(F.col("common"), F.col("n_shingles"), F.col("hub_shingles"))
     return with_fields(both, common).where(linked).select("node", "hub")
