@@ -29,19 +29,17 @@ class Stretches(NamedTuple):
     anchors: np.ndarray
 
 
-def initial_buckets(
-    data: np.ndarray, bounds: np.ndarray, length: int, q: int
-) -> Iterator[Stretches]:
+def initial_buckets(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[Stretches]:
     """Put every window, the first ``length`` bytes of a suffix, into the bucket of a q-gram.
 
     It is the window's least q-gram, not its first. Equal windows still share their bucket, and so
     do long stretches of neighbours, which can then travel as one row. Windows that would leave
     their text are in no bucket.
     """
-    view = memoryview(data)
+    view, q = memoryview(data), _q_for(length)
     turns = np.concatenate((bounds, bounds - length + 1))
     for low in range(0, len(data) - length + 1, WINDOWS_AT_ONCE):
-        anchors = low + _least_q_grams(data[low : low + WINDOWS_AT_ONCE + length - 1], length, q)
+        anchors = low + window_anchors(data[low : low + WINDOWS_AT_ONCE + length - 1], length)
         high = low + len(anchors)
         starts = np.union1d(low + runs(anchors)[0], turns[(low < turns) & (turns < high)])
         ends = np.append(starts[1:], high) + length - 1
@@ -51,7 +49,21 @@ def initial_buckets(
         q_grams = (view[anchor : anchor + q] for anchor in anchors[starts - low].tolist())
         buckets = np.fromiter(map(xxhash.xxh3_64_intdigest, q_grams), np.uint64).view(np.int64)
         first, joined = runs(rows, buckets)
-        yield Stretches(rows[first], starts[first], ends[first + joined - 1], buckets[first], joined)
+        last = first + joined - 1
+        yield Stretches(rows[first], starts[first], ends[last], buckets[first], joined)
+
+
+def window_anchors(data: np.ndarray, length: int) -> np.ndarray:
+    """Find each window's first least q-gram, in the order of a hash of its leading bytes."""
+    q = _q_for(length)
+    hashes = _leading_bytes(data, min(q, 8))[: len(data) - q + 1] * ODD_MULTIPLIER
+    least = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
+    covered, choices = 1, length - q + 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return (least & (MOST_PLACES - 1)).astype(np.int64)
 
 
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
@@ -89,13 +101,6 @@ def _leading_bytes(data: np.ndarray, count: int) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64) >> (64 - 8 * count)
 
 
-def _least_q_grams(data: np.ndarray, length: int, q: int) -> np.ndarray:
-    """Find each window's first least q-gram, in the order of a hash of its leading bytes."""
-    hashes = _leading_bytes(data, min(q, 8))[: len(data) - q + 1] * ODD_MULTIPLIER
-    least = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-    covered, choices = 1, length - q + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return (least & (MOST_PLACES - 1)).astype(np.int64)
+def _q_for(length: int) -> int:
+    """Longer q-grams make smaller buckets, but shorter and so more stretches."""
+    return length // 3 + 1

@@ -10,9 +10,11 @@ bucket of the suffix array at that depth.
 4. The variants of unfinished buckets fetch their bytes, and tasks refine those buckets by the
    bucket pointers of later offsets.
 5. A bucket with too many variants for one task is refined in parts. The parts' final buckets are
-   then matched by the digests of their windows, so no repeat is lost.
+   then matched, so no repeat is lost: first by a *core* that up to 16 neighbouring windows have in
+   common, and only where another part has that core, by the few *margin* bytes around it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,22 +22,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwatt.llm.batches import per_row, per_slice, with_fields
 from stockwatt.llm.documents import document_key
 from stockwatt.llm.kernels.arrays import owners, portions, ranges, raw_bytes, runs
 from stockwatt.llm.kernels.spans import around, merged_spans
-from stockwatt.llm.kernels.suffixes import WINDOWS_AT_ONCE, bucket_pointers, initial_buckets
+from stockwatt.llm.kernels.suffixes import (
+    WINDOWS_AT_ONCE,
+    bucket_pointers,
+    initial_buckets,
+    window_anchors,
+)
 from stockwatt.operators.joins import large_lookup
 from stockwatt.session import spool
 
 REPEAT_BYTES = 400
 PART_BYTES = 128 * 1024
+WINDOWS_PER_CORE = 16
 DOC = "doc struct<id: bigint, content: bigint>"
 STRETCHES = f"{DOC}, start int, size int, bucket bigint, anchors int, digest binary"
-REFINED = f"{DOC}, start int, size int, window binary"
+REFINED = f"core binary, runs array<struct<{DOC}, start int, size int, lead int, margins binary>>"
 CUT = "kept binary, removed array<struct<start: int, end: int>>"
 
 
@@ -100,27 +108,37 @@ def _repeats_among(variants: DataFrame, texts: DataFrame, length: int) -> DataFr
         .agg(F.collect_list(F.struct("doc", "start", "divided", content)).alias("variants"))
     )
     refined = per_slice(partial(_refine, length), REFINED, parts.select("variants"))
-    settled = F.col("window").isNull()
-    # A part reports each window once. Settled runs only pass through, spread by their place.
-    equal_windows = Window.partitionBy("window", F.when(settled, F.xxhash64("doc", "start")))
-    return (
-        refined.withColumn("parts", F.count("*").over(equal_windows))
-        .where(settled | (F.col("parts") > 1))
-        .select("doc", "start", "size")
+    settled, shift = F.col("core").isNull(), F.col("shift")
+    size = F.when(settled, F.col("size")).otherwise(length)
+    windows = (
+        _in_several_parts(refined, ["core"], exempt=settled | (F.size("runs") > 1))
+        .select("core", F.inline("runs"))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("size") - size)))
     )
+    margin = F.substring("margins", shift + 1, F.lit(_margin_bytes(length)))
+    matched = _in_several_parts(windows, ["core", F.col("lead") - shift, margin], exempt=settled)
+    return matched.select("doc", (F.col("start") + shift).alias("start"), size.alias("size"))
 
 
-def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    view = memoryview(data)
-    spans = zip(starts.tolist(), ends.tolist(), strict=True)
-    return [xxhash.xxh3_128_digest(view[start:end]) for start, end in spans]
+def _in_several_parts(rows: DataFrame, key: list[Column | str], exempt: Column) -> DataFrame:
+    """Keep the rows whose ``key``, which a part reports once at most, comes from several parts.
+
+    The ``exempt`` rows stay in any case, and are spread by their content.
+    """
+    peers = Window.partitionBy(*key, F.when(exempt, F.xxhash64(*rows.columns)))
+    return rows.withColumn("parts", F.count("*").over(peers)).where(exempt | (F.col("parts") > 1))
+
+
+def _margin_bytes(length: int) -> int:
+    return min(WINDOWS_PER_CORE, length) - 1
 
 
 def _stretches(length: int, docs: pa.Array, texts: pa.Array) -> Iterator[tuple]:
     data, bounds = raw_bytes(texts)
-    q = length // 3 + 1
-    for rows, starts, ends, buckets, anchors in initial_buckets(data, bounds, length, q):
-        digests = _digests(data, starts, ends)
+    view = memoryview(data)
+    for rows, starts, ends, buckets, anchors in initial_buckets(data, bounds, length):
+        spans = map(slice, starts.tolist(), ends.tolist())
+        digests = [xxhash.xxh3_128_digest(view[span]) for span in spans]
         yield docs.take(rows), starts - bounds[rows], ends - starts, buckets, anchors, digests
 
 
@@ -133,23 +151,47 @@ def _refine(length: int, parts: pa.ListArray) -> Iterator[tuple]:
 
 
 def _refine_variants(length: int, variants: pa.StructArray) -> Iterator[tuple]:
-    """Yield the runs of repeated windows, then one window per final bucket of a divided one."""
+    """Yield the settled runs of repeated windows, then the runs that other parts have to see."""
     docs, starts, divided, contents = variants.flatten()
+    docs = docs.to_pylist()
     data, bounds = raw_bytes(contents)
     window_counts = np.diff(bounds) - length + 1
     windows, variant = ranges(bounds[:-1], window_counts), owners(window_counts)
     in_text = windows + (starts.to_numpy() - bounds[:-1])[variant]
     buckets = bucket_pointers(data, length)[windows]
 
+    def place(first: int, count: int) -> tuple:
+        return docs[variant[first]], in_text[first], count + length - 1
+
     repeated = np.bincount(buckets)[buckets] > 1
-    first, count = runs(variant, repeated)
-    first, count = first[repeated[first]], count[repeated[first]]
-    yield docs.take(variant[first]), in_text[first], count + length - 1, pa.nulls(len(first))
+    settled = [place(*run) for run in zip(*runs(variant, repeated)) if repeated[run[0]]]
+    yield [None], [[(*run, None, None) for run in settled]]
 
     unsettled = np.flatnonzero(divided.to_numpy(zero_copy_only=False)[variant])
-    chosen = unsettled[np.unique(buckets[unsettled], return_index=True)[1]]
-    digests = _digests(data, windows[chosen], windows[chosen] + length)
-    yield docs.take(variant[chosen]), in_text[chosen], np.full(len(chosen), length), digests
+    if len(unsettled):
+        one_per_bucket = np.sort(unsettled[np.unique(buckets[unsettled], return_index=True)[1]])
+        by_core = defaultdict(list)
+        for first, count, core, *rest in _core_runs(data, windows[one_per_bucket], length):
+            by_core[core].append((*place(one_per_bucket[first], count), *rest))
+        yield list(by_core), list(by_core.values())
+        # A core with several runs may be hot. They skip the match by core, and a blank stands in.
+        busy = [core for core, found in by_core.items() if len(found) > 1]
+        yield busy, [[]] * len(busy)
+
+
+def _core_runs(data: np.ndarray, windows: np.ndarray, length: int) -> Iterator[tuple]:
+    """Yield first window, count, core digest, lead and margins of each run that shares a core.
+
+    A window's anchor decides by how many bytes it leads its core, so equal windows split equally.
+    """
+    margin = _margin_bytes(length)
+    cores = windows + (window_anchors(data, length)[windows] - windows) % (margin + 1)
+    content = data.tobytes()
+    for first, count in zip(*runs(cores, windows - np.arange(len(windows)))):
+        start, end = windows[first], windows[first + count - 1] + length
+        core = slice(cores[first], cores[first] + length - margin)
+        margins = content[start : core.start] + content[core.stop : end]
+        yield first, count, xxhash.xxh3_128_digest(content[core]), core.start - start, margins
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> tuple[list, list]:
