@@ -12,6 +12,8 @@ CORPUS_SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+# The type that a key also has once it was stored, so that joins need no cast and no new shuffle.
+KEY_TYPE = "struct<id: bigint, content: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,7 +31,7 @@ def document_key() -> Column:
 
     Unlike the id, the key joins where the id is null, and tells apart texts that share an id.
     """
-    return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("content"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -97,7 +97,7 @@ def _keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     components = _components(nodes, texts, likeness)
-    placed = _with_component(nodes.select("node", "digest", "doc"), components)
+    placed = spool(_with_component(nodes.select("node", "digest", "doc"), components))
     firsts = placed.groupBy("component").agg(_first_document("doc").alias("keeper"))
     keepers = large_lookup(placed, firsts, "component").select("digest", "keeper")
     rows = large_lookup(sketches.drop("buckets"), keepers, "digest", "left")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwatt.llm.batches import per_row, per_slice, with_fields
-from stockwatt.llm.documents import document_key
+from stockwatt.llm.documents import KEY_TYPE, document_key
 from stockwatt.llm.kernels.arrays import owners, portions, ranges, raw_bytes, runs
 from stockwatt.llm.kernels.spans import around, merged_spans
 from stockwatt.llm.kernels.suffixes import (
@@ -41,7 +41,7 @@ from stockwatt.session import spool
 REPEAT_BYTES = 400
 PART_BYTES = 128 * 1024
 WINDOWS_PER_CORE = 16
-DOC = "doc struct<id: bigint, content: bigint>"
+DOC = f"doc {KEY_TYPE}"
 STRETCHES = f"{DOC}, start int, size int, bucket bigint, anchors int, digest binary"
 REFINED = f"core binary, runs array<struct<{DOC}, start int, size int, lead int, margins binary>>"
 CUT = "kept binary, removed array<struct<start: int, end: int>>"
