@@ -8,7 +8,8 @@ Differencing cannot see furniture that changes from page to page, such as advert
 would delete a paragraph that two articles both quote. Where the markup says what a part is, that
 therefore holds: marked furniture goes, and the paragraphs of a marked article stay.
 
-Only hashes of lines are sorted, in ranges that cut through a large host.
+Only hashes of lines are sorted, in ranges that cut through a large host. The lines themselves are
+shuffled at most once, and not at all while the list of deletions is small enough to broadcast.
 """
 
 from functools import partial
@@ -55,7 +56,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
     paired = _with_neighbours(spool(outlines.where("host != ''")))
     kernel = partial(_shared_lines, copy_share)
     aligned = with_fields(paired, per_row(kernel, "shared array<int>", "own", "before", "after"))
-    templates = aligned.where(F.size("shared") > 0).select("page", "shared")
+    templates = spool(aligned.where(F.size("shared") > 0).select("page", "shared"))
 
     deleted = F.array_except(F.coalesce("shared", F.array()), "vouched")
     places = F.array_except(F.transform("lines", lambda _, place: place), deleted)
