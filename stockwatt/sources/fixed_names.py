@@ -27,9 +27,11 @@ def publish_by_name(
     run, folder = uuid.uuid4().hex, Folder(spark, str(location))
 
     def write(table: Table, rows: DataFrame) -> None:
-        day = table.date_column
-        clustered = rows.hint("rebalance", day) if day else rows
-        clustered.write.parquet(f"{location}/_staged/{run}/{table.name}", partitionBy=day)
+        day, staged = table.date_column, f"{location}/_staged/{run}/{table.name}"
+        (rows.hint("rebalance", day) if day else rows).write.parquet(staged, partitionBy=day)
+        if day and not Folder(spark, staged).last_name(f"{day}=*"):
+            # Without any day there is no file, and readers need one to learn the columns.
+            rows.limit(0).write.parquet(staged, mode="append")
 
     run_together(spark, [partial(write, *item) for item in contents.items()])
     published = folder.names()

@@ -153,6 +153,17 @@ def test_a_stopped_load_hides_its_unfinished_quarter_and_resumes(spark, tmp_path
     assert files_in(tmp_path) == finished
 
 
+def test_a_rehearsed_stop_loads_what_a_plain_run_does(spark, odd_folder):
+    loaded = loading.rehearse_stopped_load(spark, odd_folder)
+    assert_matches_sql(loaded, "resume_fact_load", odd_folder)
+
+
+def test_a_plain_append_is_one_batch_and_one_commit(spark, odd_folder, tmp_path):
+    calendar = loading.append_calendar_dates(spark, odd_folder, tmp_path)
+    assert {row.added_in_batch for row in calendar.collect()} == {1}
+    assert Store(spark, tmp_path).version == 1
+
+
 def test_restating_twice_equals_once_and_spares_other_quarters(spark, odd_folder, tmp_path):
     locations = []
     for _ in range(2):
