@@ -1,5 +1,6 @@
 """Builders of small input tables, and comparisons of results."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -193,15 +195,28 @@ def rows_written(folder: Path | str) -> int:
 
 @contextmanager
 def task_totals(spark: SparkSession) -> Iterator[Counter]:
-    """Count, by the end of the block, the rows that its tasks have ``read`` and ``shuffled``."""
-    context = spark.sparkContext._jsc.sc()
-    first_job, totals = context.dagScheduler().numTotalJobs(), Counter()
-    yield totals
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {i for j in jobs for i in j.stageIds}):
-        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    """Count, from an event log of the block, the rows that its tasks ``read`` and ``shuffled``."""
+    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        place, attempt = jvm.java.net.URI(Path(folder).as_uri()), context.applicationAttemptId()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "block", attempt, place, settings, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for file in Path(folder).glob("*/events_*"):
+            for event in map(json.loads, file.read_bytes().splitlines()):
+                if task := event.get("Task Metrics"):
+                    totals["read"] += task["Input Metrics"]["Records Read"]
+                    totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def deliver(name: str, text: str, folder: Path) -> None:

@@ -76,7 +76,7 @@ def test_one_late_row_costs_no_more_than_its_own_pair(spark, folder, tmp_path, n
         job(spark, folder, output)
     replays_the_pair = name == "stream_low_stock_alerts"
     assert 0 < rows_written(output) - before <= 8
-    assert totals["shuffled"] < (5 * DAYS if replays_the_pair else 50)
+    assert 0 < totals["shuffled"] < (5 * DAYS if replays_the_pair else 50)
 
 
 def test_scattered_corrections_write_only_themselves_and_a_repeat_nothing(
