@@ -7,7 +7,7 @@ run of letters with a blank on either side.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 MOST_PROFILE_ROWS = 2_000_000
 BLANK = 1
+# So many characters come before the last one of the longest n-gram.
+LEAD = 2
+CHARACTERS_AT_ONCE = 2**18
 # A text's number and three letter numbers fit into one 64-bit sort key.
 LETTER_BITS = 18
 SLICE_BYTES = ROW_BYTES * 2 ** (64 - 3 * LETTER_BITS)
@@ -37,6 +40,13 @@ class _Profiles(NamedTuple):
     ranks: np.ndarray
 
 
+class _Tally(NamedTuple):
+    """Distinct keys of group and n-gram, in order, and how often each occurs."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """Rank, from 0, the ``size`` most frequent n-grams of each ``lang`` over all its texts.
 
@@ -74,7 +84,7 @@ def with_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE
 
 
 def _padded_text() -> Column:
-    return F.concat(F.lit(" "), readable_text(), F.lit(" "))
+    return F.concat(F.lit(" " * LEAD), readable_text(), F.lit(" "))
 
 
 def _fetch(profiles: DataFrame) -> _Profiles:
@@ -86,41 +96,63 @@ def _fetch(profiles: DataFrame) -> _Profiles:
 
 
 def _character_numbers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the characters in order, and list the code point that each number stands for.
+    """Give a table from code points to numbers in their order, and one that leads back.
 
     0 is no character, as before a short n-gram. ``BLANK`` is all that is no letter.
     """
-    seen = np.flatnonzero(np.bincount(points))
+    table = np.zeros(points.max() + 1, np.uint64)
+    table[points] = 1
+    seen = np.flatnonzero(table)
     lowered = [ord(each.lower()[0] if each.isalpha() else " ") for each in map(chr, seen)]
     alphabet, numbers = np.unique([0, *lowered], return_inverse=True)
-    table = np.zeros(seen[-1] + 1, np.uint64)
     table[seen] = numbers[1:]
-    return table[points], alphabet
+    return table, alphabet
 
 
 def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Give group, n-gram and count over padded texts, sorted by the first two."""
+    """Give group, n-gram and count over padded texts, sorted by the first two.
+
+    A long text is counted piece by piece, so its n-grams are never all in memory.
+    """
     points, bounds = code_points(texts)
     numbers, alphabet = _character_numbers(points)
+    group_keys = groups.astype(np.uint64) << 3 * LETTER_BITS
+
+    def count_piece(low: int) -> _Tally:
+        high = low + CHARACTERS_AT_ONCE
+        group = np.repeat(group_keys, np.diff(bounds.clip(low, high)))
+        return _count_keys(numbers[points[low - LEAD : high]], group)
+
+    keys, counts = reduce(_merged, map(count_piece, range(LEAD, len(points), CHARACTERS_AT_ONCE)))
+    grams = sum(
+        alphabet[(keys >> place * LETTER_BITS) % 2**LETTER_BITS] << place * CODE_POINT_BITS
+        for place in range(3)
+    )
+    return (keys >> 3 * LETTER_BITS).astype(np.int64), grams, counts
+
+
+def _count_keys(numbers: np.ndarray, group: np.ndarray) -> _Tally:
+    """Count the n-grams that end after the first ``LEAD`` characters, by their last one's group."""
     letter = numbers > BLANK
-    group = np.repeat(groups.astype(np.uint64) << 3 * LETTER_BITS, np.diff(bounds))
-    pairs = numbers[:-1] << LETTER_BITS | numbers[1:]
-    triples = pairs[:-1] << LETTER_BITS | numbers[2:]
+    pairs = numbers[1:-1] << LETTER_BITS | numbers[2:]
+    triples = numbers[:-2] << 2 * LETTER_BITS | pairs
     keys = np.concatenate(
         [
-            (group | numbers)[letter],
-            (group[1:] | pairs)[letter[:-1] | letter[1:]],
-            (group[2:] | triples)[letter[1:-1]],
+            (group | numbers[2:])[letter[2:]],
+            (group | pairs)[letter[1:-1] | letter[2:]],
+            (group | triples)[letter[1:-1]],
         ]
     )
     keys.sort()
     first, counts = runs(keys)
-    keys = keys[first]
-    grams = sum(
-        alphabet[(keys >> place * LETTER_BITS) % 2**LETTER_BITS] << place * CODE_POINT_BITS
-        for place in range(3)
-    )
-    return (keys >> 3 * LETTER_BITS).astype(np.int64), grams, counts
+    return _Tally(keys[first], counts)
+
+
+def _merged(*tallies: _Tally) -> _Tally:
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(keys, kind="stable")
+    first, _ = runs(keys[order])
+    return _Tally(keys[order[first]], np.add.reduceat(counts[order], first))
 
 
 def _count_by_language(languages: pa.Array, texts: pa.Array) -> Iterator[tuple]:

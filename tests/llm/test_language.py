@@ -3,9 +3,13 @@
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from stockwatt.llm import queries
+from stockwatt.llm import language, queries
 from stockwatt.llm.documents import read_corpus_table
 from stockwatt.llm.language import learn_profiles, with_language
 from tests.llm.corpus import Doc, documents, numbered, odd_rows
@@ -44,6 +48,16 @@ def test_odd_rows_get_the_least_out_of_place_language(odd_docs):
     assert [row[1:] for row in rows] == [nearest(row[0], languages) for row in rows]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aAbé倉 1", max_size=30), min_size=1, max_size=4), st.integers(1, 9))
+def test_counting_in_pieces_loses_no_gram_at_a_cut(texts, characters):
+    padded, rows = pa.array([f"  {text} " for text in texts]), np.arange(len(texts))
+    at_once = language._count_grams(padded, rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "CHARACTERS_AT_ONCE", characters)
+        assert np.array_equal(language._count_grams(padded, rows), at_once)
+
+
 def test_the_first_name_wins_a_tie(spark):
     docs = documents(spark, [Doc(1, "same text", "zz"), Doc(2, "same text", "aa")])
     found = with_language(numbered(spark, ["SAME text", "倉庫"]), learn_profiles(docs))
