@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     copied = variants.where("copies > 1").select("digest")
     in_copies = large_lookup(candidates, copied, "digest", "left_semi")
     in_variants = _repeats_among(_unfinished(variants), texts, length)
-    spans = (
+    # Joined to a stored table, a much repeated row can be split by adaptive execution.
+    spans = spool(
         in_variants.unionByName(in_copies.select("doc", "start", "size"))
         .groupBy("doc")
         .agg(F.collect_set(F.array("start", F.col("start") + F.col("size"))).alias("spans"))
@@ -102,10 +103,11 @@ def _unfinished(variants: DataFrame) -> DataFrame:
 def _repeats_among(variants: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Give ``doc``, ``start`` and ``size`` of the runs of windows that ``variants`` hold twice."""
     content = F.substring("bytes", F.col("start") + 1, F.col("size")).alias("bytes")
+    # A repeated row fetches its variants again, which must not let a part outgrow its bound.
     parts = (
         texts.join(variants, "doc")
         .groupBy("bucket", "part")
-        .agg(F.collect_list(F.struct("doc", "start", "divided", content)).alias("variants"))
+        .agg(F.collect_set(F.struct("doc", "start", "divided", content)).alias("variants"))
     )
     refined = per_slice(partial(_refine, length), REFINED, parts.select("variants"))
     settled, shift = F.col("core").isNull(), F.col("shift")

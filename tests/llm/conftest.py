@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwatt.llm.vocabulary import load_vocabulary
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = """
@@ -25,6 +25,25 @@ def odd_docs(spark, as_if_large):
     return documents(spark, odd_rows()).withColumns(extra)
 
 
+@pytest.fixture
+def repeated_row(spark, configure):
+    """One row 4,000 times and an edited copy, in a session that takes little for a hot key."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    edited = F.col("id") == 0
+    return spark.range(4001, numPartitions=8).select(
+        edited.cast("bigint").alias("doc_id"),
+        F.when(edited, f"{prose(1, 150)}!").otherwise(prose(1, 200)).alias("text"),
+        F.lit("web").alias("source"),
+    )
+
+
 @pytest.fixture
 def no_docs(spark):
     return documents(spark, [])

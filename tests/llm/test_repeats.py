@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stockwatt.llm import queries, repeats
 from stockwatt.llm.kernels.suffixes import bucket_pointers
@@ -75,6 +76,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert remove_repeats(no_docs).isEmpty()
 
 
+def test_a_much_repeated_row_neither_swells_a_bucket_nor_fills_one_task(repeated_row):
+    cut = remove_repeats(repeated_row).select("doc_id", "kept", F.spark_partition_id())
+    ids, kept, tasks = zip(*rows_of(cut))
+    assert Counter(zip(ids, kept)) == {(0, b""): 4000, (1, b"!"): 1}
+    assert max(Counter(tasks).values()) < 0.3 * len(tasks)
+
+
 def test_the_sample(spark, sample_folder):
     docs = sample_table(sample_folder, "documents").to_pydict()
     sizes = [len(text.encode()) for text in docs["text"]]
