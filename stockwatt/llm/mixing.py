@@ -5,25 +5,26 @@ order, from one random offset, and a document is taken once for each integer tha
 So it gets its expectation rounded down or up, and so does every run of documents. The order is by
 size, which brings a source's words within its largest document of the target.
 
-The sums run in ranges with a carry, so neither a dominant source nor millions of small ones meet
-in one task.
+The sums run in ranges with a carry, so no task gets all of a dominant source, of millions of small
+ones, or of a much repeated row.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwatt.functions.arithmetic import or_zero
 from stockwatt.llm.documents import document_key, packed
-from stockwatt.operators.joins import lookup
+from stockwatt.operators.joins import large_lookup
 from stockwatt.operators.ordered import running_sums
-from stockwatt.session import spool
+from stockwatt.session import materialize, spool
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
 # Decimal sums are exact, so no rerun or partitioning moves a document across an integer.
 SHARE = "decimal(18,12)"
+ROW_KEY = ["doc", "group"]
 
 Weights = Mapping[str, float] | Sequence[float]
 
@@ -66,20 +67,19 @@ def mix_sources(
     most_copies: int = MOST_COPIES,
     seed: int = 0,
 ) -> DataFrame:
-    """Return each row as often as ``plan_mix`` says, with its number from 1 in column ``copy``."""
-    keys = ["doc", "group"]
-    planned = (
+    """Return each row as often as ``plan_mix`` says, with its number from 1 in column ``copy``.
+
+    Rows with the same id, text and source take their planned copies in turns. All columns stay,
+    but one named ``copy`` is replaced.
+    """
+    planned = spool(
         _copies(docs, weights, scale, most_copies, seed)
-        .groupBy(*keys)
+        .groupBy(*ROW_KEY)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("repeats"))
         .where("copies > 0")
     )
-    # Rows with the same id, text and source take their planned copies in turns.
-    repeats = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
-        packed(docs, doc=document_key(), group=_group())
-        .join(planned, keys)
-        .withColumn("turn", F.row_number().over(repeats))
+        _in_turns(packed(docs, doc=document_key(), group=_group()), planned)
         .where("turn <= copies")
         .select("row", F.expr("explode(sequence(1, (copies - turn) div repeats + 1)) AS copy"))
         .select(F.col("row").withField("copy", F.col("copy")).alias("row"))
@@ -92,18 +92,40 @@ def _group() -> Column:
     return F.struct("source")
 
 
+def _serial() -> Column:
+    """Tell equal rows apart, so that a range can end between them; store it before sorting."""
+    return F.monotonically_increasing_id().alias("serial")
+
+
+def _in_turns(rows: DataFrame, planned: DataFrame) -> DataFrame:
+    """Join ``rows`` to their plan, and give each its ``turn`` among the rows with its key.
+
+    Only repeated rows are sorted. The plan is a stored table and no window follows its joins, so
+    adaptive execution can split a hot key there.
+    """
+    columns = ("row", "copies", "repeats", "turn")
+    single = rows.join(planned.where("repeats = 1"), ROW_KEY).withColumn("turn", F.lit(1))
+    shared = planned.where("repeats > 1")
+    if shared.isEmpty():
+        return single.select(*columns)
+    repeated = materialize(rows.join(shared, ROW_KEY).select("*", _serial()))
+    order = [F.xxhash64(F.col("row").cast("string")), "serial"]
+    numbered = running_sums(repeated, ROW_KEY, order, turn=F.lit(1))
+    return single.select(*columns).union(numbered.select(*columns))
+
+
 def _copies(
     docs: DataFrame, weights: Weights, scale: float, most_copies: int, seed: int
 ) -> DataFrame:
-    size = or_zero(F.regexp_count("text", F.lit(WORD))).cast("bigint")
+    size = or_zero(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("size")
     sized = spool(
-        docs.select(_group().alias("group"), document_key().alias("doc"), size.alias("size"))
+        docs.select(_group().alias("group"), document_key().alias("doc"), size, _serial())
     )
     sources = sized.groupBy("group").agg(F.sum("size").alias("source_size"))
     targets = spool(_capped_targets(_weighted(sources, weights), scale, most_copies))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    expecting = lookup(sized, targets, "group").withColumn("expected", rate.cast(SHARE))
-    order = ["size", F.xxhash64("doc", F.lit(seed)), "doc"]
+    expecting = large_lookup(sized, targets, "group").withColumn("expected", rate.cast(SHARE))
+    order = ["size", F.xxhash64("doc", F.lit(seed)), "doc", "serial"]
     summed = running_sums(expecting, ["group"], order, reached="expected")
     offset = F.pmod(F.xxhash64("group", F.lit(seed)), 10**12) / 10**12
     reached = F.col("reached") + offset.cast(SHARE)

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwatt.llm.queries import sql_statement
 
@@ -74,6 +75,11 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return documents(spark, [Doc(*each) for each in enumerate(texts)])
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def sample_table(folder: str, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 

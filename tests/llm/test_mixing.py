@@ -8,7 +8,7 @@ import pytest
 
 from stockwatt.llm import queries
 from stockwatt.llm.mixing import mix_sources, plan_mix
-from tests.llm.corpus import Doc, documents, odd_rows, stated_result, words_of
+from tests.llm.corpus import Doc, documents, largest_task_share, odd_rows, stated_result, words_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -62,6 +62,15 @@ def test_odd_rows_are_mixed_as_planned(odd_docs):
     assert Counter(rows_of(mixed.select("doc_id", "copy"))) == copies
 
 
+def test_a_much_repeated_row_is_planned_and_mixed_by_several_tasks(repeated_row, configure):
+    # Ranges are hashed to tasks, so among few tasks a chance collision would count as skew.
+    configure({"spark.sql.shuffle.partitions": "24"})
+    assert largest_task_share(plan_mix(repeated_row, [1], scale=2)) < 0.3
+    mixed = mix_sources(repeated_row, [1], scale=2)
+    assert largest_task_share(mixed) < 0.3
+    assert rows_of(mixed.groupBy("copy").count()) == [(1, 4001), (2, 4001)]
+
+
 def test_without_words_nothing_is_taken(spark, no_docs):
     assert plan_mix(no_docs, [1]).isEmpty()
     assert rows_of(plan_mix(documents(spark, [Doc(1, "")]), [1])) == [(1, "web", 0, 0, 0.0, 0, 0)]
