@@ -72,11 +72,13 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     copied = variants.where("copies > 1").select("digest")
     in_copies = large_lookup(candidates, copied, "digest", "left_semi")
     in_variants = _repeats_among(_unfinished(variants), texts, length)
-    # Joined to a stored table, a much repeated row can be split by adaptive execution.
-    spans = spool(
+    # Grouped by the key's fields, the spans get a shuffle of their own for the join. Adaptive
+    # execution needs that to split a much repeated row.
+    spans = (
         in_variants.unionByName(in_copies.select("doc", "start", "size"))
-        .groupBy("doc")
+        .groupBy("doc.id", "doc.content")
         .agg(F.collect_set(F.array("start", F.col("start") + F.col("size"))).alias("spans"))
+        .select(F.struct("id", "content").cast(KEY_TYPE).alias("doc"), "spans")
     )
     cut = with_fields(texts.join(spans, "doc", "left"), per_row(_cut, CUT, "bytes", "spans"))
     n_bytes = F.octet_length("bytes").cast("bigint").alias("n_bytes")

@@ -76,11 +76,14 @@ def test_odd_rows(odd_docs, no_docs):
     assert remove_repeats(no_docs).isEmpty()
 
 
-def test_a_much_repeated_row_neither_swells_a_bucket_nor_fills_one_task(repeated_row):
+def test_a_much_repeated_row_neither_swells_a_bucket_nor_fills_one_task(repeated_row, capsys):
     cut = remove_repeats(repeated_row).select("doc_id", "kept", F.spark_partition_id())
-    ids, kept, tasks = zip(*rows_of(cut))
+    ids, kept, tasks = zip(*cut.collect())
     assert Counter(zip(ids, kept)) == {(0, b""): 4000, (1, b"!"): 1}
     assert max(Counter(tasks).values()) < 0.3 * len(tasks)
+    # Both joins with the texts share one shuffle of them.
+    cut.explain()
+    assert re.search(r"ReusedExchange \[doc#\d+, bytes#", capsys.readouterr().out)
 
 
 def test_the_sample(spark, sample_folder):
