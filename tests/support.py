@@ -195,7 +195,10 @@ def rows_written(folder: Path | str) -> int:
 
 @contextmanager
 def task_totals(spark: SparkSession) -> Iterator[Counter]:
-    """Count, from an event log of the block, the rows that its tasks ``read`` and ``shuffled``."""
+    """Count, from an event log of the block, the rows that its tasks ``read`` and ``shuffled``.
+
+    ``most_fetched`` is the greatest number of shuffled rows that went to one task.
+    """
     jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     with TemporaryDirectory() as folder:
@@ -217,6 +220,8 @@ def task_totals(spark: SparkSession) -> Iterator[Counter]:
                 if task := event.get("Task Metrics"):
                     totals["read"] += task["Input Metrics"]["Records Read"]
                     totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    fetched = task["Shuffle Read Metrics"]["Total Records Read"]
+                    totals["most_fetched"] = max(totals["most_fetched"], fetched)
 
 
 def deliver(name: str, text: str, folder: Path) -> None:
