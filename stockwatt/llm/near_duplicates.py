@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS)
         packed(docs, doc=document_key())
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(keepers, "doc", "left_semi")
+        .join(keepers.distinct(), "doc", "left_semi")
         .select("row.*")
     )
 
@@ -89,7 +89,9 @@ def _keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Give each row's key ``doc``, its ``n_shingles``, and the key of its group's ``keeper``."""
     texts = docs.select(document_key().alias("doc"), readable_text().alias("text"))
     sketch = per_row(partial(_sketch, likeness), SKETCH, "text")
-    sketches = spool(with_fields(texts, sketch).drop("text"))
+    # Salts are hashes of rows, so equal rows need a stored serial to get different ones.
+    serial = F.monotonically_increasing_id()
+    sketches = spool(with_fields(texts, sketch).drop("text").withColumn("serial", serial))
     nodes = spool(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
@@ -122,8 +124,7 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         members.groupBy("node")
         .agg(F.sum("size").alias("company"))
         .join(nodes, "node")
-        .join(texts, "doc")
-        .dropDuplicates(["doc"])
+        .join(texts.dropDuplicates(["doc"]), "doc")
         .select("node", "company", "n_shingles", "text")
     )
     links = spool(_confirmed(_stars(members, sets), sets, likeness))

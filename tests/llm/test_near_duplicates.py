@@ -11,8 +11,9 @@ import pytest
 from stockwatt.llm import queries
 from stockwatt.llm.kernels.minhash import EMPTY_BIN, band_keys, shingle_sets, signatures
 from stockwatt.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from stockwatt.operators import joins
 from tests.llm.corpus import lowered_words, numbered, prose, prose_words, stated_result
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, task_totals
 
 
 def groups_by_all_pairs(texts, width, compared=lambda one, other: True):
@@ -85,6 +86,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     assert ids == [-(2**63), 1, 2, 3, 4, 6, 7, 8, 9, 10, 12, 12, None, None]
 
 
+def test_no_task_gets_most_of_a_much_repeated_row(spark, repeated_row, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    with task_totals(spark) as totals:
+        kept = drop_near_duplicates(repeated_row).select("doc_id")
+        assert rows_of(kept) == [(0,), (1,)]
+    assert totals["most_fetched"] < repeated_row.count() / 3
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
 
