@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from stockwatt.llm.batches import ROW_BYTES, per_row, per_slice
 from stockwatt.llm.documents import readable_text
 from stockwatt.llm.kernels.alignment import GAP, MATCH, mirrored, smith_waterman
-from stockwatt.llm.kernels.arrays import bounds_of, changes, equal_pairs, ranges
+from stockwatt.llm.kernels.arrays import bounds_of, changes, equal_pairs, portions, ranges, runs
 from stockwatt.llm.kernels.words import Words, split_words, window_hashes
 from stockwatt.operators.joins import union_all
 from stockwatt.operators.ordered import running_sums
 from stockwatt.session import materialize
 
 BLOCK_BYTES = 8 * 1024**2
+HITS_AT_ONCE = 2**19
 LEAK_FIELDS = ("item_id", "score", "similarity", "start_word", "end_word")
 LEAKS = (
     "leaks array<struct<"
@@ -41,8 +42,8 @@ class LeakRule:
 
     Seeds are the rare n-grams of each length in ``seed_words``. By the corpus frequencies of their
     words, which copies of an item hardly change, chance makes them at ``rare_rate`` at most, or
-    less than once in the corpus; and no more than ``rare_items`` items hold them. The rarest of the
-    longest n-grams in any ``least_words`` consecutive words is a seed in any case.
+    less than once in the corpus, however many items hold them. The rarest of the longest n-grams
+    in any ``least_words`` consecutive words is a seed in any case.
 
     A leak scores at least ``similarity`` times an exact copy of its item. But it is always worth
     ``least_words`` matching words, or the whole item, and never needs more than ``enough_words``.
@@ -50,7 +51,6 @@ class LeakRule:
 
     seed_words: tuple[int, ...] = (2, 3)
     rare_rate: float = 1e-6
-    rare_items: int = 16
     similarity: float = 0.4
     least_words: int = 8
     enough_words: int = 13
@@ -93,9 +93,9 @@ def drop_contaminated(
 
 
 class _SeedIndex:
-    """One block of items, and their seeds in the order of their hashes."""
+    """A block's distinct items, the ids of each, and their seeds in the order of their hashes."""
 
-    def __init__(self, item_ids: pa.Array, words: Words, counts: np.ndarray, rule: LeakRule):
+    def __init__(self, item_ids: pa.ListArray, words: Words, counts: np.ndarray, rule: LeakRule):
         self.item_ids = item_ids
         self.seed_words = rule.seed_words
         self.words = words.hashes()
@@ -111,17 +111,30 @@ class _SeedIndex:
         """Give each text the list of its leaks."""
         words = _plain_words(texts)
         values, bounds = words.hashes(), bounds_of(words.counts)
-        rows, items, starts, lengths = self._passages(words, values, bounds)
+        aligned = [
+            self._align(values, bounds, *self._passages(words.rows[places], items, places, bounds))
+            for items, places in self._hits(words, values)
+        ]
+        leaks = np.concatenate(aligned, axis=1)
+        rows, items, scores, starts, ends = leaks[:, np.argsort(leaks[0], kind="stable")]
+        similarity = scores / (MATCH * self.lengths[items])
+        ids = self.item_ids.take(items)
+        each = pc.list_parent_indices(ids).to_numpy()
+        fields = [ids.flatten(), *(x[each] for x in (scores, similarity, starts, ends))]
+        found = pa.StructArray.from_arrays(fields, LEAK_FIELDS)
+        offsets = np.searchsorted(rows[each], range(len(texts) + 1))
+        return (pa.ListArray.from_arrays(offsets, found),)
+
+    def _align(self, values: np.ndarray, bounds: np.ndarray, *passages: np.ndarray) -> tuple:
+        """Give text, item, score, start and end of each pair's best passage, if that is a leak."""
+        rows, items, starts, lengths = passages
         scores, ends = smith_waterman(self._items(items), (values, starts, lengths))
         best = np.lexsort((starts, -scores, items, rows))
         best = best[changes(rows[best], items[best]) & (scores >= self.needed[items])[best]]
         rows, items, starts, scores, ends = (x[best] for x in (rows, items, starts, scores, ends))
         _, spans = smith_waterman(mirrored(self._items(items)), mirrored((values, starts, ends)))
         ends += starts - bounds[rows]
-        similarity = scores / (MATCH * self.lengths[items])
-        fields = [self.item_ids.take(items), scores, similarity, ends - spans, ends]
-        found = pa.StructArray.from_arrays(fields, LEAK_FIELDS)
-        return (pa.ListArray.from_arrays(np.searchsorted(rows, range(len(texts) + 1)), found),)
+        return rows, items, scores, ends - spans, ends
 
     def _seeds(self, words: Words, counts: np.ndarray, rule: LeakRule, width: int) -> pd.DataFrame:
         """Give ``hash`` and ``item`` of the seeds that have ``width`` words."""
@@ -130,11 +143,10 @@ class _SeedIndex:
         corpus_words = max(counts.sum(), 1)
         rate = (counts[words.codes[members]] / corpus_words).reshape(-1, width).prod(axis=1)
         grams = pd.DataFrame({"hash": hashes, "item": words.rows[places]})
-        shared = grams.groupby("hash")["item"].transform("nunique") > rule.rare_items
-        is_seed = ~shared & (rate <= max(rule.rare_rate, 1 / corpus_words))
+        is_seed = pd.Series(rate <= max(rule.rare_rate, 1 / corpus_words))
         if width == max(rule.seed_words):
             is_seed |= _least_in_some_window(
-                shared + rate, grams["item"], rule.least_words - width + 1
+                pd.Series(rate), grams["item"], rule.least_words - width + 1
             )
         long_enough = self.lengths[grams["item"]] >= max(rule.seed_words)
         return grams[is_seed & long_enough].drop_duplicates()
@@ -142,20 +154,37 @@ class _SeedIndex:
     def _items(self, items: np.ndarray) -> tuple[np.ndarray, ...]:
         return self.words, self.starts[items], self.lengths[items]
 
-    def _passages(self, words: Words, values: np.ndarray, bounds: np.ndarray) -> tuple:
-        """Join n-grams to seeds; give text, item, start and length of the passages around hits.
+    def _hits(self, words: Words, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Join n-grams to seeds; yield item and place of all hits, sorted, in one portion or more.
 
-        A passage reaches as far as an alignment through its hit can while it still is a leak.
-        Overlapping passages of one item are joined.
+        A seed that many items share multiplies its hits, so a portion takes only as many whole
+        items as have ``HITS_AT_ONCE`` hits together.
         """
         grams = (window_hashes(values, words.counts, width) for width in self.seed_words)
         hashes, places = map(np.concatenate, zip(*grams, strict=True))
         seeded = np.flatnonzero(self.distinct_seeds.get_indexer(hashes) >= 0)
-        hits, seeds = equal_pairs(hashes[seeded], self.seeds)
-        items, places = self.seed_items[seeds], places[seeded[hits]]
-        by_item = np.lexsort((places, items))
-        items, places = items[by_item], places[by_item]
-        rows = words.rows[places]
+        seeded = seeded[np.argsort(hashes[seeded])]
+        hashes, places = hashes[seeded], places[seeded]
+        firsts, repeats = runs(hashes)
+        met, seeds = equal_pairs(hashes[firsts], self.seeds)
+        by_item = np.argsort(self.seed_items[seeds])
+        met, items = met[by_item], self.seed_items[seeds[by_item]]
+        totals = np.bincount(items, repeats[met], minlength=1).astype(np.int64)
+        for portion in portions(totals, HITS_AT_ONCE):
+            part = slice(*np.searchsorted(items, [portion.start, portion.stop]))
+            hit_items = np.repeat(items[part], repeats[met[part]])
+            hit_places = places[ranges(firsts[met[part]], repeats[met[part]])]
+            in_order = np.lexsort((hit_places, hit_items))
+            yield hit_items[in_order], hit_places[in_order]
+
+    def _passages(
+        self, rows: np.ndarray, items: np.ndarray, places: np.ndarray, bounds: np.ndarray
+    ) -> tuple:
+        """Give text, item, start and length of the passages around hits.
+
+        A passage reaches as far as an alignment through its hit can while it still is a leak.
+        Overlapping passages of one item are joined.
+        """
         reach = self.lengths[items] + (MATCH * self.lengths[items] - self.needed[items]) // -GAP
         starts = np.maximum(places - reach, bounds[rows])
         ends = np.minimum(places + reach, bounds[rows + 1])
@@ -174,9 +203,9 @@ def _least_in_some_window(costs: pd.Series, items: pd.Series, size: int) -> pd.S
 def _leaks_by_block(docs: DataFrame, items: DataFrame, rule: LeakRule) -> Iterator[Column]:
     """Yield, for each block of items, the column of a document's leaks from that block."""
     for block in _blocks(items):
-        words = _plain_words(block["text"].combine_chunks())
+        item_ids, words = _distinct_items(block)
         counts = _corpus_counts(docs, words.distinct)
-        index = _SeedIndex(block["item_id"].combine_chunks(), words, counts, rule)
+        index = _SeedIndex(item_ids, words, counts, rule)
         yield per_row(index.leaks, LEAKS, readable_text())["leaks"]
 
 
@@ -184,13 +213,24 @@ def _blocks(items: DataFrame) -> Iterator[pa.Table]:
     """Fetch the items in at least one block, none larger than ``BLOCK_BYTES`` plus one item."""
     listed = items.select(F.col("item_id").cast("bigint"), readable_text().alias("text")).distinct()
     size = F.octet_length("text") + ROW_BYTES
-    summed = running_sums(listed, [], ["item_id", "text"], reached=size)
+    summed = running_sums(listed, [], ["text", "item_id"], reached=size)
     numbered = summed.withColumn("block", F.floor((F.col("reached") - size) / BLOCK_BYTES))
     blocks = sorted(block for (block,) in numbered.select("block").distinct().collect())
     for block in blocks or [0]:
         yield numbered.where(F.col("block") == block).select("item_id", "text").toArrow()
 
 
+def _distinct_items(block: pa.Table) -> tuple[pa.ListArray, Words]:
+    """Merge the items that have the same words; give the list of ids and the words of each."""
+    words = _plain_words(block["text"].combine_chunks())
+    lists = pa.ListArray.from_arrays(bounds_of(words.counts), words.distinct.take(words.codes))
+    texts = pc.binary_join(lists, pa.scalar(" ", words.distinct.type)).dictionary_encode()
+    codes = texts.indices.to_numpy()
+    ids = block["item_id"].combine_chunks().take(np.argsort(codes, kind="stable"))
+    id_lists = pa.ListArray.from_arrays(bounds_of(np.bincount(codes)), ids)
+    return id_lists, split_words(texts.dictionary)
+
+
 def _corpus_counts(docs: DataFrame, wanted: pa.Array) -> np.ndarray:
     """Count each ``wanted`` word in ``docs``, and last all other words together."""
     kernel = partial(_count_wanted, wanted)

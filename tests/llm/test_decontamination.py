@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -86,6 +87,30 @@ def test_an_item_is_found_however_often_it_was_copied(spark):
     assert find_leaks(numbered(spark, texts), items).count() == 500 * 20
 
 
+@pytest.mark.parametrize("ending", ["same", "variant{}"])
+def test_an_edited_copy_leaks_each_of_twenty_items_that_share_its_words(spark, ending):
+    item = prose_words(1, 29)
+    # Made up for the test: every third word is corrupted, so that only word pairs survive.
+    edited = " ".join("other" if place % 3 == 2 else word for place, word in enumerate(item))
+    docs = numbered(spark, [edited, prose(2, 20_000)])
+    items = items_of(spark, [(n, " ".join([*item, ending.format(n)])) for n in range(20)])
+    assert rows_of(find_leaks(docs, items)) == [(0, n, 31, 31 / 60, 0, 29) for n in range(20)]
+
+
+@pytest.mark.parametrize("hits_at_once", [1, 10**6])
+def test_equal_items_are_indexed_once_and_found_in_any_portions(monkeypatch, hits_at_once):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", hits_at_once)
+    one, two = prose(1, 20), prose(2, 20)
+    block = pa.table({"item_id": [1, 2, None, 4], "text": [one, two, one, f"{one.upper()}!"]})
+    item_ids, words = decontamination._distinct_items(block)
+    assert item_ids.to_pylist() == [[1, None, 4], [2]]
+    counts = np.ones(len(words.distinct) + 1)
+    index = decontamination._SeedIndex(item_ids, words, counts, decontamination.DEFAULT_RULE)
+    (leaks,) = index.leaks(pa.array([two, "", f"{two} {one} {one}"]))
+    found = [[(leak["item_id"], leak["start_word"]) for leak in row] for row in leaks.to_pylist()]
+    assert found == [[(2, 0)], [], [(1, 20), (None, 20), (4, 20), (2, 0)]]
+
+
 @pytest.mark.parametrize("block_bytes", [1000, 10**6])
 def test_odd_rows_and_items_in_any_number_of_blocks(spark, odd_docs, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
