@@ -1,8 +1,9 @@
 """The main text of web pages, by differencing each page against its nearest neighbour by URL.
 
 Pages of one host share a template, and those with similar paths share the most of it. So pages are
-ordered by path within their host, each is aligned line by line with the nearer of its neighbours,
-and the longest common subsequence of lines is deleted.
+ordered by path within their host, each is aligned line by line with the nearest that differs, and
+the longest common subsequence of lines is deleted. Consecutive copies and versions of one path form
+a run, which the search passes in one step however long it is.
 
 Differencing cannot see furniture that changes from page to page, such as adverts and comments, and
 would delete a paragraph that two articles both quote. Where the markup says what a part is, that
@@ -12,6 +13,7 @@ Only hashes of lines are sorted, in ranges that cut through a large host. The li
 shuffled at most once, and not at all while the list of deletions is small enough to broadcast.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from os.path import commonprefix
 
@@ -23,12 +25,15 @@ from stockwatt.llm.batches import per_row, with_fields
 from stockwatt.llm.documents import readable_text
 from stockwatt.llm.kernels.alignment import common_subsequence
 from stockwatt.llm.kernels.markup import page_lines
-from stockwatt.operators.ordered import BLOCK, in_blocks, within_block
+from stockwatt.operators.joins import large_lookup, union_all
+from stockwatt.operators.ordered import BLOCK, in_blocks, running_sums, within_block
 from stockwatt.session import spool
 
 COPY_SHARE = 0.9
 URL_PARTS = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 LINES = "lines array<string>, vouched array<int>"
+ORDER = ("own.path", "page")
+SEARCH_GROWTH = 8
 
 
 def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataFrame:
@@ -37,9 +42,11 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
     References are decoded, white space becomes single blanks, and lines are joined by a blank. The
     nearer neighbour shares more leading characters of the path; the earlier wins a tie. A neighbour
     that has ``copy_share`` of a page's text or more is a copy of it and no guide to the template,
-    and neither is another version of the same URL.
+    and neither is an empty page or another version of the same URL. The search goes on past any
+    number of them. An article so short that the template is ``copy_share`` of its page cannot be
+    told from a copy, and keeps that template.
 
-    A null or empty page gives an empty text. A page without a host or a neighbour is judged by its
+    A null or empty page gives an empty text. A page without a host or a guide is judged by its
     markup alone. Repeated rows are all returned, whatever their ids. Other columns are ignored,
     and an empty table gives no rows.
     """
@@ -52,11 +59,16 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.length(line)).alias("sizes"),
     )
-    outlines = parsed.select(F.lower(host).alias("host"), "page", outline.alias("own"))
-    paired = _with_neighbours(spool(outlines.where("host != ''")))
-    kernel = partial(_shared_lines, copy_share)
-    aligned = with_fields(paired, per_row(kernel, "shared array<int>", "own", "before", "after"))
-    templates = spool(aligned.where(F.size("shared") > 0).select("page", "shared"))
+    outlines = parsed.where(F.size("lines") > 0).select(
+        F.lower(host).alias("host"),
+        "page",
+        outline.alias("own"),
+        (F.size("vouched") == F.size("lines")).alias("settled"),
+    )
+    placed = _in_runs(spool(outlines.where("host != ''")), copy_share)
+    guides = union_all(_guides(placed, copy_share))
+    nearest = F.min_by("shared", F.struct(-F.col("nearness"), "side")).alias("shared")
+    templates = spool(guides.groupBy("page").agg(nearest).where(F.size("shared") > 0))
 
     deleted = F.array_except(F.coalesce("shared", F.array()), "vouched")
     places = F.array_except(F.transform("lines", lambda _, place: place), deleted)
@@ -64,24 +76,57 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
     return parsed.join(templates, "page", "left").select("page_id", "url", text.alias("text"))
 
 
-def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Give each distinct page the outlines ``before`` and ``after`` its ``own`` in its host.
+def _in_runs(outlines: DataFrame, copy_share: float) -> DataFrame:
+    """Give each distinct page the number of its ``run`` in its host."""
+    opens = per_row(partial(_open_runs, copy_share), "opens int", "own", "before")
+    marked = spool(with_fields(_with_previous(outlines), opens).drop("before"))
+    return spool(running_sums(marked, ["host"], ORDER, run="opens").drop("opens"))
+
+
+def _with_previous(outlines: DataFrame) -> DataFrame:
+    """Give each distinct page the outline ``before`` its ``own`` in its host.
 
-    The first and last page of each range find their missing neighbour among the other such pages,
-    of which a host has at most two per partition.
+    The first page of each range finds it among the first and last pages of the other ranges, of
+    which a host has at most two per partition.
     """
-    order = ["own.path", "page"]
-    near, far = within_block(["host"], order), Window.partitionBy("host").orderBy(*order)
-    blocks = in_blocks(outlines.distinct(), ["host"], order)
-    paired = spool(
-        blocks.withColumns({"before": F.lag("own").over(near), "after": F.lead("own").over(near)})
-    ).drop(BLOCK)
-    on_rim = F.col("before").isNull() | F.col("after").isNull()
-    across = {
-        "before": F.coalesce("before", F.lag("own").over(far)),
-        "after": F.coalesce("after", F.lead("own").over(far)),
-    }
-    return paired.where(~on_rim).unionByName(paired.where(on_rim).withColumns(across))
+    near, far = within_block(["host"], ORDER), Window.partitionBy("host").orderBy(*ORDER)
+    blocks = in_blocks(outlines.distinct(), ["host"], ORDER)
+    beside = {"before": F.lag("own").over(near), "last": F.lead("page").over(near).isNull()}
+    paired = spool(blocks.withColumns(beside)).drop(BLOCK)
+    on_rim = F.col("before").isNull() | F.col("last")
+    rims = paired.where(on_rim).withColumn("before", F.coalesce("before", F.lag("own").over(far)))
+    return paired.where(~on_rim).unionByName(rims).drop("last")
+
+
+def _guides(placed: DataFrame, copy_share: float) -> Iterator[DataFrame]:
+    """Yield the ``shared`` lines and ``nearness`` of each page's first guide on either ``side``.
+
+    A run is stood for by its page that faces the searching one. Each pass looks ``SEARCH_GROWTH``
+    times as far, until the host ends. A page that its markup has settled needs no further pass.
+    """
+    member = F.struct(*ORDER, "own")
+    ends = placed.groupBy("host", "run").agg(F.min(member).alias("a"), F.max(member).alias("z"))
+    facing = F.create_map(F.lit(-1), "z.own", F.lit(1), "a.own")
+    faces = spool(ends.select("host", "run", F.explode(facing).alias("side", "other")))
+    kernel = partial(_shared_lines, copy_share)
+    guide = F.when(F.col("shared").isNotNull(), F.struct("step", "nearness", "shared"))
+    sides = placed.withColumn("side", F.explode(F.array(F.lit(-1), F.lit(1))))
+    searching, near, far = sides, 1, 1
+    while True:
+        steps = searching.withColumn("step", F.explode(F.sequence(F.lit(near), F.lit(far))))
+        steps = steps.withColumn("run", F.col("run") + F.col("side") * F.col("step"))
+        pairs = large_lookup(steps, faces, ["host", "run", "side"])
+        tried = spool(
+            with_fields(pairs, per_row(kernel, "shared array<int>, nearness int", "own", "other"))
+            .groupBy("page", "side", "settled")
+            .agg(F.min(guide).alias("guide"), F.max("step").alias("reached"))
+        )
+        yield tried.where("guide IS NOT NULL").select("page", "side", "guide.*")
+        unguided = tried.where(f"guide IS NULL AND reached = {far} AND NOT settled")
+        if unguided.isEmpty():
+            return
+        searching = spool(sides.join(unguided, ["page", "side"], "semi"))
+        near, far = far + 1, far * SEARCH_GROWTH
 
 
 def _parse(pages: pa.Array) -> tuple[list, list]:
@@ -90,16 +135,27 @@ def _parse(pages: pa.Array) -> tuple[list, list]:
     return texts, [[place for place, line in enumerate(lines) if line.vouched] for lines in parsed]
 
 
-def _shared_lines(copy_share: float, *outlines: pa.Array) -> tuple[list]:
-    columns = (column.to_pylist() for column in outlines)
-    return (list(map(partial(_template_lines, copy_share), *columns)),)
+def _open_runs(copy_share: float, pages: pa.Array, previous: pa.Array) -> tuple[list]:
+    pairs = zip(pages.to_pylist(), previous.to_pylist(), strict=True)
+    return ([int(not before or not _same_run(copy_share, own, before)) for own, before in pairs],)
+
+
+def _same_run(copy_share: float, one: dict, two: dict) -> bool:
+    """Tell whether two pages are versions of one path, or each a copy of the other."""
+    templates = (_template_lines(copy_share, *pair) for pair in ((one, two), (two, one)))
+    return all(lines is None for lines in templates)
+
+
+def _shared_lines(copy_share: float, pages: pa.Array, others: pa.Array) -> tuple[list, list]:
+    pairs = list(zip(pages.to_pylist(), others.to_pylist(), strict=True))
+    nearness = [len(commonprefix([own["path"], other["path"]])) for own, other in pairs]
+    return [_template_lines(copy_share, *pair) for pair in pairs], nearness
 
 
-def _template_lines(copy_share: float, own: dict, *neighbours: dict | None) -> list[int]:
-    """Give the places of the lines that a page shares with its nearest neighbour but for copies."""
-    others = [page for page in neighbours if page and page["path"] != own["path"]]
-    for other in sorted(others, key=lambda page: -len(commonprefix([page["path"], own["path"]]))):
-        shared = common_subsequence(own["hashes"], other["hashes"])
-        if sum(own["sizes"][place] for place in shared) < copy_share * sum(own["sizes"]):
-            return shared
-    return []
+def _template_lines(copy_share: float, own: dict, other: dict) -> list[int] | None:
+    """Give the places of the lines that a page shares with another; None for a copy or version."""
+    if other["path"] == own["path"]:
+        return None
+    shared = common_subsequence(own["hashes"], other["hashes"])
+    differs = sum(own["sizes"][place] for place in shared) < copy_share * sum(own["sizes"])
+    return shared if differs else None

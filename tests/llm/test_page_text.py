@@ -93,6 +93,34 @@ def test_copies_other_hosts_and_quoted_paragraphs_delete_nothing(spark):
     assert texts_of(spark, pages) == expected
 
 
+def test_every_page_in_a_run_of_copies_or_versions_loses_the_template(spark, as_if_large):
+    articles = [("a", prose(1, 60)), ("d", prose(2, 60))]
+    articles += [(f"b?copy={n}", prose(3, 60)) for n in range(12)]
+    articles += [("c", prose(seed, 60)) for seed in range(4, 16)]
+    pages = [(f"http://a.example/{path}", unmarked("menu", text, "end")) for path, text in articles]
+    assert texts_of(spark, pages) == [text for _, text in articles]
+
+
+def test_a_guide_beyond_a_copy_wins_over_one_in_another_section(spark):
+    one, two, three, four = (prose(seed, 60) for seed in range(4))
+    pages = [
+        ("http://a.example/blog/1", unmarked("menu", "blog", one)),
+        ("http://a.example/blog/2", unmarked("menu", "blog", two)),
+        ("http://a.example/blog/2?empty", ""),
+        ("http://a.example/blog/2?print", unmarked("menu", "blog", two)),
+        ("http://a.example/news/1", unmarked("menu", "news", three)),
+        ("http://a.example/news/2", unmarked("menu", "news", four)),
+    ]
+    assert texts_of(spark, pages) == [one, two, "", two, three, four]
+
+
+def test_the_search_passes_any_number_of_longer_pages_that_hold_the_text(spark):
+    quoted = prose(0, 60)
+    bodies = [[quoted], *([quoted, prose(seed, 60)] for seed in range(1, 11)), [prose(11, 60)]]
+    pages = [(f"http://a.example/{n:02}", unmarked("menu", *body)) for n, body in enumerate(bodies)]
+    assert texts_of(spark, pages)[0] == quoted
+
+
 def test_odd_rows(spark, as_if_large):
     long_lines = [prose(seed, 10) for seed in range(5000)]
     rows = [
