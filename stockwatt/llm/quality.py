@@ -142,13 +142,16 @@ def with_quality_verdict(
 
     A signal fails if it lies more than ``spreads`` interquartile ranges beyond a quartile of its
     group; a value on the fence passes. So no share of a clean source is lost by design. Ratios of
-    short texts vary more by chance, and their fences widen with that standard error. A group that
-    the ``thresholds`` lack is held to the base rule only.
+    short texts vary more by chance, and their fences widen with that standard error, except for a
+    signal that is 0 up to the group's upper quartile and so shows no such variation. A range counts
+    as the signal's ``least_spread`` at least. A group that the ``thresholds`` lack is held to the
+    base rule only.
     """
     values = {name: signal.value() for name, signal in SIGNALS.items()}
     noise = F.sqrt(F.greatest(F.try_divide(F.lit(STEADY_WORDS), "n_words"), F.lit(1)))
-    rows = packed(counted, group=_group(), reach=spreads * noise, **values)
-    failed = F.array_compact(F.array(*(F.when(_beyond_fence(name), name) for name in SIGNALS)))
+    rows = packed(counted, group=_group(), noise=noise, **values)
+    beyond = (F.when(_beyond_fence(name, spreads), name) for name in SIGNALS)
+    failed = F.array_compact(F.array(*beyond))
     kept = ~F.col("row.base_failed") & (F.size(failed) == 0)
     judged = F.col("row").withField("failed_signals", failed).withField("kept", kept)
     return lookup(rows, thresholds, "group", "left").select(judged.alias("row")).select("row.*")
@@ -182,9 +185,11 @@ def _quantile(share: float) -> Column:
     return 2 * F.pow(F.lit(BUCKET_RATIO), bucket) / (BUCKET_RATIO + 1)
 
 
-def _beyond_fence(name: str) -> Column:
+def _beyond_fence(name: str, spreads: float) -> Column:
     signal, pair = SIGNALS[name], F.col("quartiles")[name]
-    margin = F.col("reach") * F.greatest(pair["upper"] - pair["lower"], F.lit(signal.least_spread))
+    occurs = pair["upper"] > SMALLEST_VALUE * BUCKET_RATIO
+    reach = spreads * F.when(occurs, F.col("noise")).otherwise(1)
+    margin = reach * F.greatest(pair["upper"] - pair["lower"], F.lit(signal.least_spread))
     too_low = F.lit(signal.low) & (F.col(name) < pair["lower"] - margin)
     too_high = F.lit(signal.high) & (F.col(name) > pair["upper"] + margin)
     return too_low | too_high

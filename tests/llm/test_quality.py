@@ -54,6 +54,17 @@ def test_the_same_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
     ]
 
 
+def test_shortness_excuses_symbols_only_in_a_source_that_uses_them(spark):
+    rows = [Doc(seed, prose(seed, 100), "en", "plain") for seed in range(60)]
+    rows += [Doc(seed, f"{prose(seed, 100)} *", "en", "starred") for seed in range(60, 120)]
+    # Made up for the test: a short text corrupted with symbols.
+    junk = f"{prose(1, 12)}***"
+    rows += [Doc(-1, junk, "en", "plain"), Doc(-2, junk, "en", "starred")]
+    rejected = quality.judge_quality(documents(spark, rows)).where("NOT kept")
+    signals = F.array_join("failed_signals", ",")
+    assert rows_of(rejected.select("doc_id", signals)) == [(-1, "symbols_per_word")]
+
+
 def test_odd_rows(odd_docs):
     judged = rows_of(quality.judge_quality(odd_docs).select("doc_id", "kept"))
     expected = [-(2**63), 8, 10, 10, 10, 11, 12, 12, None, None]
