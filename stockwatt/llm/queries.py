@@ -14,7 +14,7 @@ from stockwatt.llm.near_duplicates import Likeness, near_duplicate_groups
 from stockwatt.llm.page_text import extract_main_text
 from stockwatt.llm.quality import judge_quality
 from stockwatt.llm.repeats import remove_repeats
-from stockwatt.llm.secret_scan import BASE_PATTERNS, load_guesser, with_secrets
+from stockwatt.llm.secret_scan import BASE_PATTERNS, KINDS, load_guesser, with_secrets
 from stockwatt.llm.token_counts import with_token_counts
 from stockwatt.llm.vocabulary import load_vocabulary
 
@@ -84,15 +84,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """Count and locate each document's secrets, without repeating any of them."""
+    """Count and locate each document's secrets, without repeating any of them.
+
+    A span covers the whole match, so that of an assignment runs from its name through its value.
+    """
     scanned = with_secrets(read_corpus_table(spark, folder, "documents"), load_guesser(model_file))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def sortable_span(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), secret.kind)
+        span = F.concat_ws(":", secret.kind, secret.match_start, secret.end)
+        return F.struct(secret.match_start.alias("start"), rank.alias("rank"), span.alias("span"))
+
     def listed(secrets: Column) -> Column:
-        parts = F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
-        return F.array_join(parts, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, sortable_span))["span"], ",")
 
     return scanned.select(
         "doc_id",

@@ -59,8 +59,8 @@ CONTEXTS = tuple(
 # Every pattern above needs one of these, so other texts are passed over at the speed of a DFA.
 CUES = rf"(?i:{_NAME}|authorization:)|AKIA|[0-9a-f]{{24}}|://[^\s/:@]+:"
 SECRETS = (
-    "secrets array<struct<"
-    "kind: string, start: int, end: int, log10_guesses: double, patterns: array<string>>>"
+    "secrets array<struct<kind: string, start: int, end: int, "
+    "log10_guesses: double, patterns: array<string>, match_start: int>>"
 )
 
 
@@ -76,7 +76,8 @@ def with_secrets(docs: DataFrame, guesser: Guesser, least_cost: float = LEAST_CO
 
     A secret has a ``kind``, the ``start`` and exclusive ``end`` of its value in code points, its
     ``log10_guesses``, and the ``patterns`` that its cheapest segmentation uses. A ``credential``
-    costs ``least_cost`` or more, and lies within no base secret.
+    costs ``least_cost`` or more, and lies within no base secret. ``match_start`` is where the name
+    of an ``assign`` begins; any other kind is just its value, and has its ``start`` there.
 
     A null or empty text has none, and a long one is scanned whole. Only ``text`` is read, so rows
     are independent; a column named ``secrets`` is replaced, and an empty table stays empty.
@@ -99,19 +100,20 @@ def _secrets_of(text: str, guesser: Guesser, least_cost: float) -> list[tuple]:
     spans = set()
     in_base = bytearray(len(text))
     for kind, (pattern, least_length) in BASE_PATTERNS.items():
-        for start, end in (found.span(pattern.groups) for found in pattern.finditer(text)):
+        for found in pattern.finditer(text):
+            start, end = found.span(pattern.groups)
             if end - start >= least_length:
-                spans.add((start, KINDS.index(kind), end))
+                spans.add((start, KINDS.index(kind), end, found.start()))
                 in_base[start:end] = b"\1" * (end - start)
     for pattern in CONTEXTS:
         for start, end in (found.span(pattern.groups) for found in pattern.finditer(text)):
             if not all(in_base[start:end]):
-                spans.add((start, KINDS.index(GUESSED), end))
+                spans.add((start, KINDS.index(GUESSED), end, start))
     secrets = []
-    for start, kind, end in sorted(spans):
+    for start, kind, end, match_start in sorted(spans):
         cost, patterns = guesser.price(text[start:end])
         if KINDS[kind] != GUESSED or cost >= least_cost:
-            secrets.append((KINDS[kind], start, end, cost, patterns))
+            secrets.append((KINDS[kind], start, end, cost, patterns, match_start))
     return secrets
 
 

@@ -100,6 +100,21 @@ def test_odd_rows_have_no_secrets_and_stay_as_they_are(odd_docs, no_docs, guesse
     assert with_secrets(no_docs, guesser).isEmpty()
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    cases = {
+        f'😀 TOKEN = "{HEX}"': ((1, 0, 1), "assign:2:43,hex:11:43", ""),
+        f"{ACCESS}SECRET={ACCESS}": ((1, 2, 0), "access:0:26,assign:20:47,access:27:47", ""),
+        "password=abcdef#9Zq!x": ((1, 0, 0), "assign:0:15", ",credential:9:21"),
+        "secret=short": ((0, 0, 0), "", ""),
+        None: ((0, 0, 0), "", ""),
+    }
+    numbered(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[1:6] for row in rows_of(queries.secret_spans(spark, str(tmp_path)))] == [
+        (*counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for counts, base, added in cases.values()
+    ]
+
+
 def test_base_spans_of_the_sample(spark, sample_folder):
     name = "(?ai)(?:password|passwd|secret|token|api_?key)"
     patterns = {
@@ -112,7 +127,7 @@ def test_base_spans_of_the_sample(spark, sample_folder):
         found = {
             kind: list(re.finditer(pattern, doc["text"])) for kind, pattern in patterns.items()
         }
-        spans = [(kind, *each.span(1)) for kind in found for each in found[kind]]
+        spans = [(kind, *each.span()) for kind in found for each in found[kind]]
         listed = ",".join("%s:%d:%d" % span for span in sorted(spans, key=lambda span: span[1]))
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc["doc_id"], *map(len, found.values()), digest))
