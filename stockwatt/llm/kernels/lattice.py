@@ -1,10 +1,10 @@
-"""The unigram forward recursion over a trie of words.
+"""The unigram forward and backward recursions over a trie of words.
 
 A prefix's forward score does not depend on what follows it. So the words go into a trie, every
 node is scored once from its ancestors, and each word reads its result at its terminal node.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -54,48 +54,77 @@ def build_trie(words: pa.Array) -> Trie:
 
 def best_token_counts(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """Count the tokens of each word's likeliest segmentation; of equal ones, the shortest."""
+    trie = build_trie(words)
     # Complex numbers compare by real part first, so token counts ride along with the scores.
-    best = _forward(words, vocabulary, np.maximum, lambda scores, tokens: scores - 1j * tokens)
-    return -best.imag
+    best = _forward(trie, vocabulary, np.maximum, lambda scores, tokens: scores - 1j * tokens)
+    return -best[trie.terminal].imag
 
 
 def marginal_scores(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """Give the natural log of each word's probability, summed over all its segmentations."""
-    return _forward(words, vocabulary, np.logaddexp, lambda scores, tokens: scores)
+    trie = build_trie(words)
+    return _summed_forward(trie, vocabulary)[trie.terminal]
 
 
-def _forward(
-    words: pa.Array, vocabulary: Vocabulary, combine: np.ufunc, weigh: Callable
-) -> np.ndarray:
-    """Add weights along the paths to each node, and ``combine`` the paths, one depth at a time."""
+def expected_uses(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """Count the uses of each piece, by state, weighting a word's segmentations by their chance.
+
+    One unit flows from each word's terminal node back to the root, and at every node it divides
+    over the pieces that end there. State 0 counts the reserved tokens.
+    """
     trie = build_trie(words)
+    forward = _summed_forward(trie, vocabulary)
+    flow = np.bincount(trie.terminal, minlength=len(forward)).astype(float)
+    uses = np.zeros(vocabulary.n_states)
+    for nodes in reversed(list(_blocks(trie))):
+        ends, starts, scores, tokens, states = _arcs(trie, nodes, vocabulary)
+        shares = np.exp(forward[starts] + scores - forward[ends])
+        for high, low in pairwise([len(ends), *runs(trie.depth[ends])[0][::-1].tolist()]):
+            shares[low:high] *= flow[ends[low:high]]
+            np.add.at(flow, starts[low:high], shares[low:high])
+        uses += np.bincount(states, shares * tokens, len(uses))
+    return uses
+
+
+def _summed_forward(trie: Trie, vocabulary: Vocabulary) -> np.ndarray:
+    return _forward(trie, vocabulary, np.logaddexp, lambda scores, tokens: scores)
+
+
+def _forward(trie: Trie, vocabulary: Vocabulary, combine: np.ufunc, weigh: Callable) -> np.ndarray:
+    """Add weights along the paths to each node, and ``combine`` the paths, one depth at a time."""
     forward = np.full(len(trie.parent), weigh(0.0, 0))
-    for first in range(1, len(forward), NODES_AT_ONCE):
-        nodes = np.arange(first, min(first + NODES_AT_ONCE, len(forward)))
-        ends, starts, scores, tokens = _arcs(trie, nodes, vocabulary)
+    for nodes in _blocks(trie):
+        ends, starts, scores, tokens, _ = _arcs(trie, nodes, vocabulary)
         weights = weigh(scores, tokens)
         arc_bounds = np.append(runs(ends)[0], len(ends))
         for low, high in pairwise([*runs(trie.depth[nodes])[0].tolist(), len(nodes)]):
             arcs = slice(arc_bounds[low], arc_bounds[high])
             paths = forward[starts[arcs]] + weights[arcs]
             combined = combine.reduceat(paths, arc_bounds[low:high] - arcs.start)
-            forward[first + low : first + high] = combined
-    return forward[trie.terminal]
+            forward[nodes[low:high]] = combined
+    return forward
+
+
+def _blocks(trie: Trie) -> Iterator[np.ndarray]:
+    for first in range(1, len(trie.parent), NODES_AT_ONCE):
+        yield np.arange(first, min(first + NODES_AT_ONCE, len(trie.parent)))
 
 
 def _arcs(trie: Trie, nodes: np.ndarray, vocabulary: Vocabulary) -> list[np.ndarray]:
-    """List end, start, score and tokens of the pieces that end at ``nodes``, in their order."""
+    """List end, start, score, tokens and state of the pieces that end at ``nodes``, in order."""
     states = np.zeros(len(nodes), np.int64)
     unknown = nodes[np.isnan(vocabulary.prepend(states, trie.symbol[nodes])[1])]
     further_bytes = np.searchsorted(UTF8_STEPS, trie.symbol[unknown], "right")
     tokens = 1 + further_bytes * vocabulary.byte_fallback
-    found = [(unknown, trie.parent[unknown], tokens * vocabulary.reserved_score, tokens)]
+    scores = tokens * vocabulary.reserved_score
+    found = [(unknown, trie.parent[unknown], scores, tokens, np.zeros_like(unknown))]
     ends = starts = nodes
     while len(ends):
         states, scores = vocabulary.prepend(states, trie.symbol[starts])
         starts = trie.parent[starts]
         pieces = np.flatnonzero(~np.isnan(scores))
-        found.append((ends[pieces], starts[pieces], scores[pieces], np.ones_like(pieces)))
+        tokens = np.ones_like(pieces)
+        found.append((ends[pieces], starts[pieces], scores[pieces], tokens, states[pieces]))
         alive = np.flatnonzero((states > 0) & (starts > 0))
         ends, starts, states = ends[alive], starts[alive], states[alive]
     columns = [np.concatenate(column) for column in zip(*found, strict=True)]

@@ -1,8 +1,9 @@
 """How likely a text is under a subword lattice, beside a baseline of word counts.
 
 The lattice model weights every segmentation of a word by the scores of an existing vocabulary and
-sums them with the forward recursion. The baseline counts the words of the training documents. A
-third score adapts the lattice to the corpus by those counts.
+sums them with the forward recursion. Expectation maximization can first fit those scores to the
+words of the training documents. The baseline counts these words. A third score adapts the lattice
+to the corpus by those counts, as one more way through it for every known word.
 
 The counts grow with the corpus, so only the most frequent words travel to the tasks. The rest,
 none of which is hot in the training texts, are looked up by a join.
@@ -22,7 +23,7 @@ from stockwatt.functions.arithmetic import or_zero
 from stockwatt.llm.batches import per_row, per_slice
 from stockwatt.llm.documents import readable_text
 from stockwatt.llm.kernels.arrays import bounds_of
-from stockwatt.llm.kernels.lattice import marginal_scores
+from stockwatt.llm.kernels.lattice import expected_uses, marginal_scores
 from stockwatt.llm.kernels.words import split_words
 from stockwatt.llm.vocabulary import Vocabulary
 from stockwatt.operators.joins import large_lookup
@@ -30,6 +31,8 @@ from stockwatt.session import spool
 
 END = ""
 SMOOTHING = 0.5
+# In a fit, the given probabilities weigh as much as this many pieces of the training words.
+PRIOR_USES = 1000
 # Together, these two bound what is sent to the tasks at 11 MiB.
 FREQUENT_WORDS = 2**18
 FREQUENT_WORD_BYTES = 32
@@ -48,15 +51,39 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def fit_vocabulary(counts: DataFrame, vocabulary: Vocabulary, passes: int) -> Vocabulary:
+    """Fit the probabilities of the pieces to all words of ``count_tokens``, in so many ``passes``.
+
+    Each distinct word counts once, because new words are spelt like the many rare ones and not like
+    the few frequent ones. A pass collects at most one number per piece.
+    """
+    words = counts.where(F.col("token") != END).select(F.concat(F.lit(" "), "token"))
+    fitted = vocabulary
+    for _ in range(passes):
+        kernel = partial(_uses_slice, fitted)
+        used = per_slice(kernel, "state bigint, uses double", words, LATTICE_SLICE_BYTES)
+        # Decimals add up to the same in any order.
+        total = F.sum(F.col("uses").cast("decimal(28,9)")).cast("double")
+        sums = used.groupBy("state").agg(total.alias("uses")).toArrow()
+        uses = np.bincount(sums["state"].to_numpy(), sums["uses"].to_numpy(), vocabulary.n_states)
+        fitted = vocabulary.reweighted(uses, PRIOR_USES)
+    return fitted
+
+
 def score_likelihood(
-    docs: DataFrame, vocabulary: Vocabulary, held_out: Column, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    held_out: Column,
+    frequent_words: int = FREQUENT_WORDS,
+    fit_passes: int = 0,
 ) -> DataFrame:
-    """Score every text, learning the baseline from the rows that are not ``held_out``.
+    """Score every text, learning only from the rows that are not ``held_out``.
 
     Each row gives ``doc_id``, ``held_out``, ``n_tokens`` (its words and one end), ``n_known``
     (those seen in training), ``train_tokens``, and three log10 probabilities: ``base_score`` from
     the smoothed counts, ``score``, the lattice's marginal over all segmentations, and
-    ``adapted_score``, the Witten-Bell interpolation of the counts with the lattice.
+    ``adapted_score``, the Witten-Bell interpolation of the counts with the lattice. With
+    ``fit_passes``, the lattice is that of ``fit_vocabulary``; without, the given scores stay.
 
     A null or empty text is just its end, and a long one is scored whole. A null ``held_out`` means
     training. Repeated rows all count and are all returned, whatever their ids. Without training
@@ -68,7 +95,8 @@ def score_likelihood(
     train_tokens, distinct = counts.agg(or_zero(F.sum("count")), F.count("*")).first()
 
     novelty = max(distinct, 1)
-    kernel = partial(_score_slice, vocabulary, _most_frequent(counts, frequent_words), novelty)
+    fitted = fit_vocabulary(counts, vocabulary, fit_passes)
+    kernel = partial(_score_slice, fitted, _most_frequent(counts, frequent_words), novelty)
     result = per_row(kernel, SCORED, readable_text(), slice_bytes=LATTICE_SLICE_BYTES)
     scored = spool(
         labelled.withColumn("result", result).select(
@@ -121,6 +149,12 @@ def _count_slice(texts: pa.Array) -> Iterator[tuple]:
     yield [END], [len(texts)]
 
 
+def _uses_slice(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple]:
+    uses = expected_uses(words, vocabulary)
+    states = np.flatnonzero(uses)
+    yield states, uses[states]
+
+
 def _score_slice(
     vocabulary: Vocabulary, frequent: pa.Table, novelty: int, texts: pa.Array
 ) -> tuple:

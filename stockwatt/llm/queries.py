@@ -19,6 +19,7 @@ from stockwatt.llm.token_counts import with_token_counts
 from stockwatt.llm.vocabulary import load_vocabulary
 
 FOLDS = 5
+FIT_PASSES = 4
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -32,9 +33,17 @@ def token_counts(spark: SparkSession, folder: str, model_file: str | None = None
 def lattice_likelihood(
     spark: SparkSession, folder: str, model_file: str | None = None
 ) -> DataFrame:
-    """Score each document by subword lattice and by word counts, holding out one fold of five."""
+    """Score each document by subword lattice and by word counts, holding out one fold of five.
+
+    ``score`` is that of the whole learned model, and ``lattice_score`` that of its pieces alone.
+    """
     docs = read_corpus_table(spark, folder, "documents")
-    return score_likelihood(docs, load_vocabulary(model_file), held_out=_in_fold(1))
+    scored = score_likelihood(docs, load_vocabulary(model_file), _in_fold(1), fit_passes=FIT_PASSES)
+    return scored.select(
+        *scored.drop("score", "adapted_score").columns,
+        F.col("adapted_score").alias("score"),
+        F.col("score").alias("lattice_score"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A subword vocabulary with a log probability for every piece."""
 
+import copy
 import os
 from collections.abc import Mapping
 
@@ -12,6 +13,8 @@ from stockwatt.llm.kernels.arrays import CODE_POINT_BITS
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+# The 256 bytes and the end of a text.
+RESERVED_TOKENS = 257
 
 
 class Vocabulary:
@@ -44,6 +47,24 @@ class Vocabulary:
         states = self._steps.get_indexer(states << CODE_POINT_BITS | symbols) + 1
         return states, self._scores[states]
 
+    @property
+    def n_states(self) -> int:
+        """Count the states that ``prepend`` can give."""
+        return len(self._scores)
+
+    def reweighted(self, uses: np.ndarray, prior_uses: float) -> "Vocabulary":
+        """Give the same pieces with probabilities by the ``uses`` of each one's state.
+
+        State 0 stands for all reserved tokens. ``prior_uses`` more are shared out by the present
+        probabilities, so that no piece becomes impossible.
+        """
+        total = uses.sum() + prior_uses
+        reserved = uses[0] / RESERVED_TOKENS + prior_uses * np.exp(self.reserved_score)
+        fitted = copy.copy(self)
+        fitted.reserved_score = float(np.log(reserved / total))
+        fitted._scores = np.log((uses + prior_uses * np.exp(self._scores)) / total)
+        return fitted
+
 
 def read_pieces(model_file: str | None = None) -> tuple[dict[str, float], bool]:
     """Read the ordinary pieces of a SentencePiece file, best first, and whether it has bytes.
@@ -75,7 +96,7 @@ def log_probabilities(pieces: Mapping[str, float]) -> tuple[dict[str, float], fl
     scores = np.array(list(pieces.values()))
     if np.all(scores == np.round(scores)):
         weights = 1 / np.arange(1, len(scores) + 1)
-        scores = np.log(weights / (weights.sum() + 257 * weights[-1]))
+        scores = np.log(weights / (weights.sum() + RESERVED_TOKENS * weights[-1]))
     # Sums of single-precision values are exact in double precision, so equal paths really tie.
     scores = scores.astype(np.float32).tolist()
     return dict(zip(pieces, scores, strict=True)), min(scores)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from stockwatt.llm import queries
+from stockwatt.llm.kernels import lattice
 from stockwatt.llm.kernels.lattice import best_token_counts, build_trie, marginal_scores
-from stockwatt.llm.likelihood import score_likelihood
+from stockwatt.llm.likelihood import PRIOR_USES, score_likelihood
 from stockwatt.llm.token_counts import with_token_counts
 from stockwatt.llm.vocabulary import Vocabulary, log_probabilities, read_pieces
 from tests.llm.corpus import lowered_words, numbered, odd_rows, sample_table, stated_result
@@ -143,6 +144,45 @@ def test_base_scores_of_the_sample(spark, sample_folder):
     folds = pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % i) % 5 == 1 for i in ids]})
     scored = queries.lattice_likelihood(spark, sample_folder)
     expected = stated_result("word_count_scores", sample_folder, folds=folds)
-    assert_same_rows(scored.drop("score", "adapted_score"), expected)
-    (gain,) = scored.where("held_out").selectExpr("sum(adapted_score - score)").first()
+    assert_same_rows(scored.drop("score", "lattice_score"), expected)
+    (gain,) = scored.where("held_out").selectExpr("sum(score - lattice_score)").first()
     assert gain > 0
+
+
+def test_held_out_texts_score_near_the_word_counts(spark, sample_folder):
+    rows = queries.lattice_likelihood(spark, sample_folder).where("held_out").collect()
+    assert all(-math.inf < row.score < 0 for row in rows)
+    # The baseline takes all new words for one token, while the lattice has to spell each.
+    assert sum(row.score for row in rows) > 1.25 * sum(row.base_score for row in rows)
+
+
+@pytest.mark.parametrize("nodes_at_once", [3, 1000])
+def test_expected_uses_add_up_to_the_expected_tokens(monkeypatch, nodes_at_once):
+    monkeypatch.setattr(lattice, "NODES_AT_ONCE", nodes_at_once)
+    words = [" aba", " abab", " a", " bé😀ba"]
+    uses = lattice.expected_uses(pa.array(words), Vocabulary(PIECES, RESERVED, True))
+    expected = sum(
+        tokens * math.exp(score - marginal(word, PIECES))
+        for word in words
+        for score, tokens in segmentations(word, PIECES)
+    )
+    assert (uses[0], uses.sum()) == pytest.approx((6, expected))
+
+
+def test_a_fit_weights_pieces_by_their_uses_in_training_words_only(spark):
+    docs, known = numbered(spark, ["a A", "ab ba"]), Vocabulary(PIECES, RESERVED, True)
+    scored = score_likelihood(docs, known, F.col("doc_id") == 1, fit_passes=1)
+    whole = math.exp(PIECES[" a"] - marginal(" a", PIECES))
+    uses = Counter({" a": whole, " ": 1 - whole, "a": 1 - whole})
+    fitted = {
+        piece: math.log((uses[piece] + PRIOR_USES * math.exp(score)) / (uses.total() + PRIOR_USES))
+        for piece, score in {**PIECES, "end": RESERVED}.items()
+    }
+    expected = marginal(" ab", fitted) + marginal(" ba", fitted) + fitted["end"]
+    assert scored.where("held_out").first().score == pytest.approx(expected / math.log(10))
+
+
+def test_a_fit_leaves_odd_rows_finite_and_takes_an_empty_table(odd_docs, no_docs, vocabulary):
+    rows = score_likelihood(odd_docs, vocabulary, F.col("doc_id") == 7, fit_passes=1).collect()
+    assert sum(math.isfinite(row.score + row.adapted_score) for row in rows) == len(odd_rows())
+    assert score_likelihood(no_docs, vocabulary, F.lit(False), fit_passes=1).isEmpty()
