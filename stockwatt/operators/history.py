@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockwatt.functions.periods import utc_midnight
 from stockwatt.operators.joins import narrowed_to
-from stockwatt.operators.latest import counting_reports
+from stockwatt.operators.latest import counting_reports, last_reports
 from stockwatt.sources.schemas import PAIR_DAY
 from stockwatt.sources.store import Store, Table
 
@@ -40,7 +40,7 @@ def record_reports(
     newer = arrived.alias("arrived").join(rivals, outranked, "left_anti")
     added = store.append(history, newer)
     outdated = rivals.join(added, list(PAIR_DAY), "left_semi")
-    superseded = counting_reports(outdated, "report_id", *columns)
+    superseded = last_reports(outdated, "report_id", *columns)
     return added.withColumn("sign", F.lit(1).cast("bigint")).unionByName(
         superseded.withColumn("sign", F.lit(-1))
     )

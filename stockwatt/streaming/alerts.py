@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwatt.operators.joins import large_lookup
-from stockwatt.operators.latest import counting_reports, latest_rows, pair_days
+from stockwatt.operators.latest import counting_reports, last_reports, latest_rows, pair_days
 from stockwatt.session import spool
 from stockwatt.sources.journal import Journal
 from stockwatt.sources.schemas import PAIR, PAIR_DAY
@@ -66,7 +66,7 @@ def update_alert_log(store: Store, reports: DataFrame) -> None:
         )
     )
     flags = store.read(REPORTED_FLAGS).where(F.col("stock_date") >= first_day)
-    reopened = counting_reports(large_lookup(flags, starts, PAIR).where(~is_settled), *FLAG_COLUMNS)
+    reopened = last_reports(large_lookup(flags, starts, PAIR).where(~is_settled), *FLAG_COLUMNS)
     replayed = alert_events(reopened.unionByName(last_settled, allowMissingColumns=True))
 
     def entries(events: DataFrame, name: str) -> DataFrame:

@@ -197,7 +197,8 @@ def rows_written(folder: Path | str) -> int:
 def task_totals(spark: SparkSession) -> Iterator[Counter]:
     """Count, from an event log of the block, the rows that its tasks ``read`` and ``shuffled``.
 
-    ``most_fetched`` is the greatest number of shuffled rows that went to one task.
+    ``most_fetched`` is the greatest number of shuffled rows that went to one task, and
+    ``most_memory`` the most bytes of execution memory that one took.
     """
     jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -222,6 +223,8 @@ def task_totals(spark: SparkSession) -> Iterator[Counter]:
                     totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                     fetched = task["Shuffle Read Metrics"]["Total Records Read"]
                     totals["most_fetched"] = max(totals["most_fetched"], fetched)
+                    memory = task["Peak Execution Memory"]
+                    totals["most_memory"] = max(totals["most_memory"], memory)
 
 
 def deliver(name: str, text: str, folder: Path) -> None:
