@@ -83,7 +83,8 @@ def _load(store: Store, _: Source) -> None:
     days = with_arrival(store.read(PLANNED_DAYS).select(report_id, "*"))
     linked = with_site(days, lists, F.lit(True).alias("is_known"), how="left")
     reason = F.when(F.isnull("is_known"), "unknown_warehouse").alias("reason")
-    load_checked(store, DAILY, linked.select(*days.columns, date_key("stock_date"), reason))
+    checked = linked.select(*days.columns, date_key("stock_date"), reason)
+    load_checked(store, DAILY, checked, in_place=True)
     stored = stored_rows(store, DAILY).withColumn("fact_rows", F.lit(1))
     require_equal_totals(
         stored, store.read(PLAN_SUMMARY), SITE_QUARTER, ["fact_rows", *FLOW_COLUMNS]

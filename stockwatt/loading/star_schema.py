@@ -76,9 +76,11 @@ def load_csv_delivery(
     return _load_and_verify(Store(spark, output), {**inputs, DAILY: parsed}, expected=parsed)
 
 
-def load_checked(store: Store, name: str, checked: DataFrame) -> None:
+def load_checked(store: Store, name: str, checked: DataFrame, *, in_place: bool = False) -> None:
     """Write an input's accepted rows to the star schema, and those with a reason to quarantine."""
-    store.load(ACCEPTED[name], REJECTED[name], checked, evidence=[MALFORMED_RECORD])
+    store.load(
+        ACCEPTED[name], REJECTED[name], checked, evidence=[MALFORMED_RECORD], in_place=in_place
+    )
 
 
 def write_star(store: Store, inputs: Mapping[str, DataFrame]) -> None:

@@ -1,5 +1,6 @@
 """Spreading of whole quarterly totals over the days of the quarter, losing no unit."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,6 +23,8 @@ from stockwatt.sources.schemas import FLOWS
 # Day weights in hundredths: that of a day without one, and the least that a day can have.
 ORDINARY_WEIGHT = 100
 LEAST_WEIGHT = 10
+# The days of so many totals are sorted in memory and fill one CSV file.
+TOTALS_PER_TASK = 10_000
 
 
 def planned_units(shipped: Column | str, flow: str) -> Column:
@@ -31,29 +34,45 @@ def planned_units(shipped: Column | str, flow: str) -> Column:
 
 def days_in_order(keys: Sequence[str]) -> WindowSpec:
     """Give the window over the days of one spread total; it needs no further shuffle or sort."""
-    return Window.partitionBy(*keys, "quarter_start").orderBy("plan_date")
+    return Window.partitionBy("quarter_start", *keys).orderBy("plan_date")
+
+
+def spreading_tasks(totals: DataFrame) -> int:
+    """Count the tasks that the days of stored ``totals`` need, in equal numbers for all cores."""
+    cores = totals.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(totals.count() / (cores * TOTALS_PER_TASK))
 
 
 def spread_over_days(
-    totals: DataFrame, day_weights: DataFrame, keys: Sequence[str], shipped: str
+    totals: DataFrame,
+    day_weights: DataFrame,
+    keys: Sequence[str],
+    shipped: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Turn each total into one row per ``plan_date`` of its quarter, with the three flows.
 
     ``totals`` has one row per ``keys`` and ``quarter_start``, a ``family_id`` that picks the
     weights, and the column ``shipped`` of at least 0. Each day gets its share by weight, rounded
     half to even, and the first day takes what rounding gained or lost, even if that makes it
-    negative. Totals are shuffled before they become days, so the days themselves never are.
+    negative. Totals are shuffled before they become days, so the days themselves never are. Spark
+    sizes that shuffle by the totals alone, unless ``tasks`` is given.
     """
     curves = _quarter_curves(day_weights)
     weighted = large_lookup(totals, curves, ["family_id", "quarter_start"], "left")
     ordinary_quarter = quarter_days() * ORDINARY_WEIGHT
-    quarters = weighted.repartition(*keys, "quarter_start").select(
+    total = ("quarter_start", *keys)
+    dealt = weighted.repartition(tasks, *total) if tasks else weighted.repartition(*total)
+    quarters = dealt.select(
         *totals.columns,
         "curve",
         *(planned_units(shipped, flow).alias(f"{flow}_total") for flow in FLOWS),
         *((ordinary_quarter + or_zero(f"{flow}_excess")).alias(f"{flow}_sum") for flow in FLOWS),
     )
-    days = quarters.withColumn("plan_date", F.explode(days_of_quarter())).withColumn(
+    # Sorting here has the sums above worked out once per total instead of once per day, and lets
+    # the days unfold in the order of their window.
+    in_order = quarters.sortWithinPartitions(*total)
+    days = in_order.withColumn("plan_date", F.explode(days_of_quarter())).withColumn(
         "weights", F.try_element_at("curve", "plan_date")
     )
     shares = days.select(

@@ -16,7 +16,12 @@ from stockwatt import policy
 from stockwatt.functions.arithmetic import hundredths, or_zero
 from stockwatt.functions.periods import days_of_quarter, quarter_days, quarter_label, quarter_start
 from stockwatt.functions.stock_levels import cover_stock, storage_room, utilization_pct
-from stockwatt.operators.allocation import days_in_order, planned_units, spread_over_days
+from stockwatt.operators.allocation import (
+    days_in_order,
+    planned_units,
+    spread_over_days,
+    spreading_tasks,
+)
 from stockwatt.operators.movements import daily_flows, movement_fault, usable_movements
 from stockwatt.operators.quarters import by_day, pair_quarter_days
 from stockwatt.operators.rollforward import floored_stock, with_balance
@@ -57,7 +62,7 @@ def write_planned_days(store: Store, source: Source) -> None:
     shares = run_units(store.spark, source).drop("product_units", "is_active")
     runs = materialize(_with_levels(shares, source, "site_units"))
     weights = read_table(store.spark, source, "day_weights")
-    days = spread_over_days(runs, weights, ["run_id"], "site_units")
+    days = spread_over_days(runs, weights, ["run_id"], "site_units", spreading_tasks(runs))
     fact = _fact_rows(days, days_in_order(["run_id"]), F.col("plan_date"))
     written = materialize(
         store.replace(PLANNED_DAYS, fact)

@@ -19,6 +19,7 @@ from tests.support import (
     report,
     rows_written,
     site,
+    supply_run,
     task_totals,
     write_tables,
 )
@@ -105,3 +106,11 @@ def test_the_key_report_shuffles_each_row_once(spark, folder):
     with task_totals(spark) as totals:
         duplicate_key_report(spark, folder).collect()
     assert totals["shuffled"] < 1.01 * totals["read"]
+
+
+def test_a_rebuild_never_shuffles_its_days(spark, folder):
+    write_tables(folder, supply_runs=[supply_run(n, f"W{n}", "P1") for n in range(SITES)])
+    with task_totals(spark) as totals:
+        loaded = loading.rebuild_from_totals_end_to_end(spark, folder).collect()
+    assert [row.fact_rows for row in loaded] == [90] * SITES
+    assert totals["shuffled"] < 90 * SITES / 3
