@@ -53,3 +53,11 @@ def test_a_merge_holds_no_whole_file_in_memory(spark, configure, one_large_file)
         merged = loading.merge_inventory_corrections(spark, one_large_file)
     assert rows_of(merged.groupBy("origin").count()) == [("report", REPORTS - 1), ("updated", 1)]
     assert totals["most_memory"] < MOST_MEMORY
+
+
+def test_a_stream_of_corrections_holds_no_whole_file_in_memory(spark, configure, one_large_file):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "256k"})
+    with task_totals(spark) as totals:
+        audit = streaming.stream_apply_corrections(spark, one_large_file)
+    assert rows_of(audit.select("shipped_before", "shipped_after")) == [(0, 9)]
+    assert totals["most_memory"] < MOST_MEMORY
