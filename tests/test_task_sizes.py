@@ -1,11 +1,16 @@
 """No task has to hold a whole file of reports, or to fetch a much repeated day."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from stockwatt import loading, streaming
+from stockwatt.loading.corrections import correction_audit, start_fact
 from stockwatt.operators.latest import counting_reports
-from tests.support import frames, instant, report, rows_of, task_totals, write_tables
+from stockwatt.sources.store import Store
+from stockwatt.sources.tables import read_table
+from tests.support import day, frames, instant, report, rows_of, task_totals, write_tables
 
 REPORTS = 1_000_000
 MOST_MEMORY = 128 * 1024**2
@@ -61,3 +66,26 @@ def test_a_stream_of_corrections_holds_no_whole_file_in_memory(spark, configure,
         audit = streaming.stream_apply_corrections(spark, one_large_file)
     assert rows_of(audit.select("shipped_before", "shipped_after")) == [(0, 9)]
     assert totals["most_memory"] < MOST_MEMORY
+
+
+@pytest.mark.parametrize(
+    "job", [streaming.stream_apply_corrections, loading.merge_inventory_corrections]
+)
+def test_corrections_too_many_to_broadcast_hold_no_whole_scan_of_the_fact(
+    spark, configure, one_large_file, tmp_path, job
+):
+    change = {"is_delete": False, "issued_at": instant("2027-01-01"), "units_shipped": 9}
+    days = [day("2024-01-01") + timedelta(days=n) for n in range(1000)]
+    feed = [report(n, date, correction_id=n, **change) for n, date in enumerate(days)]
+    source = write_tables(tmp_path / "in", daily_inventory=(), inventory_corrections=feed)
+    output = tmp_path / "out"
+    start_fact(Store(spark, output), read_table(spark, one_large_file, "daily_inventory"))
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.minPartitionNum": "1"}
+    )
+    with task_totals(spark) as totals:
+        job(spark, source, output)
+    audit = correction_audit(Store(spark, output))
+    found = rows_of(audit.select("stock_date", "shipped_before", "units_shipped"))
+    assert found == [(date, 0, 9) for date in days]
+    assert totals["most_memory"] < MOST_MEMORY
