@@ -34,6 +34,18 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
+def sets_by_document(rows: DataFrame) -> DataFrame:
+    """Give one row per key ``doc``, with the set of each other column's non-null values."""
+    names = rows.drop("doc").columns
+    # Grouped by the key's fields, the sets get a shuffle of their own for a join. Adaptive
+    # execution needs that to split a much repeated row.
+    return (
+        rows.groupBy("doc.id", "doc.content")
+        .agg(*(F.collect_set(name).alias(name) for name in names))
+        .select(F.struct("id", "content").cast(KEY_TYPE).alias("doc"), *names)
+    )
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Put the caller's columns into one struct, ``row``, where their names cannot clash."""
     named = (column.alias(name) for name, column in columns.items())

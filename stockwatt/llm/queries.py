@@ -20,6 +20,7 @@ from stockwatt.llm.vocabulary import load_vocabulary
 
 FOLDS = 5
 FIT_PASSES = 4
+PASSAGE_WORDS = 51
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -53,14 +54,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell how much of each document lies in 400-byte repeats, and digest what is left."""
-    cut = remove_repeats(read_corpus_table(spark, folder, "documents"))
+    """Tell how much of each document lies in 400-byte repeats, and digest what is left.
+
+    ``n_shared_words`` counts the words in passages of over 50 words that another document holds
+    too, whether or not they are long enough to be cut.
+    """
+    cut = remove_repeats(read_corpus_table(spark, folder, "documents"), passage_words=PASSAGE_WORDS)
+    shared_words = F.aggregate("shared", F.lit(0), lambda n, span: n + (span.end - span.start))
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        shared_words.cast("bigint").alias("n_shared_words"),
     )
 
 

@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwatt.llm.batches import per_row, per_slice, with_fields
-from stockwatt.llm.documents import KEY_TYPE, document_key
+from stockwatt.llm.batches import per_row, per_slice
+from stockwatt.llm.documents import KEY_TYPE, document_key, sets_by_document
 from stockwatt.llm.kernels.arrays import owners, portions, ranges, raw_bytes, runs
 from stockwatt.llm.kernels.spans import around, merged_spans
 from stockwatt.llm.kernels.suffixes import (
@@ -35,6 +35,7 @@ from stockwatt.llm.kernels.suffixes import (
     initial_buckets,
     window_anchors,
 )
+from stockwatt.llm.passages import passage_marks, shared_spans
 from stockwatt.operators.joins import large_lookup
 from stockwatt.session import spool
 
@@ -47,18 +48,26 @@ REFINED = f"core binary, runs array<struct<{DOC}, start int, size int, lead int,
 CUT = "kept binary, removed array<struct<start: int, end: int>>"
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Cut from the UTF-8 of each text all bytes of ``length``-byte strings that start twice.
 
     Every occurrence goes, also within one text and where they overlap; no match crosses texts.
     Each row gives ``doc_id``, ``n_bytes``, the ``kept`` bytes (a cut can fall inside a character)
     and the maximal ``removed`` spans of bytes, in order and with exclusive ends.
 
+    With ``passage_words``, a row also gives the maximal ``shared`` spans of words that lie in a
+    passage of so many words which another row holds too, whatever white space parts them. Passages
+    are judged on the input and only reported, so they may be shorter than ``length`` bytes.
+
     A null text is empty, and a long one is searched whole. Rows are documents whatever their ids,
     so a repeated row is a copy. Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= length <= WINDOWS_AT_ONCE:
         raise ValueError(f"A repeat is 1 to {WINDOWS_AT_ONCE} bytes long, not {length}.")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError(f"A passage has at least one word, not {passage_words}.")
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(document_key().alias("doc"), content.alias("bytes"))
     stretches = spool(per_slice(partial(_stretches, length), STRETCHES, texts))
@@ -72,17 +81,17 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     copied = variants.where("copies > 1").select("digest")
     in_copies = large_lookup(candidates, copied, "digest", "left_semi")
     in_variants = _repeats_among(_unfinished(variants), texts, length)
-    # Grouped by the key's fields, the spans get a shuffle of their own for the join. Adaptive
-    # execution needs that to split a much repeated row.
-    spans = (
-        in_variants.unionByName(in_copies.select("doc", "start", "size"))
-        .groupBy("doc.id", "doc.content")
-        .agg(F.collect_set(F.array("start", F.col("start") + F.col("size"))).alias("spans"))
-        .select(F.struct("id", "content").cast(KEY_TYPE).alias("doc"), "spans")
+    marks = in_variants.unionByName(in_copies.select("doc", "start", "size")).select(
+        "doc", F.array("start", F.col("start") + F.col("size")).alias("spans")
     )
-    cut = with_fields(texts.join(spans, "doc", "left"), per_row(_cut, CUT, "bytes", "spans"))
+    results = {"cut": per_row(_cut, CUT, "bytes", "spans")}
+    if passage_words is not None:
+        marks = marks.unionByName(passage_marks(texts, passage_words), allowMissingColumns=True)
+        results["passages"] = shared_spans(passage_words)
+    found = texts.join(sets_by_document(marks), "doc", "left").withColumns(results)
     n_bytes = F.octet_length("bytes").cast("bigint").alias("n_bytes")
-    return cut.select(F.col("doc.id").alias("doc_id"), n_bytes, "kept", "removed")
+    fields = (f"{name}.*" for name in results)
+    return found.select(F.col("doc.id").alias("doc_id"), n_bytes, *fields)
 
 
 def _unfinished(variants: DataFrame) -> DataFrame:

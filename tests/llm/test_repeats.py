@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockwatt.llm import queries, repeats
 from stockwatt.llm.kernels.suffixes import bucket_pointers
 from stockwatt.llm.repeats import remove_repeats
-from tests.llm.corpus import numbered, odd_rows, prose, sample_table
+from tests.llm.corpus import numbered, odd_rows, prose, sample_table, words_of
 from tests.support import rows_of
 
 
@@ -39,6 +39,27 @@ def assert_cut(docs, ids, texts, length):
     )
 
 
+def shared_by_counting(texts, width):
+    """Give the spans of each text's words that lie in a passage of another text."""
+    split = [words_of(text) for text in texts]
+    passages = [[tuple(w[i : i + width]) for i in range(len(w) - width + 1)] for w in split]
+    holders = Counter(passage for each in passages for passage in set(each))
+    for words, own in zip(split, passages):
+        shared = bytearray(len(words))
+        for start, passage in enumerate(own):
+            if holders[passage] > 1:
+                shared[start : start + width] = b"x" * width
+        yield tuple(run.span() for run in re.finditer(b"x+", shared))
+
+
+def assert_cut_and_shared(docs, ids, texts, width):
+    found = remove_repeats(docs, passage_words=width).collect()
+    kept = (kept for kept, _ in cut_by_counting(texts, 400))
+    assert Counter((r.doc_id, r.kept, tuple(map(tuple, r.shared))) for r in found) == Counter(
+        zip(ids, kept, shared_by_counting(texts, width))
+    )
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 0, 1, 255]), min_size=1, max_size=200), st.integers(1, 30))
 def test_bucket_pointers_order_suffixes_by_their_first_bytes(values, depth):
@@ -86,11 +107,50 @@ def test_a_much_repeated_row_neither_swells_a_bucket_nor_fills_one_task(repeated
     assert re.search(r"ReusedExchange \[doc#\d+, bytes#", capsys.readouterr().out)
 
 
+def test_a_shared_passage_of_over_50_words_is_reported_though_too_short_to_cut(spark, tmp_path):
+    over, just, own = (
+        " ".join(f"{letter}{i}" for i in range(count)) for letter, count in zip("abc", (51, 50, 51))
+    )
+    texts = [
+        f"< {over} >", over.replace(" ", "\n"), f"< {just} >", f"( {just} )", f"{own} - {own}"
+    ]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_substrings(spark, str(tmp_path))
+    assert rows_of(found.select("doc_id", "n_removed", "n_shared_words")) == [
+        (0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)
+    ]
+
+
+@pytest.mark.parametrize("width", [1, 9, 51])
+def test_dense_shared_passages_are_exact(spark, width):
+    draw = Random(width)
+    phrases = [" ".join(draw.choices("abé", k=draw.randint(1, 70))) for _ in range(90)]
+    texts = ["\n".join(draw.choices(phrases, k=draw.randint(0, 5))) for _ in range(60)]
+    texts += [*texts[:3], "q " * 3 * width, "r " * width, "r " * (width + 1)]
+    assert_cut_and_shared(numbered(spark, texts), range(len(texts)), texts, width)
+
+
+def test_shared_passages_of_odd_rows(odd_docs, no_docs):
+    ids, texts, *_ = zip(*odd_rows())
+    assert_cut_and_shared(odd_docs, ids, texts, 51)
+    assert remove_repeats(no_docs, passage_words=51).isEmpty()
+    with pytest.raises(ValueError, match="at least one word"):
+        remove_repeats(no_docs, passage_words=0)
+
+
+def test_the_passages_of_a_much_repeated_row_do_not_fill_one_task(repeated_row):
+    found = remove_repeats(repeated_row, passage_words=51).select("doc_id", F.inline("shared"))
+    *spans, tasks = zip(*found.select("*", F.spark_partition_id()).collect())
+    assert Counter(zip(*spans)) == {(0, 0, 200): 4000, (1, 0, 149): 1}
+    assert max(Counter(tasks).values()) < 0.3 * len(tasks)
+
+
 def test_the_sample(spark, sample_folder):
     docs = sample_table(sample_folder, "documents").to_pydict()
     sizes = [len(text.encode()) for text in docs["text"]]
     cuts = cut_by_counting(docs["text"], 400)
+    shared = [sum(b - a for a, b in spans) for spans in shared_by_counting(docs["text"], 51)]
     assert rows_of(queries.repeated_substrings(spark, sample_folder)) == [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, (kept, spans) in zip(docs["doc_id"], sizes, cuts)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for doc_id, size, (kept, spans), words in zip(docs["doc_id"], sizes, cuts, shared)
     ]
