@@ -10,7 +10,6 @@ from stockwatt.loading.exports import csv_table, export_csv
 from stockwatt.loading.rules import check_master_list
 from stockwatt.loading.star_schema import (
     ACCEPTED,
-    FACT,
     load_checked,
     stored_rows,
     write_derived_dimensions,
@@ -18,7 +17,7 @@ from stockwatt.loading.star_schema import (
 from stockwatt.operators.joins import union_all
 from stockwatt.operators.totals import with_site
 from stockwatt.operators.verification import require_equal_totals
-from stockwatt.plans.daily_fact import PLAN_SUMMARY, PLANNED_DAYS, write_planned_days
+from stockwatt.plans.daily_fact import PLAN_SUMMARY, PLANNED_DAYS, day_totals, write_planned_days
 from stockwatt.sources.csv_layouts import DAILY, with_arrival
 from stockwatt.sources.schemas import BUSINESS_KEYS, FLOW_COLUMNS, MASTER_LISTS
 from stockwatt.sources.store import Store, Table
@@ -26,6 +25,7 @@ from stockwatt.sources.tables import Source, snapshot
 
 SITE_QUARTER = ("quarter_label", "warehouse_id")
 LIST_VIOLATIONS = Table("dimension_violations")
+LOAD_SUMMARY = Table("loaded_site_quarters")
 
 
 def rebuild_from_totals_end_to_end(
@@ -40,11 +40,8 @@ def rebuild_from_totals_end_to_end(
     store = Store(spark, output)
     run_stages(store, source)
     flows = ("units_shipped", "units_produced", "units_received")
-    return (
-        store.read(FACT)
-        .groupBy(*SITE_QUARTER)
-        .agg(F.count("*").alias("fact_rows"), *(F.sum(flow).alias(flow) for flow in flows))
-    )
+    accepted = store.read(LOAD_SUMMARY).where(F.isnull("reason"))
+    return accepted.select(*SITE_QUARTER, "fact_rows", *flows)
 
 
 def run_stages(store: Store, source: Source, *, through: str = "load") -> list[str]:
@@ -76,7 +73,10 @@ def _build(store: Store, source: Source) -> None:
 
 
 def _load(store: Store, _: Source) -> None:
-    """Load the files and verify the tables; a day is only refused if its site is not listed."""
+    """Load the files and verify the tables; a day is only refused if its site is not listed.
+
+    The loaded days are read back once, into a summary that serves all later steps.
+    """
     lists = _published_lists(store)
     _load_lists(store, lists)
     report_id = F.monotonically_increasing_id().alias("report_id")
@@ -85,11 +85,18 @@ def _load(store: Store, _: Source) -> None:
     reason = F.when(F.isnull("is_known"), "unknown_warehouse").alias("reason")
     checked = linked.select(*days.columns, date_key("stock_date"), reason)
     load_checked(store, DAILY, checked, in_place=True)
-    stored = stored_rows(store, DAILY).withColumn("fact_rows", F.lit(1))
+    totals = day_totals(stored_rows(store, DAILY), *SITE_QUARTER, "reason")
+    loaded = store.replace(LOAD_SUMMARY, totals)
     require_equal_totals(
-        stored, store.read(PLAN_SUMMARY), SITE_QUARTER, ["fact_rows", *FLOW_COLUMNS]
+        loaded, store.read(PLAN_SUMMARY), SITE_QUARTER, ["fact_rows", *FLOW_COLUMNS]
     )
-    write_derived_dimensions(store, stored)
+    write_derived_dimensions(store, _covered_dates(loaded))
+
+
+def _covered_dates(loaded: DataFrame) -> DataFrame:
+    """List the dates of the loaded days; a planned quarter has a row for each of its days."""
+    spans = loaded.select("first_date", "last_date").distinct()
+    return spans.select(F.explode(F.sequence("first_date", "last_date")).alias("stock_date"))
 
 
 def _load_lists(store: Store, lists: dict[str, DataFrame]) -> None:

@@ -64,22 +64,23 @@ def write_planned_days(store: Store, source: Source) -> None:
     weights = read_table(store.spark, source, "day_weights")
     days = spread_over_days(runs, weights, ["run_id"], "site_units", spreading_tasks(runs))
     fact = _fact_rows(days, days_in_order(["run_id"]), F.col("plan_date"))
-    written = materialize(
-        store.replace(PLANNED_DAYS, fact)
-        .groupBy(*PAIR_LABEL)
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.min("stock_date").alias("first_date"),
-            F.max("stock_date").alias("last_date"),
-            *(F.sum(flow).alias(flow) for flow in FLOW_COLUMNS),
-        )
-    )
+    written = materialize(day_totals(store.replace(PLANNED_DAYS, fact), *PAIR_LABEL))
     planned = (planned_units("site_units", flow).alias(f"units_{flow}") for flow in FLOWS)
     expected = runs.select(*PAIR, quarter_label(), *planned)
     verify = partial(require_equal_totals, written, expected, PAIR_LABEL, FLOW_COLUMNS)
     run_together(store.spark, [verify, partial(_summarize, store, written)])
 
 
+def day_totals(days: DataFrame, *keys: str) -> DataFrame:
+    """Give the ``fact_rows``, ``first_date``, ``last_date`` and flows of each group of days."""
+    return days.groupBy(*keys).agg(
+        F.count("*").alias("fact_rows"),
+        F.min("stock_date").alias("first_date"),
+        F.max("stock_date").alias("last_date"),
+        *(F.sum(flow).alias(flow) for flow in FLOW_COLUMNS),
+    )
+
+
 def build_daily_inventory_from_movements(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:

@@ -114,3 +114,10 @@ def test_a_rebuild_never_shuffles_its_days(spark, folder):
         loaded = loading.rebuild_from_totals_end_to_end(spark, folder).collect()
     assert [row.fact_rows for row in loaded] == [90] * SITES
     assert totals["shuffled"] < 90 * SITES / 3
+
+
+def test_a_rebuild_reads_its_daily_files_twice_and_its_fact_once(spark, folder):
+    write_tables(folder, supply_runs=[supply_run(n, f"W{n}", "P1") for n in range(SITES)])
+    with task_totals(spark) as totals:
+        loading.rebuild_from_totals_end_to_end(spark, folder).collect()
+    assert totals["read"] // (90 * SITES) == 3

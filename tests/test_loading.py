@@ -279,6 +279,35 @@ def test_a_rebuild_takes_any_year_and_several_runs_of_one_pair(spark, small_plan
     assert rows_of(result) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("runs", "loaded_days", "dates"),
+    [
+        ([], [], 0),
+        ([supply_run(1, None, "P1"), supply_run(2, "W1", None)], [], 182),
+        ([supply_run(1, "W1", "P1", weight=None)] * 2, [180, 184], 182),
+        ([supply_run(1, "W1", "P1"), supply_run(2, "W404", "P2")], [90, 92], 274),
+    ],
+    ids=["no runs", "null ids", "a repeated idle run", "a quarter of refused days only"],
+)
+def test_a_rebuild_returns_the_accepted_days_and_has_the_dates_of_all(
+    spark, small_plan, tmp_path, runs, loaded_days, dates
+):
+    totals = [deployment("Q1 2025", "2"), deployment("Q3 2025", "0"), deployment("Q4 1582", "1", 2)]
+    odd = frames(
+        spark,
+        products=[product("P1"), product("P2", family_id=2)],
+        quarterly_deployments=[*totals, {**totals[0], "cal_year": None}],
+        supply_runs=runs,
+    )
+    result = loading.rebuild_from_totals_end_to_end(spark, {**small_plan, **odd}, tmp_path)
+    assert sorted(row.fact_rows for row in result.collect()) == loaded_days
+    store = Store(spark, tmp_path)
+    calendar = rows_of(store.read(star_schema.DIM_DATE).select("date_key"))
+    stored = star_schema.stored_rows(store, "daily_inventory")
+    assert calendar == rows_of(stored.select("date_key").distinct())
+    assert len(calendar) == dates
+
+
 def test_a_build_that_loses_days_is_not_published(spark, small_plan, tmp_path, monkeypatch):
     spread = daily_fact.spread_over_days
     monkeypatch.setattr(
