stream_low_stock_alerts: find flag changes while storing the flags

Symptom: The first batch stored every day's flag, then read them all back and shuffled and sorted them a third time to find the few changes. Its hot keys were estimated twice.
Evidence: For 4,753,035 reports and 70,348 events it read 9,525,150 rows and shuffled 260 MB.
Fix: A large first batch is shuffled once, into ranges of quarter and pair whose number follows its size. That pass picks the last reports, stores them and sets aside the days on which a flag may change; only those are read back. Hot keys of a cached batch are estimated once.
Effect: at 1 GB of input CPU 660 -> 513 s, shuffle 2.79 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.80 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2847 -> 2271 s, shuffle 18.97 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 26.37 -> 22.83 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 572 -> 491 s, shuffle 2.75 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.68 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructType
 
+from stockwatt.session import materialize
+
 SALT = "_salt"
 SALT_BUCKETS = 16
 GROUP_SALT_BUCKETS = 1024
@@ -71,13 +73,16 @@ def large_lookup(
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
-def split_off_hot(rows: DataFrame, keys: Sequence[str], member: str) -> tuple[DataFrame, DataFrame]:
+def split_off_hot(
+    rows: DataFrame, keys: Sequence[str], member: str, *, cached: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Part the rows of keys that would fill a task from all others.
 
     A key's rows are estimated by ``member``, a column that varies among them; whatever the
     estimate, each row is in exactly one part. ``rows`` is read again, so it should be stored.
+    Spark would estimate ``cached`` rows anew for each part, so their hot keys are kept in between.
     """
-    hot_keys = F.broadcast(
+    hot_keys = (
         rows.where(F.pmod(F.xxhash64(member), HOT_KEY_STRIDE) == 0)
         .groupBy(*keys)
         .count()
@@ -86,6 +91,7 @@ def split_off_hot(rows: DataFrame, keys: Sequence[str], member: str) -> tuple[Da
         .orderBy(*keys)
         .limit(MOST_HOT_KEYS)
     )
+    hot_keys = F.broadcast(materialize(hot_keys) if cached else hot_keys)
     return tuple(rows.join(hot_keys, list(keys), how) for how in ("left_semi", "left_anti"))
 
 

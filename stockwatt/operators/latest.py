@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockwatt.functions.periods import quarter_start
 from stockwatt.operators.joins import fits_broadcast, split_off_hot
+from stockwatt.session import sorting_tasks
 from stockwatt.sources.schemas import PAIR, PAIR_DAY
 
+QUARTER_PAIR = ("quarter_start", *PAIR)
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row that is greatest in the ``order`` columns.
@@ -20,7 +24,7 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return newest.select(*keys, "newest.*").select(*rows.columns)
 
 
-def counting_reports(reports: DataFrame, *columns: str) -> DataFrame:
+def counting_reports(reports: DataFrame, *columns: str, by_quarter: bool = False) -> DataFrame:
     """Give one row per pair and day, with ``columns`` from its last report (highest id).
 
     Afterwards a pair has no more rows than the calendar has days, however often it reported,
@@ -29,16 +33,30 @@ def counting_reports(reports: DataFrame, *columns: str) -> DataFrame:
     Most days are reported once, so collapsing them where they are read would save nothing and hold
     a whole file split in memory. Of many reports, only much repeated days collapse there; the
     others are shuffled first, into tasks that adaptive execution sizes, and sorted there.
+
+    ``by_quarter`` adds ``quarter_start`` and shuffles into ranges of ``QUARTER_PAIR`` instead. A
+    window over a pair's quarter and a write by quarter then need no shuffle of their own.
     """
+
+    def keyed(days: DataFrame) -> DataFrame:
+        return days.select(quarter_start("stock_date"), "*") if by_quarter else days
+
     if fits_broadcast(reports):
-        return last_reports(reports, *columns)
+        return keyed(last_reports(reports, *columns))
+    keys = QUARTER_PAIR if by_quarter else PAIR_DAY
     carried = dict.fromkeys(("report_id", *columns))
-    repeated, others = split_off_hot(reports.select(*PAIR_DAY, *carried), PAIR_DAY, "report_id")
-    thinned = others.unionByName(last_reports(repeated, *carried))
-    place = F.row_number().over(Window.partitionBy(*PAIR_DAY).orderBy(F.desc("report_id")))
-    last = thinned.repartition(*PAIR_DAY).withColumn("_place", place).where(F.col("_place") == 1)
+    needed = keyed(reports.select(*PAIR_DAY, *carried))
+    repeated, others = split_off_hot(needed, keys, "report_id", cached=reports.is_cached)
+    thinned = others.unionByName(keyed(last_reports(repeated, *carried)))
+    if by_quarter:
+        dealt = thinned.repartitionByRange(sorting_tasks(reports), *keys)
+    else:
+        dealt = thinned.repartition(*keys)
+    day = dict.fromkeys((*keys, "stock_date"))
+    place = F.row_number().over(Window.partitionBy(*day).orderBy(F.desc("report_id")))
+    last = dealt.withColumn("_place", place).where(F.col("_place") == 1)
     values = (F.when(F.isnotnull("report_id"), F.col(name)).alias(name) for name in columns)
-    return last.select(*PAIR_DAY, *values)
+    return last.select(*day, *values)
 
 
 def last_reports(reports: DataFrame, *columns: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark session settings, and the shared folder that holds intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -11,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 CONCURRENT_ACTIONS = 8
 
 # These only make jobs faster or tidier; results are the same in any session.
@@ -86,6 +88,20 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, *rows.columns)
 
 
+def sorting_tasks(rows: DataFrame) -> int:
+    """Count the tasks of Spark's advisory size that ``rows`` fill.
+
+    Adaptive execution goes by compressed bytes, but a sort holds whole rows. Cached rows know their
+    number; others are counted.
+    """
+    spark = rows.sparkSession
+    known = rows._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    count = int(known.get()) if known.isDefined() else rows.count()
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    rows_per_task = as_bytes(spark.conf.get(TASK_BYTES_SETTING)) / rows._jdf.schema().defaultSize()
+    return max(1, math.ceil(count / rows_per_task))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 PERIOD = "stored_period"
 UNDIVIDED = "all"
+# No week or month begins on this day, so it can name a folder beside those of the periods.
+NO_PERIOD = "9999-12-31"
 WRITE_ID = re.compile("[0-9a-f]{32}")
 
 
@@ -174,6 +176,23 @@ class Store:
         """Add ``rows`` to ``table``, and return them as written."""
         return self.replace_periods(table, rows, ())
 
+    def append_and_extract(self, table: Table, marked: DataFrame, mark: str) -> DataFrame:
+        """Add rows to a dated ``table``, and return only those whose ``mark`` is true, as written.
+
+        The same pass copies these to a folder of their own, so reading them skips all others. The
+        mark is not stored. Nothing is shuffled, so each task should hold rows of few periods.
+        """
+        period, aside = table.period(), F.lit(NO_PERIOD).cast("date")
+        places = F.when(F.col(mark), F.array(period, aside)).otherwise(F.array(period))
+        placed = marked.withColumn(PERIOD, F.explode(places)).drop(mark)
+        in_order = placed.sortWithinPartitions(PERIOD, table.date_column)
+        written = self._write(table, in_order, in_place=True)
+        extract, schema = written.pop(NO_PERIOD, None), marked.drop(mark).schema
+        self.adopt(Draft(table, schema, written))
+        if extract is None:
+            return self._empty(schema)
+        return self.spark.read.load(f"{self.root}/{extract}", table.format, schema)
+
     def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[str]) -> DataFrame:
         """Retire ``periods`` of ``table``, add ``rows``, and return them as written."""
         return self.adopt(self.draft(table, rows), retiring=periods)

@@ -1,11 +1,17 @@
 """A log of raised and cleared reorder alerts that late reports can rewrite."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwatt.operators.joins import large_lookup
-from stockwatt.operators.latest import counting_reports, last_reports, latest_rows, pair_days
-from stockwatt.session import spool
+from stockwatt.operators.latest import (
+    QUARTER_PAIR,
+    counting_reports,
+    last_reports,
+    latest_rows,
+    pair_days,
+)
+from stockwatt.session import sorting_tasks, spool
 from stockwatt.sources.journal import Journal
 from stockwatt.sources.schemas import PAIR, PAIR_DAY
 from stockwatt.sources.store import Store, Table
@@ -41,6 +47,21 @@ def alert_events(days: DataFrame) -> DataFrame:
     )
 
 
+def _store_first_flags(store: Store, reports: DataFrame) -> DataFrame:
+    """Store the flags of the first batch, and return the days that its events follow from.
+
+    Of a large batch, that spares the days that repeat the pair's previous flag of the quarter.
+    Their tasks sort twice, which takes no more memory only if there are two or more to a core.
+    """
+    if sorting_tasks(reports) < 2 * store.spark.sparkContext.defaultParallelism:
+        return store.append(REPORTED_FLAGS, counting_reports(reports, "report_id", *FLAG_COLUMNS))
+    days = counting_reports(reports, "report_id", *FLAG_COLUMNS, by_quarter=True)
+    flag = F.col("reorder_flag")
+    before = F.lag(flag).over(Window.partitionBy(*QUARTER_PAIR).orderBy("stock_date"))
+    marked = days.withColumn("may_turn", ~flag.eqNullSafe(before)).drop("quarter_start")
+    return store.append_and_extract(REPORTED_FLAGS, marked, "may_turn")
+
+
 def update_alert_log(store: Store, reports: DataFrame) -> None:
     """Bring the log up to date with a batch of reports, adding and withdrawing events.
 
@@ -48,11 +69,12 @@ def update_alert_log(store: Store, reports: DataFrame) -> None:
     Its last event before that day stands in for all older reports. What is written is the
     difference between the replay and the log.
     """
-    added = store.append(REPORTED_FLAGS, counting_reports(reports, "report_id", *FLAG_COLUMNS))
     revision = F.lit(store.version).alias("revision")
     if not store.holds(ALERT_LOG.table):
-        store.append(ALERT_LOG.table, alert_events(added).select("*", revision))
+        turns = _store_first_flags(store, reports)
+        store.append(ALERT_LOG.table, alert_events(turns).select("*", revision))
         return
+    added = store.append(REPORTED_FLAGS, counting_reports(reports, "report_id", *FLAG_COLUMNS))
     starts = spool(added.groupBy(*PAIR).agg(F.min("stock_date").alias("redo_from")))
     (first_day,) = starts.agg(F.min("redo_from")).first()
     is_settled = F.col("stock_date") < F.col("redo_from")

@@ -8,6 +8,7 @@ import pytest
 from stockwatt import dashboard, loading, streaming
 from stockwatt.loading.star_schema import StarTables
 from stockwatt.quality import duplicate_key_report
+from stockwatt.session import TASK_BYTES_SETTING
 from stockwatt.sources.schemas import INPUT_SCHEMAS, STAR_INPUTS
 from stockwatt.sources.tables import snapshot
 from tests.support import (
@@ -80,6 +81,20 @@ def test_one_late_row_costs_no_more_than_its_own_pair(spark, folder, tmp_path, n
     assert 0 < totals["shuffled"] < (5 * DAYS if replays_the_pair else 50)
 
 
+def test_a_large_first_batch_of_alerts_reads_and_shuffles_its_reports_once(
+    spark, configure, tmp_path, reports
+):
+    task_bytes = 16 * ROWS // spark.sparkContext.defaultParallelism
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_BYTES_SETTING: str(task_bytes)})
+    short_in_may = [{**row, "reorder_flag": row["stock_date"].month == 5} for row in reports]
+    source = write_tables(tmp_path, daily_inventory=short_in_may)
+    with task_totals(spark) as totals:
+        log = streaming.stream_low_stock_alerts(spark, source).collect()
+    assert len(log) == 2 * SITES
+    assert totals["read"] < 1.1 * ROWS
+    assert totals["shuffled"] < 1.1 * ROWS
+
+
 def test_scattered_corrections_write_only_themselves_and_a_repeat_nothing(
     spark, folder, tmp_path, reports
 ):

@@ -8,8 +8,11 @@ from random import Random
 import pytest
 
 from stockwatt import streaming, upkeep
+from stockwatt.session import TASK_BYTES_SETTING
+from stockwatt.sources.schemas import PAIR_DAY
 from stockwatt.sources.store import Store
 from stockwatt.sources.tables import BATCH_BYTES_SETTING, SourceError, read_stream
+from stockwatt.streaming import alerts
 from stockwatt.streaming.runner import TRIGGER_SETTING
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, day, report, rows_of, write_tables
@@ -79,6 +82,47 @@ def test_late_reports_add_move_and_withdraw_alert_events(spark, tmp_path):
     assert log_after((6, "2025-02-01", False)) == []
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_first_batch_with_nulls_and_repeats_logs_its_events_and_keeps_every_day(
+    spark, configure, tmp_path, large
+):
+    def log_after(*reports):
+        folder = write_tables(tmp_path / "in", daily_inventory=reports)
+        log = streaming.stream_low_stock_alerts(spark, folder, tmp_path / "out")
+        return rows_of(log.select("warehouse_id", "stock_date", "event", "days_open"))
+
+    if large:
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_BYTES_SETTING: "1"})
+    flags = {"03-29": True, "03-30": None, "03-31": True, "04-01": True, "04-02": True}
+    days = [report(n, f"2025-{text}", reorder_flag=flags[text]) for n, text in enumerate(flags)]
+    resent = [report(6, "2025-10-01"), report(5, "2025-10-01", reorder_flag=True)]
+    unsited = report(7, "2025-01-01", warehouse_id=None, reorder_flag=True)
+    undated = {**unsited, "report_id": 8, "warehouse_id": "W2", "stock_date": None}
+    unnumbered = {**unsited, "report_id": None, "warehouse_id": "W3"}
+    others = [("W2", None, "raised", None), (None, day("2025-01-01"), "raised", None)]
+    assert log_after(*days, *days, *resent, unsited, undated, unnumbered) == [
+        ("W1", day("2025-03-29"), "raised", None),
+        ("W1", day("2025-10-01"), "cleared", 186),
+        *others,
+    ]
+    stored = Store(spark, tmp_path / "out").read(alerts.REPORTED_FLAGS)
+    assert (stored.count(), stored.columns) == (9, [*PAIR_DAY, "report_id", *alerts.FLAG_COLUMNS])
+    assert log_after(report(9, "2025-04-01")) == [
+        ("W1", day("2025-03-29"), "raised", None),
+        ("W1", day("2025-04-01"), "cleared", 3),
+        ("W1", day("2025-04-02"), "raised", None),
+        ("W1", day("2025-10-01"), "cleared", 182),
+        *others,
+    ]
+
+
+def test_an_alert_log_without_files_yet_is_empty_and_starts_later(spark, tmp_path):
+    (tmp_path / "in" / "daily_inventory.parquet").mkdir(parents=True)
+    assert streaming.stream_low_stock_alerts(spark, tmp_path / "in", tmp_path / "out").isEmpty()
+    write_tables(tmp_path / "in", daily_inventory=[report(1, "2025-01-01", reorder_flag=True)])
+    assert streaming.stream_low_stock_alerts(spark, tmp_path / "in", tmp_path / "out").count() == 1
+
+
 def test_a_file_is_taken_however_long_ago_it_was_written(spark, tmp_path):
     folder = write_tables(tmp_path / "in", daily_inventory=[report(1, "2025-01-01")])
     streaming.stream_latest_stock(spark, folder, tmp_path / "out")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwatt import loading, streaming
 from stockwatt.loading.corrections import correction_audit, start_fact
 from stockwatt.operators.latest import counting_reports
+from stockwatt.session import TASK_BYTES_SETTING
 from stockwatt.sources.store import Store
 from stockwatt.sources.tables import read_table
 from tests.support import day, frames, instant, report, rows_of, task_totals, write_tables
@@ -52,6 +53,21 @@ def test_a_much_repeated_day_collapses_before_the_shuffle(spark, configure):
     assert totals["most_fetched"] < 10
 
 
+def test_a_much_reported_quarter_of_a_pair_reaches_no_task_whole(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_BYTES_SETTING: "16k"})
+    reports = many_reports(
+        spark,
+        100_000,
+        stock_date=F.expr("date_add(stock_date, int(id % 80))"),
+        reorder_flag=F.expr("id = 99999"),
+    )
+    reports.write.parquet(str(tmp_path / "daily_inventory.parquet"))
+    with task_totals(spark) as totals:
+        log = streaming.stream_low_stock_alerts(spark, tmp_path)
+    assert rows_of(log.select("stock_date", "event")) == [(day("2024-03-20"), "raised")]
+    assert totals["most_fetched"] <= 80
+
+
 def test_a_merge_holds_no_whole_file_in_memory(spark, configure, one_large_file):
     configure({"spark.sql.autoBroadcastJoinThreshold": "256k"})
     with task_totals(spark) as totals:
