@@ -54,16 +54,18 @@ def run_units(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("weight", F.when(takes_volume(), F.col("site_weight")))
         .drop("site_weight", "from_year")
     )
-    last_active = F.max(F.when(F.isnotnull("weight"), F.col("run_id")))
-    pooled = with_group_totals(
-        runs, PRODUCT_QUARTER, "run_id", all_weights=F.sum("weight"), last_run=last_active
-    )
+    # The shares are read twice; with only totals that both reads use, Spark sums these once.
+    pooled = with_group_totals(runs, PRODUCT_QUARTER, "run_id", all_weights=F.sum("weight"))
     weighted = F.col("product_units").cast("decimal(20,0)") * F.col("weight")
     shares = pooled.withColumn("share", or_zero(quotient(weighted, "all_weights")))
+    last_active = F.max(F.when(F.isnotnull("weight"), F.col("run_id")))
+    settled = with_group_totals(
+        shares, PRODUCT_QUARTER, "run_id", handed_out=F.sum("share"), last_run=last_active
+    )
     remainder = F.when(
         F.col("run_id") == F.col("last_run"), F.col("product_units") - F.col("handed_out")
     )
-    return with_group_totals(shares, PRODUCT_QUARTER, "run_id", handed_out=F.sum("share")).select(
+    return settled.select(
         "run_id",
         *PAIR,
         "family_id",

@@ -9,6 +9,7 @@ from stockwatt import loading
 from stockwatt.loading import corrections, quarters, rebuild, star_schema, summary, uploads
 from stockwatt.operators.verification import VerificationError
 from stockwatt.plans import build_daily_inventory_from_movements, daily_fact
+from stockwatt.plans.targets import run_units
 from stockwatt.sources.store import Store
 from stockwatt.sources.tables import SourceError, read_table
 from tests.odd_rows import odd_tables
@@ -308,6 +309,33 @@ def test_a_rebuild_returns_the_accepted_days_and_has_the_dates_of_all(
     assert len(calendar) == dates
 
 
+def test_the_site_split_gives_the_remainder_to_each_row_of_the_last_active_run(spark, small_plan):
+    runs = [
+        supply_run(1, "W1", "P1"),
+        supply_run(None, "W2", "P1"),
+        supply_run(3, None, "P1"),
+        supply_run(4, "W4", "P1", weight=None),
+        supply_run(5, "W5", "P1", from_year=None),
+        supply_run(6, "W6", "P2"),
+        *[supply_run(7, "W7", "P2")] * 2,
+        supply_run(8, "W8", "P3", weight=0),
+        supply_run(9, "W9", None),
+    ]
+    odd = frames(spark, products=map(product, ["P1", "P2", "P3"]), supply_runs=runs)
+    shares = run_units(spark, {**small_plan, **odd})
+    assert rows_of(shares.select("run_id", "site_units")) == [
+        (1, 666),
+        (3, 668),
+        (4, 0),
+        (5, 0),
+        (6, 666),
+        (7, 668),
+        (7, 668),
+        (8, 0),
+        (None, 666),
+    ]
+
+
 def test_a_build_that_loses_days_is_not_published(spark, small_plan, tmp_path, monkeypatch):
     spread = daily_fact.spread_over_days
     monkeypatch.setattr(

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from stockwatt.catalog import jobs
+from stockwatt.plans.targets import run_units
 
 READ_ONLY_JOBS = [
     name for name, job in jobs().items() if "output" not in inspect.signature(job).parameters
@@ -75,5 +76,13 @@ def test_generated_days_are_never_shuffled(plan_of, name):
     assert generate and "Exchange" not in above_the_days
 
 
+def test_the_site_weights_of_a_product_are_summed_once(spark, as_if_large, odd_folder, capsys):
+    units = run_units(spark, odd_folder).select("run_id", "warehouse_id", "site_units")
+    assert units.collect()
+    units.explain()
+    executed, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    assert executed.count("partial_sum(weight") == 1
+
+
 def test_the_top_days_need_no_full_sort(plan_of):
     assert steps(plan_of("top_shipment_days"), "Sort") == 0
